@@ -1,0 +1,51 @@
+"""A summary of any number of points in a bounded number of weighted grid cells.
+
+Unlike a sample, the grid counts every point and keeps every outlier. Points few enough to be
+listed are not rounded to a grid at all.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.operators.joins import constant
+
+# Cell widths on offer, in standard deviations. Width 0 keeps distinct points apart.
+_WIDTHS = (0.0, *(2.0**power for power in range(-9, 3)))
+
+
+def condense(points: DataFrame, features: Sequence[str], max_cells: int) -> DataFrame:
+    """Summarize each ``group`` of weighted points on the finest grid of about ``max_cells`` cells.
+
+    ``points`` has ``group``, of which there must be few, ``weight`` and the standardized
+    ``features``. The result has the same columns, holding each cell's total weight and mean
+    point, and ``spread``, the mean squared distance of the cell's points from that mean.
+    """
+    cell = [f"IF(width = 0, {name}, floor({name} / width))" for name in features]
+    occupied = (
+        points.selectExpr("*", f"explode(array({', '.join(f'{w}D' for w in _WIDTHS)})) AS width")
+        .groupBy("group", "width")
+        .agg(F.expr(f"approx_count_distinct(xxhash64({', '.join(cell)}), 0.1) AS cells"))
+    )
+    too_wide = "raise_error('the points spread too far for a grid; standardize them first')"
+    widths = constant(
+        occupied.groupBy("group")
+        .agg(F.expr(f"coalesce(min(IF(cells <= {max_cells}, width, NULL)), {too_wide}) AS width"))
+        .selectExpr("map_from_entries(collect_list(struct(string(group), width))) AS widths")
+    )
+    means = {name: f"sum(weight * {name}) / sum(weight)" for name in features}
+    variances = [
+        f"sum(weight * {name} * {name}) / sum(weight) - power({mean}, 2)"
+        for name, mean in means.items()
+    ]
+    return (
+        points.withColumn("width", widths[F.col("group").cast("string")])
+        .groupBy("group", "width", *map(F.expr, cell))
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr(f"IF(width = 0, 0D, greatest({' + '.join(variances)}, 0D)) AS spread"),
+            *[F.expr(f"{mean} AS {name}") for name, mean in means.items()],
+        )
+        .select("group", "weight", "spread", *features)
+    )

@@ -1,0 +1,61 @@
+"""Joins that broadcast only after measuring, and that spread hot keys when they cannot."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+# A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE of them.
+HOT_SHARE = 0.001
+HOT_KEY_SPLITS = 512
+
+_FIELD_BYTES = 16
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def constant(single_value: DataFrame) -> Column:
+    """Compute a one-row, one-column aggregate now, and return it as a constant of the same type.
+
+    This is how a global figure reaches every row without a join. The value travels as JSON, so
+    decimals, nested values and zone-less times arrive unchanged.
+    """
+    name = single_value.columns[0]
+    text = single_value.select(F.to_json(F.struct(name), _JSON_OPTIONS)).first()[0]
+    return F.from_json(F.lit(text), single_value.schema, _JSON_OPTIONS)[name]
+
+
+def fits_in_broadcast(frame: DataFrame) -> bool:
+    """Measure ``frame`` against ``BROADCAST_BYTES``. This runs it, so materialize it first."""
+    widths = [f"{_FIELD_BYTES * len(frame.columns)}L"] + [
+        f"coalesce(octet_length(string(`{name}`)), 0)"
+        for name, data_type in frame.dtypes
+        if data_type.startswith(_VARIABLE_WIDTH)
+    ]
+    size = frame.selectExpr(f"sum({' + '.join(widths)})").first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """``frame`` with a broadcast hint if it measures small enough, and as it is otherwise."""
+    return F.broadcast(frame) if fits_in_broadcast(frame) else frame
+
+
+def look_up(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join many facts to a materialized table with few rows per key, ``inner`` or ``left``.
+
+    A small dimension is broadcast and the facts stay where they are. A large one is joined by
+    shuffle: the facts of each hot value of the first key are dealt out over many tasks, and only
+    those values' dimension rows are copied to meet them.
+    """
+    if fits_in_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    frequent = facts.stat.freqItems([keys[0]], HOT_SHARE).first()[0]
+    hot = F.col(keys[0]).isNull() | F.col(keys[0]).isin(frequent)
+    one_split = F.when(hot, F.spark_partition_id() % HOT_KEY_SPLITS).otherwise(0)
+    every_split = F.sequence(F.lit(0), F.when(hot, HOT_KEY_SPLITS - 1).otherwise(0))
+    return (
+        facts.withColumn("_split", one_split)
+        .join(dimension.withColumn("_split", F.explode(every_split)), [*keys, "_split"], how)
+        .drop("_split")
+    )

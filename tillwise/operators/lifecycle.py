@@ -1,0 +1,146 @@
+"""Customers through time: past segmentations, moves between them, cohorts and what came next."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwise.functions.money import money_as_double
+from tillwise.functions.numeric import ratio
+from tillwise.functions.times import days, month_label, month_start, whole_days_between
+from tillwise.operators import rfm, sales
+from tillwise.operators.cleaning import dated
+from tillwise.operators.joins import constant
+from tillwise.operators.segments import headcount
+from tillwise.sources.workspace import materialize
+
+HORIZON_DAYS = 90
+
+
+def month_end_metrics(clean: DataFrame) -> DataFrame:
+    """Every customer's metrics at the end of each month with sales, from their first one on.
+
+    Running totals are taken over the months in which a customer bought, and only then copied to
+    the quiet months in between, so the lines are read once however many months there are.
+    """
+    month = month_start(F.col("invoice_date")).alias("month")
+    first_month = F.min("month").over(Window.partitionBy("customer_id", "invoice_no"))
+    customer = Window.partitionBy("customer_id").orderBy("month")
+    active_months = materialize(
+        dated(clean)
+        .groupBy("customer_id", "invoice_no", month)
+        .agg(F.max("invoice_date").alias("last_purchase"), sales.revenue())
+        .withColumn("is_new_invoice", F.col("month") == first_month)
+        .groupBy("customer_id", "month")
+        .agg(
+            F.max("last_purchase").alias("last_purchase"),
+            F.count_if("is_new_invoice").alias("invoices"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .select(
+            "customer_id",
+            "month",
+            F.lead("month").over(customer).alias("next_month"),
+            "last_purchase",
+            F.sum("invoices").over(customer).alias("frequency"),
+            F.sum("revenue").over(customer).alias("monetary"),
+        )
+    )
+    calendar = constant(active_months.agg(F.collect_set("month").alias("months")))
+    until_next_purchase = F.filter(
+        calendar,
+        lambda each: (each >= F.col("month")) & ~(each >= F.col("next_month")).eqNullSafe(True),
+    )
+    cutoff = F.add_months("ended", 1).cast("timestamp_ntz")
+    return active_months.withColumn("ended", F.explode(until_next_purchase)).select(
+        month_label(F.col("ended")).alias("year_month"),
+        "customer_id",
+        whole_days_between(F.col("last_purchase"), cutoff).alias("recency"),
+        "frequency",
+        "monetary",
+    )
+
+
+def segment_history(clean: DataFrame) -> DataFrame:
+    """Every customer's scores and segment as they stood at the end of each month."""
+    scored = rfm.score_and_segment(month_end_metrics(clean), by="year_month")
+    return scored.select("year_month", *rfm.SEGMENT_COLUMNS)
+
+
+def segment_migration(history: DataFrame) -> DataFrame:
+    """Customers per move between segments from one month end to the next, stays included."""
+    customer = Window.partitionBy("customer_id").orderBy("year_month")
+    leaving = F.sum("customers").over(Window.partitionBy("year_month", "from_segment"))
+    return (
+        history.withColumn("from_segment", F.lag("segment", default=rfm.ABSENT).over(customer))
+        .groupBy("year_month", "from_segment", F.col("segment").alias("to_segment"))
+        .agg(headcount())
+        .withColumn("share", ratio("customers", leaving))
+    )
+
+
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """For each month's first-time buyers, how many bought in each later month and for how much."""
+    offset = F.expr("12 * (year(month) - year(cohort)) + month(month) - month(cohort)")
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return (
+        dated(clean)
+        .groupBy("customer_id", month_start(F.col("invoice_date")).alias("month"))
+        .agg(F.sum("total_amount").alias("total_amount"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy(month_label(F.col("cohort")).alias("cohort_month"), offset.alias("month_offset"))
+        .agg(headcount(), sales.revenue())
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", ratio("customers", "cohort_size"))
+        .transform(money_as_double)
+    )
+
+
+def customer_outcomes(
+    clean: DataFrame, horizon_days: int = HORIZON_DAYS, periods_back: Sequence[int] = (1,)
+) -> DataFrame:
+    """Customers as they stood at past cutoffs, with what they bought in the horizon after each.
+
+    A cutoff lies ``periods_back`` horizons before the snapshot. The metrics see only the lines
+    before it, ``repurchased`` and ``later_spend`` only those of the one horizon that follows. All
+    cutoffs share one aggregation, and the two sides need no join.
+    """
+    lines = dated(clean)
+    cutoff = constant(rfm.snapshot_date(lines)) - days(F.col("periods_back") * horizon_days)
+    outcomes = (
+        lines.withColumn("periods_back", F.explode(F.lit(list(periods_back))))
+        .where(F.col("invoice_date") < cutoff + days(horizon_days))
+        .withColumn("known", F.col("invoice_date") < cutoff)
+        .groupBy("periods_back", "customer_id")
+        .agg(
+            F.expr("max(IF(known, invoice_date, NULL)) AS last_purchase"),
+            F.expr("count(DISTINCT IF(known, invoice_no, NULL)) AS frequency"),
+            F.expr("sum(IF(known, total_amount, NULL)) AS monetary"),
+            F.expr("bool_or(NOT known) AS repurchased"),
+            F.expr("coalesce(sum(IF(known, NULL, total_amount)), 0) AS later_spend"),
+        )
+        .where("last_purchase IS NOT NULL")
+        .withColumn("recency", whole_days_between(F.col("last_purchase"), cutoff))
+    )
+    return materialize(
+        outcomes.select("periods_back", "customer_id", *rfm.METRICS, "repurchased", "later_spend")
+    )
+
+
+def segment_backtest(clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Segment the customers one horizon back, and measure what each segment has bought since."""
+    return (
+        rfm.score_and_segment(customer_outcomes(clean, horizon_days))
+        .groupBy("segment")
+        .agg(
+            headcount(),
+            F.count_if("repurchased").alias("repeat_customers"),
+            F.sum("later_spend").cast("double").alias("later_revenue"),
+        )
+        .withColumns(
+            {
+                "repeat_rate": ratio("repeat_customers", "customers"),
+                "revenue_per_customer": ratio("later_revenue", "customers"),
+            }
+        )
+    )

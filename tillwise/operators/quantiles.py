@@ -1,0 +1,115 @@
+"""Exact percentiles without sorting or gathering the values.
+
+Spark's ``percentile`` merges every distinct value in one task. Here each pass counts the values in
+a bounded number of buckets, and the next pass looks only inside the buckets that hold a wanted
+position. A bucket whose lowest and highest value agree is the answer, so a column with many ties,
+such as prices, usually takes a single pass.
+"""
+
+import math
+import sys
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A pass returns at most 2 * _LARGEST_LOG * _BUCKETS + 1 counts per column, whatever the data.
+_BUCKETS = 4096
+_LARGEST_LOG = 20.0
+
+
+class _Bucket(NamedTuple):
+    low: float
+    high: float
+    size: int
+
+
+class _Search(NamedTuple):
+    """The wanted value is at zero-based ``position`` among those from ``low`` to ``high``."""
+
+    low: float
+    high: float
+    position: int
+
+
+def exact_percentiles(
+    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """Percentiles of each column, interpolated linearly at zero-based position ``(n - 1) * p``.
+
+    Null and NaN are skipped. A column without values gives ``None`` for every probability.
+    """
+    if not all(0 <= probability <= 1 for probability in probabilities):
+        raise ValueError(f"probabilities must lie between 0 and 1: {probabilities}")
+    value = F.col("value")
+    values = (
+        frame.select([F.col(name).cast("double") for name in columns])
+        .unpivot([], list(columns), "series", "value")
+        .where(value.isNotNull() & ~F.isnan(value))
+    )
+    magnitude = F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(_LARGEST_LOG))
+    histograms = _histograms(values, F.col("series"), magnitude)
+
+    positions = {
+        name: [(sum(bucket.size for bucket in buckets) - 1) * p for p in probabilities]
+        for name, buckets in histograms.items()
+    }
+    searches = {
+        (name, neighbour): _locate(histograms[name], neighbour)
+        for name, wanted in positions.items()
+        for position in wanted
+        for neighbour in (math.floor(position), math.ceil(position))
+    }
+    while unresolved := {key: found for key, found in searches.items() if found.low < found.high}:
+        searches.update(_narrow(values, unresolved))
+
+    def interpolate(name: str, position: float) -> float:
+        below = searches[name, math.floor(position)].low
+        above = searches[name, math.ceil(position)].low
+        return below if below == above else below + (above - below) * (position % 1)
+
+    found = {name: [interpolate(name, at) for at in wanted] for name, wanted in positions.items()}
+    return {name: found.get(name, [None] * len(probabilities)) for name in columns}
+
+
+def _narrow(
+    values: DataFrame, searches: dict[tuple[str, int], _Search]
+) -> dict[tuple[str, int], _Search]:
+    """Cut the range of every search into equal buckets, all in one pass, and step into one."""
+    value = F.col("value")
+    ranges = sorted({(name, found.low, found.high) for (name, _), found in searches.items()})
+    scopes, fractions = [], []
+    for number, (name, low, high) in enumerate(ranges):
+        inside = (F.col("series") == name) & value.between(low, high)
+        origin, end = max(low, -sys.float_info.max), min(high, sys.float_info.max)
+        scopes.append(F.when(inside, number))
+        fractions.append(F.when(inside, (value - origin) / (end - origin or 1.0)))
+    scope = F.coalesce(*scopes)
+    histograms = _histograms(values.where(scope.isNotNull()), scope, F.coalesce(*fractions))
+    return {
+        key: _locate(histograms[ranges.index((key[0], found.low, found.high))], found.position)
+        for key, found in searches.items()
+    }
+
+
+def _histograms(values: DataFrame, scope: Column, scale: Column) -> dict[object, list[_Bucket]]:
+    """Per scope, the occupied buckets in ascending order. ``scale`` must rise with the value."""
+    counts = (
+        values.groupBy(scope.alias("scope"), F.floor(scale * _BUCKETS).alias("bucket"))
+        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .drop("bucket")
+    )
+    histograms = defaultdict(list)
+    for name, *bucket in counts.collect():
+        histograms[name].append(_Bucket(*bucket))
+    return {name: sorted(buckets) for name, buckets in histograms.items()}
+
+
+def _locate(buckets: list[_Bucket], position: int) -> _Search:
+    for bucket in buckets:
+        if position < bucket.size:
+            return _Search(bucket.low, bucket.high, position)
+        position -= bucket.size
+    raise RuntimeError("the input changed between two passes over it")

@@ -1,0 +1,82 @@
+"""Exact positions in a sort order, without sending a table or a group through one task.
+
+The rows are range-partitioned on the whole sort key. A *run* is the stretch of one group inside one
+partition, so it is never larger than a partition, and a group that holds most of the rows is cut
+into many runs. Positions follow from the sizes of the runs before a row and its place in its own.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwise.operators.joins import look_up
+from tillwise.sources.workspace import materialize
+
+
+def with_position(
+    frame: DataFrame, order: Sequence[Column | str], name: str, total: str | None = None
+) -> DataFrame:
+    """Add column ``name``, the position from 1 in ``order``, and optionally the row count.
+
+    ``order`` should end in a unique key, which makes the result repeatable and the ranges even.
+    The sorted rows are checkpointed, because a second sort would draw other range bounds.
+    """
+    rows = materialize(
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _row")
+    )
+    runs = rows.groupBy("_run").agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _size"))
+    one_row_per_partition = F.broadcast(_with_offsets(runs, []))
+    added = [f"_before + _row - _first + 1 AS {name}"] + ([f"_total AS {total}"] if total else [])
+    return rows.join(one_row_per_partition, "_run").select(*frame.columns, *map(F.expr, added))
+
+
+def rows_ending_parts(
+    frame: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    parts: int,
+    few_groups: bool = False,
+) -> DataFrame:
+    """Per group of n rows, those at zero-based positions ``floor(i (n - 1) / parts)`` in ``order``.
+
+    There is one result row for each i from 1 to ``parts - 1``, even where positions coincide. Only
+    the runs that hold such a row are ever sorted. The group and order columns must not be null.
+    Pass ``few_groups`` when the number of groups is fixed, to spare measuring it.
+    """
+    keyed = frame.withColumn("_key", F.struct(*order))
+    runs = (
+        keyed.repartitionByRange(*groups, *order)
+        .groupBy(*groups, F.expr("spark_partition_id() AS _run"))
+        .agg(*map(F.expr, ["count(*) AS _size", "min(_key) AS _low", "max(_key) AS _high"]))
+    )
+    places = f"transform(sequence(1, {parts - 1}), i -> i * (_total - 1) DIV {parts} - _before + 1)"
+    wanted = (
+        _with_offsets(runs, groups)
+        .withColumn("_places", F.expr(f"filter({places}, place -> place BETWEEN 1 AND _size)"))
+        .where("size(_places) > 0")
+    )
+    if few_groups:
+        candidates = keyed.join(F.broadcast(wanted), list(groups))
+    else:
+        candidates = look_up(keyed, materialize(wanted), *groups)
+    run = Window.partitionBy(*groups, "_run").orderBy(*order)
+    return (
+        candidates.where("_key >= _low AND _key <= _high")
+        .withColumn("_place", F.row_number().over(run))
+        .where("array_contains(_places, _place)")
+        .withColumn("_copy", F.expr("explode(filter(_places, place -> place = _place))"))
+        .select(*frame.columns)
+    )
+
+
+def _with_offsets(runs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add the group's rows in earlier runs, ``_before``, and in all its runs, ``_total``."""
+    group = f"PARTITION BY {', '.join(groups)}" if groups else ""
+    return runs.selectExpr(
+        "*",
+        f"sum(_size) OVER ({group} ORDER BY _run) - _size AS _before",
+        f"sum(_size) OVER ({group}) AS _total",
+    )

@@ -1,0 +1,33 @@
+"""Small file-system operations on any location that Spark itself can read and write."""
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """The location of ``names`` below ``folder``, which may be a path or a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def require_input(spark: SparkSession, location: str) -> str:
+    """Return ``location``, which may be a glob, or raise ``FileNotFoundError``."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.globStatus(path):
+        raise FileNotFoundError(f"input not found: {location}")
+    return location
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty marker file. Fails if another writer has already created it."""
+    file_system, path = _resolve(spark, location)
+    file_system.create(path, False).close()

@@ -1,0 +1,63 @@
+"""Intermediate results that outlive the loss of an executor.
+
+They go to the shared folder named by ``spark.checkpoint.dir``. Only a local session may leave that
+setting out.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwise.sources.paths import child
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder in the cluster's checkpoint location."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwise-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A location in the shared folder that no other run uses."""
+    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into a reliable checkpoint. Meant for narrow, aggregated tables."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def spill(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into Parquet. Meant for large tables that are read in part."""
+    spark = frame.sparkSession
+    location = new_folder(spark, "spill")
+    frame.write.parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for the length of a block. Lost partitions are recomputed from lineage."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one's last tasks overlap another's first."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
