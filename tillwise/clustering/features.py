@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import constant, look_up
+from tillwise.functions.evaluation import constant, with_costly_columns
+from tillwise.operators.joins import look_up
 from tillwise.operators.rfm import METRICS
 from tillwise.sources.workspace import materialize
 
@@ -43,11 +44,11 @@ def fit_scaling(
 
 def apply_scaling(logs: DataFrame, scaling: Column, columns: Sequence[str] = METRICS) -> DataFrame:
     """Add ``z_<column>`` by a ``scaling`` value from ``fit_scaling``."""
-    scores = [
-        f"(log_{name} - scaling.{name}.mean) / scaling.{name}.deviation AS z_{name}"
+    scores = {
+        f"z_{name}": F.expr(f"(log_{name} - scaling.{name}.mean) / scaling.{name}.deviation")
         for name in columns
-    ]
-    return logs.withColumn("scaling", scaling).selectExpr("*", *scores).drop("scaling")
+    }
+    return with_costly_columns(logs.withColumn("scaling", scaling), scores).drop("scaling")
 
 
 def standardize_features(

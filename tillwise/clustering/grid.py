@@ -9,14 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import constant
+from tillwise.functions.evaluation import constant
 
 # Cell widths on offer, in standard deviations. Width 0 keeps distinct points apart.
 _WIDTHS = (0.0, *(2.0**power for power in range(-9, 3)))
 
+FINE_ENOUGH = 1 / 16
+FEW_CELLS = 2000
+
 
 def condense(points: DataFrame, features: Sequence[str], max_cells: int) -> DataFrame:
-    """Summarize each ``group`` of weighted points on the finest grid of about ``max_cells`` cells.
+    """Summarize each ``group`` of weighted points in about ``max_cells`` grid cells at most.
+
+    The grid is the finest that fits, but is only made finer than ``FINE_ENOUGH`` while that gives
+    no more than ``FEW_CELLS``.
 
     ``points`` has ``group``, of which there must be few, ``weight`` and the standardized
     ``features``. The result has the same columns, holding each cell's total weight and mean
@@ -29,9 +35,10 @@ def condense(points: DataFrame, features: Sequence[str], max_cells: int) -> Data
         .agg(F.expr(f"approx_count_distinct(xxhash64({', '.join(cell)}), 0.1) AS cells"))
     )
     too_wide = "raise_error('the points spread too far for a grid; standardize them first')"
+    fits = f"cells <= {max_cells} AND (width >= {FINE_ENOUGH} OR cells <= {FEW_CELLS})"
     widths = constant(
         occupied.groupBy("group")
-        .agg(F.expr(f"coalesce(min(IF(cells <= {max_cells}, width, NULL)), {too_wide}) AS width"))
+        .agg(F.expr(f"coalesce(min(IF({fits}, width, NULL)), {too_wide}) AS width"))
         .selectExpr("map_from_entries(collect_list(struct(string(group), width))) AS widths")
     )
     means = {name: f"sum(weight * {name}) / sum(weight)" for name in features}

@@ -27,7 +27,8 @@ STARTS = 10
 MAX_ROUNDS = 300
 TOLERANCE = 1e-4
 
-GRID_CELLS = 8192
+# The most cells in the grid on which starts are seeded: some 6 MB, however many points there are.
+GRID_CELLS = 200_000
 
 
 class Problem(NamedTuple):

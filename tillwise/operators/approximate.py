@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import constant
 from tillwise.functions.money import money_as_double
 from tillwise.functions.times import month_label, month_start
 from tillwise.operators import cleaning, rfm, sales
-from tillwise.operators.joins import constant
 from tillwise.operators.segments import headcount, segmented
 
 # A percentile sketch is off by at most 1 / ACCURACY of the rows.

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import constant
 from tillwise.functions.money import money_as_double
 from tillwise.functions.numeric import ratio
 from tillwise.functions.times import days, month_label, month_start, whole_days_between
 from tillwise.operators import rfm, sales
 from tillwise.operators.cleaning import dated
-from tillwise.operators.joins import constant
 from tillwise.operators.segments import headcount
 from tillwise.sources.workspace import materialize
 

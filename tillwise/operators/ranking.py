@@ -1,8 +1,8 @@
 """Exact positions in a sort order, without sending a table or a group through one task.
 
-The rows are range-partitioned on the whole sort key. A *run* is the stretch of one group inside one
-partition, so it is never larger than a partition, and a group that holds most of the rows is cut
-into many runs. Positions follow from the sizes of the runs before a row and its place in its own.
+The sort order is cut into *runs* at sampled keys. The sample decides only how even the runs are,
+never a result: a row's position is the size of the runs before its own plus its place in that one.
+A group that holds most of the rows gets most of the cuts.
 """
 
 from collections.abc import Sequence
@@ -10,17 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import constant, with_costly_columns
 from tillwise.operators.joins import look_up
 from tillwise.sources.workspace import materialize
 
+# Runs aim at this length, within these bounds on their number.
+RUN_LENGTH = 250_000
+MIN_RUNS = 400
+MAX_RUNS = 100_000
+
 
 def with_position(
     frame: DataFrame, order: Sequence[Column | str], name: str, total: str | None = None
 ) -> DataFrame:
     """Add column ``name``, the position from 1 in ``order``, and optionally the row count.
 
-    ``order`` should end in a unique key, which makes the result repeatable and the ranges even.
-    The sorted rows are checkpointed, because a second sort would draw other range bounds.
+    ``order`` should end in a unique key, which makes the result repeatable and the runs even. Here
+    the runs are Spark's range partitions, checkpointed because a second sort would draw others.
     """
     rows = materialize(
         frame.repartitionByRange(*order)
@@ -42,36 +48,47 @@ def rows_ending_parts(
 ) -> DataFrame:
     """Per group of n rows, those at zero-based positions ``floor(i (n - 1) / parts)`` in ``order``.
 
-    There is one result row for each i from 1 to ``parts - 1``, even where positions coincide. Only
-    the runs that hold such a row are ever sorted. The group and order columns must not be null.
-    Pass ``few_groups`` when the number of groups is fixed, to spare measuring it.
+    There is one result row for each i from 1 to ``parts - 1``, even where positions coincide. The
+    runs are counted where the rows lie, and only those that hold a wanted row are shuffled and
+    sorted. ``frame`` is read four times, and its group and order columns must not be null. Pass
+    ``few_groups`` when the number of groups is fixed, to spare measuring it.
     """
-    keyed = frame.withColumn("_key", F.struct(*order))
-    runs = (
-        keyed.repartitionByRange(*groups, *order)
-        .groupBy(*groups, F.expr("spark_partition_id() AS _run"))
-        .agg(*map(F.expr, ["count(*) AS _size", "min(_key) AS _low", "max(_key) AS _high"]))
-    )
+    rows = _with_run(frame, [*groups, *order])
+    runs = _with_offsets(rows.groupBy(*groups, "_run").agg(F.expr("count(*) AS _size")), groups)
     places = f"transform(sequence(1, {parts - 1}), i -> i * (_total - 1) DIV {parts} - _before + 1)"
-    wanted = (
-        _with_offsets(runs, groups)
-        .withColumn("_places", F.expr(f"filter({places}, place -> place BETWEEN 1 AND _size)"))
-        .where("size(_places) > 0")
-    )
+    wanted = runs.selectExpr(
+        *groups, "_run", f"filter({places}, place -> place BETWEEN 1 AND _size) AS _places"
+    ).where("size(_places) > 0")
     if few_groups:
-        candidates = keyed.join(F.broadcast(wanted), list(groups))
+        candidates = rows.join(F.broadcast(wanted), [*groups, "_run"])
     else:
-        candidates = look_up(keyed, materialize(wanted), *groups)
+        candidates = look_up(rows, materialize(wanted), "_run", *groups)
     run = Window.partitionBy(*groups, "_run").orderBy(*order)
     return (
-        candidates.where("_key >= _low AND _key <= _high")
-        .withColumn("_place", F.row_number().over(run))
+        candidates.withColumn("_place", F.row_number().over(run))
         .where("array_contains(_places, _place)")
-        .withColumn("_copy", F.expr("explode(filter(_places, place -> place = _place))"))
+        .selectExpr("*", "explode(filter(_places, place -> place = _place)) AS _copy")
         .select(*frame.columns)
     )
 
 
+def _with_run(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_run``, the number of sampled keys below the row's own, found by binary search."""
+    key = f"struct({', '.join(order)})"
+    size = max(frame.count(), 1)
+    runs = min(max(size // RUN_LENGTH, MIN_RUNS), MAX_RUNS, size)
+    steps = (runs + runs // 4).bit_length()
+    sample = frame.sample(runs / size, seed=0)
+    cuts = constant(sample.selectExpr(f"sort_array(collect_list({key})) AS cuts"))
+    search = [f"0 AS _run{steps}"] + [
+        f"_run{step + 1} + IF(_key > get(_cuts, _run{step + 1} + {2**step - 1}), {2**step}, 0)"
+        f" AS _run{step}"
+        for step in reversed(range(steps))
+    ]
+    searched = frame.withColumns({"_key": F.expr(key), "_cuts": cuts}).selectExpr("*", *search)
+    return with_costly_columns(searched, {"_run": F.col("_run0")}).select(*frame.columns, "_run")
+
+
 def _with_offsets(runs: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add the group's rows in earlier runs, ``_before``, and in all its runs, ``_total``."""
     group = f"PARTITION BY {', '.join(groups)}" if groups else ""

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import constant, with_costly_columns
 from tillwise.functions.times import days, time_literal, whole_days_between
-from tillwise.operators.joins import constant, look_up
+from tillwise.operators.joins import look_up
 from tillwise.operators.ranking import rows_ending_parts, with_position
 from tillwise.sources.workspace import materialize
 
@@ -116,7 +117,7 @@ def quintile_scores(
         SCORE_OF[name]: score_from_cuts(name, _rank_key(name, name), f"_cuts.{name}")
         for name in names
     }
-    return with_cuts.withColumns(scores).drop("_cuts")
+    return with_costly_columns(with_cuts, scores).drop("_cuts")
 
 
 def _rank_key(metric: str, value: str) -> str:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import with_costly_columns
 from tillwise.functions.numeric import ratio
 from tillwise.functions.text import ascii_lower
 from tillwise.functions.times import time_slot
@@ -25,13 +26,11 @@ def usable_events(events: DataFrame) -> DataFrame:
 
     Spaces around the stage and its case are ignored. Redelivered events are not removed.
     """
-    order = F.array_position(F.lit(list(STAGES)), ascii_lower(F.trim("stage"))).cast("int")
-    return (
-        events.where("visitor_id IS NOT NULL AND occurred_at IS NOT NULL")
-        .withColumn("stage_order", order)
-        .where("stage_order > 0")
-        .drop("stage")
-    )
+    stage = F.col("stage")
+    known = F.when(stage.isin(*STAGES), stage).otherwise(ascii_lower(F.trim(stage)))
+    order = F.array_position(F.lit(list(STAGES)), known).cast("int")
+    timed = events.where("visitor_id IS NOT NULL AND occurred_at IS NOT NULL")
+    return with_costly_columns(timed, {"stage_order": order}).where("stage_order > 0").drop("stage")
 
 
 def visitor_progress(events: DataFrame) -> DataFrame:

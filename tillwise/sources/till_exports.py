@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import text
+from tillwise.functions.evaluation import with_costly_columns
 from tillwise.operators.joins import look_up
 from tillwise.schema import FILE_HEADERS, INVOICE_FILES, LINE_COLUMNS
 from tillwise.sources.paths import require_input
@@ -52,13 +53,6 @@ def open_exports(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, INVOICE_FILES)
 
 
-def _evaluated_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator. Filters cannot pass it, and so cannot copy
-    the expressions into themselves."""
-    row = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return frame.select("*", F.inline_outer(F.array(row)))
-
-
 def _split_fields(record: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
@@ -110,7 +104,7 @@ def split_records(files: DataFrame) -> DataFrame:
         chunks = chunks.repartition(cores, "file_id", "chunk_no")
     records = chunks.selectExpr("* EXCEPT (chunk)", "posexplode_outer(chunk) AS (place, record)")
     return (
-        _evaluated_once(records, fields=_split_fields(F.col("record")))
+        with_costly_columns(records, {"fields": _split_fields(F.col("record"))})
         .selectExpr(
             "file_id",
             "file_name",
@@ -138,7 +132,7 @@ def parse_records(files: DataFrame) -> DataFrame:
         f"WHEN {name} IS NOT NULL AND typed_{name} IS NULL THEN 'unreadable_{name}'"
         for name in _PARSERS
     )
-    return _evaluated_once(split_records(files), **typed).selectExpr(
+    return with_costly_columns(split_records(files), typed).selectExpr(
         "file_id",
         "file_name",
         "digest",
