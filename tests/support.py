@@ -2,19 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise import schema
-from tillwise.session import build_session
+from tillwise.session import local_session
 
 TABLES = {
     "invoice_lines": schema.INVOICE_LINES,
@@ -23,18 +26,63 @@ TABLES = {
     "funnel_events": schema.FUNNEL_EVENTS,
 }
 
+SHOPS = ("sample", "odd", "one_sale", "undated", "empty")
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+class Question(NamedTuple):
+    """A query, and the name of the shop on whose tables to run it."""
+
+    query: Query
+    shop: str
+
+    def __str__(self) -> str:
+        return f"{self.query.__name__}-{self.shop}"
+
+
+class Answer(NamedTuple):
+    """What a query returned on the tables in ``data_dir``."""
+
+    data_dir: str
+    columns: list[tuple[str, str]]
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, query: Query, spark: SparkSession, data_dir: str) -> "Answer":
+        result = query(spark, data_dir)
+        return cls(data_dir, result.dtypes, rows(result))
+
+    def table(self, *key: str) -> pd.DataFrame:
+        """The rows in pandas, indexed and sorted by a key that must be unique."""
+        return _indexed(self.columns, self.rows, key)
+
+    def sql(self, sql: str, *key: str) -> pd.DataFrame:
+        """A DuckDB query on the same input, in the form of ``table``."""
+        return _indexed(*run_sql(sql, self.data_dir), key)
+
+
+def _indexed(columns: Sequence, records: Sequence, key: Sequence[str]) -> pd.DataFrame:
+    table = pd.DataFrame(records, columns=[name for name, _ in columns])
+    return table.set_index(list(key), verify_integrity=True).sort_index() if key else table
+
+
+def asks(query: Query, shops: Iterable[str] = SHOPS) -> pytest.MarkDecorator:
+    """Run a test once per shop, with the query's result there as its ``answer``."""
+    questions = [Question(query, shop) for shop in shops]
+    return pytest.mark.parametrize("answer", questions, indirect=True, ids=lambda each: each.shop)
+
 
 def start_session() -> SparkSession:
     """A local session in a time zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
-        "spark.log.level": "ERROR",
+        "spark.log.level": "OFF",
     }
-    return build_session("local[*]", settings)
+    return local_session(settings=settings)
 
 
 def sample_data(scale: str) -> str:

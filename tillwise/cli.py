@@ -1,21 +1,40 @@
-"""The command line: one subcommand for each batch job."""
+"""The command line: one subcommand for each job."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.clustering.kmeans import CLUSTERS
+from tillwise.paths import require_input
 from tillwise.plans import analysis, charts, exploration, preparation
 from tillwise.plans.ingestion import LineStore, lines_from_exports
+from tillwise.plans.merges import MonthlySalesReport, SegmentReport
 from tillwise.plans.report_run import ReportRun
-from tillwise.schema import INVOICE_LINES, SchemaError
+from tillwise.schema import INVOICE_FEED, INVOICE_LINES, SchemaError
 from tillwise.session import build_session
 from tillwise.sources.csv_files import read_transactions
 from tillwise.sources.tables import read_table
 from tillwise.sources.till_exports import open_exports
+from tillwise.streaming.customers import CustomerUpsert, OnlineClusters
+from tillwise.streaming.exports import ExportLoad
+from tillwise.streaming.feed import CleanFeed, FeedAudit, FeedJob
+from tillwise.streaming.sales import DailySales, SegmentSales
+from tillwise.streaming.sessions import FunnelSessions
+
+MERGED_REPORTS = {"monthly-sales": MonthlySalesReport, "segments": SegmentReport}
+STREAM_JOBS = {
+    "exports": ExportLoad,
+    "clean": CleanFeed,
+    "audit": FeedAudit,
+    "daily-sales": DailySales,
+    "segment-sales": SegmentSales,
+    "customers": CustomerUpsert,
+    "clusters": OnlineClusters,
+    "sessions": FunnelSessions,
+}
 
 
 def _raw_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -62,22 +81,59 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.files().groupBy("status").count()
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a stored report up to date with a table of feed lines."""
+    report = MERGED_REPORTS[args.report](spark, args.output)
+    if args.history:
+        report.build(read_table(spark, args.history, INVOICE_LINES))
+    report.merge(read_table(spark, args.feed, INVOICE_FEED))
+    return report.read()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a result current from the Parquet files that arrive in a folder."""
+    job = STREAM_JOBS[args.job](spark, args.output)
+    if args.history and isinstance(job, FeedJob):
+        job.build(read_table(spark, args.history, INVOICE_LINES))
+    job.watch(require_input(spark, args.inbox), args.every).awaitTermination()
+    return job.result()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Customer-value analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in (_analyze, _explore, _charts, _clean, _report, _ingest):
-        command = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
-        command.set_defaults(job=job)
-        command.add_argument("--output", required=True, help="folder for the results")
+    exports_help = "folder of till exports, or Parquet table of them"
+    history_help = "Parquet table of invoice lines to start from; only the first run needs it"
+
+    def add_command(run: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        added.set_defaults(run=run)
+        added.add_argument("--output", required=True, help="folder for the results")
+        return added
+
+    for run in (_analyze, _explore, _charts, _clean, _report):
+        command = add_command(run)
         source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--exports", help="folder of till exports, or Parquet table of them")
-        if job is not _ingest:
-            source.add_argument("--table", help="Parquet table of invoice lines")
-            source.add_argument("--csv", help="Latin-1 CSV of invoice lines, of any size")
-            command.add_argument("--multi-line", action="store_true", help="CSV fields span lines")
-        if job is _analyze:
+        source.add_argument("--table", help="Parquet table of invoice lines")
+        source.add_argument("--csv", help="Latin-1 CSV of invoice lines, of any size")
+        source.add_argument("--exports", help=exports_help)
+        command.add_argument("--multi-line", action="store_true", help="CSV fields span lines")
+        if run is _analyze:
             command.add_argument("--snapshot", type=datetime.fromisoformat, help="analysis time")
             command.add_argument("--clusters", type=int, default=CLUSTERS, help="k for k-means")
+
+    add_command(_ingest).add_argument("--exports", required=True, help=exports_help)
+
+    command = add_command(_merge)
+    command.add_argument("report", choices=MERGED_REPORTS)
+    command.add_argument("--feed", required=True, help="Parquet table of feed lines")
+    command.add_argument("--history", help=history_help)
+
+    command = add_command(_stream)
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("--inbox", required=True, help="folder in which the messages arrive")
+    command.add_argument("--history", help=history_help)
+    command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser
 
 
@@ -88,6 +144,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
-        args.job(build_session(), args).show(truncate=False)
-    except (FileNotFoundError, SchemaError) as error:
+        args.run(build_session(), args).show(truncate=False)
+    except (FileExistsError, FileNotFoundError, SchemaError) as error:
         parser.exit(1, f"tillwise: {error}\n")

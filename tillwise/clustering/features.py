@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.evaluation import constant, with_costly_columns
-from tillwise.operators.joins import look_up
+from tillwise.distributed.constants import constant
+from tillwise.distributed.joins import look_up
+from tillwise.distributed.workspace import materialize
+from tillwise.functions.evaluation import with_costly_columns
 from tillwise.operators.rfm import METRICS
-from tillwise.sources.workspace import materialize
 
 LOG_FEATURES = tuple(f"log_{name}" for name in METRICS)
 FEATURES = tuple(f"z_{name}" for name in METRICS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.clustering import kernels, kmeans
 from tillwise.clustering.features import CENTRE_COLUMNS, FEATURES
 from tillwise.clustering.kmeans import MAX_ROUNDS, TOLERANCE, Start
-from tillwise.sources.tables import literal_table
+from tillwise.distributed.constants import literal_table
 
 Centres = Sequence[Sequence[float]]
 

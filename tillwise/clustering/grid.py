@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.evaluation import constant
+from tillwise.distributed.constants import constant
 
 # Cell widths on offer, in standard deviations. Width 0 keeps distinct points apart.
 _WIDTHS = (0.0, *(2.0**power for power in range(-9, 3)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.clustering import kernels
 from tillwise.clustering.features import FEATURES
 from tillwise.clustering.grid import condense
-from tillwise.sources.workspace import cached
+from tillwise.distributed.workspace import cached
 
 # The defaults of a fit. It stops once the centres' squared moves add up to at most the tolerance.
 CLUSTERS = 4

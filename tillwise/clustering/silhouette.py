@@ -19,7 +19,7 @@ from tillwise.clustering import kernels
 from tillwise.clustering.features import FEATURES
 from tillwise.clustering.grid import condense
 from tillwise.clustering.kmeans import SEED, weighted_points
-from tillwise.sources.workspace import materialize
+from tillwise.distributed.workspace import materialize
 
 SAMPLE_SIZE = 1000
 CELLS_PER_GROUP = 2000

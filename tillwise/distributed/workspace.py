@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.paths import child
+from tillwise.paths import child
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,23 +1,10 @@
-"""Control over how often Spark evaluates an expression: once in all, or once per row."""
+"""Control over how often Spark evaluates an expression for a row."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
-
-def constant(single_value: DataFrame) -> Column:
-    """Compute a one-row, one-column aggregate now, and return it as a constant of the same type.
-
-    This is how a global figure reaches every row without a join. The value travels as JSON, so
-    decimals, nested values and zone-less times arrive unchanged.
-    """
-    name = single_value.columns[0]
-    [[text]] = single_value.select(F.to_json(F.struct(name), _JSON_OPTIONS)).collect()
-    return F.from_json(F.lit(text), single_value.schema, _JSON_OPTIONS)[name]
-
 
 def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns whose expressions must not be copied into later filters.

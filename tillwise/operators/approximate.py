@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.evaluation import constant
+from tillwise.distributed.constants import constant
 from tillwise.functions.money import money_as_double
 from tillwise.functions.times import month_label, month_start
 from tillwise.operators import cleaning, rfm, sales
@@ -80,23 +80,19 @@ def approx_customer_segments(metrics: DataFrame, accuracy: int = ACCURACY) -> Da
         "frequency": "frequency + pmod(xxhash64(customer_id), 4294967296) / 4294967296D",
         "monetary": "double(monetary)",
     }
-    counts = metrics.agg(*map(F.count, keys)).first()
     sketches = []
-    for (name, key), count in zip(keys.items(), counts):
+    for (name, key), count in zip(keys.items(), metrics.agg(*map(F.count, keys)).first()):
         size = max(count, 1)
-        probabilities = [(quintile * (size - 1) // 5 + 0.5) / size for quintile in range(1, 5)]
+        positions = [part * (size - 1) // rfm.QUINTILES for part in range(1, rfm.QUINTILES)]
+        probabilities = [(position + 0.5) / size for position in positions]
         sketches.append(F.percentile_approx(F.expr(key), probabilities, accuracy).alias(name))
+    cuts = metrics.agg(*sketches).first()
     scores = {
-        rfm.SCORE_OF[name]: rfm.score_from_cuts(name, key, f"_cuts.{name}")
+        rfm.SCORE_OF[name]: rfm.score_from_cuts(name, key, cuts[name] or [None])
         for name, key in keys.items()
     }
-    return (
-        metrics.withColumn("_cuts", constant(metrics.agg(F.struct(*sketches).alias("cuts"))))
-        .withColumns(scores)
-        .transform(rfm.rfm_total_score)
-        .transform(rfm.assign_segments)
-        .select(*rfm.SEGMENT_COLUMNS)
-    )
+    scored = rfm.rfm_total_score(metrics.withColumns(scores))
+    return rfm.assign_segments(scored).select(*rfm.SEGMENT_COLUMNS)
 
 
 def approx_segment_quartiles(customers: DataFrame, accuracy: int = ACCURACY) -> DataFrame:

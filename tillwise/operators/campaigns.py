@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.distributed.joins import look_up
+from tillwise.distributed.ranking import with_position
+from tillwise.distributed.workspace import materialize
 from tillwise.functions.money import money_as_double
 from tillwise.functions.text import strip_whitespace
 from tillwise.operators.funnel import STAGES
-from tillwise.operators.joins import look_up
-from tillwise.operators.ranking import with_position
 from tillwise.operators.visits import usable_events
-from tillwise.sources.workspace import materialize
 
 _CART, _CHECKOUT, _PAID = (STAGES.index(stage) + 1 for stage in ("cart", "checkout", "paid"))
 

@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.distributed.quantiles import percentiles_in_one_scan
 from tillwise.functions.money import line_total
 from tillwise.functions.text import or_fail, parse_time, strip_whitespace
 from tillwise.functions.times import month_label, weekday_name
-from tillwise.operators.quantiles import exact_percentiles
 from tillwise.schema import INVOICE_LINES, normalize_headers, require_columns
 
 RULES = (
@@ -94,7 +94,7 @@ def valid_lines(raw: DataFrame) -> DataFrame:
 
 
 def _price_percentiles(lines: DataFrame, lower: float, upper: float) -> PriceBounds:
-    return PriceBounds(*exact_percentiles(lines, ["unit_price"], [lower, upper])["unit_price"])
+    return PriceBounds(*percentiles_in_one_scan(lines, "unit_price", [lower, upper]))
 
 
 def price_bounds(

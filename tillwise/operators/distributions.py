@@ -6,13 +6,13 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.distributed.quantiles import exact_percentiles
+from tillwise.distributed.ranking import with_position
+from tillwise.distributed.workspace import materialize
 from tillwise.functions.money import money_as_double
 from tillwise.functions.numeric import ratio, rounded
-from tillwise.operators.quantiles import exact_percentiles
-from tillwise.operators.ranking import with_position
 from tillwise.operators.rfm import METRICS
 from tillwise.operators.sales import report_total
-from tillwise.sources.workspace import materialize
 
 SERIES = ("recency", "frequency", "log_monetary")
 

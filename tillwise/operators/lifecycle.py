@@ -2,31 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.evaluation import constant
+from tillwise.distributed.constants import constant
+from tillwise.distributed.workspace import materialize
 from tillwise.functions.money import money_as_double
 from tillwise.functions.numeric import ratio
 from tillwise.functions.times import days, month_label, month_start, whole_days_between
 from tillwise.operators import rfm, sales
 from tillwise.operators.cleaning import dated
 from tillwise.operators.segments import headcount
-from tillwise.sources.workspace import materialize
 
 HORIZON_DAYS = 90
 
 
-def month_end_metrics(clean: DataFrame) -> DataFrame:
-    """Every customer's metrics at the end of each month with sales, from their first one on.
+def _active_months(clean: DataFrame) -> DataFrame:
+    """A customer's metrics at the end of each month in which they bought, and the next such month.
 
-    Running totals are taken over the months in which a customer bought, and only then copied to
-    the quiet months in between, so the lines are read once however many months there are.
+    Invoices are reduced to months first, so even a reseller is one row per month in the window.
     """
     month = month_start(F.col("invoice_date")).alias("month")
     first_month = F.min("month").over(Window.partitionBy("customer_id", "invoice_no"))
     customer = Window.partitionBy("customer_id").orderBy("month")
-    active_months = materialize(
+    month_end = F.add_months("month", 1).cast("timestamp_ntz")
+    return (
         dated(clean)
         .groupBy("customer_id", "invoice_no", month)
         .agg(F.max("invoice_date").alias("last_purchase"), sales.revenue())
@@ -41,30 +41,47 @@ def month_end_metrics(clean: DataFrame) -> DataFrame:
             "customer_id",
             "month",
             F.lead("month").over(customer).alias("next_month"),
-            "last_purchase",
+            whole_days_between(F.col("last_purchase"), month_end).alias("recency"),
             F.sum("invoices").over(customer).alias("frequency"),
             F.sum("revenue").over(customer).alias("monetary"),
         )
     )
-    calendar = constant(active_months.agg(F.collect_set("month").alias("months")))
-    until_next_purchase = F.filter(
-        calendar,
-        lambda each: (each >= F.col("month")) & ~(each >= F.col("next_month")).eqNullSafe(True),
+
+
+def month_end_metrics(clean: DataFrame) -> DataFrame:
+    """Every customer's metrics at the end of each month with sales, from their first one on.
+
+    Running totals are taken over the months in which a customer bought, and only then copied to
+    the quiet months in between, so the lines are read once however many months there are.
+    """
+    active = materialize(_active_months(clean))
+    month = F.col("month")
+    described = F.struct(
+        month.alias("first_day"),
+        F.last_day(month).alias("last_day"),
+        month_label(month).alias("name"),
     )
-    cutoff = F.add_months("ended", 1).cast("timestamp_ntz")
-    return active_months.withColumn("ended", F.explode(until_next_purchase)).select(
-        month_label(F.col("ended")).alias("year_month"),
-        "customer_id",
-        whole_days_between(F.col("last_purchase"), cutoff).alias("recency"),
-        "frequency",
-        "monetary",
+    calendar = constant(active.select(month).distinct().agg(F.collect_list(described).alias("all")))
+
+    def before_next_purchase(each: Column) -> Column:
+        return (each.first_day >= month) & ~(each.first_day >= F.col("next_month")).eqNullSafe(True)
+
+    return (
+        active.withColumn("bought_by", F.last_day(month))
+        .withColumn("ended", F.explode(F.filter(calendar, before_next_purchase)))
+        .selectExpr(
+            "ended.name AS year_month",
+            "customer_id",
+            "recency + datediff(ended.last_day, bought_by) AS recency",
+            "frequency",
+            "monetary",
+        )
     )
 
 
 def segment_history(clean: DataFrame) -> DataFrame:
     """Every customer's scores and segment as they stood at the end of each month."""
-    scored = rfm.score_and_segment(month_end_metrics(clean), by="year_month")
-    return scored.select("year_month", *rfm.SEGMENT_COLUMNS)
+    return rfm.score_and_segment(month_end_metrics(clean), by="year_month")
 
 
 def segment_migration(history: DataFrame) -> DataFrame:

@@ -1,22 +1,33 @@
-"""Recency, frequency and spend per customer, their quintile scores and the six value segments."""
+"""Recency, frequency and spend per customer, their quintile scores and the six value segments.
+
+Rank r among n customers is in quintile ``max(1, ceil(5 (r - 1) / (n - 1)))``. Equal recencies and
+equal spends share their lowest rank, so those two scores follow from four cut points each and need
+no sort. Equal frequencies are ranked by customer id, because one-time buyers alone can fill
+several quintiles.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.evaluation import constant, with_costly_columns
+from tillwise.distributed.constants import constant
+from tillwise.distributed.joins import look_up
+from tillwise.distributed.quantiles import cut_points, cut_points_by_group
+from tillwise.distributed.ranking import with_position
+from tillwise.distributed.workspace import materialize, side_by_side
 from tillwise.functions.times import days, time_literal, whole_days_between
-from tillwise.operators.joins import look_up
-from tillwise.operators.ranking import rows_ending_parts, with_position
-from tillwise.sources.workspace import materialize
 
 SCORE_OF = {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
 METRICS = tuple(SCORE_OF)
 SCORES = tuple(SCORE_OF.values())
 SEGMENT_COLUMNS = ("customer_id", *METRICS, *SCORES, "rfm_score", "segment")
+QUINTILES = 5
 
+_SCORED_BY_CUTS = ("recency", "monetary")
+_FREQUENCY_ORDER = ("frequency", "customer_id")
 _TOTAL = "r_score + f_score + m_score"
 
 # The value segments and their score thresholds. The first one that matches wins.
@@ -60,7 +71,8 @@ def rfm_metrics(
 
     A given ``snapshot`` filters nothing, so later purchases give a negative recency. Recency is
     null for a customer without a dated line. With ``by``, a customer gets one row for each value
-    of that column, all measured against the same snapshot.
+    of that column, all measured against the same snapshot. The lines are shuffled by customer and
+    invoice, which spreads even a reseller over all tasks.
     """
     keys = [by, "customer_id"] if by else ["customer_id"]
     totals = clean.groupBy(*keys).agg(
@@ -73,70 +85,70 @@ def rfm_metrics(
 
 def frequency_rank(metrics: DataFrame) -> DataFrame:
     """Add ``frequency_rank``, from 1 to n without ties: by frequency, then by id as text."""
-    return with_position(metrics, ["frequency", "customer_id"], "frequency_rank")
+    return with_position(metrics, _FREQUENCY_ORDER, "frequency_rank")
 
 
-def score_from_cuts(metric: str, key: str, cuts: str) -> Column:
-    """A score from 1 to 5, by how many of an array's four cut points ``key`` exceeds."""
-    passed = " + ".join(f"int({key} > get({cuts}, {number}))" for number in range(4))
-    return F.expr(f"5 - ({passed})" if metric == "recency" else f"1 + {passed}")
+def score_from_cuts(metric: str, value: str, cuts: Sequence[float | str | None]) -> Column:
+    """A metric's score from 1 to 5, by how many cut points the SQL expression ``value`` exceeds.
 
+    A cut point is a number, a SQL expression, or ``None`` if the metric has no values.
+    """
+    bounds = [f"{cut!r}D" if isinstance(cut, float) else cut or "NULL" for cut in cuts]
+    passed = " + ".join(f"int(double({value}) > {bound})" for bound in bounds)
+    return F.expr(f"{QUINTILES} - ({passed})" if metric == "recency" else f"1 + {passed}")
 
-def quintile_scores(
-    metrics: DataFrame, names: Sequence[str] = METRICS, by: str | None = None
-) -> DataFrame:
-    """Add the exact quintile score of each named metric, over all rows or within each ``by``.
 
-    Rank r among n customers is in quintile ``max(1, ceil(5 (r - 1) / (n - 1)))``, so quintile q
-    ends with the customer at zero-based position ``floor(q (n - 1) / 5)``. One range shuffle finds
-    these customers for all metrics, and everyone is scored by comparison with them: no rank has to
-    be joined back. Equal recencies and equal spends share a score. Equal frequencies are split by
-    id, because one-time buyers alone can fill several quintiles.
-    """
-    groups = [by] if by else []
-    values = metrics.unpivot([*groups, "customer_id"], list(names), "metric", "value")
-    last_of_quintile = rows_ending_parts(
-        values.where("value IS NOT NULL"),
-        groups=[*groups, "metric"],
-        order=["value", "customer_id"],
-        parts=5,
-        few_groups=not by,
-    )
-    types = dict(metrics.dtypes)
-    cut_arrays = [
-        f"sort_array(collect_list({_rank_key(name, f'CAST(value AS {types[name]})')})"
-        f" FILTER (WHERE metric = '{name}')) AS {name}"
-        for name in names
-    ]
-    cuts = last_of_quintile.groupBy(*groups).agg(F.expr(f"struct({', '.join(cut_arrays)}) _cuts"))
-    if by:
-        with_cuts = look_up(metrics, materialize(cuts), by)
-    else:
-        with_cuts = metrics.withColumn("_cuts", constant(cuts))
-    scores = {
-        SCORE_OF[name]: score_from_cuts(name, _rank_key(name, name), f"_cuts.{name}")
-        for name in names
-    }
-    return with_costly_columns(with_cuts, scores).drop("_cuts")
+def _score_from_rank(rank: str, size: str) -> Column:
+    """The quintile of a rank, with the division rounded up in whole numbers."""
+    gaps = f"greatest({size} - 1, 1)"
+    return F.expr(f"int(greatest(1, ({QUINTILES} * ({rank} - 1) + {gaps} - 1) DIV {gaps}))")
 
 
-def _rank_key(metric: str, value: str) -> str:
-    return f"struct({value} AS value, customer_id)" if metric == "frequency" else value
+def _scores_by_cuts(metrics: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    cuts = cut_points(metrics, names, QUINTILES)
+    return {SCORE_OF[name]: score_from_cuts(name, name, cuts[name]) for name in names}
 
 
 def recency_score(metrics: DataFrame) -> DataFrame:
-    """Add ``r_score`` alone: 5 for the fifth who bought last."""
-    return quintile_scores(metrics, ["recency"])
+    """Add ``r_score``: 5 for the fifth who bought last, and null without a recency."""
+    return metrics.withColumns(_scores_by_cuts(metrics, ["recency"]))
 
 
 def frequency_score(metrics: DataFrame) -> DataFrame:
-    """Add ``f_score`` alone: 5 for the fifth who buy most often."""
-    return quintile_scores(metrics, ["frequency"])
+    """Add ``f_score``: 5 for the fifth who buy most often."""
+    ranked = with_position(metrics, _FREQUENCY_ORDER, "_rank", total="_size")
+    return ranked.select(*metrics.columns, _score_from_rank("_rank", "_size").alias("f_score"))
 
 
 def monetary_score(metrics: DataFrame) -> DataFrame:
-    """Add ``m_score`` alone: 5 for the fifth who spend most."""
-    return quintile_scores(metrics, ["monetary"])
+    """Add ``m_score``: 5 for the fifth who spend most."""
+    return metrics.withColumns(_scores_by_cuts(metrics, ["monetary"]))
+
+
+def quintile_scores(metrics: DataFrame) -> DataFrame:
+    """Add all three scores. The cut points are found while the frequencies are being sorted."""
+    ranked, other_scores = side_by_side(
+        metrics.sparkSession,
+        partial(frequency_score, metrics),
+        partial(_scores_by_cuts, metrics, _SCORED_BY_CUTS),
+    )
+    return ranked.withColumns(other_scores).select(*metrics.columns, *SCORES)
+
+
+def quintile_scores_within(metrics: DataFrame, by: str) -> DataFrame:
+    """Add all three scores, ranking each non-null value of ``by`` on its own.
+
+    One sort orders all groups, so a group with most of the customers gets most of the tasks.
+    """
+    ranked = with_position(metrics, [by, *_FREQUENCY_ORDER], "_position")
+    spans = ranked.groupBy(by).agg(F.min("_position").alias("_first"), F.count("*").alias("_size"))
+    cuts = cut_points_by_group(ranked, by, _SCORED_BY_CUTS, QUINTILES)
+    scores = {"f_score": _score_from_rank("_position - _first + 1", "_size")}
+    for name in _SCORED_BY_CUTS:
+        own_cuts = [f"get({name}_cuts, {number})" for number in range(QUINTILES - 1)]
+        scores[SCORE_OF[name]] = score_from_cuts(name, name, own_cuts)
+    with_cuts = look_up(ranked, materialize(spans.join(cuts, by)), by)
+    return with_cuts.withColumns(scores).select(*metrics.columns, *SCORES)
 
 
 def rfm_total_score(scored: DataFrame) -> DataFrame:
@@ -155,17 +167,30 @@ def assign_segments(scored: DataFrame, labels: Mapping[str, str] | None = None)
     return scored.withColumn("segment", segment)
 
 
-def score_and_segment(metrics: DataFrame, by: str | None = None) -> DataFrame:
-    """Add the three scores, their total and the segment to a table of metrics."""
-    return assign_segments(rfm_total_score(quintile_scores(metrics, by=by)))
+def score_and_segment(
+    metrics: DataFrame, by: str | None = None, labels: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add the three scores, their total and the segment, over all rows or within each ``by``."""
+    scored = quintile_scores_within(metrics, by) if by else quintile_scores(metrics)
+    return assign_segments(rfm_total_score(scored), labels)
 
 
-def customer_segments(clean: DataFrame, snapshot: datetime | str | None = None) -> DataFrame:
+def customer_segments(
+    clean: DataFrame,
+    snapshot: datetime | str | None = None,
+    labels: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The customer table: metrics, scores and value segment of everyone who bought."""
-    return score_and_segment(rfm_metrics(clean, snapshot)).select(*SEGMENT_COLUMNS)
+    metrics = rfm_metrics(clean, snapshot).select("customer_id", *METRICS)
+    return score_and_segment(metrics, labels=labels)
+
+
+def country_metrics(clean: DataFrame) -> DataFrame:
+    """The metrics of each customer in each known country, against the one snapshot of all lines."""
+    metrics = rfm_metrics(clean, by="country").where(F.col("country").isNotNull())
+    return metrics.select("country", "customer_id", *METRICS)
 
 
 def segments_within_country(clean: DataFrame) -> DataFrame:
     """Score customers against those of the same country, not against the home market."""
-    metrics = rfm_metrics(clean, by="country").where(F.col("country").isNotNull())
-    return score_and_segment(metrics, by="country").select("country", *SEGMENT_COLUMNS)
+    return score_and_segment(country_metrics(clean), by="country")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.distributed.joins import look_up
 from tillwise.functions.money import MONEY, money_as_double
 from tillwise.functions.numeric import percent, ratio, rounded, sum_or_zero
 from tillwise.functions.times import month_label, month_start
 from tillwise.operators import sales
 from tillwise.operators.cleaning import dated
-from tillwise.operators.joins import look_up
 from tillwise.operators.rfm import METRICS, SCORE_OF, SCORES, assign_segments
 
 

@@ -5,11 +5,11 @@ import sys
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.distributed.workspace import materialize, side_by_side
 from tillwise.functions.numeric import sum_or_zero
 from tillwise.operators import cleaning, rfm
 from tillwise.operators.cleaning import PriceBounds
 from tillwise.operators.segments import headcount
-from tillwise.sources.workspace import materialize, side_by_side
 
 _ANY_FINITE_PRICE = PriceBounds(0.0, sys.float_info.max)
 

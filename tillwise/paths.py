@@ -9,7 +9,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -31,3 +31,18 @@ def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file. Fails if another writer has already created it."""
     file_system, path = _resolve(spark, location)
     file_system.create(path, False).close()
+
+
+def claim(spark: SparkSession, location: str) -> str:
+    """Reserve ``location`` for output that reruns will replace, and return it.
+
+    A hidden marker beside it records that it is this library's. Anything that is found there
+    without one is someone else's data, and raises ``FileExistsError`` instead of being replaced.
+    """
+    folder, slash, name = str(location).rstrip("/").rpartition("/")
+    marker = f"{folder}{slash}.{name}.tillwise"
+    if not exists(spark, marker):
+        if exists(spark, location):
+            raise FileExistsError(f"{location} is not the output of an earlier run")
+        touch(spark, marker)
+    return location

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwise.clustering.features import cluster_features
 from tillwise.clustering.validation import best_cluster_count, kmeans_sweep
+from tillwise.distributed.workspace import side_by_side, spill
 from tillwise.operators import cleaning, distributions, funnel, rfm, sales, segments
 from tillwise.plans.manifest import control_totals
 from tillwise.sources.tables import write_tables
-from tillwise.sources.workspace import side_by_side, spill
 
 # Each chart's table, and the column that its control total adds up.
 CHARTS = {

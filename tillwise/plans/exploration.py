@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.clustering import reports
 from tillwise.clustering.validation import validate_segments
+from tillwise.distributed.workspace import side_by_side, spill
 from tillwise.functions.money import money_as_double
 from tillwise.operators import cleaning, distributions, funnel, quality, rfm, sales, segments
+from tillwise.paths import child
 from tillwise.plans.ingestion import lines_from_exports
 from tillwise.sources.csv_files import write_results
-from tillwise.sources.paths import child
 from tillwise.sources.tables import write_tables
 from tillwise.sources.till_exports import open_exports
-from tillwise.sources.workspace import side_by_side, spill
 
 TOP_COUNTRIES = 10
 

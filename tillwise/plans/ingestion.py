@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.joins import broadcast_if_small
+from tillwise.distributed.joins import broadcast_if_small
+from tillwise.distributed.workspace import cached, materialize, side_by_side, spill
+from tillwise.paths import child
 from tillwise.sources import till_exports
-from tillwise.sources.paths import child
 from tillwise.sources.tables import write_table
 from tillwise.sources.versioned import CommitLog, VersionedTable
-from tillwise.sources.workspace import cached, materialize, side_by_side, spill
 
 
 def lines_from_exports(files: DataFrame, out_dir: str) -> DataFrame:

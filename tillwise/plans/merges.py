@@ -1,37 +1,35 @@
 """Stored reports that are built once from the history and then brought up to date from the feed."""
 
 from abc import ABC, abstractmethod
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.distributed.workspace import materialize, side_by_side
 from tillwise.functions.money import money_as_double
 from tillwise.functions.times import month_label
 from tillwise.operators import cleaning, rfm, sales
 from tillwise.operators.cleaning import PriceBounds
+from tillwise.paths import child
+from tillwise.plans.preparation import freeze_price_bounds, frozen_price_bounds
 from tillwise.plans.running_totals import CustomerTotals, RunningTotals, matching
-from tillwise.sources.paths import child
-from tillwise.sources.tables import literal_table, write_table
 from tillwise.sources.versioned import CommitLog, VersionedTable
-from tillwise.sources.workspace import materialize, side_by_side
-
-_BOUNDS_COLUMNS = "lower double, upper double"
 
 
 class MergedReport(ABC):
-    """A report below ``root`` that takes each ``line_id`` of the feed exactly once.
-
-    The history's price bounds are stored with it and clean every later feed, so that new prices
-    never change what was reported before.
-    """
+    """A report below ``root`` that takes each ``line_id`` of the feed exactly once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._root = root
         self._log = CommitLog(spark, root)
-        self._bounds_location = child(root, "price_bounds")
         self._merged_ids = VersionedTable(spark, child(root, "merged_lines"))
 
+    @cached_property
+    def _bounds(self) -> PriceBounds:
+        return frozen_price_bounds(self._spark, self._root)
+
     @abstractmethod
     def _take_in(self, clean: DataFrame, version: int) -> None:
         """Write what these clean lines change. Version 0 is the history."""
@@ -44,16 +42,14 @@ class MergedReport(ABC):
         """Store the report on raw history lines, unless one is stored already."""
         if self._log.next_version():
             return
-        bounds = cleaning.price_bounds(history)
-        write_table(literal_table(self._spark, [bounds], _BOUNDS_COLUMNS), self._bounds_location)
-        self._take_in(cleaning.clean_transactions(history, bounds), 0)
+        freeze_price_bounds(history, self._root)
+        self._take_in(cleaning.clean_transactions(history, self._bounds), 0)
         self._log.commit(0)
 
     def merge(self, feed: DataFrame) -> None:
         """Merge in raw feed lines. If all of them were merged before, nothing is written."""
         version = self._log.latest() + 1
-        stored_bounds = self._spark.read.schema(_BOUNDS_COLUMNS).parquet(self._bounds_location)
-        lines = materialize(cleaning.distinct_sales(feed, PriceBounds(*stored_bounds.first())))
+        lines = materialize(cleaning.distinct_sales(feed, self._bounds))
         earlier_merges = version - 1
         if earlier_merges:
             seen = self._merged_ids.read(earlier_merges - 1, matching(lines, ["line_id"]))

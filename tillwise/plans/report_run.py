@@ -7,11 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.distributed.workspace import side_by_side
 from tillwise.operators import cleaning, funnel, products, rfm, sales, segments
+from tillwise.paths import child
 from tillwise.plans.manifest import control_totals
-from tillwise.sources.paths import child, exists, touch
-from tillwise.sources.tables import write_table
-from tillwise.sources.workspace import side_by_side
+from tillwise.sources.tables import is_complete, read_complete, write_once
 
 logger = logging.getLogger(__name__)
 
@@ -47,18 +47,13 @@ class ReportRun:
         self._spark = spark
         self._root = root
 
-    def _marker(self, name: str) -> str:
-        return child(self._root, "_finished", name)
-
     def unfinished(self) -> list[str]:
         """The tables that are missing or half-written."""
-        return [name for name in STEPS if not exists(self._spark, self._marker(name))]
+        return [name for name in STEPS if not is_complete(self._spark, child(self._root, name))]
 
     def table(self, name: str) -> DataFrame:
         """A finished table, or ``FileNotFoundError``."""
-        if not exists(self._spark, self._marker(name)):
-            raise FileNotFoundError(f"{name} is not finished in {self._root}")
-        return self._spark.read.parquet(child(self._root, name))
+        return read_complete(self._spark, child(self._root, name))
 
     def run(self, raw: DataFrame, max_tables: int = len(STEPS)) -> list[str]:
         """Write the unfinished tables, stopping after ``max_tables``, and return their names."""
@@ -74,8 +69,7 @@ class ReportRun:
     def _write(self, name: str, raw: DataFrame) -> None:
         step = STEPS[name]
         source = self.table(step.source) if step.source else raw
-        write_table(step.build(source), child(self._root, name))
-        touch(self._spark, self._marker(name))
+        write_once(self._spark, child(self._root, name), partial(step.build, source))
         logger.info("finished %s", name)
 
     def manifest(self) -> DataFrame:

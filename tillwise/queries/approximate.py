@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.distributed.workspace import new_folder
 from tillwise.functions.money import money_as_double
 from tillwise.operators import approximate
 from tillwise.queries import inputs
 from tillwise.sources import tables
-from tillwise.sources.workspace import new_folder
 
 
 def approx_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from tillwise.clustering import (
 )
 from tillwise.clustering.features import CENTRE_COLUMNS, FEATURES, LOG_FEATURES
 from tillwise.clustering.model import ClusterModel
+from tillwise.distributed.workspace import new_folder, side_by_side
 from tillwise.functions.money import money_as_double
 from tillwise.operators import cleaning, rfm
 from tillwise.queries import inputs
 from tillwise.sources import tables
-from tillwise.sources.workspace import new_folder, side_by_side
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +85,8 @@ def kmeans_from_given_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's customers, clustered by a model of that country alone."""
-    metrics = rfm.rfm_metrics(inputs.clean_lines(spark, data_dir), by="country")
-    points = features.cluster_features(metrics.where("country IS NOT NULL"), by="country")
-    return given_centres.kmeans_by_country(points)
+    metrics = rfm.country_metrics(inputs.clean_lines(spark, data_dir))
+    return given_centres.kmeans_by_country(features.cluster_features(metrics, by="country"))
 
 
 def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:

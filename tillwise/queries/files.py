@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.distributed.workspace import new_folder
 from tillwise.plans.ingestion import LineStore
 from tillwise.sources import tables, till_exports
-from tillwise.sources.workspace import new_folder
 
 
 def read_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:

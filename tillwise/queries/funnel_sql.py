@@ -36,7 +36,8 @@ estimate AS (
 ESTIMATE_FUNNEL = _WITH_ESTIMATE + _stage_rows("[visit, browse, cart, checkout, paid]", "estimate")
 
 ESTIMATE_FUNNEL_COMPOUND = _WITH_ESTIMATE + _stage_rows(
-    "[list_reduce([paid, 0.38, 0.60, 0.50, 0.68][:n], lambda a, b: a / b) FOR n IN range(5, 0, -1)]",
+    """[paid / 0.38 / 0.60 / 0.50 / 0.68, paid / 0.38 / 0.60 / 0.50, paid / 0.38 / 0.60,
+        paid / 0.38, paid]""",
     "estimate",
 )
 

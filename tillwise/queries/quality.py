@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.distributed.workspace import new_folder
 from tillwise.functions.money import money_as_double
 from tillwise.operators import cleaning, quality
 from tillwise.plans import preparation
 from tillwise.queries import inputs
 from tillwise.sources.tables import invoice_lines
-from tillwise.sources.workspace import new_folder
 
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

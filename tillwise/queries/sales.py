@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.distributed.workspace import new_folder
 from tillwise.operators import products, sales
 from tillwise.queries.inputs import clean_lines
 from tillwise.sources.csv_files import write_result
-from tillwise.sources.workspace import new_folder
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

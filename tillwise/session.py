@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -15,10 +16,22 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, files are cheap to open and throughput matters more than collector pauses.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session, on the cluster that ``spark-submit`` names."""
+    builder = SparkSession.builder.appName("tillwise")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+def local_session(
+    cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillwise").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session on this machine."""
+    machine = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory}
+    return build_session({**_LOCAL_SETTINGS, **machine, **(settings or {})})

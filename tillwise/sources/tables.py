@@ -1,16 +1,16 @@
 """Parquet tables in and out."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise import schema
-from tillwise.sources.paths import child, require_input
-from tillwise.sources.workspace import side_by_side
+from tillwise.distributed.workspace import side_by_side
+from tillwise.paths import child, claim, exists, require_input, touch
+
+_COMPLETE = "_COMPLETE"
 
 
 def read_table(spark: SparkSession, location: str, expected: StructType) -> DataFrame:
@@ -41,7 +41,7 @@ def funnel_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table(frame: DataFrame, location: str) -> DataFrame:
     """Write ``frame`` as Parquet in place of an earlier run's table, and return it as stored."""
-    frame.write.mode("overwrite").parquet(location)
+    frame.write.mode("overwrite").parquet(claim(frame.sparkSession, location))
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
@@ -52,8 +52,20 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, Dat
     return dict(zip(tables, side_by_side(spark, *writes)))
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A few rows of computed values, such as fitted centres, as a table inside the query plan."""
-    struct = StructType.fromDDL(columns)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def is_complete(spark: SparkSession, location: str) -> bool:
+    """Whether ``write_once`` has finished a table at ``location``."""
+    return exists(spark, child(location, _COMPLETE))
+
+
+def write_once(spark: SparkSession, location: str, build: Callable[[], DataFrame]) -> None:
+    """Build and write a table unless an earlier run finished it. A half-written one is redone."""
+    if not is_complete(spark, location):
+        write_table(build(), location)
+        touch(spark, child(location, _COMPLETE))
+
+
+def read_complete(spark: SparkSession, location: str) -> DataFrame:
+    """A table that ``write_once`` has finished, or ``FileNotFoundError``."""
+    if not is_complete(spark, location):
+        raise FileNotFoundError(f"no finished table at {location}")
+    return spark.read.parquet(location)

@@ -8,13 +8,13 @@ with native expressions, bind the fields by that file's header, and account for
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.distributed.joins import look_up
+from tillwise.distributed.workspace import materialize
 from tillwise.functions import text
 from tillwise.functions.evaluation import with_costly_columns
-from tillwise.operators.joins import look_up
+from tillwise.paths import require_input
 from tillwise.schema import FILE_HEADERS, INVOICE_FILES, LINE_COLUMNS
-from tillwise.sources.paths import require_input
 from tillwise.sources.tables import read_table
-from tillwise.sources.workspace import materialize
 
 RECORDS_PER_CHUNK = 2000
 

@@ -6,11 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.functions.numeric import sum_or_zero
 from tillwise.plans.ingestion import LineStore
+from tillwise.schema import INVOICE_FILES
 from tillwise.streaming.job import StreamJob
 
 
 class ExportLoad(StreamJob):
-    """Adds a stream of files to a ``LineStore``, whose register of files makes a replay harmless."""
+    """Adds a stream of files to a ``LineStore``, whose register of files makes replays harmless."""
+
+    input_schema = INVOICE_FILES
+    id_column = "file_id"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

@@ -1,14 +1,18 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once handling of batches."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillwise.sources.paths import child
+from tillwise.paths import child
+from tillwise.schema import require_columns
 from tillwise.sources.versioned import CommitLog
 
 # Message ids are remembered on disk instead of the heap, and only changes are checkpointed.
@@ -18,40 +22,29 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-
-
-def first_deliveries(stream: DataFrame, key: str, time: str, horizon: str | None) -> DataFrame:
-    """Pass on the first row of each ``key``.
-
-    Without a ``horizon`` nothing is ever late, at the price of remembering every key. A horizon
-    such as ``"14 days"`` bounds that state, and drops rows whose ``time`` is older than it.
-    """
-    if horizon is None:
-        return stream.dropDuplicates([key])
-    return (
-        stream.withColumn("_instant", F.col(time).cast("timestamp"))
-        .withWatermark("_instant", horizon)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_instant")
-    )
+_STARTING = threading.Lock()
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need only hold until then."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables below ``root``, and resumes from there."""
 
+    input_schema: ClassVar[StructType]
+    id_column: ClassVar[str]
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -67,9 +60,17 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep running a batch ``every`` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", child(self.root, "checkpoint"))
+        writer = self._writer(require_columns(stream, self.input_schema)).trigger(**trigger)
         with _state_defaults(stream.sparkSession):
-            return writer.trigger(**trigger).start()
+            return writer.start(checkpointLocation=child(self.root, "checkpoint"))
+
+    def watch(self, inbox: str, every: str | None = None, **options: str | int) -> StreamingQuery:
+        """``start`` on the Parquet files that arrive below ``inbox``.
+
+        ``options`` go to Spark's file source, such as ``maxBytesPerTrigger`` to bound a batch.
+        """
+        reader = self.spark.readStream.schema(self.input_schema)
+        return self.start(reader.options(recursiveFileLookup=True, **options).parquet(inbox), every)
 
 
 class VersionedStreamJob(StreamJob):
@@ -78,9 +79,9 @@ class VersionedStreamJob(StreamJob):
     _first_batch_version = 0
     _output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._log = CommitLog(spark, root)
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.root)
 
     @abstractmethod
     def _transform(self, stream: DataFrame) -> DataFrame:

@@ -7,17 +7,22 @@ event can still extend a session or bridge two, and it rewrites those visitors o
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.distributed.workspace import materialize
 from tillwise.operators import visits
+from tillwise.paths import child
 from tillwise.plans.running_totals import matching
-from tillwise.sources.paths import child
+from tillwise.schema import FUNNEL_EVENTS
 from tillwise.sources.versioned import VersionedTable
-from tillwise.sources.workspace import materialize
-from tillwise.streaming.job import VersionedStreamJob, first_deliveries
+from tillwise.streaming.job import VersionedStreamJob
+from tillwise.streaming.redelivery import first_deliveries
 
 
 class FunnelSessions(VersionedStreamJob):
     """Keeps ``visits.funnel_sessions`` current. ``horizon`` is that of ``first_deliveries``."""
 
+    input_schema = FUNNEL_EVENTS
+    id_column = "event_id"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -32,7 +37,7 @@ class FunnelSessions(VersionedStreamJob):
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         steps = visits.usable_events(stream).drop("customer_id", "country")
-        return first_deliveries(steps, "event_id", "occurred_at", self._horizon)
+        return first_deliveries(steps, self.id_column, "occurred_at", self._horizon)
 
     def _take_in(self, batch: DataFrame, version: int) -> None:
         fragments = visits.session_fragments(batch, self._gap_minutes)
