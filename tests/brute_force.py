@@ -7,7 +7,9 @@ from datetime import datetime
 
 import numpy as np
 
-HEADERS = "InvoiceNo StockCode Description Quantity InvoiceDate UnitPrice CustomerID Country".split()
+from tests.shops import HEADER
+
+HEADERS = HEADER.split(",")
 MISSING = {"", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None"}
 
 

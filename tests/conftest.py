@@ -62,3 +62,17 @@ def pending_answers(request, spark, data_dirs) -> Iterator[dict[Question, Future
 def answer(request, pending_answers) -> Answer:
     """The result of the ``Question`` that the test is parametrized with."""
     return pending_answers[request.param].result()
+
+
+@pytest.fixture
+def many_partitions(spark) -> Iterator[None]:
+    """Treat small tables like large ones: no merging of partitions and no automatic broadcast."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

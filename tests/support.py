@@ -69,10 +69,11 @@ def _indexed(columns: Sequence, records: Sequence, key: Sequence[str]) -> pd.Dat
     return table.set_index(list(key), verify_integrity=True).sort_index() if key else table
 
 
-def asks(query: Query, shops: Iterable[str] = SHOPS) -> pytest.MarkDecorator:
-    """Run a test once per shop, with the query's result there as its ``answer``."""
-    questions = [Question(query, shop) for shop in shops]
-    return pytest.mark.parametrize("answer", questions, indirect=True, ids=lambda each: each.shop)
+def asks(queries: Query | list[Query], shops: Sequence[str] = SHOPS) -> pytest.MarkDecorator:
+    """Run a test once per query and shop, with the query's result there as its ``answer``."""
+    queries = queries if isinstance(queries, list) else [queries]
+    questions = [Question(query, shop) for query in queries for shop in shops]
+    return pytest.mark.parametrize("answer", questions, indirect=True, ids=str)
 
 
 def start_session() -> SparkSession:
@@ -141,6 +142,13 @@ def write_shop(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(inbox: Path, table: str, records: Iterable[Mapping]) -> str:
+    """Let one more file with records of an input table arrive in a folder."""
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(_arrow(records, TABLES[table]), inbox / f"{len(os.listdir(inbox))}.parquet")
+    return str(inbox)
+
+
 def rows(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 

@@ -9,7 +9,6 @@ Values are compared as doubles. Null and NaN are skipped, and a column without v
 """
 
 import math
-import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -20,10 +19,13 @@ from pyspark.sql import functions as F
 from tillwise.distributed.joins import look_up
 from tillwise.distributed.workspace import materialize
 
-# A pass gives at most 2 * _LARGEST_LOG * _BUCKETS + 1 counts per column, whatever the data.
+# First buckets are 0.4% wide: 590 per power of ten, however many rows there are. Each further pass
+# cuts a bucket in 256 parts, so the digits of a double are used up after seven passes.
 _BUCKETS = 256
-_LARGEST_LOG = 20
-_BUCKET_BY_SIZE = f"floor(sign(value) * least(log1p(abs(value)), {_LARGEST_LOG}) * {_BUCKETS})"
+_BELOW_ANY_LOG = -750
+_BUCKET_BY_SIZE = (
+    f"IF(value = 0, 0, floor(sign(value) * (ln(abs(value)) - ({_BELOW_ANY_LOG})) * {_BUCKETS}))"
+)
 
 # Up to this many distinct values can each be a bucket of their own.
 _FEW_VALUES = 50_000
@@ -171,10 +173,8 @@ def _narrow(
     ranges = sorted({(name, found.low, found.high) for (name, _), found in searches.items()})
     scope, fraction = "CASE", "CASE scope"
     for number, (name, low, high) in enumerate(ranges):
-        origin, end = max(low, -sys.float_info.max), min(high, sys.float_info.max)
-        inside = f"series = '{name}' AND value BETWEEN double('{low!r}') AND double('{high!r}')"
-        scope += f" WHEN {inside} THEN {number}"
-        fraction += f" WHEN {number} THEN (value - {origin!r}D) / {end - origin or 1.0!r}D"
+        scope += f" WHEN series = '{name}' AND value BETWEEN {low!r}D AND {high!r}D THEN {number}"
+        fraction += f" WHEN {number} THEN (value - {low!r}D) / {high - low!r}D"
     scoped = values.selectExpr("*", f"{scope} END AS scope").where("scope IS NOT NULL")
     histograms = _histograms(scoped, "scope", f"floor({fraction} END * {_BUCKETS})")
     return {

@@ -105,22 +105,29 @@ FROM (SELECT year_month,
       FROM history)
 GROUP BY year_month, from_segment, to_segment"""
 
-_CUTOFF = "(SELECT max(invoice_date) - INTERVAL 89 DAY FROM clean)"
 
-_WITH_OUTCOMES = f"""{WITH_CLEAN},
-known AS (SELECT * FROM clean WHERE invoice_date < {_CUTOFF}),
-later AS (
-    SELECT customer_id, sum(total_amount) AS spend
-    FROM clean WHERE invoice_date >= {_CUTOFF} GROUP BY customer_id),
-outcomes AS (
-    SELECT * FROM {scored(metrics_of("known", _CUTOFF))} LEFT JOIN later USING (customer_id))"""
+def _with_outcomes(days_back: int) -> str:
+    cutoff = f"(SELECT max(invoice_date) - INTERVAL {days_back - 1} DAY FROM clean)"
+    return f"""{WITH_CLEAN},
+    known AS (SELECT * FROM clean WHERE invoice_date < {cutoff}),
+    later AS (
+        SELECT customer_id, sum(total_amount) AS spend FROM clean
+        WHERE invoice_date >= {cutoff} AND invoice_date < {cutoff} + INTERVAL 90 DAY
+        GROUP BY customer_id),
+    outcomes AS (
+        SELECT * FROM {scored(metrics_of("known", cutoff))} LEFT JOIN later USING (customer_id))"""
 
-CUSTOMER_OUTCOMES = f"""{_WITH_OUTCOMES}
+
+_OUTCOME_ROWS = """
 SELECT customer_id, recency, frequency, monetary::DOUBLE AS monetary,
     spend IS NOT NULL AS repurchased, coalesce(spend, 0)::DOUBLE AS actual_spend
 FROM outcomes"""
 
-SEGMENT_BACKTEST = f"""{_WITH_OUTCOMES}
+CUSTOMER_OUTCOMES = _with_outcomes(90) + _OUTCOME_ROWS
+
+TRAINING_EXAMPLES = _with_outcomes(180) + _OUTCOME_ROWS
+
+SEGMENT_BACKTEST = f"""{_with_outcomes(90)}
 SELECT segment, count(*) AS customers, count(spend) AS repeat_customers,
     coalesce(sum(spend), 0)::DOUBLE AS later_revenue, repeat_customers / customers AS repeat_rate,
     later_revenue / customers AS revenue_per_customer
