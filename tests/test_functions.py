@@ -1,4 +1,7 @@
-"""Money, rounding, text and calendar expressions against Python's own arithmetic."""
+"""Money, rounding, text and calendar expressions against Python's own arithmetic.
+
+The corrupted numbers and dates are made up for the tests.
+"""
 
 import random
 from datetime import date, timedelta

@@ -41,6 +41,13 @@ def test_orders_are_counted_for_the_top_products_only(clean, plan_of):
     assert "In(stock_code" in plan_of(products.top_products(clean))
 
 
+def test_an_export_is_decoded_and_cut_only_once(spark, data_dirs, plan_of):
+    files = tables.invoice_files(spark, data_dirs["sample"])
+    lines = till_exports.typed_lines(till_exports.parse_records(files))
+    for frame in (till_exports.read_invoice_files(files), lines):
+        assert plan_of(frame).count("ISO-8859-1") == 1
+
+
 def test_lines_files_and_events_never_leave_the_jvm(spark, data_dirs, clean, plan_of):
     parsed = till_exports.parse_records(tables.invoice_files(spark, data_dirs["sample"]))
     measured = visits.measured_funnel(tables.funnel_events(spark, data_dirs["sample"]))

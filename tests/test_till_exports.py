@@ -119,6 +119,13 @@ def test_long_fields_and_long_files_stay_whole(spark):
     assert rows(till_exports.quarantined(parsed)) == [repeated_header]
 
 
+def test_a_stray_quote_does_not_swallow_the_next_records(spark):
+    descriptions = ['FRAME 7" OAK', "MUG", 'FRAME 9"', '"LAMP', "PIN"]
+    content = "\n".join([HEADER, *(SALE.replace("MUG", each) for each in descriptions)])
+    records = till_exports.read_invoice_files(frame(spark, "invoice_files", [export(1, content)]))
+    assert [row.description for row in records.collect()] == descriptions
+
+
 def test_a_store_loads_each_file_id_once(spark, tmp_path):
     good = export(1, f"{HEADER}\n{SALE}\n{SALE},extra")
     refused, resent = export(2, HEADER.lower()), good | {"file_id": 3}

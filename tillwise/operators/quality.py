@@ -54,15 +54,25 @@ def cleaning_audit(raw: DataFrame, bounds: PriceBounds | None = None) -> DataFra
     return raw.select(failed).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
+def total_revenue() -> Column:
+    """The revenue of a group of clean lines, which is zero without any."""
+    return sum_or_zero("total_amount").cast("double").alias("total_revenue")
+
+
+def date_range() -> Column:
+    """The first and last day of a group of lines as text, which is null if none is dated."""
+    day = F.col("invoice_date").cast("date")
+    return F.concat(F.min(day), F.lit(" ~ "), F.max(day)).alias("date_range")
+
+
 def cleaning_summary(raw: DataFrame, bounds: PriceBounds | None = None) -> DataFrame:
     """One row: lines in and out, and the customers, products, revenue and period that remain."""
-    day = F.col("invoice_date").cast("date")
     kept = cleaning.clean_transactions(raw, bounds).agg(
         F.count("*").alias("clean_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("stock_code").alias("unique_products"),
-        sum_or_zero("total_amount").cast("double").alias("total_revenue"),
-        F.concat(F.min(day), F.lit(" ~ "), F.max(day)).alias("date_range"),
+        total_revenue(),
+        date_range(),
     )
     removed = F.col("original_count") - F.col("clean_count")
     return kept.withColumn("original_count", raw.agg(F.count("*")).scalar()).select(

@@ -18,6 +18,7 @@ from tillwise.distributed.joins import look_up
 from tillwise.distributed.quantiles import cut_points, cut_points_by_group
 from tillwise.distributed.ranking import with_position
 from tillwise.distributed.workspace import materialize, side_by_side
+from tillwise.functions.evaluation import with_costly_columns
 from tillwise.functions.times import days, time_literal, whole_days_between
 
 SCORE_OF = {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
@@ -117,7 +118,8 @@ def recency_score(metrics: DataFrame) -> DataFrame:
 def frequency_score(metrics: DataFrame) -> DataFrame:
     """Add ``f_score``: 5 for the fifth who buy most often."""
     ranked = with_position(metrics, _FREQUENCY_ORDER, "_rank", total="_size")
-    return ranked.select(*metrics.columns, _score_from_rank("_rank", "_size").alias("f_score"))
+    scored = with_costly_columns(ranked, {"f_score": _score_from_rank("_rank", "_size")})
+    return scored.drop("_rank", "_size")
 
 
 def monetary_score(metrics: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def quintile_scores(metrics: DataFrame) -> DataFrame:
         partial(frequency_score, metrics),
         partial(_scores_by_cuts, metrics, _SCORED_BY_CUTS),
     )
-    return ranked.withColumns(other_scores).select(*metrics.columns, *SCORES)
+    return with_costly_columns(ranked, other_scores).select(*metrics.columns, *SCORES)
 
 
 def quintile_scores_within(metrics: DataFrame, by: str) -> DataFrame:
@@ -148,7 +150,7 @@ def quintile_scores_within(metrics: DataFrame, by: str) -> DataFrame:
         own_cuts = [f"get({name}_cuts, {number})" for number in range(QUINTILES - 1)]
         scores[SCORE_OF[name]] = score_from_cuts(name, name, own_cuts)
     with_cuts = look_up(ranked, materialize(spans.join(cuts, by)), by)
-    return with_cuts.withColumns(scores).select(*metrics.columns, *SCORES)
+    return with_costly_columns(with_cuts, scores).select(*metrics.columns, *SCORES)
 
 
 def rfm_total_score(scored: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def invoice_totals(clean: DataFrame) -> DataFrame:
     with several such reports scans the lines once.
     """
     return clean.groupBy("invoice_no", "customer_id", "country", "invoice_date").agg(
-        F.sum("total_amount").alias("total_amount")
+        F.count("*").alias("line_count"), F.sum("total_amount").alias("total_amount")
     )
 
 

@@ -18,11 +18,12 @@ from tillwise.sources.tables import read_table
 
 RECORDS_PER_CHUNK = 2000
 
-# Every quantifier is possessive, so matching takes linear time and no stack however long a field.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
-_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+# Repeated groups are possessive, so matching takes linear time and no stack however long a field.
+# A quote opens a field only at the field's start; anywhere else, or unclosed, it is ordinary text.
+_QUOTED = r'(?:"[^"]*")++'
+_UNQUOTED = r'[^"\r\n]+(?:(?<!,)"+)?'
+_RECORD = rf'(?:{_QUOTED}|{_UNQUOTED}|"|\r(?!\n))++'
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*),"
 
 _PARSERS = {
     "quantity": text.parse_integer,
@@ -60,7 +61,7 @@ def _split_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
+    return F.when(field.startswith('"') & field.like('"%"'), inside).otherwise(field)
 
 
 def _chunks(files: DataFrame) -> DataFrame:
@@ -74,8 +75,8 @@ def _chunks(files: DataFrame) -> DataFrame:
     starts = f"sequence(1, size(records) - 1, {RECORDS_PER_CHUNK})"
     chunks = f"transform({starts}, start -> slice(records, start + 1, {RECORDS_PER_CHUNK}))"
     return (
-        files.select("file_id", "file_name", F.sha2("content", 256), records)
-        .toDF("file_id", "file_name", "digest", "records")
+        with_costly_columns(files, {"records": records})
+        .select("file_id", "file_name", F.sha2("content", 256).alias("digest"), "records")
         .withColumn("header", header)
         .selectExpr(
             "* EXCEPT (header)",
