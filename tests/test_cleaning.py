@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, line, rows
-from tillwise.operators import cleaning
+from tillwise.operators import cleaning, refunds
 from tillwise.operators.cleaning import PriceBounds
 from tillwise.schema import SchemaError
 
@@ -74,3 +74,12 @@ def test_the_trim_and_the_cancellation_mark_can_be_chosen(spark):
     middle = cleaning.trim_price_outliers(raw, lower=0.25, upper=0.75)
     assert rows(middle.select("unit_price")) == [(2.0,), (3.0,), (4.0,)]
     assert rows(cleaning.drop_cancellations(middle, prefix="R").select("unit_price")) == [(3.0,)]
+
+
+def test_a_refund_is_matched_only_by_what_was_bought_and_not_yet_returned(spark):
+    records = [
+        line(invoice_no=number, quantity=units, invoice_date=at(f"2024-01-0{day}"))
+        for number, units, day in [("C1", -2, 1), ("2", 5, 3), ("C3", -3, 6), ("C4", -3, 8)]
+    ]
+    matched = refunds.matched_refunds(frame(spark, "invoice_lines", records)).orderBy("refund_date")
+    assert rows(matched.select("days_since_sale", "unmatched_units")) == [(None, 2), (3, 0), (5, 1)]

@@ -30,6 +30,7 @@ SQL = {
     quality.cleaning_audit_by_month: quality_sql.CLEANING_AUDIT_BY_MONTH,
     quality.repeated_line_impact: quality_sql.REPEATED_LINE_IMPACT,
     quality.inconsistent_invoices: quality_sql.INCONSISTENT_INVOICES,
+    quality.matched_refunds: quality_sql.MATCHED_REFUNDS,
     quality.drop_missing_customers: quality_sql.DROP_MISSING_CUSTOMERS,
     quality.drop_cancellations: quality_sql.DROP_CANCELLATIONS,
     quality.keep_positive_quantity: quality_sql.KEEP_POSITIVE_QUANTITY,
@@ -57,6 +58,7 @@ SQL = {
     funnel.funnel_rate_check: funnel_sql.FUNNEL_RATE_CHECK,
     funnel.funnel_sessions: funnel_sql.FUNNEL_SESSIONS,
     funnel.abandoned_carts: funnel_sql.ABANDONED_CARTS,
+    funnel.funnel_by_segment: funnel_sql.FUNNEL_BY_SEGMENT,
     customers.snapshot_date: customers_sql.SNAPSHOT_DATE,
     customers.rfm_metrics: customers_sql.RFM_METRICS,
     customers.customer_segments: customers_sql.CUSTOMER_SEGMENTS,
@@ -82,10 +84,12 @@ SQL = {
     segments.segment_monthly_sales: segments_sql.SEGMENT_MONTHLY_SALES,
     segments.segment_top_products: segments_sql.SEGMENT_TOP_PRODUCTS,
     segments.win_back_list: segments_sql.WIN_BACK_LIST,
+    segments.overdue_customers: segments_sql.OVERDUE_CUSTOMERS,
     segments.segment_history: segments_sql.SEGMENT_HISTORY,
     segments.segment_migration: segments_sql.SEGMENT_MIGRATION,
     segments.segment_backtest: segments_sql.SEGMENT_BACKTEST,
     segments.cohort_retention: segments_sql.COHORT_RETENTION,
+    segments.revenue_bridge: segments_sql.REVENUE_BRIDGE,
     segments.price_trim_sensitivity: segments_sql.PRICE_TRIM_SENSITIVITY,
     segments.net_spend_segments: segments_sql.NET_SPEND_SEGMENTS,
     clusters.log_features: clusters_sql.LOG_FEATURES,
@@ -115,6 +119,7 @@ SORTED = {
     funnel.conversion_funnel,
     segments.segment_counts,
     segments.segment_revenue,
+    segments.revenue_bridge,
 }
 
 QUESTIONS = [Question(query, shop) for query in SQL for shop in SHOPS]

@@ -4,50 +4,37 @@ Unlike a sample, the grid counts every point and keeps every outlier. Points few
 listed are not rounded to a grid at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.distributed.constants import constant
-
 # Cell widths on offer, in standard deviations. Width 0 keeps distinct points apart.
-_WIDTHS = (0.0, *(2.0**power for power in range(-9, 3)))
+_WIDTHS = (0.0, 1 / 4096, 1 / 256, 1 / 64, 1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1.0, 4.0)
 
+# A grid is made finer than this only while it has no more than so many cells.
 FINE_ENOUGH = 1 / 16
 FEW_CELLS = 2000
 
 
 def condense(points: DataFrame, features: Sequence[str], max_cells: int) -> DataFrame:
-    """Summarize each ``group`` of weighted points in about ``max_cells`` grid cells at most.
-
-    The grid is the finest that fits, but is only made finer than ``FINE_ENOUGH`` while that gives
-    no more than ``FEW_CELLS``.
+    """Summarize each ``group`` of weighted points on the finest grid of about ``max_cells`` cells.
 
     ``points`` has ``group``, of which there must be few, ``weight`` and the standardized
     ``features``. The result has the same columns, holding each cell's total weight and mean
     point, and ``spread``, the mean squared distance of the cell's points from that mean.
     """
+    width = F.lit(0.0)
+    for group, own_width in _finest_widths(points, features, max_cells).items():
+        width = F.when(F.col("group").eqNullSafe(group), own_width).otherwise(width)
     cell = [f"IF(width = 0, {name}, floor({name} / width))" for name in features]
-    occupied = (
-        points.selectExpr("*", f"explode(array({', '.join(f'{w}D' for w in _WIDTHS)})) AS width")
-        .groupBy("group", "width")
-        .agg(F.expr(f"approx_count_distinct(xxhash64({', '.join(cell)}), 0.1) AS cells"))
-    )
-    too_wide = "raise_error('the points spread too far for a grid; standardize them first')"
-    fits = f"cells <= {max_cells} AND (width >= {FINE_ENOUGH} OR cells <= {FEW_CELLS})"
-    widths = constant(
-        occupied.groupBy("group")
-        .agg(F.expr(f"coalesce(min(IF({fits}, width, NULL)), {too_wide}) AS width"))
-        .selectExpr("map_from_entries(collect_list(struct(string(group), width))) AS widths")
-    )
     means = {name: f"sum(weight * {name}) / sum(weight)" for name in features}
     variances = [
         f"sum(weight * {name} * {name}) / sum(weight) - power({mean}, 2)"
         for name, mean in means.items()
     ]
     return (
-        points.withColumn("width", widths[F.col("group").cast("string")])
+        points.withColumn("width", width)
         .groupBy("group", "width", *map(F.expr, cell))
         .agg(
             F.expr("sum(weight) AS weight"),
@@ -56,3 +43,22 @@ def condense(points: DataFrame, features: Sequence[str], max_cells: int) -> Data
         )
         .select("group", "weight", "spread", *features)
     )
+
+
+def _finest_widths(
+    points: DataFrame, features: Sequence[str], max_cells: int
+) -> dict[Hashable, float]:
+    """Estimate in one pass how many cells each group fills at every width, and choose."""
+
+    def occupied_cells(width: float) -> Column:
+        cell = [f"floor({name} / {width}D)" if width else name for name in features]
+        return F.expr(f"approx_count_distinct(xxhash64({', '.join(cell)}), 0.1)")
+
+    limits = [max_cells if width >= FINE_ENOUGH else min(max_cells, FEW_CELLS) for width in _WIDTHS]
+    widths = {}
+    for group, *counts in points.groupBy("group").agg(*map(occupied_cells, _WIDTHS)).collect():
+        fitting = [width for width, count, limit in zip(_WIDTHS, counts, limits) if count <= limit]
+        if not fitting:
+            raise ValueError("the points spread too far for a grid; standardize them first")
+        widths[group] = fitting[0]
+    return widths

@@ -11,9 +11,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_DISTANCES_PER_BLOCK = 16_000
+
 
 def squared_distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    """From each row of ``points`` to ``centre``."""
+    """From each row of ``points`` to ``centre``, whose coordinates may be columns of several."""
     return sum((points[:, axis] - value) ** 2 for axis, value in enumerate(centre))
 
 
@@ -83,15 +85,22 @@ def mean_distances(part: Cloud, whole: Cloud) -> tuple[np.ndarray, np.ndarray]:
     """
     own, other = np.full((2, len(part.points)), np.nan)
     for label in np.unique(whole.labels):
-        points, _, weights, spreads = (np.asfortranarray(x[whole.labels == label]) for x in whole)
-        sums = np.array(
-            [
-                (weights * np.sqrt(squared_distances(points, point) + spreads + spread)).sum()
-                for point, spread in zip(part.points, part.spreads)
-            ]
-        )
-        inside, size = part.labels == label, weights.sum()
+        group = Cloud(*(np.asfortranarray(field[whole.labels == label]) for field in whole))
+        sums = _distance_sums(part, group)
+        inside, size = part.labels == label, group.weights.sum()
         if size > 1:
             own[inside] = sums[inside] / (size - 1)
         other[~inside] = np.fmin(other[~inside], sums[~inside] / size)
     return own, other
+
+
+def _distance_sums(part: Cloud, group: Cloud) -> np.ndarray:
+    """From each row of ``part`` to all of ``group``, in blocks that fit the processor's cache."""
+    sums = np.empty(len(part.points))
+    step = max(1, _DISTANCES_PER_BLOCK // len(group.points))
+    for start in range(0, len(sums), step):
+        block = slice(start, start + step)
+        squares = squared_distances(group.points, part.points[block].T[:, :, None])
+        squares += group.spreads + part.spreads[block, None]
+        sums[block] = (np.sqrt(squares) * group.weights).sum(axis=1)
+    return sums

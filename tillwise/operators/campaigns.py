@@ -1,15 +1,15 @@
 """Lists of customers to contact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.distributed.joins import look_up
 from tillwise.distributed.ranking import with_position
 from tillwise.distributed.workspace import materialize
 from tillwise.functions.money import money_as_double
-from tillwise.functions.text import strip_whitespace
+from tillwise.operators.cleaning import dated
 from tillwise.operators.funnel import STAGES
-from tillwise.operators.visits import usable_events
+from tillwise.operators.visits import signed_in_events
 
 _CART, _CHECKOUT, _PAID = (STAGES.index(stage) + 1 for stage in ("cart", "checkout", "paid"))
 
@@ -47,17 +47,39 @@ def win_back_list(clean: DataFrame, customers: DataFrame, segment: str = "At Ris
     return money_as_double(ranked.join(preferences, "customer_id", "left"))
 
 
+def overdue_customers(
+    clean: DataFrame, customers: DataFrame, min_purchase_days: int = 4, patience: float = 3
+) -> DataFrame:
+    """Regular buyers who have been silent for over ``patience`` times their own usual gap.
+
+    The recency score holds everyone to the same clock, so a weekly buyer who stopped a month ago
+    still looks like a champion. The usual gap is the median between their days with a purchase.
+    """
+    previous_day = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    rhythms = (
+        dated(clean)
+        .selectExpr("customer_id", "date(invoice_date) AS day")
+        .distinct()
+        .withColumn("gap", F.datediff("day", previous_day))
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("purchase_days"), F.median("gap").alias("usual_gap_days"))
+        .where(F.col("purchase_days") >= min_purchase_days)
+    )
+    return (
+        customers.select("customer_id", "segment", "monetary", "recency")
+        .join(rhythms, "customer_id")
+        .where(F.col("recency") > patience * F.col("usual_gap_days"))
+        .transform(money_as_double)
+    )
+
+
 def abandoned_carts(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Signed-in customers who have not paid since their latest cart, with their value segment.
 
     ``open_cart_events`` counts the cart events since their last payment. Customers without an
     invoice are listed too, with a null segment.
     """
-    steps = (
-        usable_events(events)
-        .withColumn("customer_id", strip_whitespace(F.col("customer_id")))
-        .where(f"customer_id != '' AND stage_order >= {_CART}")
-    )
+    steps = signed_in_events(events).where(f"stage_order >= {_CART}")
     open_carts = materialize(
         steps.groupBy("customer_id")
         .agg(

@@ -56,9 +56,12 @@ def estimate_funnel_compound(clean: DataFrame, rates: Sequence[float] = ASSUMED_
     return _estimate(clean, rates, truncate_each_step=False)
 
 
-def funnel_rates(stages: DataFrame) -> DataFrame:
-    """Add each stage's percentage of the first stage and of the one before, and the loss."""
-    funnel = Window.orderBy("stage_order")
+def funnel_rates(stages: DataFrame, *keys: str) -> DataFrame:
+    """Add each stage's percentage of the first stage and of the one before, and the loss.
+
+    ``keys`` tell the funnels apart if the table holds several.
+    """
+    funnel = Window.partitionBy(*keys).orderBy("stage_order")
     previous = F.lag("users").over(funnel)
     return stages.withColumns(
         {

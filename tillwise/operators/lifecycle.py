@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.distributed.constants import constant
 from tillwise.distributed.workspace import materialize
 from tillwise.functions.money import money_as_double
-from tillwise.functions.numeric import ratio
+from tillwise.functions.numeric import ratio, sum_or_zero
 from tillwise.functions.times import days, month_label, month_start, whole_days_between
 from tillwise.operators import rfm, sales
 from tillwise.operators.cleaning import dated
@@ -96,14 +96,18 @@ def segment_migration(history: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_spend(clean: DataFrame) -> DataFrame:
+    month = month_start(F.col("invoice_date")).alias("month")
+    spend = F.sum("total_amount").alias("total_amount")
+    return dated(clean).groupBy("customer_id", month).agg(spend)
+
+
 def cohort_retention(clean: DataFrame) -> DataFrame:
     """For each month's first-time buyers, how many bought in each later month and for how much."""
     offset = F.expr("12 * (year(month) - year(cohort)) + month(month) - month(cohort)")
     cohort_size = F.max("customers").over(Window.partitionBy("cohort_month"))
     return (
-        dated(clean)
-        .groupBy("customer_id", month_start(F.col("invoice_date")).alias("month"))
-        .agg(F.sum("total_amount").alias("total_amount"))
+        _monthly_spend(clean)
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy(month_label(F.col("cohort")).alias("cohort_month"), offset.alias("month_offset"))
         .agg(headcount(), sales.revenue())
@@ -113,6 +117,42 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(clean: DataFrame) -> DataFrame:
+    """Why each calendar month's revenue differs from that of the month before.
+
+    ``previous_revenue`` and five signed parts add up to ``revenue``: first-time buyers, those back
+    after a pause, those who spent more or less than in the month before, and those who stayed away.
+    """
+    customer = Window.partitionBy("customer_id").orderBy("month")
+    # A month's spend is the present of that month and the past of the next.
+    two_months = F.expr(
+        "stack(2, month, total_amount, NULL, add_months(month, 1), NULL, total_amount)"
+    ).alias("month", "spend", "before")
+    parts = {
+        "previous_revenue": "before",
+        "new_revenue": "IF(is_first, spend, NULL)",
+        "returned_revenue": "IF(NOT is_first AND before IS NULL, spend, NULL)",
+        "expansion": "IF(spend > before, spend - before, NULL)",
+        "contraction": "IF(spend < before, spend - before, NULL)",
+        "lapsed_revenue": "IF(spend IS NULL, -before, NULL)",
+        "revenue": "spend",
+    }
+    return (
+        _monthly_spend(clean)
+        .withColumn("first_month", F.first("month").over(customer))
+        .select("customer_id", "first_month", two_months)
+        .groupBy("customer_id", "month", F.expr("month = first_month AS is_first"))
+        .agg(F.sum("spend").alias("spend"), F.sum("before").alias("before"))
+        .groupBy("month")
+        .agg(*[sum_or_zero(F.expr(part)).alias(name) for name, part in parts.items()])
+        .withColumn("is_future", F.col("month") == F.max("month").over(Window.partitionBy()))
+        .where("NOT is_future")
+        .select(month_label(F.col("month")).alias("year_month"), *parts)
+        .transform(money_as_double)
+        .orderBy("year_month")
+    )
+
+
 def customer_outcomes(
     clean: DataFrame, horizon_days: int = HORIZON_DAYS, periods_back: Sequence[int] = (1,)
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from tillwise.distributed.workspace import materialize, side_by_side
 from tillwise.functions.numeric import sum_or_zero
 from tillwise.operators import cleaning, rfm
 from tillwise.operators.cleaning import PriceBounds
+from tillwise.operators.refunds import refund_lines
 from tillwise.operators.segments import headcount
 
 _ANY_FINITE_PRICE = PriceBounds(0.0, sys.float_info.max)
@@ -38,19 +39,6 @@ def price_trim_sensitivity(raw: DataFrame) -> DataFrame:
     )
 
 
-def customer_refunds(raw: DataFrame, bounds: PriceBounds) -> DataFrame:
-    """Per customer, ``refunded``: their cancelled lines within the price bounds, as positives."""
-    return (
-        raw.transform(cleaning.drop_missing_customers)
-        .where(F.col("invoice_no").startswith(cleaning.CANCELLATION_PREFIX))
-        .where(F.col("unit_price").between(*bounds) & F.col("quantity").isNotNull())
-        .transform(cleaning.normalize_ids)
-        .transform(cleaning.line_amount)
-        .groupBy("customer_id")
-        .agg(F.sum(F.abs("total_amount")).alias("refunded"))
-    )
-
-
 def net_spend_segments(raw: DataFrame) -> DataFrame:
     """Each customer's segment next to the one they would have on spend net of cancellations.
 
@@ -58,9 +46,10 @@ def net_spend_segments(raw: DataFrame) -> DataFrame:
     returns it all looks valuable. Refunds are not matched to sales, and net spend can be negative.
     """
     bounds = cleaning.price_bounds(raw)
+    refunded = F.sum("total_amount").alias("refunded")
     customers = materialize(
         rfm.customer_segments(cleaning.clean_transactions(raw, bounds))
-        .join(customer_refunds(raw, bounds), "customer_id", "left")
+        .join(refund_lines(raw, bounds).groupBy("customer_id").agg(refunded), "customer_id", "left")
         .selectExpr(
             "customer_id",
             "r_score",

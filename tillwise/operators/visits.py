@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import with_costly_columns
 from tillwise.functions.numeric import ratio
-from tillwise.functions.text import ascii_lower
+from tillwise.functions.text import ascii_lower, strip_whitespace
 from tillwise.functions.times import time_slot
 from tillwise.operators.funnel import ASSUMED_RATES, STAGES, check_rates, funnel_rates, stage_table
+from tillwise.operators.rfm import ABSENT, UNSCORED
 
 SESSION_GAP_MINUTES = 30
+GUEST = "Guest"
 
 _PATH_SLOT_SECONDS = 3600
 
@@ -33,6 +35,12 @@ def usable_events(events: DataFrame) -> DataFrame:
     return with_costly_columns(timed, {"stage_order": order}).where("stage_order > 0").drop("stage")
 
 
+def signed_in_events(events: DataFrame) -> DataFrame:
+    """The usable events that name an account, with its id stripped as on clean lines."""
+    customer = strip_whitespace(F.col("customer_id"))
+    return usable_events(events).withColumn("customer_id", customer).where("customer_id != ''")
+
+
 def visitor_progress(events: DataFrame) -> DataFrame:
     """Per visitor: how many stages they ``reached`` in order, and the country of their first visit.
 
@@ -69,13 +77,35 @@ def visitor_progress(events: DataFrame) -> DataFrame:
 
 
 def _visitors_per_stage() -> list[Column]:
-    return [F.expr(f"count_if(reached > {passed})") for passed in range(len(STAGES))]
+    return [F.expr(f"count_if(reached > {n}) AS {stage}") for n, stage in enumerate(STAGES)]
 
 
 def measured_funnel(events: DataFrame) -> DataFrame:
     """The visitors who reached each stage in order, with the funnel's rates."""
-    counts = visitor_progress(events).agg(*_visitors_per_stage()).toDF(*STAGES)
-    return funnel_rates(stage_table(counts, [F.col(stage) for stage in STAGES]))
+    counts = visitor_progress(events).agg(*_visitors_per_stage())
+    return funnel_rates(stage_table(counts, list(map(F.col, STAGES))))
+
+
+def funnel_by_segment(events: DataFrame, customers: DataFrame) -> DataFrame:
+    """The measured funnel of each value segment, to see where its customers drop out.
+
+    A visitor belongs to the account they last signed in with, and is a ``GUEST`` without one.
+    Visitors are counted per account ahead of the join, so the guests are a single row in it.
+    """
+    latest = F.max(F.struct("occurred_at", "event_id", "customer_id"))["customer_id"]
+    accounts = signed_in_events(events).groupBy("visitor_id").agg(latest.alias("customer_id"))
+    segments = customers.select("customer_id", "segment").fillna(UNSCORED, "segment")
+    without_segment = F.when(F.col("customer_id").isNull(), GUEST).otherwise(ABSENT)
+    counts = (
+        visitor_progress(events)
+        .join(accounts, "visitor_id", "left")
+        .groupBy("customer_id")
+        .agg(*_visitors_per_stage())
+        .join(segments, "customer_id", "left")
+        .groupBy(F.coalesce("segment", without_segment).alias("segment"))
+        .agg(*[F.sum(stage).alias(stage) for stage in STAGES])
+    )
+    return funnel_rates(stage_table(counts, list(map(F.col, STAGES)), "segment"), "segment")
 
 
 def funnel_rate_check(events: DataFrame, rates: Sequence[float] = ASSUMED_RATES) -> DataFrame:
@@ -86,7 +116,6 @@ def funnel_rate_check(events: DataFrame, rates: Sequence[float] = ASSUMED_RATES)
         .where("country IS NOT NULL")
         .groupBy("country")
         .agg(*_visitors_per_stage())
-        .toDF("country", *STAGES)
     )
     steps = [
         F.struct(

@@ -14,13 +14,9 @@ from tillwise.sources.versioned import CommitLog, VersionedTable
 
 def lines_from_exports(files: DataFrame, out_dir: str) -> DataFrame:
     """The invoice lines of all files, for one run. Replaces ``quarantine`` below ``out_dir``."""
-    with cached(till_exports.parse_records(files).drop("digest")) as parsed:
-        lines, _ = side_by_side(
-            files.sparkSession,
-            partial(spill, till_exports.typed_lines(parsed).drop("file_id")),
-            partial(write_table, till_exports.quarantined(parsed), child(out_dir, "quarantine")),
-        )
-    return lines
+    parsed = spill(till_exports.parse_records(files).drop("digest"))
+    write_table(till_exports.quarantined(parsed), child(out_dir, "quarantine"))
+    return till_exports.typed_lines(parsed).drop("file_id")
 
 
 class LineStore:

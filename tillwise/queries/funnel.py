@@ -56,3 +56,9 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed-in customers who filled a cart and did not pay, with their value segment."""
     events = funnel_events(spark, data_dir)
     return campaigns.abandoned_carts(events, inputs.customers(spark, data_dir))
+
+
+def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured funnel of each value segment, and of the guests."""
+    events = funnel_events(spark, data_dir)
+    return visits.funnel_by_segment(events, inputs.customers(spark, data_dir))

@@ -12,19 +12,19 @@ from tillwise.queries.inputs_sql import (
 )
 
 
-def _stage_rows(users: str, source: str) -> str:
+def _stage_rows(users: str, source: str, keys: str = "") -> str:
     return f"""
-    SELECT unnest(range(1, 6))::INT AS stage_order, unnest({STAGES}) AS stage,
+    SELECT {keys} unnest(range(1, 6))::INT AS stage_order, unnest({STAGES}) AS stage,
         floor(unnest({users}))::BIGINT AS users
     FROM {source}"""
 
 
-def _with_rates(stages: str) -> str:
+def _with_rates(stages: str, partition: str = "") -> str:
     return f"""
     SELECT *, {percent("users", "first(users) OVER funnel")} AS overall_pct,
         if(stage_order = 1, 100, {percent("users", "lag(users) OVER funnel")}) AS step_pct,
         {rounded("100 - step_pct", 1)} AS loss_pct
-    FROM ({stages}) WINDOW funnel AS (ORDER BY stage_order) ORDER BY stage_order"""
+    FROM ({stages}) WINDOW funnel AS ({partition} ORDER BY stage_order) ORDER BY stage_order"""
 
 
 _WITH_ESTIMATE = f"""{WITH_CLEAN},
@@ -75,6 +75,20 @@ MEASURED_FUNNEL = _with_rates(
     _WITH_REACHED + _stage_rows("counts", f"(SELECT {_VISITORS} AS counts FROM reached)")
 )
 
+_VISITORS_PER_SEGMENT = f"""(
+    SELECT {_VISITORS} AS counts,
+        CASE WHEN account IS NULL THEN 'Guest' WHEN frequency IS NULL THEN 'Absent'
+             ELSE coalesce(segment, 'Unscored') END AS segment
+    FROM (SELECT visitor_id, last(id ORDER BY occurred_at, event_id) FILTER (id <> '') AS account
+          FROM (SELECT *, {STRIPPED_ID} AS id FROM steps) GROUP BY visitor_id)
+    LEFT JOIN reached USING (visitor_id)
+    LEFT JOIN ({WITH_CUSTOMERS} SELECT * FROM customers) ON customer_id = account
+    GROUP BY 2)"""
+
+FUNNEL_BY_SEGMENT = _with_rates(
+    _WITH_REACHED + _stage_rows("counts", _VISITORS_PER_SEGMENT, "segment,"), "PARTITION BY segment"
+)
+
 FUNNEL_RATE_CHECK = f"""{_WITH_REACHED}
 SELECT country, {STAGES}[step + 1] AS stage, counts[step] AS entered,
     counts[step + 1] AS converted, {ratio("converted", "entered")} AS measured_rate,

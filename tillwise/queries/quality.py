@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.distributed.workspace import new_folder
 from tillwise.functions.money import money_as_double
-from tillwise.operators import cleaning, quality
+from tillwise.operators import cleaning, quality, refunds
 from tillwise.plans import preparation
 from tillwise.queries import inputs
 from tillwise.sources.tables import invoice_lines
@@ -56,6 +56,11 @@ def inconsistent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inconsistent_invoices(inputs.clean_lines(spark, data_dir))
 
 
+def matched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the last sale before it, and the units that were never bought."""
+    return refunds.matched_refunds(invoice_lines(spark, data_dir))
+
+
 def drop_missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines without guest purchases."""
     return cleaning.drop_missing_customers(invoice_lines(spark, data_dir))

@@ -7,6 +7,7 @@ from tillwise.queries.inputs_sql import (
     IDS,
     REVENUE,
     WITH_CLEAN,
+    normalized,
     percent,
 )
 
@@ -76,6 +77,36 @@ SELECT invoice_no, {BUYERS}, count(DISTINCT country) AS countries,
     count(DISTINCT invoice_date::DATE) AS days, count(*) AS line_count, {REVENUE}
 FROM clean GROUP BY invoice_no HAVING customers > 1 OR countries > 1 OR days > 1"""
 
+MATCHED_REFUNDS = f"""{WITH_CLEAN},
+movements AS (
+    SELECT *, quantity AS sold, 0 AS returned FROM clean
+    UNION ALL BY NAME
+    SELECT *, 0 AS sold, abs(quantity) AS returned, abs(total_amount) AS refunded
+    FROM {normalized("invoice_lines")} JOIN bounds ON unit_price BETWEEN lower_bound AND upper_bound
+    WHERE invoice_no LIKE 'C%' AND quantity <> 0),
+days AS (
+    SELECT customer_id, stock_code, day, sum(sold) AS sold, sum(returned) AS returned,
+        sum(refunded) AS refunded,
+        row_number() OVER (PARTITION BY customer_id, stock_code ORDER BY day) AS n
+    FROM (SELECT *, invoice_date::DATE AS day FROM movements)
+    WHERE customer_id IS NOT NULL AND stock_code IS NOT NULL AND day IS NOT NULL
+    GROUP BY customer_id, stock_code, day
+    QUALIFY max(sum(returned)) OVER (PARTITION BY customer_id, stock_code) > 0)
+SELECT customer_id, stock_code, day AS refund_date, returned::BIGINT AS returned_units,
+    refunded::DOUBLE AS refunded, last_sale_date, (day - last_sale_date)::INT AS days_since_sale,
+    greatest(-held, 0)::BIGINT AS unmatched_units
+FROM (
+    WITH RECURSIVE ledger AS (
+        SELECT *, sold - returned AS held, if(sold > 0, day, NULL) AS last_sale_date
+        FROM days WHERE n = 1
+        UNION ALL
+        SELECT days.*, greatest(held, 0) + days.sold - days.returned,
+            if(days.sold > 0, days.day, last_sale_date)
+        FROM ledger JOIN days ON days.customer_id = ledger.customer_id
+            AND days.stock_code = ledger.stock_code AND days.n = ledger.n + 1)
+    SELECT * FROM ledger)
+WHERE returned > 0"""
+
 DROP_MISSING_CUSTOMERS = "SELECT * FROM invoice_lines WHERE customer_id IS NOT NULL"
 
 DROP_CANCELLATIONS = "SELECT * FROM invoice_lines WHERE coalesce(invoice_no, '') NOT LIKE 'C%'"

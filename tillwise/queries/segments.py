@@ -56,6 +56,12 @@ def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.win_back_list(clean, rfm.customer_segments(clean))
 
 
+def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular buyers who are long overdue by their own rhythm, whatever their segment says."""
+    clean = inputs.clean_lines(spark, data_dir)
+    return campaigns.overdue_customers(clean, rfm.customer_segments(clean))
+
+
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores and segment at the end of each month."""
     return money_as_double(lifecycle.segment_history(inputs.clean_lines(spark, data_dir)))
@@ -77,6 +83,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.cohort_retention(inputs.clean_lines(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split by new, returning, steady and lapsed customers."""
+    return lifecycle.revenue_bridge(inputs.clean_lines(spark, data_dir))
+
+
 def price_trim_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the segmentation would change without the price trim."""
     return sensitivity.price_trim_sensitivity(invoice_lines(spark, data_dir))

@@ -86,6 +86,15 @@ SELECT customer_id, row_number() OVER (ORDER BY monetary DESC, customer_id) AS p
         AS favourite_stock_code
 FROM customers AS listed WHERE segment = 'At Risk'"""
 
+OVERDUE_CUSTOMERS = f"""{WITH_CUSTOMERS},
+rhythms AS (
+    SELECT customer_id, list_sort(list(DISTINCT invoice_date::DATE)) AS days
+    FROM clean WHERE invoice_date IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, segment, monetary::DOUBLE AS monetary, recency, len(days) AS purchase_days,
+    list_median([days[n + 1] - days[n] FOR n IN range(1, len(days))]) AS usual_gap_days
+FROM customers JOIN rhythms USING (customer_id)
+WHERE purchase_days >= 4 AND recency > 3 * usual_gap_days"""
+
 _WITH_HISTORY = f"""{WITH_CLEAN},
 month_ends AS (
     SELECT DISTINCT year_month, (last_day(invoice_date) + 1)::TIMESTAMP AS cutoff FROM clean),
@@ -143,6 +152,25 @@ SELECT cohort_month, date_diff('month', first_purchase, invoice_date)::INT AS mo
 FROM clean JOIN cohorts USING (customer_id)
 WHERE invoice_date IS NOT NULL GROUP BY cohort_month, month_offset, size"""
 
+REVENUE_BRIDGE = f"""{WITH_CLEAN},
+purchases AS (SELECT *, date_trunc('month', invoice_date) AS bought FROM clean),
+calendar AS (
+    SELECT DISTINCT unnest([bought, bought + INTERVAL 1 MONTH]) AS month FROM purchases),
+standings AS (
+    SELECT month, customer_id, min(bought) = month AS is_new,
+        sum(total_amount) FILTER (bought = month) AS now,
+        sum(total_amount) FILTER (bought = month - INTERVAL 1 MONTH) AS earlier
+    FROM calendar JOIN purchases ON bought <= month GROUP BY month, customer_id)
+SELECT strftime(month, '%Y-%m') AS year_month,
+    coalesce(sum(earlier), 0)::DOUBLE AS previous_revenue,
+    coalesce(sum(now) FILTER (is_new), 0)::DOUBLE AS new_revenue,
+    coalesce(sum(now) FILTER (NOT is_new AND earlier IS NULL), 0)::DOUBLE AS returned_revenue,
+    sum(greatest(now - earlier, 0))::DOUBLE AS expansion,
+    sum(least(now - earlier, 0))::DOUBLE AS contraction,
+    coalesce(-sum(earlier) FILTER (now IS NULL), 0)::DOUBLE AS lapsed_revenue,
+    coalesce(sum(now), 0)::DOUBLE AS revenue
+FROM standings WHERE month <= (SELECT max(bought) FROM purchases) GROUP BY month ORDER BY month"""
+
 PRICE_TRIM_SENSITIVITY = f"""{WITH_CUSTOMERS},
 all_prices AS {normalized("valid WHERE isfinite(unit_price)")},
 untrimmed AS {scored(metrics_of("all_prices"))}

@@ -25,6 +25,7 @@ _UNQUOTED = r'[^"\r\n]+(?:(?<!,)"+)?'
 _RECORD = rf'(?:{_QUOTED}|{_UNQUOTED}|"|\r(?!\n))++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*),"
 
+_FILE_COLUMNS = ("file_id", "file_name", "status", "digest")
 _PARSERS = {
     "quantity": text.parse_integer,
     "invoice_date": text.parse_time,
@@ -107,10 +108,7 @@ def split_records(files: DataFrame) -> DataFrame:
     return (
         with_costly_columns(records, {"fields": _split_fields(F.col("record"))})
         .selectExpr(
-            "file_id",
-            "file_name",
-            "digest",
-            "status",
+            *_FILE_COLUMNS,
             f"chunk_no * {RECORDS_PER_CHUNK}L + place + 1 AS record_no",
             "record",
             "size(fields) > width AS too_long",
@@ -127,22 +125,26 @@ def read_invoice_files(files: DataFrame) -> DataFrame:
 
 
 def parse_records(files: DataFrame) -> DataFrame:
-    """``split_records`` with numbers and dates typed, and the ``reason`` a row cannot be loaded."""
+    """``split_records`` with numbers and dates typed, and the ``reason`` a row cannot be loaded.
+
+    A record's text is kept only where there is such a reason.
+    """
     typed = {f"typed_{name}": parse(F.col(name)) for name, parse in _PARSERS.items()}
-    unreadable = " ".join(
-        f"WHEN {name} IS NOT NULL AND typed_{name} IS NULL THEN 'unreadable_{name}'"
-        for name in _PARSERS
-    )
-    return with_costly_columns(split_records(files), typed).selectExpr(
-        "file_id",
-        "file_name",
-        "digest",
-        "status",
-        "record_no",
-        "record",
-        "CASE WHEN status = 'refused' THEN 'refused_header' WHEN too_long THEN 'too_long'"
-        f" {unreadable} END AS reason",
-        *[f"typed_{name} AS {name}" if name in _PARSERS else name for name in LINE_COLUMNS],
+    reason = F.when(F.col("status") == "refused", "refused_header")
+    reason = reason.when(F.col("too_long"), "too_long")
+    for name in _PARSERS:
+        is_unreadable = F.expr(f"{name} IS NOT NULL AND typed_{name} IS NULL")
+        reason = reason.when(is_unreadable, f"unreadable_{name}")
+    return (
+        with_costly_columns(split_records(files), typed)
+        .withColumn("reason", reason)
+        .selectExpr(
+            *_FILE_COLUMNS,
+            "record_no",
+            "reason",
+            "IF(reason IS NULL, NULL, record) AS record",
+            *[f"typed_{name} AS {name}" if name in _PARSERS else name for name in LINE_COLUMNS],
+        )
     )
 
 
@@ -159,7 +161,7 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 def file_counts(parsed: DataFrame) -> DataFrame:
     """Per file: its status and digest, and how many of its records met each fate."""
-    return parsed.groupBy("file_id", "file_name", "status", "digest").agg(
+    return parsed.groupBy(*_FILE_COLUMNS).agg(
         F.expr("count(record_no) AS records"),
         F.expr("count_if(reason = 'too_long') AS too_long"),
         F.expr("count_if(startswith(reason, 'unreadable')) AS unreadable"),
