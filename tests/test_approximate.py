@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from tests.support import asks, assert_same_rows, run_sql
+from tillwise.operators import rfm
+from tillwise.operators.approximate import ACCURACY, approx_customer_segments
 from tillwise.queries import approximate
 from tillwise.queries.customers_sql import CUSTOMER_SEGMENTS
 from tillwise.queries.inputs_sql import WITH_CLEAN
@@ -63,3 +65,19 @@ def test_customer_segments(answer):
     segments = answer.sql(RFM_SCORE_GRID, "r_score", "f_score", "m_score")["segment"]
     for *_, r, f, m, total, segment in answer.rows:
         assert (total, segment) == ((r + f + m, segments[r, f, m]) if r else (None, None))
+
+
+def test_scores_of_more_customers_than_a_sketch_holds_are_off_only_at_the_cuts(spark):
+    size = 10 * ACCURACY
+    metrics = spark.range(size).selectExpr(
+        "string(id) AS customer_id",
+        "pmod(xxhash64(id, 1), 1000000) AS recency",
+        "IF(id % 3 > 0, 1, 2 + id % 7) AS frequency",
+        "exp(randn(2)) AS monetary",
+    )
+    found = approx_customer_segments(metrics).toPandas()
+    found["r_score"] = 6 - found["r_score"]
+    for metric, score in rfm.SCORE_OF.items():
+        assert found.sort_values([metric, score])[score].is_monotonic_increasing
+        ends = found.groupby(score).size().cumsum().tolist()
+        assert ends == pytest.approx([size * n / 5 for n in range(1, 6)], abs=2 * size / ACCURACY)

@@ -103,6 +103,15 @@ def test_a_large_lookup_spreads_a_hot_key_and_loses_nothing(
     assert max(Counter(row[3] for row in result).values()) < 5000
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_stored_rows_are_matched_on_the_shared_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    narrow = joins.matching(literal_table(spark, [(1, 11), (1, 21), (3, 0)], "key int, value int"))
+    assert sorted(rows(narrow(spark.range(5).toDF("key")))) == [(1,), (3,)]
+    pairs = spark.range(20).selectExpr("id % 10 AS key", "id AS value")
+    assert rows(narrow(pairs)) == [(1, 11)]
+
+
 def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     assert joins.fits_in_broadcast(spark.range(100).selectExpr("string(id)"))

@@ -112,6 +112,17 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert rows(job.result()) == [(1, at("2024-01-10 09:00"), at("2024-01-10 10:00"), 3, "cart")]
 
 
+def test_a_small_batch_writes_one_file_and_leaves_the_settings_alone(spark, tmp_path):
+    settings = spark.conf.getAll
+    visits = [event(n, "visit", "2024-01-10 09:00", visitor_id=n) for n in range(50)]
+    job = FunnelSessions(spark, str(tmp_path / "job"))
+    query = job.watch(deliver(tmp_path / "inbox", "funnel_events", visits), state_partitions=3)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert len(job.result().inputFiles()) == 1
+    assert spark.conf.getAll == settings
+
+
 def test_a_feed_job_does_not_start_without_its_history(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="price_bounds"):
         DailySales(spark, str(tmp_path / "job")).watch(str(tmp_path))

@@ -1,14 +1,21 @@
 """Joins that broadcast only after measuring, and that spread hot keys when they cannot."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.distributed.constants import constant
+from tillwise.distributed.workspace import side_by_side
+from tillwise.session import SHUFFLE_PARTITIONS
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
-HOT_KEY_SPLITS = 512
 
+_SPLITS_PER_TASK = 2
 _FIELD_BYTES = 16
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
@@ -40,10 +47,33 @@ def look_up(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inne
         return facts.join(F.broadcast(dimension), list(keys), how)
     frequent = facts.stat.freqItems([keys[0]], HOT_SHARE).first()[0]
     hot = F.col(keys[0]).isNull() | F.col(keys[0]).isin(frequent)
-    one_split = F.when(hot, F.spark_partition_id() % HOT_KEY_SPLITS).otherwise(0)
-    every_split = F.sequence(F.lit(0), F.when(hot, HOT_KEY_SPLITS - 1).otherwise(0))
+    splits = _SPLITS_PER_TASK * int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    one_split = F.when(hot, F.spark_partition_id() % splits).otherwise(0)
+    every_split = F.sequence(F.lit(0), F.when(hot, splits - 1).otherwise(0))
     return (
         facts.withColumn("_split", one_split)
         .join(dimension.withColumn("_split", F.explode(every_split)), [*keys, "_split"], how)
         .drop("_split")
     )
+
+
+def matching(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps a stored table's rows that ``wanted`` has too, in their shared columns.
+
+    The range of the first column is pushed down to the scan. If ``wanted``, which should be
+    materialized, measures small, it is broadcast and the stored table is not shuffled.
+    """
+    first = wanted.columns[0]
+    span, is_small = side_by_side(
+        wanted.sparkSession,
+        partial(constant, wanted.selectExpr(f"array(min({first}), max({first})) AS span")),
+        partial(fits_in_broadcast, wanted),
+    )
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        keys = wanted.select([name for name in wanted.columns if name in stored.columns])
+        keys = F.broadcast(keys) if is_small else keys.distinct()
+        in_range = stored.where(F.col(first).between(span[0], span[1]))
+        return in_range.join(keys, keys.columns, "left_semi")
+
+    return narrow

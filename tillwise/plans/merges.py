@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.distributed.joins import matching
 from tillwise.distributed.workspace import materialize, side_by_side
 from tillwise.functions.money import money_as_double
 from tillwise.functions.times import month_label
@@ -13,7 +14,7 @@ from tillwise.operators import cleaning, rfm, sales
 from tillwise.operators.cleaning import PriceBounds
 from tillwise.paths import child
 from tillwise.plans.preparation import freeze_price_bounds, frozen_price_bounds
-from tillwise.plans.running_totals import CustomerTotals, RunningTotals, matching
+from tillwise.plans.running_totals import CustomerTotals, RunningTotals
 from tillwise.sources.versioned import CommitLog, VersionedTable
 
 
@@ -52,7 +53,7 @@ class MergedReport(ABC):
         lines = materialize(cleaning.distinct_sales(feed, self._bounds))
         earlier_merges = version - 1
         if earlier_merges:
-            seen = self._merged_ids.read(earlier_merges - 1, matching(lines, ["line_id"]))
+            seen = self._merged_ids.read(earlier_merges - 1, matching(lines.select("line_id")))
             lines = materialize(lines.join(seen, "line_id", "left_anti"))
         if lines.isEmpty():
             return

@@ -2,8 +2,6 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
 from typing import ClassVar
 
@@ -13,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.paths import child
 from tillwise.schema import require_columns
+from tillwise.session import ADAPTIVE, SHUFFLE_PARTITIONS, temporary_settings
 from tillwise.sources.versioned import CommitLog
 
 # Message ids are remembered on disk instead of the heap, and only changes are checkpointed.
@@ -25,20 +24,6 @@ _STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need only hold until then."""
-    with _STARTING:
-        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables below ``root``, and resumes from there."""
 
@@ -57,20 +42,31 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Work off what has arrived and stop, or keep running a batch ``every`` interval."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(require_columns(stream, self.input_schema)).trigger(**trigger)
-        with _state_defaults(stream.sparkSession):
-            return writer.start(checkpointLocation=child(self.root, "checkpoint"))
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Work off what has arrived and stop, or keep running a batch ``every`` interval.
 
-    def watch(self, inbox: str, every: str | None = None, **options: str | int) -> StreamingQuery:
-        """``start`` on the Parquet files that arrive below ``inbox``.
-
-        ``options`` go to Spark's file source, such as ``maxBytesPerTrigger`` to bound a batch.
+        The first start fixes ``state_partitions`` for good, by default at the session's shuffle
+        partitions. Each of them is opened and committed in every batch, however small.
         """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self._writer(require_columns(stream, self.input_schema)).trigger(**trigger)
+        spark = stream.sparkSession
+        # A query copies the session's settings when it starts, so they need only hold until then.
+        with _STARTING:
+            state = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+            if state_partitions:
+                state[SHUFFLE_PARTITIONS] = str(state_partitions)
+            with temporary_settings(spark, state):
+                return writer.start(checkpointLocation=child(self.root, "checkpoint"))
+
+    def watch(
+        self, inbox: str, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """``start`` on the Parquet files that arrive anywhere below ``inbox``."""
         reader = self.spark.readStream.schema(self.input_schema)
-        return self.start(reader.options(recursiveFileLookup=True, **options).parquet(inbox), every)
+        return self.start(reader.parquet(inbox, recursiveFileLookup=True), every, state_partitions)
 
 
 class VersionedStreamJob(StreamJob):
@@ -98,7 +94,10 @@ class VersionedStreamJob(StreamJob):
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         version, expected = batch_id + self._first_batch_version, self._log.next_version()
         if version == expected:
-            self._take_in(batch, version)
+            # A stateful stream pins its partitions, but the tables should be sized by their data.
+            usual = {name: self.spark.conf.get(name) for name in (ADAPTIVE, SHUFFLE_PARTITIONS)}
+            with temporary_settings(batch.sparkSession, usual):
+                self._take_in(batch, version)
             self._log.commit(version)
         elif version == expected - 1:
             # The tables have this batch but the checkpoint does not. Only its state must catch up.

@@ -7,10 +7,10 @@ event can still extend a session or bridge two, and it rewrites those visitors o
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.distributed.joins import matching
 from tillwise.distributed.workspace import materialize
 from tillwise.operators import visits
 from tillwise.paths import child
-from tillwise.plans.running_totals import matching
 from tillwise.schema import FUNNEL_EVENTS
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.job import VersionedStreamJob
@@ -43,7 +43,7 @@ class FunnelSessions(VersionedStreamJob):
         fragments = visits.session_fragments(batch, self._gap_minutes)
         if version:
             fragments = materialize(fragments)
-            stored = self._sessions.read(version - 1, matching(fragments, ["visitor_id"]))
+            stored = self._sessions.read(version - 1, matching(fragments.select("visitor_id")))
             fragments = stored.unionByName(fragments)
         self._sessions.add(visits.join_fragments(fragments, self._gap_minutes), version)
 
