@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.distributed.constants import constant
+from tillwise.distributed.constants import literal_array
 from tillwise.distributed.joins import look_up
 from tillwise.distributed.workspace import materialize
 from tillwise.functions.evaluation import with_costly_columns
@@ -13,53 +13,61 @@ from tillwise.operators.rfm import METRICS
 
 LOG_FEATURES = tuple(f"log_{name}" for name in METRICS)
 FEATURES = tuple(f"z_{name}" for name in METRICS)
-CENTRE_COLUMNS = tuple(f"centre_{name}" for name in METRICS)
 
 
-def log_features(metrics: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
-    """Add ``log_<column>``, ``ln(1 + x)``, so that a few large buyers do not own the scale.
+def with_logs(metrics: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
+    """Add ``log_<column>``, ``ln(1 + x)``, so that a few large buyers do not own the scale."""
+    return metrics.selectExpr("*", *[f"log1p(double({name})) AS log_{name}" for name in columns])
 
-    Rows for which a logarithm is undefined, such as customers without a recency, are left out.
-    """
-    defined = " AND ".join(f"{name} > -1" for name in columns)
-    logs = [f"log1p(double({name})) AS log_{name}" for name in columns]
-    return metrics.where(defined).selectExpr("*", *logs)
 
+def log_features(metrics: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
+    """``with_logs`` for the rows where all are defined: not for a customer without a recency."""
+    return with_logs(metrics.where(" AND ".join(f"{name} > -1" for name in columns)), columns)
 
-def fit_scaling(
-    logs: DataFrame, columns: Sequence[str] = METRICS, by: str | None = None
-) -> DataFrame:
-    """One row, or one per ``by``, with ``scaling``: each log feature's mean and deviation.
+
+def fit_scaling(logs: DataFrame, columns: Sequence[str] = METRICS, *keys: str) -> DataFrame:
+    """One row, or one per ``keys``, with the arrays ``means`` and ``deviations`` of the logs.
 
     The deviation is the population's. A constant feature gets its value and 1, so that it
     standardizes to exactly zero.
     """
-    fields = [
-        f"IF(min(log_{name}) = max(log_{name}),"
-        f" struct(min(log_{name}) AS mean, 1D AS deviation),"
-        f" struct(avg(log_{name}) AS mean, stddev_pop(log_{name}) AS deviation)) AS {name}"
-        for name in columns
-    ]
-    return logs.groupBy([by] if by else []).agg(F.expr(f"struct({', '.join(fields)}) AS scaling"))
-
-
-def apply_scaling(logs: DataFrame, scaling: Column, columns: Sequence[str] = METRICS) -> DataFrame:
-    """Add ``z_<column>`` by a ``scaling`` value from ``fit_scaling``."""
+    means, deviations = [], []
+    for log in (f"log_{name}" for name in columns):
+        varies = f"min({log}) < max({log})"
+        means.append(F.expr(f"IF({varies}, avg({log}), coalesce(min({log}), 0D))"))
+        deviations.append(F.expr(f"IF({varies}, stddev_pop({log}), 1D)"))
+    return logs.groupBy(*keys).agg(
+        F.array(*means).alias("means"), F.array(*deviations).alias("deviations")
+    )
+
+
+def apply_scaling(
+    logs: DataFrame,
+    means: Column | Sequence[float],
+    deviations: Column | Sequence[float],
+    columns: Sequence[str] = METRICS,
+) -> DataFrame:
+    """Add ``z_<column>`` by the arrays from ``fit_scaling``, given as columns or as values."""
+    means, deviations = (
+        each if isinstance(each, Column) else literal_array(each, "double")
+        for each in (means, deviations)
+    )
     scores = {
-        f"z_{name}": F.expr(f"(log_{name} - scaling.{name}.mean) / scaling.{name}.deviation")
-        for name in columns
+        f"z_{name}": (F.col(f"log_{name}") - means[index]) / deviations[index]
+        for index, name in enumerate(columns)
     }
-    return with_costly_columns(logs.withColumn("scaling", scaling), scores).drop("scaling")
+    return with_costly_columns(logs, scores)
 
 
 def standardize_features(
     logs: DataFrame, columns: Sequence[str] = METRICS, by: str | None = None
 ) -> DataFrame:
     """Add ``z_<column>``, with mean 0 and variance 1 over all rows or within each ``by``."""
-    scaling = fit_scaling(logs, columns, by)
-    if by:
-        return apply_scaling(look_up(logs, materialize(scaling), by), F.col("scaling"), columns)
-    return apply_scaling(logs, constant(scaling), columns)
+    if by is None:
+        return apply_scaling(logs, *fit_scaling(logs, columns).first(), columns)
+    with_scaling = look_up(logs, materialize(fit_scaling(logs, columns, by)), by)
+    scaled = apply_scaling(with_scaling, F.col("means"), F.col("deviations"), columns)
+    return scaled.drop("means", "deviations")
 
 
 def cluster_features(metrics: DataFrame, by: str | None = None) -> DataFrame:

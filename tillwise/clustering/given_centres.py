@@ -1,18 +1,16 @@
 """Clustering from agreed centres, so that cluster numbers keep their meaning between runs."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.clustering import kernels, kmeans
-from tillwise.clustering.features import CENTRE_COLUMNS, FEATURES
+from tillwise.clustering.centres import CENTRE_SCHEMA, Centres, distance_to_nearest, nearest_centre
+from tillwise.clustering.features import FEATURES
 from tillwise.clustering.kmeans import MAX_ROUNDS, TOLERANCE, Start
 from tillwise.distributed.constants import literal_table
-
-Centres = Sequence[Sequence[float]]
+from tillwise.distributed.joins import look_up
 
 # Standardized recency, frequency and spend of four typical customers: the lapsed small buyer, the
 # recent newcomer, the fading regular and the active heavy buyer.
@@ -30,7 +28,7 @@ POINTS_PER_TASK = 250_000
 def nearest_centre_clusters(points: DataFrame, centres: Centres = STANDARD_CENTRES) -> DataFrame:
     """Add the ``cluster`` of the nearest given centre and the ``distance`` to it."""
     return points.withColumns(
-        {"cluster": kmeans.nearest_centre(centres), "distance": kmeans.distance_to_nearest(centres)}
+        {"cluster": nearest_centre(centres), "distance": distance_to_nearest(centres)}
     )
 
 
@@ -42,12 +40,8 @@ def kmeans_from_given_centres(points: DataFrame, centres: Centres = STANDARD_CEN
         (number, *centre, size, inertia, fit.rounds)
         for number, (centre, size, inertia) in enumerate(clusters)
     ]
-    coordinates = ", ".join(f"{name} double" for name in CENTRE_COLUMNS)
-    return literal_table(
-        points.sparkSession,
-        rows if fit.sizes.any() else [],
-        f"cluster int, {coordinates}, customers bigint, inertia double, rounds int",
-    )
+    columns = f"{CENTRE_SCHEMA}, customers bigint, inertia double, rounds int"
+    return literal_table(points.sparkSession, rows if fit.sizes.any() else [], columns)
 
 
 def kmeans_by_country(points: DataFrame, centres: Centres = STANDARD_CENTRES) -> DataFrame:
@@ -88,15 +82,10 @@ def _fit_across_tasks(points: DataFrame, countries: list[str], start: np.ndarray
         [(country, fit.centres.tolist(), fit.rounds) for country, fit in zip(countries, fits)],
         "country string, centres array<array<double>>, rounds int",
     )
-    gaps = [f"({name} - centre[{axis}])" for axis, name in enumerate(FEATURES)]
-    distances = f"transform(centres, centre -> {' + '.join(f'{gap} * {gap}' for gap in gaps)})"
-    return (
-        points.join(F.broadcast(models), "country")
-        .withColumn("distances", F.expr(distances))
-        .selectExpr(
-            "country",
-            "customer_id",
-            "int(array_position(distances, array_min(distances)) - 1) AS cluster",
-            "rounds",
-        )
+    own_centres = [
+        [f"centres[{number}][{axis}]" for axis in range(len(FEATURES))]
+        for number in range(len(start))
+    ]
+    return look_up(points, models, "country").select(
+        "country", "customer_id", nearest_centre(own_centres).alias("cluster"), "rounds"
     )

@@ -12,10 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillwise.clustering import kernels
+from tillwise.clustering.centres import nearest_centre
 from tillwise.clustering.features import FEATURES
 from tillwise.clustering.grid import condense
 from tillwise.distributed.workspace import cached
@@ -77,25 +77,6 @@ def weighted_points(points: DataFrame, group: str = "0", weight: str = "1") -> D
     return points.selectExpr(f"{group} AS group", f"double({weight}) AS weight", *FEATURES)
 
 
-def _squared_distances(centres: Sequence[Sequence[float]]) -> str:
-    def to(centre: Sequence[float]) -> str:
-        gaps = [f"({name} - {float(x)!r}D)" for name, x in zip(FEATURES, centre, strict=True)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return f"CAST(array({', '.join(map(to, centres))}) AS array<double>)"
-
-
-def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
-    """The number of the centre nearest to a row's point, the lowest on ties; null without one."""
-    distances = _squared_distances(centres)
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
-
-
-def distance_to_nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """The Euclidean distance from a row's point to the nearest centre."""
-    return F.expr(f"sqrt(array_min({_squared_distances(centres)}))")
-
-
 def refine(
     points: DataFrame,
     starts: Sequence[Start],

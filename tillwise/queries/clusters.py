@@ -11,7 +11,8 @@ from tillwise.clustering import (
     stability,
     validation,
 )
-from tillwise.clustering.features import CENTRE_COLUMNS, FEATURES, LOG_FEATURES
+from tillwise.clustering.centres import CENTRE_COLUMNS
+from tillwise.clustering.features import FEATURES, LOG_FEATURES
 from tillwise.clustering.model import ClusterModel
 from tillwise.distributed.workspace import new_folder, side_by_side
 from tillwise.functions.money import money_as_double
