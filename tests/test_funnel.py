@@ -28,6 +28,7 @@ def test_impossible_rates_are_refused(spark, rates):
     [
         pytest.param([("browse", "01:00"), ("visit", "01:00")], 2, id="equal times qualify"),
         pytest.param([("browse", "00:59"), ("visit", "01:00")], 1, id="too early"),
+        pytest.param([("browse", "01:00:00.1"), ("visit", "01:00:00.2")], 1, id="just too early"),
         pytest.param([("visit", "01:00"), ("cart", "01:01")], 1, id="stage skipped"),
         pytest.param([("browse", "01:00"), ("cart", "01:01")], 0, id="no visit"),
         pytest.param(

@@ -123,7 +123,7 @@ def test_an_analysis_replaces_its_six_files_and_logs_the_audit(spark, data_dirs,
     for shop in ("one_sale", "sample"):
         table = f"{data_dirs[shop]}/invoice_lines.parquet"
         outcome = analysis.analyze_table(spark, table, str(tmp_path))
-    assert {each.name for each in tmp_path.iterdir() if each.is_dir()} == {"rfm_results", *REPORTS}
+    assert {each.name for each in tmp_path.glob("[!.]*")} == {"rfm_results", *REPORTS}
     for name, sql in REPORTS.items():
         files = map(pd.read_csv, sorted((tmp_path / name).glob("*.csv")))
         written = pd.concat(files).to_numpy().tolist()

@@ -2,11 +2,13 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.shops import HEADER, ODD_TEXTS
 from tests.support import rows
 from tillwise.distributed.constants import literal_table
 from tillwise.schema import INVOICE_LINES, SchemaError
+from tillwise.session import temporary_settings
 from tillwise.sources import csv_files, tables, versioned
 from tillwise.sources.versioned import CommitLog, VersionedTable
 
@@ -57,18 +59,27 @@ def test_a_missing_table_is_named(spark, tmp_path):
         tables.read_table(spark, str(tmp_path / "nowhere"), INVOICE_LINES)
 
 
-def read_csv_text(spark, tmp_path, text, **options):
+def read_csv_text(spark, tmp_path, text):
     (tmp_path / "sales.csv").write_text(text, encoding="latin-1")
-    return csv_files.read_transactions(spark, str(tmp_path / "sales.csv"), **options)
+    return csv_files.read_transactions(spark, str(tmp_path / "sales.csv"))
 
 
-def test_csv_columns_bind_by_name(spark, tmp_path):
+def test_csv_columns_bind_by_name_and_fields_may_span_lines(spark, tmp_path):
     header = ",".join(reversed(HEADER.split(",")))
     text = f'Till, {header}\n3,N/A,007,2.5,1/3/2024 9:00,2,"É\n""x""",A1,1\n'
-    lines = read_csv_text(spark, tmp_path, text, multi_line=True)
+    lines = read_csv_text(spark, tmp_path, text)
     assert rows(lines) == [("1", "A1", 'É\n"x"', 2, "1/3/2024 9:00", 2.5, "007", None)]
 
 
+def test_a_csv_without_line_breaks_in_its_fields_is_split_between_tasks(spark, tmp_path):
+    text = "\n".join([HEADER] + ['1,A1,"7"" CAFÉ",2,,2.5,101,France'] * 1000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        lines = read_csv_text(spark, tmp_path, text)
+        per_task = rows(lines.groupBy("description", F.spark_partition_id()).count())
+    assert len(per_task) > 5 and sum(count for *_, count in per_task) == 1000
+    assert {description for description, *_ in per_task} == {'7" CAFÉ'}
+
+
 def test_a_csv_without_a_column_or_with_a_bad_number_is_refused(spark, tmp_path):
     with pytest.raises(SchemaError, match="country is missing"):
         read_csv_text(spark, tmp_path, HEADER.removesuffix(",Country"))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.clustering.kmeans import CLUSTERS
+from tillwise.distributed.workspace import spill
 from tillwise.paths import require_input
 from tillwise.plans import analysis, charts, exploration, preparation
 from tillwise.plans.ingestion import LineStore, lines_from_exports
@@ -41,7 +42,8 @@ def _raw_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.table:
         return read_table(spark, args.table, INVOICE_LINES)
     if args.csv:
-        return read_transactions(spark, args.csv, args.multi_line)
+        # Every job reads its input several times, and text is slow to parse.
+        return spill(read_transactions(spark, args.csv))
     return lines_from_exports(open_exports(spark, args.exports), args.output)
 
 
@@ -117,7 +119,6 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--table", help="Parquet table of invoice lines")
         source.add_argument("--csv", help="Latin-1 CSV of invoice lines, of any size")
         source.add_argument("--exports", help=exports_help)
-        command.add_argument("--multi-line", action="store_true", help="CSV fields span lines")
         if run is _analyze:
             command.add_argument("--snapshot", type=datetime.fromisoformat, help="analysis time")
             command.add_argument("--clusters", type=int, default=CLUSTERS, help="k for k-means")

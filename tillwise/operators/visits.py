@@ -20,7 +20,7 @@ from tillwise.operators.rfm import ABSENT, UNSCORED
 SESSION_GAP_MINUTES = 30
 GUEST = "Guest"
 
-_PATH_SLOT_SECONDS = 3600
+_HOUR = 3600
 
 
 def usable_events(events: DataFrame) -> DataFrame:
@@ -44,35 +44,56 @@ def signed_in_events(events: DataFrame) -> DataFrame:
 def visitor_progress(events: DataFrame) -> DataFrame:
     """Per visitor: how many stages they ``reached`` in order, and the country of their first visit.
 
-    A stage is reached by an event at or after the time the one before was reached. An hour of a
-    visitor's events is summed up as a table of six numbers: for each count of stages that they may
-    enter the hour with, the count they leave it with. The hours are then chained. Repeated events
-    cannot change the outcome, so they need no removing.
+    A stage is reached by an event at or after the time the one before was reached. Repeated events
+    cannot change that, so they need no removing.
+
+    An hour holds at most 18,000 distinct steps if the clock counts seconds. With a finer clock,
+    each second is summed up first, so that what one group gathers stays bounded.
     """
-    hours = (
-        usable_events(events)
-        .groupBy("visitor_id", time_slot(F.col("occurred_at"), _PATH_SLOT_SECONDS).alias("slot"))
-        .agg(
-            F.expr("sort_array(collect_set(struct(occurred_at, stage_order))) AS steps"),
-            F.expr(
-                "min(struct(occurred_at, event_id, country)) FILTER (WHERE stage_order = 1)"
-            ).alias("first_visit"),
-        )
+    has_fine_clock = not events.where("extract(SECOND FROM occurred_at) % 1 != 0").isEmpty()
+    stretches = _stretches(usable_events(events), seconds=1 if has_fine_clock else _HOUR)
+    if has_fine_clock:
+        stretches = _chained(stretches, time_slot(F.col("start"), _HOUR).alias("slot"))
+    return _chained(stretches).selectExpr(
+        "visitor_id", "leaves_with[0] AS reached", "first_visit.country"
     )
 
+
+def _every_stage_count() -> Column:
+    return F.sequence(F.lit(0), F.lit(len(STAGES)))
+
+
+def _stretches(steps: DataFrame, seconds: int) -> DataFrame:
+    """Sum up each visitor's steps per slot of time in six numbers.
+
+    ``leaves_with[n]`` is how many stages they have reached after the slot if they had n before it.
+    """
+    in_order = F.expr("sort_array(collect_set(struct(occurred_at, stage_order)))")
+    first_visit = "min(struct(occurred_at, event_id, country)) FILTER (WHERE stage_order = 1)"
+
     def advance(reached: Column, step: Column) -> Column:
-        return reached + (step["stage_order"] == reached + 1).cast("int")
+        return reached + (step.stage_order == reached + 1).cast("int")
 
-    leaves_with = F.transform(
-        F.sequence(F.lit(0), F.lit(len(STAGES))),
-        lambda entered_with: F.aggregate("steps", entered_with, advance),
-    )
-    path = F.sort_array(F.collect_list(F.struct("slot", "leaves_with")))
-    reached = F.aggregate(path, F.lit(0), lambda so_far, hour: hour["leaves_with"][so_far])
+    leaves_with = F.transform(_every_stage_count(), lambda n: F.aggregate("steps", n, advance))
     return (
-        hours.withColumn("leaves_with", leaves_with)
-        .groupBy("visitor_id")
-        .agg(reached.alias("reached"), F.min("first_visit")["country"].alias("country"))
+        steps.groupBy("visitor_id", time_slot(F.col("occurred_at"), seconds).alias("slot"))
+        .agg(in_order.alias("steps"), F.expr(first_visit).alias("first_visit"))
+        .withColumns({"start": F.expr("steps[0].occurred_at"), "leaves_with": leaves_with})
+    )
+
+
+def _chained(stretches: DataFrame, *slot: Column) -> DataFrame:
+    """Join each visitor's ``_stretches``, in order of time, into one in all or one per ``slot``."""
+    in_order = F.expr("sort_array(collect_list(struct(start, leaves_with)))")
+
+    def followed_by(so_far: Column, stretch: Column) -> Column:
+        return F.transform(so_far, lambda reached: stretch.leaves_with[reached])
+
+    nothing_yet = _every_stage_count().cast("array<int>")
+    return stretches.groupBy("visitor_id", *slot).agg(
+        F.min("start").alias("start"),
+        F.aggregate(in_order, nothing_yet, followed_by).alias("leaves_with"),
+        F.min("first_visit").alias("first_visit"),
     )
 
 

@@ -40,7 +40,7 @@ def claim(spark: SparkSession, location: str) -> str:
     without one is someone else's data, and raises ``FileExistsError`` instead of being replaced.
     """
     folder, slash, name = str(location).rstrip("/").rpartition("/")
-    marker = f"{folder}{slash}.{name}.tillwise"
+    marker = f"{folder}{slash}.tillwise/{name}"
     if not exists(spark, marker):
         if exists(spark, location):
             raise FileExistsError(f"{location} is not the output of an earlier run")
