@@ -46,6 +46,14 @@ def test_stream_works_off_what_has_arrived(run, data_dirs, tmp_path):
     assert "|2024-01-10|2.5|1|1|1|2.5|" in printed
 
 
+def test_any_ready_made_query_can_be_stored(run, spark, data_dirs, tmp_path, capsys):
+    assert "|2024-01|2.5|" in run("query", "sales.monthly_sales", "--data", data_dirs["one_sale"])
+    assert spark.read.parquet(str(tmp_path / "out" / "monthly_sales")).count() == 1
+    with pytest.raises(SystemExit):
+        run("query", "sales.yearly_sales", "--data", data_dirs["one_sale"])
+    assert "no such query" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("source", ["--table", "--csv", "--exports"])
 def test_a_missing_input_ends_with_a_plain_message(run, tmp_path, capsys, source):
     with pytest.raises(SystemExit) as stop:

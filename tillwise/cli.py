@@ -4,12 +4,13 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.clustering.kmeans import CLUSTERS
 from tillwise.distributed.workspace import spill
-from tillwise.paths import require_input
+from tillwise.paths import child, require_input
 from tillwise.plans import analysis, charts, exploration, preparation
 from tillwise.plans.ingestion import LineStore, lines_from_exports
 from tillwise.plans.merges import MonthlySalesReport, SegmentReport
@@ -17,7 +18,7 @@ from tillwise.plans.report_run import ReportRun
 from tillwise.schema import INVOICE_FEED, INVOICE_LINES, SchemaError
 from tillwise.session import build_session
 from tillwise.sources.csv_files import read_transactions
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_table, write_table
 from tillwise.sources.till_exports import open_exports
 from tillwise.streaming.customers import CustomerUpsert, OnlineClusters
 from tillwise.streaming.exports import ExportLoad
@@ -101,6 +102,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one of the ready-made queries and store its result as Parquet."""
+    return write_table(args.name(spark, args.data), child(args.output, args.name.__name__))
+
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        module, function = name.split(".")
+        return getattr(import_module(f"tillwise.queries.{module}"), function)
+    except (AttributeError, ModuleNotFoundError, ValueError):
+        raise argparse.ArgumentTypeError(f"no such query: {name}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Customer-value analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -135,6 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--inbox", required=True, help="folder in which the messages arrive")
     command.add_argument("--history", help=history_help)
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    command = add_command(_query)
+    command.add_argument("name", type=_ready_made_query, help="such as segments.win_back_list")
+    command.add_argument("--data", required=True, help="folder that holds the input tables")
     return parser
 
 

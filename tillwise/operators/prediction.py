@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import money_as_double
-from tillwise.operators.lifecycle import HORIZON_DAYS, customer_outcomes
+from tillwise.operators.backtest import HORIZON_DAYS, customer_outcomes
 from tillwise.operators.rfm import METRICS
 
 _LOGS = [f"log1p(double({name}))" for name in METRICS]

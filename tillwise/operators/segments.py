@@ -127,9 +127,13 @@ def rfm_score_grid(customers: DataFrame) -> DataFrame:
 def segment_monthly_sales(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Each month's sales, split by the segment that the buyers are in today."""
     month_total = F.sum("revenue").over(Window.partitionBy("year_month"))
+    month = month_start(F.col("invoice_date")).alias("year_month")
     return (
-        with_buyer_segment(dated(clean), customers)
-        .groupBy(month_start(F.col("invoice_date")).alias("year_month"), "segment")
+        dated(clean)
+        .groupBy(month, "customer_id", "invoice_no")
+        .agg(F.sum("total_amount").alias("total_amount"))
+        .transform(with_buyer_segment, customers)
+        .groupBy("year_month", "segment")
         .agg(sales.revenue(), sales.orders(), sales.customers())
         .withColumn("year_month", month_label(F.col("year_month")))
         .withColumn("revenue_share", ratio("revenue", month_total))

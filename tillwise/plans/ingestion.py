@@ -49,11 +49,12 @@ class LineStore:
                 return
             files = files.join(broadcast_if_small(unseen), "file_id", "left_semi")
         with cached(till_exports.parse_records(files)) as parsed:
-            writes = [
+            write_that_fills_the_cache, *other_writes = (
                 partial(self._tables[name].add, select(parsed), version)
                 for name, select in self._CONTENTS.items()
-            ]
-            side_by_side(self._spark, *writes)
+            )
+            write_that_fills_the_cache()
+            side_by_side(self._spark, *other_writes)
         self._log.commit(version)
 
     def lines(self) -> DataFrame:

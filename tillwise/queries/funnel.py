@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import campaigns, funnel, visits
+from tillwise.operators import campaigns, funnel, sessions, visits
 from tillwise.queries import inputs
 from tillwise.sources.tables import funnel_events
 
@@ -49,7 +49,7 @@ def funnel_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in the stored event log, in one batch, and how far each one got."""
-    return visits.funnel_sessions(funnel_events(spark, data_dir))
+    return sessions.funnel_sessions(funnel_events(spark, data_dir))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:

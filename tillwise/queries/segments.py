@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.money import money_as_double
-from tillwise.operators import campaigns, lifecycle, products, rfm, segments, sensitivity
+from tillwise.operators import (
+    backtest,
+    campaigns,
+    cohorts,
+    history,
+    products,
+    rfm,
+    segments,
+    sensitivity,
+)
 from tillwise.queries import inputs
 from tillwise.sources.tables import invoice_lines
 
@@ -64,28 +73,27 @@ def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores and segment at the end of each month."""
-    return money_as_double(lifecycle.segment_history(inputs.clean_lines(spark, data_dir)))
+    return money_as_double(history.segment_history(inputs.clean_lines(spark, data_dir)))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between segments from one month end to the next."""
-    history = lifecycle.segment_history(inputs.clean_lines(spark, data_dir))
-    return lifecycle.segment_migration(history)
+    return history.segment_migration(history.segment_history(inputs.clean_lines(spark, data_dir)))
 
 
 def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each segment of 90 days ago has bought since."""
-    return lifecycle.segment_backtest(inputs.clean_lines(spark, data_dir))
+    return backtest.segment_backtest(inputs.clean_lines(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers return in later months, and what they spend."""
-    return lifecycle.cohort_retention(inputs.clean_lines(spark, data_dir))
+    return cohorts.cohort_retention(inputs.clean_lines(spark, data_dir))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in revenue, split by new, returning, steady and lapsed customers."""
-    return lifecycle.revenue_bridge(inputs.clean_lines(spark, data_dir))
+    return cohorts.revenue_bridge(inputs.clean_lines(spark, data_dir))
 
 
 def price_trim_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.distributed.joins import matching
 from tillwise.distributed.workspace import materialize
-from tillwise.operators import visits
+from tillwise.operators import sessions, visits
 from tillwise.paths import child
 from tillwise.schema import FUNNEL_EVENTS
 from tillwise.sources.versioned import VersionedTable
@@ -18,7 +18,7 @@ from tillwise.streaming.redelivery import first_deliveries
 
 
 class FunnelSessions(VersionedStreamJob):
-    """Keeps ``visits.funnel_sessions`` current. ``horizon`` is that of ``first_deliveries``."""
+    """Keeps ``sessions.funnel_sessions`` current. ``horizon`` is that of ``first_deliveries``."""
 
     input_schema = FUNNEL_EVENTS
     id_column = "event_id"
@@ -27,26 +27,26 @@ class FunnelSessions(VersionedStreamJob):
         self,
         spark: SparkSession,
         root: str,
-        gap_minutes: int = visits.SESSION_GAP_MINUTES,
+        gap_minutes: int = sessions.SESSION_GAP_MINUTES,
         horizon: str | None = None,
     ):
         super().__init__(spark, root)
         self._gap_minutes = gap_minutes
         self._horizon = horizon
-        self._sessions = VersionedTable(spark, child(root, "sessions"), ["visitor_id"])
+        self._table = VersionedTable(spark, child(root, "sessions"), ["visitor_id"])
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         steps = visits.usable_events(stream).drop("customer_id", "country")
         return first_deliveries(steps, self.id_column, "occurred_at", self._horizon)
 
     def _take_in(self, batch: DataFrame, version: int) -> None:
-        fragments = visits.session_fragments(batch, self._gap_minutes)
+        fragments = sessions.session_fragments(batch, self._gap_minutes)
         if version:
             fragments = materialize(fragments)
-            stored = self._sessions.read(version - 1, matching(fragments.select("visitor_id")))
+            stored = self._table.read(version - 1, matching(fragments.select("visitor_id")))
             fragments = stored.unionByName(fragments)
-        self._sessions.add(visits.join_fragments(fragments, self._gap_minutes), version)
+        self._table.add(sessions.join_fragments(fragments, self._gap_minutes), version)
 
     def result(self) -> DataFrame:
         """All sessions, those still open included, with their events and furthest stage."""
-        return visits.name_furthest_stage(self._sessions.read(self._log.latest()))
+        return sessions.name_furthest_stage(self._table.read(self._log.latest()))
