@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import at, event, frame, rows
-from tillwise.operators import funnel, visits
+from tillwise.operators import funnel, sessions, visits
 
 
 def events_of(spark, *steps):
@@ -45,7 +45,7 @@ def test_stages_count_only_in_order(spark, steps, reached):
 def test_only_a_pause_of_more_than_the_gap_ends_a_session(spark):
     events = events_of(spark, ("cart", "01:45"), ("visit", "02:15"), ("browse", "02:45:00.000001"))
     after_pause = at("2024-03-10 02:45:00.000001")
-    assert sorted(rows(visits.funnel_sessions(events.union(events)))) == [
+    assert sorted(rows(sessions.funnel_sessions(events.union(events)))) == [
         (1, at("2024-03-10 01:45"), at("2024-03-10 02:15"), 2, "cart"),
         (1, after_pause, after_pause, 1, "browse"),
     ]
