@@ -42,7 +42,7 @@ ODD_VALUES = {
         at("1969-12-31 23:59:59.5"),
     ],
     "unit_price": [None, 0.0, -1.5, float("nan"), float("inf"), 0.00001, 1.00005, 2.34565, 1e9],
-    "customer_id": [None, "", " ", "\t9 ", "9\xa0", " 10", "t9", "T9", "～", "😀"],
+    "customer_id": [None, "", " ", "\t9 ", "9\xa0", "\u200310", "t9", "T9", "～", "😀"],
     "country": [None, "", "FRANCE", "France ", "Côte, Republic of"],
 }
 
@@ -68,7 +68,7 @@ def _random_line(chance: random.Random, first_day: str, days: int) -> dict:
 
 def _random_event(chance: random.Random, event_id: int) -> dict:
     stages = ["visit", "browse", "cart", "checkout", "paid"] * 3
-    stages += [" Cart ", "PAID", "\tcart", "checKout", "help", "", None]
+    stages += [" Cart ", "PAID", "\tcart", "chec\u212aout", "help", "", None]
     step = event(
         event_id,
         chance.choice(stages),

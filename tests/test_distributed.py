@@ -41,9 +41,9 @@ def test_percentiles_agree_with_numpy(series):
 
 @pytest.mark.parametrize("few_values", [10, 10_000])
 @pytest.mark.parametrize("name", ["tied", "crowded"])
-def test_one_scan_is_exact_with_few_and_with_many_values(series, monkeypatch, name, few_values):
+def test_counts_of_few_and_of_many_values_give_the_same(series, monkeypatch, name, few_values):
     monkeypatch.setattr(quantiles, "_FEW_VALUES", few_values)
-    found = quantiles.percentiles_in_one_scan(series, name, PROBABILITIES)
+    found = quantiles.percentiles_of_counts(series.groupBy(name).count(), PROBABILITIES)
     assert found == pytest.approx(np.quantile(SERIES[name], PROBABILITIES), rel=1e-15, abs=0)
 
 

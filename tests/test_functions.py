@@ -55,11 +55,11 @@ def test_unicode_white_space_is_stripped_from_the_ends_only(spark):
     expected = {
         "7": "7",
         "\t7 ": "7",
-        "\xa07　\n": "7",
+        "\xa07\u3000\n": "7",
         " a b ": "a b",
         "~ ": "~",
         "é\x85": "é",
-        "​7": "​7",
+        "\u200b7": "\u200b7",
         "  ": "",
         "": "",
         None: None,

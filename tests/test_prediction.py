@@ -5,11 +5,14 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import asks, at, frame, line
-from tillwise.operators import cleaning, prediction
+from tillwise.functions.times import time_literal
+from tillwise.operators import cleaning, prediction, rfm
 from tillwise.operators.cleaning import PriceBounds
-from tillwise.queries import customers
+from tillwise.queries import customers, inputs
+from tillwise.queries.customers_sql import RFM_METRICS
 from tillwise.queries.segments_sql import CUSTOMER_OUTCOMES, TRAINING_EXAMPLES
 
 METRICS = ["recency", "frequency", "monetary"]
@@ -50,6 +53,25 @@ def test_future_spend_beats_a_plain_linear_fit(answer):
     assert error <= np.linalg.norm(design(found) @ weights - actual)
 
 
+@asks(customers.customer_forecast, ["odd", "one_sale", "undated", "empty"])
+def test_every_dated_customer_gets_a_forecast(answer):
+    found, expected = answer.table("customer_id"), answer.sql(RFM_METRICS, "customer_id").dropna()
+    assert found["recency"].to_dict() == expected["recency"].to_dict()
+    assert found["probability"].between(0, 1).all() and (found["predicted_log_spend"] >= 0).all()
+
+
+@asks(customers.repurchase_model, ["larger_sample"])
+def test_a_forecast_made_90_days_ago_comes_true(spark, answer):
+    clean = inputs.clean_lines(spark, answer.data_dir)
+    cutoff = time_literal(rfm.snapshot_date(clean).first().snapshot - timedelta(days=90))
+    forecast = prediction.customer_forecast(clean.where(F.col("invoice_date") < cutoff))
+    forecast = forecast.toPandas().set_index("customer_id").sort_index()
+    outcome = answer.table("customer_id")["repurchased"]
+    for predicted in ("probability", "predicted_log_spend"):
+        by_recency = area_under_roc(-forecast["recency"], outcome)
+        assert area_under_roc(forecast[predicted], outcome) > by_recency
+
+
 @pytest.mark.parametrize(
     ("days_ago", "probability", "log_spend"),
     [

@@ -55,25 +55,18 @@ def exact_percentiles(
     return {name: found.get(name, [None] * len(probabilities)) for name in columns}
 
 
-def percentiles_in_one_scan(
-    frame: DataFrame, column: str, probabilities: Sequence[float]
-) -> list[float | None]:
-    """``exact_percentiles`` for a large table whose values repeat a lot, as prices do.
+def percentiles_of_counts(counts: DataFrame, probabilities: Sequence[float]) -> list[float | None]:
+    """``exact_percentiles`` from a materialized table of two columns: a value and its count.
 
-    The scan counts each distinct value, and all further passes read those counts.
+    Counting first suits a large table whose values repeat a lot, because it is scanned only once.
     """
     positions = _percentile_positions(probabilities)
-    counts = materialize(
-        frame.selectExpr(f"double({column}) AS value")
-        .groupBy("value")
-        .agg(F.expr("count(*) AS weight"), F.lit(column).alias("series"))
-        .where(_IS_NUMBER)
-    )
-    listed = sorted(_Bucket(value, value, size) for value, size, _ in counts.take(_FEW_VALUES + 1))
+    values = counts.toDF("value", "weight").where(_IS_NUMBER)
+    listed = sorted(_Bucket(value, value, size) for value, size in values.take(_FEW_VALUES + 1))
     if not listed:
         return [None] * len(probabilities)
-    histograms = {column: listed} if len(listed) <= _FEW_VALUES else None
-    return _values_at(counts, positions, histograms)[column]
+    histograms = {"all": listed} if len(listed) <= _FEW_VALUES else None
+    return _values_at(values.withColumn("series", F.lit("all")), positions, histograms)["all"]
 
 
 def cut_points(

@@ -6,12 +6,13 @@ once. Repeated lines are kept: the same item can be rung up twice.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.distributed.quantiles import percentiles_in_one_scan
+from tillwise.distributed.quantiles import percentiles_of_counts
+from tillwise.distributed.workspace import materialize
 from tillwise.functions.money import line_total
 from tillwise.functions.text import or_fail, parse_time, strip_whitespace
 from tillwise.functions.times import month_label, weekday_name
@@ -38,8 +39,15 @@ SALE_COLUMNS = ("invoice_no", "customer_id", "invoice_date", "total_amount")
 class PriceBounds(NamedTuple):
     """The lowest and highest price that cleaning keeps; ``None`` if there were no prices."""
 
-    lower: float | None
-    upper: float | None
+    lower: float | None = None
+    upper: float | None = None
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, lower: float = LOWER_PERCENTILE, upper: float = UPPER_PERCENTILE
+    ) -> Self:
+        """The two percentiles of a table like ``price_counts``."""
+        return cls(*percentiles_of_counts(counts.select("unit_price", "count"), [lower, upper]))
 
     def admit(self, price: Column) -> Column:
         """Whether ``price`` lies within the bounds. Unknown bounds reject nothing."""
@@ -93,8 +101,9 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _price_percentiles(lines: DataFrame, lower: float, upper: float) -> PriceBounds:
-    return PriceBounds(*percentiles_in_one_scan(lines, "unit_price", [lower, upper]))
+def price_counts(lines: DataFrame) -> DataFrame:
+    """The ``count`` of lines at each ``unit_price``, materialized."""
+    return materialize(lines.groupBy("unit_price").count())
 
 
 def price_bounds(
@@ -104,14 +113,15 @@ def price_bounds(
 
     They are computed at once, so that later scans get them as constants and push them down.
     """
-    return _price_percentiles(valid_lines(raw), lower, upper)
+    return PriceBounds.from_counts(price_counts(valid_lines(raw)), lower, upper)
 
 
 def trim_price_outliers(
     lines: DataFrame, lower: float = LOWER_PERCENTILE, upper: float = UPPER_PERCENTILE
 ) -> DataFrame:
     """Keep the lines priced within the given percentiles of ``lines``, both ends included."""
-    return lines.where(_price_percentiles(lines, lower, upper).admit(F.col("unit_price")))
+    bounds = PriceBounds.from_counts(price_counts(lines), lower, upper)
+    return lines.where(bounds.admit(F.col("unit_price")))
 
 
 def failed_rule(bounds: PriceBounds) -> Column:

@@ -1,8 +1,8 @@
 """What customers will do next, learned from recency, frequency and spend with MLlib.
 
-Both models are tested out of time. They learn from the customers as they stood two horizons ago
-and are applied to the customers of one horizon ago, so every prediction comes with its outcome and
-no line from the predicted period reaches the model.
+A model learns from the customers as they stood at one cutoff and is applied to those of one horizon
+later, so no line from the predicted period reaches it. ``customer_forecast`` predicts the coming
+horizon. The other two predict the last one, so that every prediction comes with its outcome.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,10 +24,13 @@ _FEATURES = [*_LOGS, f"{_LOGS[0]} * {_LOGS[1]}", f"{_LOGS[1]} * {_LOGS[2]}"]
 _RIDGE = 1e-3
 
 
-def _examples_and_targets(clean: DataFrame, horizon_days: int) -> tuple[DataFrame, DataFrame]:
+def _examples_and_targets(
+    clean: DataFrame, horizon_days: int, periods_back: int = 1
+) -> list[DataFrame]:
     features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
-    outcomes = customer_outcomes(clean, horizon_days, (1, 2)).withColumn("features", features)
-    return outcomes.where("periods_back = 2"), outcomes.where("periods_back = 1")
+    cutoffs = (periods_back + 1, periods_back)
+    outcomes = customer_outcomes(clean, horizon_days, cutoffs).withColumn("features", features)
+    return [outcomes.where(F.col("periods_back") == cutoff) for cutoff in cutoffs]
 
 
 def _with_probability(examples: DataFrame, targets: DataFrame) -> DataFrame:
@@ -60,3 +63,11 @@ def future_spend_model(clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> Da
     scored = _with_log_spend(*_examples_and_targets(clean, horizon_days))
     actual = F.col("later_spend").alias("actual_spend")
     return money_as_double(scored.select("customer_id", *METRICS, actual, "predicted_log_spend"))
+
+
+def customer_forecast(clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Both predictions for today's customers and the horizon that begins at the snapshot."""
+    examples, customers = _examples_and_targets(clean, horizon_days, periods_back=0)
+    scored = _with_log_spend(examples, _with_probability(examples, customers))
+    predictions = ("probability", "predicted_log_spend")
+    return money_as_double(scored.select("customer_id", *METRICS, *predictions))

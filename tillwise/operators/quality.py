@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.distributed.workspace import materialize
 from tillwise.functions.money import line_total, money_as_double
 from tillwise.functions.numeric import percent, ratio, sum_or_zero
 from tillwise.functions.times import month_label, month_start
@@ -40,18 +41,34 @@ def column_profile(frame: DataFrame) -> DataFrame:
     return frame.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def cleaning_audit(raw: DataFrame, bounds: PriceBounds | None = None) -> DataFrame:
-    """Five rows: the lines removed by each rule. A line counts under the first rule it fails."""
-    failed = cleaning.failed_rule(bounds or cleaning.price_bounds(raw)).alias("failed")
+def bounds_and_audit(raw: DataFrame) -> tuple[PriceBounds, DataFrame]:
+    """The price bounds and the ``cleaning_audit``, both from the same single scan.
+
+    Lines that fail one of the first four rules are counted by rule, and the others by price.
+    """
+    price, is_valid = F.col("unit_price"), F.col("rule").isNull()
+    counts = materialize(
+        raw.withColumn("rule", cleaning.failed_rule(PriceBounds()))
+        .groupBy("rule", F.when(is_valid, price).alias("unit_price"))
+        .count()
+    )
+    bounds = PriceBounds.from_counts(counts.where(is_valid))
+    failed = F.coalesce("rule", F.when(~bounds.admit(price), cleaning.RULES[-1]))
     steps = [
         F.struct(
             F.lit(step).alias("step"),
             F.lit(rule).alias("rule"),
-            F.count_if(F.col("failed") == rule).alias("removed"),
+            sum_or_zero(F.when(failed == rule, F.col("count"))).alias("removed"),
         )
         for step, rule in enumerate(cleaning.RULES, start=1)
     ]
-    return raw.select(failed).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return bounds, counts.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+
+
+def cleaning_audit(raw: DataFrame) -> DataFrame:
+    """Five rows: the lines removed by each rule. A line counts under the first rule it fails."""
+    _, audit = bounds_and_audit(raw)
+    return audit
 
 
 def total_revenue() -> Column:
@@ -101,13 +118,15 @@ def rejected_lines(raw: DataFrame, bounds: PriceBounds | None = None) -> DataFra
 
 def price_trim_bounds(raw: DataFrame) -> DataFrame:
     """One row: the price bounds that cleaning uses, and the valid lines outside each of them."""
-    lower, upper = (F.lit(bound).cast("double") for bound in cleaning.price_bounds(raw))
-    return cleaning.valid_lines(raw).agg(
-        F.count("*").alias("valid_lines"),
+    counts = cleaning.price_counts(cleaning.valid_lines(raw))
+    lower, upper = (F.lit(bound).cast("double") for bound in PriceBounds.from_counts(counts))
+    price, lines = F.col("unit_price"), F.col("count")
+    return counts.agg(
+        sum_or_zero(lines).alias("valid_lines"),
         lower.alias("lower_bound"),
         upper.alias("upper_bound"),
-        F.count_if(F.col("unit_price") < lower).alias("lines_below"),
-        F.count_if(F.col("unit_price") > upper).alias("lines_above"),
+        sum_or_zero(F.when(price < lower, lines)).alias("lines_below"),
+        sum_or_zero(F.when(price > upper, lines)).alias("lines_above"),
     )
 
 

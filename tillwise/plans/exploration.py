@@ -35,7 +35,7 @@ class Exploration:
 def explore(raw: DataFrame, out_dir: str) -> Exploration:
     """Explore raw invoice lines, replacing an earlier run's output below ``out_dir``."""
     raw = cleaning.checked_lines(raw)
-    bounds = cleaning.price_bounds(raw)
+    bounds, audit = quality.bounds_and_audit(raw)
     invoices = spill(sales.invoice_totals(cleaning.clean_transactions(raw, bounds)))
     metrics = rfm.rfm_metrics(invoices)
     write_findings = partial(write_tables, out_dir=child(out_dir, "findings"))
@@ -45,7 +45,7 @@ def explore(raw: DataFrame, out_dir: str) -> Exploration:
         return write_findings(
             {
                 "column_profile": quality.column_profile(raw),
-                "cleaning_audit": quality.cleaning_audit(raw, bounds),
+                "cleaning_audit": audit,
                 "monthly_sales": sales.monthly_sales(invoices),
                 "country_stats": sales.country_stats(invoices).limit(TOP_COUNTRIES),
                 "conversion_funnel_compound": funnel.funnel_rates(compound_funnel),

@@ -103,3 +103,8 @@ def repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each customer was expected to spend in the last 90 days, and what they did spend."""
     return prediction.future_spend_model(inputs.clean_lines(spark, data_dir))
+
+
+def customer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is to buy in the next 90 days, and how much they will spend."""
+    return prediction.customer_forecast(inputs.clean_lines(spark, data_dir))
