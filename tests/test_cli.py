@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, deliver, line
+from tests.support import at, deliver, event, line
 from tillwise.cli import main
 
 
@@ -46,6 +46,15 @@ def test_stream_works_off_what_has_arrived(run, data_dirs, tmp_path):
     assert "|2024-01-10|2.5|1|1|1|2.5|" in printed
 
 
+def test_stream_cuts_a_backlog_into_batches_and_finishes_it(run, tmp_path):
+    for number, time in enumerate(["2024-01-10 09:00", "2024-01-10 09:10"]):
+        inbox = deliver(tmp_path / "inbox", "funnel_events", [event(number, "visit", time)])
+    options = ("--files-per-batch", "1", "--state-partitions", "2", "--horizon", "2 days")
+    assert "|2|visit|" in run("stream", "sessions", "--inbox", inbox, *options)
+    batches = (tmp_path / "out" / "checkpoint" / "sources" / "0").glob("[0-9]")
+    assert len(list(batches)) == 2
+
+
 def test_any_ready_made_query_can_be_stored(run, spark, data_dirs, tmp_path, capsys):
     assert "|2024-01|2.5|" in run("query", "sales.monthly_sales", "--data", data_dirs["one_sale"])
     assert spark.read.parquet(str(tmp_path / "out" / "monthly_sales")).count() == 1
@@ -61,3 +70,9 @@ def test_a_missing_input_ends_with_a_plain_message(run, tmp_path, capsys, source
     assert stop.value.code == 1
     assert "input not found" in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
+
+
+def test_a_horizon_is_refused_where_it_would_do_nothing(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("stream", "exports", "--inbox", str(tmp_path), "--horizon", "2 days")
+    assert "--horizon does not apply" in capsys.readouterr().err

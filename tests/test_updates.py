@@ -17,6 +17,8 @@ from tillwise.streaming.feed import CleanFeed, FeedAudit, FeedJob
 from tillwise.streaming.sales import DailySales, SegmentSales
 from tillwise.streaming.sessions import FunnelSessions
 
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def overlapping_parts(records):
     """Three deliveries in no order of time. Each one repeats part of another."""
@@ -102,6 +104,28 @@ def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_resellers_lines_are_thinned_before_customers_are_counted(spark, tmp_path):
+    job = DailySales(spark, str(tmp_path / "job"))
+    job.build(frame(spark, "invoice_lines", [line()]))
+    lines = [message(number, "2024-01-10 10:00") for number in range(30_000)]
+    query = job.watch(deliver(tmp_path / "inbox", "invoice_feed", lines))
+    query.awaitTermination()
+    assert rows(job.result()) == [(date(2024, 1, 10), 75_000.0, 1, 1, 0, 0.0)]
+    arrow_batches = 2 * len(lines) / int(spark.conf.get(ARROW_BATCH_ROWS))
+    [two_ids] = [each for each in query.lastProgress.stateOperators if each.numRowsTotal == 2]
+    assert two_ids.customMetrics["numDroppedDuplicateRows"] == 2 * (arrow_batches - 1)
+
+
+def test_a_line_from_beyond_the_horizon_counts_in_no_figure(spark, tmp_path):
+    job = DailySales(spark, str(tmp_path / "job"), horizon="2 days")
+    job.build(frame(spark, "invoice_lines", [line()]))
+    too_old = message(2, "2024-01-11", invoice_no="2", customer_id="102")
+    for records in ([message(1, "2024-02-01")], [too_old, message(3, "2024-03-01")]):
+        inbox = deliver(tmp_path / "inbox", "invoice_feed", records)
+        job.watch(inbox, state_partitions=2).awaitTermination()
+    assert rows(job.result()) == [(date(2024, 1, 10), 5.0, 1, 1, 2, 5.0)]
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     job = FunnelSessions(spark, str(tmp_path / "job"))
     apart = [event(1, "visit", "2024-01-10 09:00"), event(2, "browse", "2024-01-10 10:00")]

@@ -95,10 +95,12 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a result current from the Parquet files that arrive in a folder."""
-    job = STREAM_JOBS[args.job](spark, args.output)
+    options = {"horizon": args.horizon} if args.horizon else {}
+    job = STREAM_JOBS[args.job](spark, args.output, **options)
     if args.history and isinstance(job, FeedJob):
         job.build(read_table(spark, args.history, INVOICE_LINES))
-    job.watch(require_input(spark, args.inbox), args.every).awaitTermination()
+    inbox = require_input(spark, args.inbox)
+    job.watch(inbox, args.every, args.state_partitions, args.files_per_batch).awaitTermination()
     return job.result()
 
 
@@ -149,6 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--inbox", required=True, help="folder in which the messages arrive")
     command.add_argument("--history", help=history_help)
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command.add_argument("--files-per-batch", type=int, help="work a backlog off in such batches")
+    command.add_argument("--state-partitions", type=int, help="fixed for good by the first run")
+    command.add_argument(
+        "--horizon", help="forget message ids after this long, such as '14 days'; drops older ones"
+    )
 
     command = add_command(_query)
     command.add_argument("name", type=_ready_made_query, help="such as segments.win_back_list")
@@ -160,6 +167,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print its summary."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.run is _stream and args.job == "exports" and args.horizon:
+        parser.error("--horizon does not apply to exports, whose register keeps every file")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:

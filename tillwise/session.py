@@ -20,9 +20,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On one machine, files are cheap to open and throughput matters more than collector pauses.
+# On one machine, files are cheap to open, a plain rename is atomic, and throughput matters more
+# than collector pauses.
 _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillwise.paths import child
 from tillwise.schema import require_columns
 from tillwise.session import ADAPTIVE, SHUFFLE_PARTITIONS, temporary_settings
-from tillwise.sources.versioned import CommitLog
+from tillwise.sources.versioned import CommitLog, VersionedTable
 
 # Message ids are remembered on disk instead of the heap, and only changes are checkpointed.
 _STATE_DEFAULTS = {
@@ -62,10 +62,20 @@ class StreamJob(ABC):
                 return writer.start(checkpointLocation=child(self.root, "checkpoint"))
 
     def watch(
-        self, inbox: str, every: str | None = None, state_partitions: int | None = None
+        self,
+        inbox: str,
+        every: str | None = None,
+        state_partitions: int | None = None,
+        files_per_batch: int | None = None,
     ) -> StreamingQuery:
-        """``start`` on the Parquet files that arrive anywhere below ``inbox``."""
+        """``start`` on the Parquet files that arrive anywhere below ``inbox``.
+
+        ``files_per_batch`` cuts a backlog into several batches, so that a failure repeats only one
+        of them. All of the backlog is still worked off.
+        """
         reader = self.spark.readStream.schema(self.input_schema)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self.start(reader.parquet(inbox, recursiveFileLookup=True), every, state_partitions)
 
 
@@ -104,3 +114,21 @@ class VersionedStreamJob(StreamJob):
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"the checkpoint in {self.root} does not match the tables there")
+
+
+class AggregateStreamJob(VersionedStreamJob):
+    """A job whose totals live in Spark's state. Each batch upserts the rows that it changed."""
+
+    _output_mode = "update"
+    _keys: ClassVar[tuple[str, ...]]
+
+    @cached_property
+    def _totals(self) -> VersionedTable:
+        return VersionedTable(self.spark, child(self.root, "totals"), self._keys)
+
+    def _take_in(self, batch: DataFrame, version: int) -> None:
+        self._totals.add(batch, version)
+
+    def result(self) -> DataFrame:
+        """The latest totals, one row per key."""
+        return self._totals.read(self._log.latest())

@@ -12,43 +12,43 @@ from tillwise.paths import child
 from tillwise.plans.running_totals import RunningTotals
 from tillwise.sources.tables import read_complete, write_once
 from tillwise.streaming.feed import FeedJob
-from tillwise.streaming.job import VersionedStreamJob
+from tillwise.streaming.job import AggregateStreamJob, VersionedStreamJob
+from tillwise.streaming.redelivery import first_sightings
 
 LATE_AFTER_HOURS = 24
 
 
-class DailySales(FeedJob, VersionedStreamJob):
-    """Keeps revenue and exact orders and customers per day of sale, and tracks what came late."""
+class DailySales(FeedJob, AggregateStreamJob):
+    """Keeps revenue and exact orders and customers per day of sale, and tracks what came late.
 
-    @cached_property
-    def _days(self) -> RunningTotals:
-        return RunningTotals(
-            self.spark,
-            self.root,
-            keys=["sale_date"],
-            sums=["revenue", "late_lines", "late_revenue"],
-            distinct={"orders": "invoice_no", "customers": "customer_id"},
-        )
+    A stream has no distinct count, so an invoice or a customer is counted when it is first seen
+    for a day. A batch looks up only its own ids in the state, however far back its lines reach.
+    """
+
+    _keys = ("sale_date",)
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        is_late = f"sent_at - invoice_date > INTERVAL {LATE_AFTER_HOURS} HOURS"
-        return self._sales(cleaning.dated(stream)).selectExpr(
-            "date(invoice_date) AS sale_date",
-            "invoice_no",
-            "customer_id",
-            "total_amount AS revenue",
-            f"bigint({is_late}) AS late_lines",
-            f"IF({is_late}, total_amount, 0) AS late_revenue",
+        day = F.col("invoice_date").cast("date")
+        deliveries = self._delivered_sales(cleaning.dated(stream)).withColumn("sale_date", day)
+        lines = self._messages(deliveries)
+        # A redelivery brings no new id, but a line from beyond the horizon may, and must not count.
+        countable = deliveries if self._horizon is None else lines
+        ids = countable.unpivot("sale_date", ["invoice_no", "customer_id"], "kind", "id")
+        is_late = f"sent_at - invoice_date > INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late"
+        return (
+            lines.selectExpr("sale_date", "total_amount", is_late)
+            .unionByName(first_sightings(ids, ids.columns), allowMissingColumns=True)
+            .groupBy("sale_date")
+            .agg(
+                sales.revenue(),
+                F.expr("count_if(kind = 'invoice_no') AS orders"),
+                F.expr("count_if(kind = 'customer_id') AS customers"),
+                F.expr("count_if(is_late) AS late_lines"),
+                F.expr("sum(IF(is_late, total_amount, 0)) AS late_revenue"),
+            )
+            .transform(money_as_double)
         )
 
-    def _take_in(self, batch: DataFrame, version: int) -> None:
-        self._days.add(batch, version)
-
-    def result(self) -> DataFrame:
-        """One row per day with sales. Late lines were sent over ``LATE_AFTER_HOURS`` after."""
-        columns = ("sale_date", "revenue", "orders", "customers", "late_lines", "late_revenue")
-        return money_as_double(self._days.read(self._log.latest()).select(*columns))
-
 
 class SegmentSales(FeedJob, VersionedStreamJob):
     """Keeps weekly sales per value segment, by the history's segmentation, which stays frozen."""
