@@ -4,10 +4,12 @@ Unlike a sample, the grid counts every point and keeps every outlier. Points few
 listed are not rounded to a grid at all.
 """
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Cell widths on offer, in standard deviations. Width 0 keeps distinct points apart.
 _WIDTHS = (0.0, 1 / 4096, 1 / 256, 1 / 64, 1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1.0, 4.0)
@@ -16,6 +18,9 @@ _WIDTHS = (0.0, 1 / 4096, 1 / 256, 1 / 64, 1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2,
 FINE_ENOUGH = 1 / 16
 FEW_CELLS = 2000
 
+# The most tasks that get a copy of a grid, which bounds that shuffle on a cluster of any size.
+MAX_COPIES = 32
+
 
 def condense(points: DataFrame, features: Sequence[str], max_cells: int) -> DataFrame:
     """Summarize each ``group`` of weighted points on the finest grid of about ``max_cells`` cells.
@@ -45,6 +50,31 @@ def condense(points: DataFrame, features: Sequence[str], max_cells: int) -> Data
     )
 
 
+def share_out(
+    cells: DataFrame,
+    work: Callable[[pd.DataFrame, slice], pd.DataFrame],
+    schema: StructType | str,
+    max_tasks: int = MAX_COPIES,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Divide work that needs all cells of a grid among tasks, by shuffling a copy to each.
+
+    ``work`` gets the cells, or those of one value of ``by``, and the slice that selects its share
+    of the things to do. The slices of all tasks together select each of those exactly once.
+    """
+    tasks = max(1, min(max_tasks, MAX_COPIES, cells.sparkSession.sparkContext.defaultParallelism))
+
+    def do_share(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return work(rows.drop(columns="task"), slice(int(key[0]), None, tasks))
+
+    return (
+        cells.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .repartitionById(tasks, "task")
+        .groupBy("task", *by)
+        .applyInPandas(do_share, schema)
+    )
+
+
 def _finest_widths(
     points: DataFrame, features: Sequence[str], max_cells: int
 ) -> dict[Hashable, float]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tillwise.clustering import kernels
 from tillwise.clustering.centres import nearest_centre
 from tillwise.clustering.features import FEATURES
-from tillwise.clustering.grid import condense
+from tillwise.clustering.grid import condense, share_out
 from tillwise.distributed.workspace import cached
 
 # The defaults of a fit. It stops once the centres' squared moves add up to at most the tolerance.
@@ -167,32 +167,23 @@ def _starts_from_grid(
 ) -> list[tuple[Problem, Start]]:
     """Seed and settle every start on the grid. Starts that end in the same place count once."""
     features = list(FEATURES)
-    cells = condense(points, features, GRID_CELLS).toArrow().to_pandas().sort_values(features)
-    grids = {
-        group: (np.asfortranarray(rows[features]), rows["weight"].to_numpy())
-        for group, rows in cells.groupby("group")
-    }
-    attempts = [
-        (tuple(problem), attempt)
-        for attempt in range(n_init)
-        for problem in problems
-        if problem.group in grids
-    ]
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number in (number for batch in batches for number in batch["id"]):
-            (k, seed, group), attempt = attempts[number]
-            means, weights = grids[group]
-            random = np.random.default_rng([seed, k, attempt])
-            centres = kernels.spread_centres(means, weights, min(k, len(means)), random)
-            centres, _ = kernels.settle(means, weights, centres, max_rounds, tolerance=0.0)
-            yield pd.DataFrame([(number, centres[np.lexsort(centres.T)].ravel())])
-
-    settled = (
-        points.sparkSession.range(len(attempts))
-        .mapInPandas(settle, "attempt bigint, centres array<double>")
-        .collect()
-    )
+    attempts = [(tuple(problem), attempt) for problem in problems for attempt in range(n_init)]
+
+    def settle(cells: pd.DataFrame, share: slice) -> pd.DataFrame:
+        cells = cells.sort_values(features)
+        means, weights = np.asfortranarray(cells[features]), cells["weight"].to_numpy()
+        found = []
+        for number, ((k, seed, group), attempt) in list(enumerate(attempts))[share]:
+            if group == cells["group"].iat[0]:
+                random = np.random.default_rng([seed, k, attempt])
+                centres = kernels.spread_centres(means, weights, min(k, len(means)), random)
+                centres, _ = kernels.settle(means, weights, centres, max_rounds, tolerance=0.0)
+                found.append((number, centres[np.lexsort(centres.T)].ravel()))
+        return pd.DataFrame(found)
+
+    grid = condense(points, features, GRID_CELLS)
+    schema = "attempt bigint, centres array<double>"
+    settled = share_out(grid, settle, schema, len(attempts), by=["group"]).collect()
     distinct = dict.fromkeys((attempts[number][0], tuple(flat)) for number, flat in sorted(settled))
     return [
         (Problem(k, seed, group), Start(np.reshape(flat, (-1, len(features))), group))

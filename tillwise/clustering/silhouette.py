@@ -7,7 +7,7 @@ evaluator squares them, which gives much higher scores than the usual 0.3 guide
 Distances are added up inside tasks against a bounded set of points. No pair ever becomes a row.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,9 +17,8 @@ from pyspark.sql.types import StructType
 
 from tillwise.clustering import kernels
 from tillwise.clustering.features import FEATURES
-from tillwise.clustering.grid import condense
+from tillwise.clustering.grid import condense, share_out
 from tillwise.clustering.kmeans import SEED, weighted_points
-from tillwise.distributed.workspace import materialize
 
 SAMPLE_SIZE = 1000
 CELLS_PER_GROUP = 2000
@@ -67,22 +66,20 @@ def group_silhouette(labelled: DataFrame, label: str = "segment") -> DataFrame:
     with the square of the cell width.
     """
     features = list(FEATURES)
-    cells = materialize(condense(weighted_points(labelled, label), features, CELLS_PER_GROUP))
+    cells = condense(weighted_points(labelled, label), features, CELLS_PER_GROUP)
 
     def as_cloud(rows: pd.DataFrame) -> kernels.Cloud:
         columns = (features, "group", "weight", "spread")
         return kernels.Cloud(*(rows[column].to_numpy() for column in columns))
 
-    everyone = as_cloud(cells.toArrow().to_pandas().sort_values(["group", *features]))
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            own, other = kernels.mean_distances(as_cloud(rows), everyone)
-            yield rows.assign(own_distance=own, other_distance=other)
+    def measure(everyone: pd.DataFrame, share: slice) -> pd.DataFrame:
+        everyone = everyone.sort_values(["group", *features, "weight"])
+        rows = everyone.iloc[share]
+        own, other = kernels.mean_distances(as_cloud(rows), as_cloud(everyone))
+        return rows.assign(own_distance=own, other_distance=other)
 
     return (
-        cells.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-        .mapInPandas(measure, _with_distances(cells.schema))
+        share_out(cells, measure, _with_distances(cells.schema))
         .groupBy(F.col("group").alias(label))
         .agg(
             F.expr("bigint(sum(weight)) AS customers"),
