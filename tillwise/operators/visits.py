@@ -20,6 +20,7 @@ from tillwise.operators.rfm import ABSENT, UNSCORED
 GUEST = "Guest"
 
 _HOUR = 3600
+_STAGE_COUNTS = range(len(STAGES) + 1)
 
 
 def usable_events(events: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def visitor_progress(events: DataFrame) -> DataFrame:
     An hour holds at most 18,000 distinct steps if the clock counts seconds. With a finer clock,
     each second is summed up first, so that what one group gathers stays bounded.
     """
-    has_fine_clock = not events.where("extract(SECOND FROM occurred_at) % 1 != 0").isEmpty()
+    microsecond = F.unix_micros(F.col("occurred_at").cast("timestamp_ltz")) % 1_000_000
+    has_fine_clock = not events.where(microsecond != 0).isEmpty()
     stretches = _stretches(usable_events(events), seconds=1 if has_fine_clock else _HOUR)
     if has_fine_clock:
         stretches = _chained(stretches, time_slot(F.col("start"), _HOUR).alias("slot"))
@@ -58,8 +60,17 @@ def visitor_progress(events: DataFrame) -> DataFrame:
     )
 
 
-def _every_stage_count() -> Column:
-    return F.sequence(F.lit(0), F.lit(len(STAGES)))
+def _reached_after_path(before: int) -> Column:
+    """The stages reached after a ``path`` of stage numbers, by a visitor who had ``before``.
+
+    Each stage is looked for from where the last was found. ``locate`` gives 0 for a stage that is
+    not there, and finds nothing from 0 on, which ends the progress.
+    """
+    place, reached = "1", str(before)
+    for stage in range(before + 1, len(STAGES) + 1):
+        place = f"locate('{stage}', path, {place})"
+        reached += f" + int({place} > 0)"
+    return F.expr(reached)
 
 
 def _stretches(steps: DataFrame, seconds: int) -> DataFrame:
@@ -69,30 +80,33 @@ def _stretches(steps: DataFrame, seconds: int) -> DataFrame:
     """
     in_order = F.expr("sort_array(collect_set(struct(occurred_at, stage_order)))")
     first_visit = "min(struct(occurred_at, event_id, country)) FILTER (WHERE stage_order = 1)"
-
-    def advance(reached: Column, step: Column) -> Column:
-        return reached + (step.stage_order == reached + 1).cast("int")
-
-    leaves_with = F.transform(_every_stage_count(), lambda n: F.aggregate("steps", n, advance))
     return (
         steps.groupBy("visitor_id", time_slot(F.col("occurred_at"), seconds).alias("slot"))
         .agg(in_order.alias("steps"), F.expr(first_visit).alias("first_visit"))
-        .withColumns({"start": F.expr("steps[0].occurred_at"), "leaves_with": leaves_with})
+        .selectExpr(
+            "visitor_id",
+            "first_visit",
+            "steps[0].occurred_at AS start",
+            "array_join(CAST(steps.stage_order AS array<string>), '') AS path",
+        )
+        .withColumn("leaves_with", F.array(*map(_reached_after_path, _STAGE_COUNTS)))
     )
 
 
 def _chained(stretches: DataFrame, *slot: Column) -> DataFrame:
     """Join each visitor's ``_stretches``, in order of time, into one in all or one per ``slot``."""
-    in_order = F.expr("sort_array(collect_list(struct(start, leaves_with)))")
-
-    def followed_by(so_far: Column, stretch: Column) -> Column:
-        return F.transform(so_far, lambda reached: stretch.leaves_with[reached])
-
-    nothing_yet = _every_stage_count().cast("array<int>")
-    return stretches.groupBy("visitor_id", *slot).agg(
-        F.min("start").alias("start"),
-        F.aggregate(in_order, nothing_yet, followed_by).alias("leaves_with"),
-        F.min("first_visit").alias("first_visit"),
+    through_all = [
+        F.expr(f"aggregate(in_order, {before}, (reached, stretch) -> stretch.leaves_with[reached])")
+        for before in _STAGE_COUNTS
+    ]
+    return (
+        stretches.groupBy("visitor_id", *slot)
+        .agg(
+            F.expr("sort_array(collect_list(struct(start, leaves_with))) AS in_order"),
+            F.min("start").alias("start"),
+            F.min("first_visit").alias("first_visit"),
+        )
+        .withColumn("leaves_with", F.array(*through_all))
     )
 
 
