@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import at, rows
-from tillwise.distributed import joins, quantiles, workspace
+from tillwise.distributed import joins, quantiles, ranking, workspace
 from tillwise.distributed.constants import constant, literal_table
 from tillwise.distributed.ranking import with_position
 
@@ -89,6 +89,14 @@ def test_positions_are_exact_and_a_hot_value_is_split(spark, many_partitions):
     assert max(Counter(row[4] for row in result).values()) < 750
 
 
+def test_running_sums_carry_over_from_block_to_block(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_BLOCK", 7)
+    ranked = with_position(spark.range(100).selectExpr("id", "id % 9 - 3 AS x"), ["id"], "position")
+    summed = ranking.with_running_sum(ranked, "position", "x").orderBy("id")
+    expected = np.cumsum(np.arange(100) % 9 - 3)
+    assert rows(summed.select("running_x", "total_x")) == [(x, expected[-1]) for x in expected]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_spreads_a_hot_key_and_loses_nothing(
     spark, monkeypatch, many_partitions, how

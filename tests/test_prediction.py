@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import asks, at, frame, line
+from tests.support import asks, assert_same_rows, at, frame, line, rows
+from tillwise.distributed.constants import literal_table
 from tillwise.functions.times import time_literal
 from tillwise.operators import cleaning, prediction, rfm
 from tillwise.operators.cleaning import PriceBounds
@@ -41,6 +42,22 @@ def test_repurchase_beats_recency_alone_and_the_base_rate(answer):
     assert ((probability - outcome) ** 2).mean() < ((base_rate - outcome) ** 2).mean()
 
 
+@asks(customers.repurchase_gains, SHOPS)
+def test_the_bands_account_for_every_customer_and_repurchase(answer):
+    bands, expected = answer.table("band"), answer.sql(CUSTOMER_OUTCOMES)
+    assert bands["customers"].sum() == len(expected)
+    assert bands["repurchasers"].sum() == expected["repurchased"].sum()
+    assert bands["predicted_rate"].astype(float).round(12).is_monotonic_decreasing
+
+
+def test_gains_of_five_customers_worked_out_by_hand(spark):
+    records = zip("ecbda", [0.1, 0.5, 0.5, 0.5, 0.8], [False, True, False, True, True])
+    scored = literal_table(spark, records, "customer_id string, probability double, bought boolean")
+    gains = prediction.repurchase_gains(scored.withColumnRenamed("bought", "repurchased"), bands=2)
+    expected = [(1, 3, 2, 0.6, 2 / 3, 10 / 9, 2 / 3), (2, 2, 1, 0.3, 0.5, 5 / 6, 1.0)]
+    assert_same_rows(rows(gains), expected, ordered=True)
+
+
 @asks(customers.future_spend_model, ["larger_sample"])
 def test_future_spend_beats_a_plain_linear_fit(answer):
     def design(table):

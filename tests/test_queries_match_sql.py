@@ -45,6 +45,8 @@ SQL = {
     sales.top_countries: sales_sql.TOP_COUNTRIES,
     sales.top_products: sales_sql.TOP_PRODUCTS,
     sales.product_sales_export: sales_sql.PRODUCT_RANKING,
+    sales.product_classes: sales_sql.PRODUCT_CLASSES,
+    sales.split_products: sales_sql.SPLIT_PRODUCTS,
     sales.weekday_hour_sales: sales_sql.WEEKDAY_HOUR_SALES,
     sales.country_month_sales: sales_sql.COUNTRY_MONTH_SALES,
     sales.rolling_active_customers: sales_sql.ROLLING_ACTIVE_CUSTOMERS,
@@ -89,6 +91,7 @@ SQL = {
     segments.segment_migration: segments_sql.SEGMENT_MIGRATION,
     segments.segment_backtest: segments_sql.SEGMENT_BACKTEST,
     segments.cohort_retention: segments_sql.COHORT_RETENTION,
+    segments.repeat_purchase_curve: segments_sql.REPEAT_PURCHASE_CURVE,
     segments.revenue_bridge: segments_sql.REVENUE_BRIDGE,
     segments.price_trim_sensitivity: segments_sql.PRICE_TRIM_SENSITIVITY,
     segments.net_spend_segments: segments_sql.NET_SPEND_SEGMENTS,
@@ -119,6 +122,7 @@ SORTED = {
     funnel.conversion_funnel,
     segments.segment_counts,
     segments.segment_revenue,
+    segments.repeat_purchase_curve,
     segments.revenue_bridge,
 }
 

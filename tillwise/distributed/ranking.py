@@ -1,13 +1,16 @@
-"""Exact positions in a sort order, without the single task that a global window would take."""
+"""Exact positions and running sums, without the single task that a global window would take."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.distributed.constants import literal_array
+from tillwise.distributed.joins import look_up
 from tillwise.distributed.workspace import materialize
 
+ROWS_PER_BLOCK = 100_000
+
 
 def with_position(
     frame: DataFrame, order: Sequence[Column | str], name: str, total: str | None = None
@@ -33,3 +36,27 @@ def with_position(
     if total:
         added[total] = F.lit(size).cast("bigint")
     return rows.withColumns(added).drop("_range", "_row")
+
+
+def with_running_sum(ranked: DataFrame, position: str, value: str) -> DataFrame:
+    """Add ``running_<value>``, the sum up to each row's ``position``, and ``total_<value>``.
+
+    ``ranked`` comes from ``with_position`` and has no null ``value``. Each block of consecutive
+    positions is added up on its own, and only the blocks' sums meet in one task.
+    """
+    rows = ranked.withColumn("_block", F.expr(f"{position} DIV {ROWS_PER_BLOCK}"))
+    blocks = materialize(
+        rows.groupBy("_block")
+        .agg(F.sum(value).alias("own"))
+        .selectExpr(
+            "_block",
+            "sum(own) OVER (ORDER BY _block) - own AS _before",
+            f"sum(own) OVER () AS total_{value}",
+        )
+    )
+    within_block = F.sum(value).over(Window.partitionBy("_block").orderBy(position))
+    return (
+        look_up(rows, blocks, "_block")
+        .withColumn(f"running_{value}", F.col("_before") + within_block)
+        .drop("_block", "_before")
+    )

@@ -32,6 +32,48 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_curve(clean: DataFrame) -> DataFrame:
+    """The share of first-time buyers who are back within so many days, to time a reminder by.
+
+    One row per number of ``days`` after which someone had their second day with a purchase. Those
+    who have not come back count as ``waiting`` only for as long as they could be watched, up to the
+    last day with sales (Kaplan and Meier 1958), so newcomers do not drag the later days down.
+    """
+    customer = Window.partitionBy("customer_id").orderBy("day")
+    # At most two rows per calendar day come of this, however many customers there are.
+    journeys = (
+        dated(clean)
+        .selectExpr("customer_id", "date(invoice_date) AS day")
+        .distinct()
+        .withColumn("purchase", F.row_number().over(customer))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("min(day) AS first_day"),
+            F.expr("min(day) FILTER (WHERE purchase = 2) AS second_day"),
+            F.expr("max(day) AS last_day"),
+        )
+        .groupBy(
+            F.expr("datediff(second_day, first_day) AS back_after"),
+            F.expr("IF(second_day IS NULL, first_day, NULL) AS away_since"),
+        )
+        .agg(headcount(), F.max("last_day").alias("last_day"))
+    )
+    watched = F.expr("coalesce(back_after, datediff(max(last_day) OVER (), away_since))")
+    still_away = F.product(1 - ratio("returned", "waiting")).over(Window.orderBy("days"))
+    return (
+        journeys.withColumn("days", watched)
+        .groupBy("days")
+        .agg(
+            F.expr("sum(customers) AS leaving"),
+            F.expr("sum(customers) FILTER (WHERE back_after IS NOT NULL) AS returned"),
+        )
+        .withColumn("waiting", F.sum("leaving").over(Window.orderBy(F.desc("days"))))
+        .where("returned > 0")
+        .select("days", "waiting", "returned", (1 - still_away).alias("returned_share"))
+        .orderBy("days")
+    )
+
+
 def revenue_bridge(clean: DataFrame) -> DataFrame:
     """Why each calendar month's revenue differs from that of the month before.
 

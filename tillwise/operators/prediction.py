@@ -2,18 +2,22 @@
 
 A model learns from the customers as they stood at one cutoff and is applied to those of one horizon
 later, so no line from the predicted period reaches it. ``customer_forecast`` predicts the coming
-horizon. The other two predict the last one, so that every prediction comes with its outcome.
+horizon. The others predict the last one, so that every prediction comes with its outcome.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.distributed.ranking import with_position
 from tillwise.functions.money import money_as_double
+from tillwise.functions.numeric import ratio
 from tillwise.operators.backtest import HORIZON_DAYS, customer_outcomes
 from tillwise.operators.rfm import METRICS
+from tillwise.operators.sales import report_total
+from tillwise.operators.segments import headcount
 
 _LOGS = [f"log1p(double({name}))" for name in METRICS]
 
@@ -58,6 +62,38 @@ def repurchase_model(clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> Data
     return money_as_double(scored.select("customer_id", *METRICS, "repurchased", "probability"))
 
 
+def repurchase_gains(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Whether ``repurchase_model`` can be trusted: its customers in equal bands, likeliest first.
+
+    Each band has its predicted and its actual rate. ``lift`` is the actual rate over that of all
+    customers, and ``captured_share`` the share of all repurchasers that a campaign would reach by
+    going down to that band.
+    """
+    ranked = with_position(
+        scored.select("customer_id", "probability", "repurchased"),
+        [F.desc("probability"), "customer_id"],
+        "position",
+        total="population",
+    )
+    actual_rate, all_repurchasers = ratio("repurchasers", "customers"), report_total("repurchasers")
+    captured = F.sum("repurchasers").over(Window.orderBy("band"))
+    return (
+        ranked.groupBy(F.expr(f"int((position - 1) * {bands} DIV population + 1) AS band"))
+        .agg(
+            headcount(),
+            F.count_if("repurchased").alias("repurchasers"),
+            F.avg("probability").alias("predicted_rate"),
+        )
+        .select(
+            "*",
+            actual_rate.alias("actual_rate"),
+            ratio(actual_rate, ratio(all_repurchasers, report_total("customers"))).alias("lift"),
+            ratio(captured, all_repurchasers).alias("captured_share"),
+        )
+        .orderBy("band")
+    )
+
+
 def future_spend_model(clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each customer's predicted ``ln(1 + spend)`` in the last horizon, and what they did spend."""
     scored = _with_log_spend(*_examples_and_targets(clean, horizon_days))

@@ -100,6 +100,11 @@ def repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.repurchase_model(inputs.clean_lines(spark, data_dir))
 
 
+def repurchase_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual repurchase for each tenth of the customers, likeliest first."""
+    return prediction.repurchase_gains(repurchase_model(spark, data_dir))
+
+
 def future_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each customer was expected to spend in the last 90 days, and what they did spend."""
     return prediction.future_spend_model(inputs.clean_lines(spark, data_dir))

@@ -39,6 +39,16 @@ def product_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_result(ranking, new_folder(spark, "product-sales"))
 
 
+def product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ABC class: whether it is needed for 80% of the revenue, for 95%, or not."""
+    return products.product_classes(clean_lines(spark, data_dir))
+
+
+def split_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock codes whose revenue the product rankings split over several descriptions."""
+    return products.split_products(clean_lines(spark, data_dir))
+
+
 def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by day of the week and hour of the day."""
     return sales.weekday_hour_sales(clean_lines(spark, data_dir))

@@ -40,6 +40,25 @@ GROUP BY stock_code, description"""
 
 TOP_PRODUCTS = f"SELECT * EXCLUDE (position) FROM ({PRODUCT_RANKING}) ORDER BY position LIMIT 10"
 
+PRODUCT_CLASSES = f"""{WITH_CLEAN},
+products AS (
+    SELECT stock_code, description, sum(total_amount) AS amount,
+        row_number() OVER best_first AS position, sum(sum(total_amount)) OVER best_first AS so_far,
+        sum(sum(total_amount)) OVER () AS total
+    FROM clean WHERE stock_code IS NOT NULL AND description IS NOT NULL
+    GROUP BY stock_code, description
+    WINDOW best_first AS (ORDER BY sum(total_amount) DESC, stock_code, description))
+SELECT stock_code, description, position, amount::DOUBLE AS revenue,
+    {ratio("so_far", "total")} AS cumulative_share,
+    CASE WHEN (so_far - amount) * 100 < total * 80 THEN 'A'
+        WHEN (so_far - amount) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM products"""
+
+SPLIT_PRODUCTS = f"""
+SELECT stock_code, count(*) AS descriptions, arg_min(description, position) AS main_description,
+    sum(revenue) AS revenue, list_sum(list(revenue ORDER BY position)[2:]) AS other_revenue
+FROM ({PRODUCT_RANKING}) GROUP BY stock_code HAVING descriptions > 1"""
+
 WEEKDAY_HOUR_SALES = f"""{WITH_CLEAN}
 SELECT day_of_week, hour, {REVENUE}, {UNITS}, {ORDERS}, {BUYERS},
     {ratio("revenue", "sum(sum(total_amount)) OVER ()")} AS revenue_share

@@ -91,6 +91,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(inputs.clean_lines(spark, data_dir))
 
 
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon first-time buyers come back, allowing for those who have only just arrived."""
+    return cohorts.repeat_purchase_curve(inputs.clean_lines(spark, data_dir))
+
+
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in revenue, split by new, returning, steady and lapsed customers."""
     return cohorts.revenue_bridge(inputs.clean_lines(spark, data_dir))

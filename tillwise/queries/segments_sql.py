@@ -95,6 +95,20 @@ SELECT customer_id, segment, monetary::DOUBLE AS monetary, recency, len(days) AS
 FROM customers JOIN rhythms USING (customer_id)
 WHERE purchase_days >= 4 AND recency > 3 * usual_gap_days"""
 
+REPEAT_PURCHASE_CURVE = f"""{WITH_CLEAN},
+purchases AS (
+    SELECT list_sort(list(DISTINCT invoice_date::DATE)) AS dates
+    FROM clean WHERE invoice_date IS NOT NULL GROUP BY customer_id),
+waits AS (
+    SELECT dates[2] - dates[1] AS gap,
+        coalesce(gap, (SELECT max(invoice_date)::DATE FROM clean) - dates[1]) AS watched
+    FROM purchases),
+counts AS (
+    SELECT days, count(*) AS waiting, count(*) FILTER (gap = days) AS returned
+    FROM (SELECT DISTINCT gap::INT AS days FROM waits) JOIN waits ON watched >= days GROUP BY days)
+SELECT *, 1 - product(1 - returned / waiting) OVER (ORDER BY days) AS returned_share
+FROM counts ORDER BY days"""
+
 _WITH_HISTORY = f"""{WITH_CLEAN},
 month_ends AS (
     SELECT DISTINCT year_month, (last_day(invoice_date) + 1)::TIMESTAMP AS cutoff FROM clean),
