@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import shops
 from tests.support import assert_matches_sql, at, deliver, event, frame, line, rows, write_shop
+from tillwise.distributed import joins
 from tillwise.functions.money import money_as_double
 from tillwise.plans.merges import MonthlySalesReport, SegmentReport
 from tillwise.queries import funnel_sql, updates_sql
@@ -126,6 +127,14 @@ def test_a_line_from_beyond_the_horizon_counts_in_no_figure(spark, tmp_path):
     assert rows(job.result()) == [(date(2024, 1, 10), 5.0, 1, 1, 2, 5.0)]
 
 
+def test_segments_too_large_to_broadcast_give_the_same(spark, data_dirs, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    job = SegmentSales(spark, str(tmp_path))
+    job.build(tables.invoice_lines(spark, data_dirs["odd"]))
+    result = backfill(job, tables.invoice_feed(spark, data_dirs["odd"]), installments=2)
+    assert_matches_sql(result, updates_sql.WEEKLY_SEGMENT_SALES, data_dirs["odd"])
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     job = FunnelSessions(spark, str(tmp_path / "job"))
     apart = [event(1, "visit", "2024-01-10 09:00"), event(2, "browse", "2024-01-10 10:00")]

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.distributed.joins import broadcast_if_small
+from tillwise.distributed.joins import broadcast_if_small, matching
 from tillwise.distributed.workspace import cached, materialize, side_by_side, spill
 from tillwise.paths import child
 from tillwise.sources import till_exports
@@ -44,7 +44,9 @@ class LineStore:
         """Parse and add those of ``files`` that no earlier load has taken."""
         version = self._log.next_version()
         if version:
-            unseen = materialize(files.select("file_id").join(self.files(), "file_id", "left_anti"))
+            offered = materialize(files.select("file_id"))
+            seen = self._tables["files"].read(version - 1, matching(offered))
+            unseen = materialize(offered.join(seen, "file_id", "left_anti"))
             if unseen.isEmpty():
                 return
             files = files.join(broadcast_if_small(unseen), "file_id", "left_semi")

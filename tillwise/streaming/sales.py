@@ -5,6 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.distributed.joins import fits_in_broadcast, matching
+from tillwise.distributed.workspace import materialize
 from tillwise.functions.money import money_as_double
 from tillwise.functions.times import week_start
 from tillwise.operators import cleaning, rfm, sales
@@ -66,6 +68,10 @@ class SegmentSales(FeedJob, VersionedStreamJob):
     def _segments(self) -> DataFrame:
         return read_complete(self.spark, child(self.root, "segments"))
 
+    @cached_property
+    def _segments_are_small(self) -> bool:
+        return fits_in_broadcast(self._segments)
+
     @cached_property
     def _weeks(self) -> RunningTotals:
         return RunningTotals(
@@ -80,13 +86,20 @@ class SegmentSales(FeedJob, VersionedStreamJob):
         return self._sales(cleaning.dated(stream))
 
     def _take_in(self, batch: DataFrame, version: int) -> None:
-        """The join comes after adding up per customer and week, where no key is hot any more."""
-        labelled = (
-            batch.groupBy("customer_id", week_start(F.col("invoice_date")).alias("week_start"))
-            .agg(F.count("*").alias("line_count"), sales.revenue())
-            .join(self._segments, "customer_id", "left")
-            .fillna(rfm.ABSENT, "segment")
-        )
+        """The join comes after adding up per customer and week, where no key is hot any more.
+
+        A large segment table is first narrowed to the batch's buyers, or every batch would have to
+        shuffle all customers.
+        """
+        week = week_start(F.col("invoice_date")).alias("week_start")
+        line_count = F.count("*").alias("line_count")
+        buyers = batch.groupBy("customer_id", week).agg(line_count, sales.revenue())
+        if self._segments_are_small:
+            segments = F.broadcast(self._segments)
+        else:
+            buyers = materialize(buyers)
+            segments = self._segments.transform(matching(buyers.select("customer_id")))
+        labelled = buyers.join(segments, "customer_id", "left").fillna(rfm.ABSENT, "segment")
         self._weeks.add(labelled, version)
 
     def result(self) -> DataFrame:
