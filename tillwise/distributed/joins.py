@@ -1,12 +1,13 @@
 """Joins that broadcast only after measuring, and that spread hot keys when they cannot."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.distributed.constants import constant
+from tillwise.distributed.constants import constant, literal_array
 from tillwise.distributed.workspace import side_by_side
 from tillwise.session import SHUFFLE_PARTITIONS
 
@@ -15,6 +16,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 # A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
 
+_COUNTED_KEYS = 20_000
 _SPLITS_PER_TASK = 2
 _FIELD_BYTES = 16
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
@@ -36,23 +38,39 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_in_broadcast(frame) else frame
 
 
+def hot_key_splits(facts: DataFrame, *keys: str) -> dict[int, int]:
+    """Over how many tasks to deal each hot key, by the key's hash and in proportion to its rows.
+
+    One scan counts the most frequent keys in a sketch of fixed size.
+    """
+    most_frequent = F.expr(f"approx_top_k(key, {round(1 / HOT_SHARE)}, {_COUNTED_KEYS})")
+    hashes = facts.select(F.xxhash64(*keys).alias("key"))
+    counted, rows = hashes.agg(most_frequent, F.count("*")).first()
+    shares = _SPLITS_PER_TASK * int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    least = rows * max(HOT_SHARE, 1 / shares)
+    return {key: math.ceil(shares * count / rows) for key, count in counted or () if count > least}
+
+
 def look_up(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join many facts to a materialized table with few rows per key, ``inner`` or ``left``.
+    """Join many facts to a materialized table with few rows per key, inner or any kind of left.
 
     A small dimension is broadcast and the facts stay where they are. A large one is joined by
-    shuffle: the facts of each hot value of the first key are dealt out over many tasks, and only
-    those values' dimension rows are copied to meet them.
+    shuffle: the facts of each hot key are dealt out over many tasks, and only those keys'
+    dimension rows are copied to meet them.
     """
     if fits_in_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    frequent = facts.stat.freqItems([keys[0]], HOT_SHARE).first()[0]
-    hot = F.col(keys[0]).isNull() | F.col(keys[0]).isin(frequent)
-    splits = _SPLITS_PER_TASK * int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    one_split = F.when(hot, F.spark_partition_id() % splits).otherwise(0)
-    every_split = F.sequence(F.lit(0), F.when(hot, splits - 1).otherwise(0))
+    hot = hot_key_splits(facts, *keys)
+    if not hot:
+        return facts.join(dimension, list(keys), how)
+    by_hash = F.map_from_arrays(
+        literal_array(list(hot), "bigint"), literal_array(list(hot.values()), "int")
+    )
+    splits = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+    every_split = F.explode(F.sequence(F.lit(0), splits - 1))
     return (
-        facts.withColumn("_split", one_split)
-        .join(dimension.withColumn("_split", F.explode(every_split)), [*keys, "_split"], how)
+        facts.withColumn("_split", F.spark_partition_id() % splits)
+        .join(dimension.withColumn("_split", every_split), [*keys, "_split"], how)
         .drop("_split")
     )
 

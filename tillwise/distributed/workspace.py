@@ -42,7 +42,7 @@ def spill(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into Parquet. Meant for large tables that are read in part."""
     spark = frame.sparkSession
     location = new_folder(spark, "spill")
-    frame.write.parquet(location)
+    frame.write.parquet(location, compression="zstd")
     return spark.read.schema(frame.schema).parquet(location)
 
 
