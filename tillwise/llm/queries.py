@@ -7,7 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.distributed.workspace import new_folder
-from tillwise.llm import corpus, near_duplicates, quality, repeated_spans, token_files
+from tillwise.llm import (
+    corpus,
+    decontamination,
+    language,
+    licenses,
+    line_templates,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_spans,
+    token_files,
+)
 
 
 def stored_tokens(docs: DataFrame) -> DataFrame:
@@ -32,6 +44,27 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(corpus.documents(spark, data_dir))
 
 
+def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability in a mixture that damps large sources, languages and topics."""
+    plan = mixing.sampling_plan(corpus.documents(spark, data_dir), mixing.balanced_mixture())
+    return plan.select("doc_id", "cell.*", "n_tokens", "probability", "selected")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that has not seen the quarter that is held out."""
+    docs = corpus.documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train_language_model(docs.where(~held_out))
+    return language.identify_language(docs, model).select(
+        "doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def template_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs across documents."""
+    return line_templates.remove_template_lines(corpus.documents(spark, data_dir)).documents
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts and verdict. ``base_failed`` is length and repetition alone."""
     base_rules = F.array(F.lit("too_short"), F.lit("repeated_phrases"))
@@ -48,6 +81,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, by a model trained on pages whose markup labels their article."""
+    pages = corpus.pages(spark, data_dir)
+    model = main_text.train_content_model(main_text.landmark_examples(pages))
+    texts = main_text.extract_main_text(pages, model)
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes, and a digest of what is left."""
     return repeated_spans.remove_repeated_spans(corpus.documents(spark, data_dir)).selectExpr(
@@ -57,3 +98,29 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels. The ``base`` columns describe the three anchor phrases."""
+    anchors = F.col("anchors")
+    return (
+        licenses.scan_licenses(corpus.documents(spark, data_dir))
+        .withColumn("anchors", F.filter("detections", lambda match: match["anchor"]))
+        .select(
+            "doc_id",
+            "n_words",
+            F.size(anchors).cast("bigint").alias("n_base"),
+            F.array_min(anchors["start"]).alias("first_word"),
+            F.array_max(anchors["start"]).alias("last_word"),
+            F.array_join(licenses.sorted_labels(anchors), ",").alias("base_labels"),
+            F.array_join("labels", ",").alias("labels"),
+            "score",
+        )
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half of a benchmark item or more, and which item most of all."""
+    docs = corpus.documents(spark, data_dir)
+    overlaps = decontamination.find_overlaps(docs, corpus.benchmark(spark, data_dir))
+    return decontamination.flag_contaminated(docs, overlaps)
