@@ -52,26 +52,32 @@ def _sketch(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[p
 
 
 def _spanning_links(tile: pa.Table, matching: Matching) -> pa.Table:
-    """Link each node ``a`` to the lowest node ``b`` that verified pairs of the tile connect it to."""
+    """The fewest links ``a``, ``b`` that connect what the tile's verified pairs connect.
+
+    Its nodes that are no ``stray`` are connected already, and count as one.
+    """
     tile = tile.sort_by("node")
     bags = weighted_shingles(tile["text"].combine_chunks(), matching.shingle_words)
     least = matching.threshold - _ROUNDING
     possible = np.triu(similarity_bounds(bags) >= least, 1)
-    roots = np.arange(tile.num_rows)
+    numbers, strays = np.arange(tile.num_rows), tile["stray"].to_numpy()
+    roots = np.where(strays, numbers, strays.argmin())
+    was_root = roots == numbers
     for a in np.flatnonzero(possible.any(axis=1)):
         for b in np.flatnonzero(possible[a] & (roots != roots[a])):
             if roots[a] != roots[b] and similarity(bags, a, b) >= least:
                 roots[roots == max(roots[a], roots[b])] = min(roots[a], roots[b])
-    nodes, linked = tile["node"].to_numpy(), roots != np.arange(tile.num_rows)
+    nodes, linked = tile["node"].to_numpy(), was_root & (roots != numbers)
     return pa.table({"a": nodes[linked], "b": nodes[roots[linked]]})
 
 
 def _verify(tiles: DataFrame, bodies: DataFrame, matching: Matching) -> DataFrame:
     return spill(
-        tiles.select("bucket", "tile", "node")
+        tiles.select("bucket", "tile", "node", "stray")
         .join(bodies, "node")
         .groupBy("bucket", "tile")
         .applyInArrow(lambda tile: _spanning_links(tile, matching), "a bigint, b bigint")
+        .distinct()
     )
 
 
@@ -101,7 +107,7 @@ def _shared_buckets(nodes: DataFrame, matching: Matching) -> DataFrame:
 def _first_tiles(members: DataFrame) -> DataFrame:
     """Each block of a bucket with the bucket's leader. That is all a bucket of one block needs."""
     blocks = "IF(node = leader, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    return members.withColumn("tile", F.explode(F.expr(blocks)))
+    return members.selectExpr("bucket", "node", "true AS stray", f"explode({blocks}) AS tile")
 
 
 def _remaining_tiles(members: DataFrame, links: DataFrame, matching: Matching) -> DataFrame:
@@ -109,7 +115,7 @@ def _remaining_tiles(members: DataFrame, links: DataFrame, matching: Matching) -
 
     A bucket of true copies has no strays, however large it is, and so costs nothing more.
     """
-    followers = links.selectExpr("a AS node", "b AS leader", "true AS follows").distinct()
+    followers = links.selectExpr("a AS node", "b AS leader", "true AS follows")
     members = spill(
         members.join(followers, ["node", "leader"], "left").selectExpr(
             "bucket", "node", "n_bytes", "follows IS NULL AND node != leader AS stray"
