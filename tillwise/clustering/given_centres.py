@@ -1,14 +1,12 @@
 """Clustering from agreed centres, so that cluster numbers keep their meaning between runs."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise.clustering import kernels, kmeans
+from tillwise.clustering import kmeans
 from tillwise.clustering.centres import CENTRE_SCHEMA, Centres, distance_to_nearest, nearest_centre
 from tillwise.clustering.features import FEATURES
-from tillwise.clustering.kmeans import MAX_ROUNDS, TOLERANCE, Start
+from tillwise.clustering.kmeans import Start
 from tillwise.distributed.constants import literal_table
 from tillwise.distributed.joins import look_up
 
@@ -21,9 +19,6 @@ STANDARD_CENTRES = (
     (-1.2, 1.6, 1.3),
 )
 
-# The most points of one group that a single task is given, some 20 MB.
-POINTS_PER_TASK = 250_000
-
 
 def nearest_centre_clusters(points: DataFrame, centres: Centres = STANDARD_CENTRES) -> DataFrame:
     """Add the ``cluster`` of the nearest given centre and the ``distance`` to it."""
@@ -47,34 +42,11 @@ def kmeans_from_given_centres(points: DataFrame, centres: Centres = STANDARD_CEN
 def kmeans_by_country(points: DataFrame, centres: Centres = STANDARD_CENTRES) -> DataFrame:
     """Refit from the given centres separately in each country, and label its customers.
 
-    A country measured to have at most ``POINTS_PER_TASK`` points is fitted whole in one task. The
-    larger ones stay spread over the cluster and take their rounds together.
+    All countries stay spread over the cluster and take their rounds in the same passes.
     """
     start = np.array(centres, dtype=float)
-    points = points.select("country", "customer_id", *FEATURES)
-    sizes = points.groupBy("country").count()
-    large = sorted(row.country for row in sizes.where(F.col("count") > POINTS_PER_TASK).collect())
-    is_large = F.col("country").isin(large)
-    labelled = _fit_each_in_a_task(points.where(~is_large), start)
-    if large:
-        labelled = labelled.unionByName(_fit_across_tasks(points.where(is_large), large, start))
-    return labelled
-
-
-def _fit_each_in_a_task(points: DataFrame, start: np.ndarray) -> DataFrame:
-    features = list(FEATURES)
-
-    def fit(country: pd.DataFrame) -> pd.DataFrame:
-        values = np.asfortranarray(country[features])
-        centres, rounds = kernels.settle(values, np.ones(len(values)), start, MAX_ROUNDS, TOLERANCE)
-        labels, _ = kernels.nearest(values, centres)
-        return country[["country", "customer_id"]].assign(cluster=labels, rounds=rounds)
-
-    schema = "country string, customer_id string, cluster int, rounds int"
-    return points.groupBy("country").applyInPandas(fit, schema)
-
-
-def _fit_across_tasks(points: DataFrame, countries: list[str], start: np.ndarray) -> DataFrame:
+    points = points.select("country", "customer_id", *FEATURES).dropna(subset="country")
+    countries = sorted(row.country for row in points.select("country").distinct().collect())
     starts = [Start(start, country) for country in countries]
     fits = kmeans.refine(kmeans.weighted_points(points, group="country"), starts)
     models = literal_table(

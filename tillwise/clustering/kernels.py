@@ -4,7 +4,6 @@ This module travels with each task, so executors do not need the package install
 """
 
 import sys
-from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -44,14 +43,14 @@ def cluster_means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def settle(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_rounds: int, tolerance: float
-) -> tuple[np.ndarray, int]:
-    """Move the centres to their points' means until they rest; also return the rounds taken."""
-    rounds, movement = 0, np.inf
-    while rounds < max_rounds and movement > tolerance:
-        moved = cluster_means(cluster_totals(points, weights, centres), centres)
-        rounds, movement, centres = rounds + 1, ((moved - centres) ** 2).sum(), moved
-    return centres, rounds
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_rounds: int
+) -> np.ndarray:
+    """Move the centres to their points' means until they rest."""
+    for _ in range(max_rounds):
+        centres, before = cluster_means(cluster_totals(points, weights, centres), centres), centres
+        if np.array_equal(centres, before):
+            break
+    return centres
 
 
 def spread_centres(
@@ -70,37 +69,25 @@ def spread_centres(
     return points[chosen]
 
 
-class Cloud(NamedTuple):
-    """Labelled rows, each standing for ``weight`` points at mean squared distance ``spread``."""
-
-    points: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
-    spreads: np.ndarray
+def distance_sums(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """From each origin to all targets, in blocks that fit the processor's cache."""
+    sums, targets = np.empty(len(origins)), np.asfortranarray(targets)
+    step = max(1, _DISTANCES_PER_BLOCK // len(targets))
+    for start in range(0, len(sums), step):
+        block = slice(start, start + step)
+        sums[block] = np.sqrt(squared_distances(targets, origins[block].T[:, :, None])).sum(axis=1)
+    return sums
 
 
-def mean_distances(part: Cloud, whole: Cloud) -> tuple[np.ndarray, np.ndarray]:
-    """From each row of ``part``: the mean distance to the rest of its own group in ``whole``, and
-    the lowest mean distance to another group. Either is NaN where there is nothing to measure.
+def mean_distances(points: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each point: the mean distance to the rest of its own group, and the lowest mean
+    distance to another group. Either is NaN where there is nothing to measure.
     """
-    own, other = np.full((2, len(part.points)), np.nan)
-    for label in np.unique(whole.labels):
-        group = Cloud(*(np.asfortranarray(field[whole.labels == label]) for field in whole))
-        sums = _distance_sums(part, group)
-        inside, size = part.labels == label, group.weights.sum()
+    own, other = np.full((2, len(points)), np.nan)
+    for label in np.unique(labels):
+        inside = labels == label
+        sums, size = distance_sums(points, points[inside]), inside.sum()
         if size > 1:
             own[inside] = sums[inside] / (size - 1)
         other[~inside] = np.fmin(other[~inside], sums[~inside] / size)
     return own, other
-
-
-def _distance_sums(part: Cloud, group: Cloud) -> np.ndarray:
-    """From each row of ``part`` to all of ``group``, in blocks that fit the processor's cache."""
-    sums = np.empty(len(part.points))
-    step = max(1, _DISTANCES_PER_BLOCK // len(group.points))
-    for start in range(0, len(sums), step):
-        block = slice(start, start + step)
-        squares = squared_distances(group.points, part.points[block].T[:, :, None])
-        squares += group.spreads + part.spreads[block, None]
-        sums[block] = (np.sqrt(squares) * group.weights).sum(axis=1)
-    return sums

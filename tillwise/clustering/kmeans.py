@@ -1,23 +1,25 @@
 """Many k-means fits in the same few passes over the points.
 
 An elbow table needs 70 fits of some 40 rounds each. One after another, as MLlib runs them, that is
-thousands of Spark jobs. Here every start first settles on a grid summary of the points, each in a
-task of its own, and then all starts take their last rounds over the full table together: one job
-per round, which returns only each cluster's totals.
+thousands of Spark jobs. Here all starts share their passes. As in k-means|| (Bahmani et al. 2012),
+two passes draw candidates from the real points, a third weighs them, and each start is seeded and
+settled on those. Then all starts take their last rounds over the full table together: one job per
+round, which returns only each cluster's totals.
 """
 
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillwise.clustering import kernels
-from tillwise.clustering.centres import nearest_centre
+from tillwise.clustering.centres import distance_to_nearest, nearest_centre
 from tillwise.clustering.features import FEATURES
-from tillwise.clustering.grid import condense, share_out
 from tillwise.distributed.workspace import cached
 
 # The defaults of a fit. It stops once the centres' squared moves add up to at most the tolerance.
@@ -27,8 +29,12 @@ STARTS = 10
 MAX_ROUNDS = 300
 TOLERANCE = 1e-4
 
-# The most cells in the grid on which starts are seeded: some 6 MB, however many points there are.
-GRID_CELLS = 200_000
+# How many distinct points each drawing pass adds to a group's candidates, if it has that many.
+CANDIDATES_PER_PASS = 800
+_DRAWING_PASSES = 2
+
+# A point this close to a centre lies on it, up to the last bits of a mean.
+SAME_PLACE = 1e-11
 
 
 class Problem(NamedTuple):
@@ -88,22 +94,28 @@ def refine(
     Each start stops on its own, and stays for one more pass to count the points of its final
     centres. Clusters keep their numbers.
     """
+    with cached(points):
+        return _take_rounds(points, starts, max_rounds, tolerance)
+
+
+def _take_rounds(
+    points: DataFrame, starts: Sequence[Start], max_rounds: int, tolerance: float = TOLERANCE
+) -> list[Fit]:
     running = dict(enumerate(starts))
     at_rest: set[int] = set()
     fits: dict[int, Fit] = {}
     rounds = 0
-    with cached(points):
-        while running:
-            for number, totals in _totals_per_start(points, running).items():
-                start = running.pop(number)
-                if number in at_rest or rounds == max_rounds:
-                    fits[number] = Fit(start.centres, totals, rounds)
-                    continue
-                moved = kernels.cluster_means(totals, start.centres)
-                running[number] = Start(moved, start.group)
-                if ((moved - start.centres) ** 2).sum() <= tolerance:
-                    at_rest.add(number)
-            rounds += 1
+    while running:
+        for number, totals in _totals_per_start(points, running).items():
+            start = running.pop(number)
+            if number in at_rest or rounds == max_rounds:
+                fits[number] = Fit(start.centres, totals, rounds)
+                continue
+            moved = kernels.cluster_means(totals, start.centres)
+            running[number] = Start(moved, start.group)
+            if ((moved - start.centres) ** 2).sum() <= tolerance:
+                at_rest.add(number)
+        rounds += 1
     return [fits[number] for number in range(len(starts))]
 
 
@@ -151,44 +163,91 @@ def solve(
     """
     if n_init < 1 or any(problem.k < 1 for problem in problems):
         raise ValueError("a fit needs at least one start and one cluster")
-    starts = _starts_from_grid(points, problems, n_init, max_rounds)
-    fits = refine(points, [start for _, start in starts], max_rounds)
-    candidates: dict[Problem, list[Fit]] = {}
-    for (problem, _), fit in zip(starts, fits):
-        candidates.setdefault(problem, []).append(fit)
-    return {
-        problem: min(found, key=lambda fit: ((fit.sizes == 0).any(), fit.inertia)).ordered()
-        for problem, found in candidates.items()
-    }
-
-
-def _starts_from_grid(
+    with cached(points):
+        starts = _seeded_starts(points, problems, n_init, max_rounds)
+        fits = _take_rounds(points, [start for _, start in starts], max_rounds)
+        best: dict[Problem, Fit] = {}
+        for (problem, _), fit in zip(starts, fits):
+            best[problem] = min(best.get(problem, fit), fit, key=lambda each: each.inertia)
+        return {
+            problem: fill_clusters(points, fit, problem, max_rounds).ordered()
+            for problem, fit in best.items()
+        }
+
+
+def fill_clusters(
+    points: DataFrame, fit: Fit, problem: Problem, max_rounds: int = MAX_ROUNDS
+) -> Fit:
+    """Seed each empty or missing one of ``k`` clusters from the farthest point, and settle again.
+
+    That ends early only when every point lies on a centre. The other clusters keep their numbers.
+    """
+    own = points.where(F.col("group") == problem.group)
+    while np.count_nonzero(fit.sizes) < problem.k:
+        gaps = own.select(distance_to_nearest(fit.centres).alias("gap"), *FEATURES)
+        farthest = gaps.orderBy(F.desc("gap"), *FEATURES).first()
+        if farthest is None or farthest.gap <= SAME_PLACE:
+            break
+        number = np.append(fit.sizes, 0).argmin()
+        centres = np.vstack([fit.centres[:number], farthest[1:], fit.centres[number + 1 :]])
+        [fit] = _take_rounds(own, [Start(centres, problem.group)], max_rounds)
+    return fit
+
+
+def _draw_candidates(
+    points: DataFrame, drawn: dict[Hashable, np.ndarray], count: int, turn: int
+) -> dict[Hashable, np.ndarray]:
+    """Add ``count`` new points to each group's, with odds by their squared distance from those.
+
+    Each point runs an exponential race, from a hash of its place, so the winners do not depend on
+    the partitioning. Every task sends on only its own ``count`` fastest.
+    """
+    features = list(FEATURES)
+    luck = f"-ln((shiftrightunsigned(xxhash64({turn}, {', '.join(features)}), 12) + 0.5D) / {2**52})"
+
+    def race(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fastest = {}
+        for batch in batches:
+            for group, rows in batch.drop_duplicates().groupby("group", sort=False):
+                if group in drawn:
+                    _, gaps = kernels.nearest(np.asfortranarray(rows[features]), drawn[group])
+                    rows = rows.assign(time=rows["time"] / gaps)[gaps > 0]
+                field = pd.concat([fastest.get(group), rows]).drop_duplicates()
+                fastest[group] = field.nsmallest(count, "time")
+        yield from fastest.values()
+
+    runners = points.selectExpr("group", f"{luck} AS time", *features)
+    rank = F.dense_rank().over(Window.partitionBy("group").orderBy("time", *features))
+    ranked = runners.mapInPandas(race, runners.schema).select("group", rank.alias("rank"), *features)
+    found = {group: candidates.tolist() for group, candidates in drawn.items()}
+    for group, _, *place in sorted(ranked.where(F.col("rank") <= count).distinct().collect()):
+        found.setdefault(group, []).append(place)
+    return {group: np.array(places) for group, places in found.items()}
+
+
+def _seeded_starts(
     points: DataFrame, problems: Sequence[Problem], n_init: int, max_rounds: int
 ) -> list[tuple[Problem, Start]]:
-    """Seed and settle every start on the grid. Starts that end in the same place count once."""
-    features = list(FEATURES)
-    attempts = [(tuple(problem), attempt) for problem in problems for attempt in range(n_init)]
-
-    def settle(cells: pd.DataFrame, share: slice) -> pd.DataFrame:
-        cells = cells.sort_values(features)
-        means, weights = np.asfortranarray(cells[features]), cells["weight"].to_numpy()
-        found = []
-        for number, ((k, seed, group), attempt) in list(enumerate(attempts))[share]:
-            if group == cells["group"].iat[0]:
-                random = np.random.default_rng([seed, k, attempt])
-                centres = kernels.spread_centres(means, weights, min(k, len(means)), random)
-                centres, _ = kernels.settle(means, weights, centres, max_rounds, tolerance=0.0)
-                found.append((number, centres[np.lexsort(centres.T)].ravel()))
-        return pd.DataFrame(found)
-
-    grid = condense(points, features, GRID_CELLS)
-    schema = "attempt bigint, centres array<double>"
-    settled = share_out(grid, settle, schema, len(attempts), by=["group"]).collect()
-    distinct = dict.fromkeys((attempts[number][0], tuple(flat)) for number, flat in sorted(settled))
-    return [
-        (Problem(k, seed, group), Start(np.reshape(flat, (-1, len(features))), group))
-        for (k, seed, group), flat in distinct
-    ]
+    """Seed and settle every start on the candidates. Starts that end in one place count once.
+
+    A group has fewer than ``k`` candidates only if those are all its distinct points.
+    """
+    drawn, count = {}, max([CANDIDATES_PER_PASS, *(problem.k for problem in problems)])
+    for turn in range(_DRAWING_PASSES):
+        drawn = _draw_candidates(points, drawn, count, turn)
+    candidates = dict(enumerate(Start(places, group) for group, places in drawn.items()))
+    starts = {}
+    for number, totals in _totals_per_start(points, candidates).items():
+        places, group = candidates[number]
+        means, weights = np.asfortranarray(kernels.cluster_means(totals, places)), totals[:, 0]
+        for problem, attempt in product(problems, range(n_init)):
+            if problem.group == group:
+                random = np.random.default_rng([problem.seed, problem.k, attempt])
+                centres = kernels.spread_centres(means, weights, min(problem.k, len(means)), random)
+                centres = kernels.settle(means, weights, centres, max_rounds)
+                centres = centres[np.lexsort(centres.T)]
+                starts[problem, centres.tobytes()] = Start(centres, group)
+    return [(problem, start) for (problem, _), start in starts.items()]
 
 
 def fit_centres(

@@ -7,9 +7,9 @@ evaluator squares them, which gives much higher scores than the usual 0.3 guide
 Distances are added up inside tasks against a bounded set of points. No pair ever becomes a row.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,17 @@ from pyspark.sql.types import StructType
 
 from tillwise.clustering import kernels
 from tillwise.clustering.features import FEATURES
-from tillwise.clustering.grid import condense, share_out
-from tillwise.clustering.kmeans import SEED, weighted_points
+from tillwise.clustering.kmeans import SEED
+from tillwise.distributed.workspace import materialize
+from tillwise.session import SHUFFLE_PARTITIONS
 
 SAMPLE_SIZE = 1000
-CELLS_PER_GROUP = 2000
+
+# A group's mean score is off by more than ALLOWED_ERROR with a probability of at most RISK, even if
+# its scores were all -1 or 1. The scored customers of all groups together take at most 32 MB.
+ALLOWED_ERROR = 0.03
+RISK = 0.01
+MAX_SCORED = 1_000_000
 
 _SCORE = """
     CASE WHEN other_distance IS NOT NULL THEN coalesce(
@@ -41,9 +47,7 @@ def scores_within_sample(sample: DataFrame, label: str, by: Sequence[str] = ())
 
     def measure(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("customer_id")
-        weights, spreads = np.ones(len(rows)), np.zeros(len(rows))
-        cloud = kernels.Cloud(rows[features].to_numpy(), rows[label].to_numpy(), weights, spreads)
-        own, other = kernels.mean_distances(cloud, cloud)
+        own, other = kernels.mean_distances(rows[features].to_numpy(), rows[label].to_numpy())
         return rows.assign(own_distance=own, other_distance=other)
 
     measured = sample.groupBy(*by).applyInPandas(measure, _with_distances(sample.schema))
@@ -58,33 +62,51 @@ def silhouette(
     return scores_within_sample(sample, label).drop(*FEATURES)
 
 
-def group_silhouette(labelled: DataFrame, label: str = "segment") -> DataFrame:
-    """The mean score of each of a few groups over all their customers, without sampling.
+def group_silhouette(
+    labelled: DataFrame, label: str = "segment", error: float = ALLOWED_ERROR, seed: int = SEED
+) -> DataFrame:
+    """The mean score of each of a few groups, to within ``error``, and its exact size.
 
-    Each group is condensed to weighted grid cells, and cells are scored against cells. Groups
-    with at most ``CELLS_PER_GROUP`` distinct points are exact; for larger ones the error shrinks
-    with the square of the cell width.
+    As many random customers of each group as Hoeffding's bound asks for are scored, each exactly,
+    against all customers. Neither the size nor the shape of the data can widen that bound.
     """
-    features = list(FEATURES)
-    cells = condense(weighted_points(labelled, label), features, CELLS_PER_GROUP)
-
-    def as_cloud(rows: pd.DataFrame) -> kernels.Cloud:
-        columns = (features, "group", "weight", "spread")
-        return kernels.Cloud(*(rows[column].to_numpy() for column in columns))
-
-    def measure(everyone: pd.DataFrame, share: slice) -> pd.DataFrame:
-        everyone = everyone.sort_values(["group", *features, "weight"])
-        rows = everyone.iloc[share]
-        own, other = kernels.mean_distances(as_cloud(rows), as_cloud(everyone))
-        return rows.assign(own_distance=own, other_distance=other)
-
+    spark, features = labelled.sparkSession, list(FEATURES)
+    needed = 2 * math.log(2 / RISK) / error**2
+    points = labelled.select(F.col(label).alias("group"), "customer_id", *features).dropna()
+    sizes = materialize(points.groupBy("group").agg(F.count("*").alias("customers")))
+    if (sizes.agg(F.sum(F.least("customers", F.lit(needed)))).first()[0] or 0) > MAX_SCORED:
+        raise ValueError(f"too many values of {label} for an error of {error}")
+    draw = F.shiftrightunsigned(F.xxhash64("customer_id", F.lit(seed)), 11) / 2.0**53
+    scored = materialize(
+        points.join(F.broadcast(sizes), "group")
+        .where(draw * F.col("customers") < needed)
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    origins = spark.sparkContext.broadcast(scored.select("number", *features).toArrow().to_pandas())
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places, sums, counts = origins.value[features].to_numpy(), {}, {}
+        for batch in batches:
+            for to, rows in batch.groupby("group", sort=False):
+                sums[to] = sums.get(to, 0) + kernels.distance_sums(places, rows[features].to_numpy())
+                counts[to] = counts.get(to, 0) + len(rows)
+        for to in sums:
+            yield origins.value[["number"]].assign(to=to, distance=sums[to], targets=counts[to])
+
+    schema = f"number bigint, to {points.dtypes[0][1]}, distance double, targets bigint"
     return (
-        share_out(cells, measure, _with_distances(cells.schema))
-        .groupBy(F.col("group").alias(label))
+        points.repartition(int(spark.conf.get(SHUFFLE_PARTITIONS)), "customer_id")
+        .mapInPandas(add_up, schema)
+        .groupBy("number", "to")
+        .agg(F.sum("distance").alias("distance"), F.sum("targets").alias("targets"))
+        .join(F.broadcast(scored.select("number", "group", "customers")), "number")
+        .groupBy("number", "group", "customers")
         .agg(
-            F.expr("bigint(sum(weight)) AS customers"),
-            F.expr(f"sum(weight * {_SCORE}) / sum(weight) AS silhouette"),
+            F.expr("min(IF(to = group, try_divide(distance, targets - 1), NULL)) AS own_distance"),
+            F.expr("min(IF(to = group, NULL, distance / targets)) AS other_distance"),
         )
+        .groupBy(F.col("group").alias(label), "customers")
+        .agg(F.expr(f"avg({_SCORE}) AS silhouette"))
     )
 
 
