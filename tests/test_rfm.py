@@ -102,6 +102,16 @@ def test_histograms_agree_with_numpy(spark, population):
         assert bins["lower_edge"].tolist() == pytest.approx(edges[:-1])
 
 
+@pytest.mark.parametrize(("customers", "partitions"), [(196, 4), (147, 3), (400, 4), (1000, 7)])
+def test_a_constant_stays_constant_when_partitions_are_merged(spark, customers, partitions):
+    metrics = spark.range(0, customers, numPartitions=partitions).selectExpr(
+        "IF(id = 0, NULL, id) AS recency", "IF(id = 0, 5, 1) AS frequency", "0.1D AS monetary"
+    )
+    matrix = {row[:2]: row[3] for row in rows(distributions.rfm_correlation(metrics, rfm.METRICS))}
+    defined = {pair for pair, value in matrix.items() if value is not None}
+    assert defined == {("recency", "recency"), ("frequency", "frequency")}
+
+
 def test_a_constant_column_correlates_with_nothing(spark):
     metrics = literal_table(spark, [(str(n), n, 9 - n, 0.1) for n in range(9)], METRICS)
     matrix = {row[:2]: row[3] for row in rows(distributions.rfm_correlation(metrics, rfm.METRICS))}

@@ -106,13 +106,16 @@ def rfm_correlation(
 ) -> DataFrame:
     """The Pearson coefficient of every ordered pair of columns, over the customers who have both.
 
-    It is null where either column is constant among them; Spark's ``corr`` would fail there.
+    It is null where either column is constant among them; Spark's ``corr`` would fail there. That is
+    told from the extremes, since merging partial moments leaves a constant some variance.
     """
     cells = {}
     for a, b in combinations_with_replacement(columns, 2):
         spread = f"sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b}))"
         value = "1D" if a == b else f"greatest(-1D, least(1D, regr_sxy({a}, {b}) / {spread}))"
-        figures = f"count({a}, {b}) AS customers, IF({spread} > 0, {value}, NULL) AS correlation"
+        both = f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
+        vary = " AND ".join(f"min({name}) {both} < max({name}) {both}" for name in (a, b))
+        figures = f"count({a}, {b}) AS customers, IF({vary}, {value}, NULL) AS correlation"
         cells[a, b] = cells[b, a] = figures
     rows = [
         f"struct('{a}' AS metric_a, '{b}' AS metric_b, {cells[a, b]})"

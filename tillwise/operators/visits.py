@@ -19,7 +19,7 @@ from tillwise.operators.rfm import ABSENT, UNSCORED
 
 GUEST = "Guest"
 
-_HOUR = 3600
+_SLOT_SECONDS = 60
 _STAGE_COUNTS = range(len(STAGES) + 1)
 
 
@@ -45,18 +45,15 @@ def visitor_progress(events: DataFrame) -> DataFrame:
     """Per visitor: how many stages they ``reached`` in order, and the country of their first visit.
 
     A stage is reached by an event at or after the time the one before was reached. Repeated events
-    cannot change that, so they need no removing.
-
-    An hour holds at most 18,000 distinct steps if the clock counts seconds. With a finer clock,
-    each second is summed up first, so that what one group gathers stays bounded.
+    cannot change that, so they need no removing. Steps are gathered one minute at a time, whatever
+    the clock's precision, and only the minutes' summaries meet per visitor.
     """
-    microsecond = F.unix_micros(F.col("occurred_at").cast("timestamp_ltz")) % 1_000_000
-    has_fine_clock = not events.where(microsecond != 0).isEmpty()
-    stretches = _stretches(usable_events(events), seconds=1 if has_fine_clock else _HOUR)
-    if has_fine_clock:
-        stretches = _chained(stretches, time_slot(F.col("start"), _HOUR).alias("slot"))
-    return _chained(stretches).selectExpr(
-        "visitor_id", "leaves_with[0] AS reached", "first_visit.country"
+    in_order = "sort_array(collect_list(struct(slot, leaves_with)))"
+    reached = f"aggregate({in_order}, 0, (so_far, stretch) -> stretch.leaves_with[so_far])"
+    return (
+        _stretches(usable_events(events))
+        .groupBy("visitor_id")
+        .agg(F.expr(reached).alias("reached"), F.min("first_visit")["country"].alias("country"))
     )
 
 
@@ -73,7 +70,7 @@ def _reached_after_path(before: int) -> Column:
     return F.expr(reached)
 
 
-def _stretches(steps: DataFrame, seconds: int) -> DataFrame:
+def _stretches(steps: DataFrame) -> DataFrame:
     """Sum up each visitor's steps per slot of time in six numbers.
 
     ``leaves_with[n]`` is how many stages they have reached after the slot if they had n before it.
@@ -81,35 +78,18 @@ def _stretches(steps: DataFrame, seconds: int) -> DataFrame:
     in_order = F.expr("sort_array(collect_set(struct(occurred_at, stage_order)))")
     first_visit = "min(struct(occurred_at, event_id, country)) FILTER (WHERE stage_order = 1)"
     return (
-        steps.groupBy("visitor_id", time_slot(F.col("occurred_at"), seconds).alias("slot"))
+        steps.groupBy("visitor_id", time_slot(F.col("occurred_at"), _SLOT_SECONDS).alias("slot"))
         .agg(in_order.alias("steps"), F.expr(first_visit).alias("first_visit"))
         .selectExpr(
             "visitor_id",
             "first_visit",
-            "steps[0].occurred_at AS start",
+            "slot",
             "array_join(CAST(steps.stage_order AS array<string>), '') AS path",
         )
         .withColumn("leaves_with", F.array(*map(_reached_after_path, _STAGE_COUNTS)))
     )
 
 
-def _chained(stretches: DataFrame, *slot: Column) -> DataFrame:
-    """Join each visitor's ``_stretches``, in order of time, into one in all or one per ``slot``."""
-    through_all = [
-        F.expr(f"aggregate(in_order, {before}, (reached, stretch) -> stretch.leaves_with[reached])")
-        for before in _STAGE_COUNTS
-    ]
-    return (
-        stretches.groupBy("visitor_id", *slot)
-        .agg(
-            F.expr("sort_array(collect_list(struct(start, leaves_with))) AS in_order"),
-            F.min("start").alias("start"),
-            F.min("first_visit").alias("first_visit"),
-        )
-        .withColumn("leaves_with", F.array(*through_all))
-    )
-
-
 def _visitors_per_stage() -> list[Column]:
     return [F.expr(f"count_if(reached > {n}) AS {stage}") for n, stage in enumerate(STAGES)]
 
