@@ -111,6 +111,15 @@ def test_a_large_lookup_spreads_a_hot_key_and_loses_nothing(
     assert max(Counter(row[3] for row in result).values()) < 5000
 
 
+def test_only_counted_hot_keys_are_split_and_each_by_its_share(spark):
+    facts = spark.range(16_000).selectExpr(
+        "CASE WHEN id < 8000 THEN -1 WHEN id < 12000 THEN -2 ELSE id END AS customer", "id AS code"
+    )
+    assert sorted(joins.hot_key_splits(facts, "customer").values()) == [4, 8]
+    assert joins.hot_key_splits(facts, "customer", "code") == {}
+    assert joins.hot_key_splits(facts.limit(0), "customer") == {}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
 def test_stored_rows_are_matched_on_the_shared_columns(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)

@@ -1,16 +1,15 @@
 """Intermediate results that outlive the loss of an executor.
 
 They go to the shared folder named by ``spark.checkpoint.dir``. Only a local session may leave that
-setting out.
+setting out; it then uses its own folder in ``spark.local.dir``, which Spark clears when it stops.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.paths import child
@@ -23,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwise-"))
+        context.setCheckpointDir(configured or child(SparkFiles.getRootDirectory(), "tillwise"))
     return context.getCheckpointDir()
 
 
