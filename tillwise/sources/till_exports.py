@@ -5,27 +5,21 @@ functions work on a table with one row per file instead. They cut its bytes into
 with native expressions, bind the fields by that file's header, and account for every record.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.distributed.joins import look_up
 from tillwise.distributed.workspace import materialize
 from tillwise.functions import text
 from tillwise.functions.evaluation import with_costly_columns
+from tillwise.functions.records import split_fields, split_into_records, unquote
 from tillwise.paths import require_input
 from tillwise.schema import FILE_HEADERS, INVOICE_FILES, LINE_COLUMNS
 from tillwise.sources.tables import read_table
 
 RECORDS_PER_CHUNK = 2000
 
-# Repeated groups are possessive, so matching takes linear time and no stack however long a field.
-# A quote opens a field only at the field's start; anywhere else, or unclosed, it is ordinary text.
-_QUOTED = r'(?:"[^"]*")++'
-_UNQUOTED = r'[^"\r\n]+(?:(?<!,)"+)?'
-_RECORD = rf'(?:{_QUOTED}|{_UNQUOTED}|"|\r(?!\n))++'
-_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*),"
-
-_FILE_COLUMNS = ("file_id", "file_name", "status", "digest")
+_FILE_COLUMNS = ("file_id", "file_name", "received_at", "status", "digest")
 _PARSERS = {
     "quantity": text.parse_integer,
     "invoice_date": text.parse_time,
@@ -37,13 +31,19 @@ _AMPLE_PARTITIONS_PER_CORE = 8
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files below a folder as a table of files. A file's id is a hash of its path."""
-    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+    """The ``.csv`` files below a folder, in any case, as a table of files with their ``path``.
+
+    A file's id is a hash of its path, time and bytes, so a file that was written anew is a new one.
+    ``received_at`` is that time in UTC, which never runs backwards.
+    """
+    options = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
     return spark.read.load(require_input(spark, folder), "binaryFile", **options).selectExpr(
-        "xxhash64(path) AS file_id",
+        "xxhash64(path, modificationTime, content) AS file_id",
         "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS received_at",
+        "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001)"
+        " AS received_at",
         "content",
+        "path",
     )
 
 
@@ -55,21 +55,11 @@ def open_exports(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, INVOICE_FILES)
 
 
-def _split_fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.like('"%"'), inside).otherwise(field)
-
-
 def _chunks(files: DataFrame) -> DataFrame:
     """Each file's ``status`` and header layout, with its records in runs of bounded length."""
-    records = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(_RECORD), 0)
+    records = split_into_records(F.decode("content", "ISO-8859-1"))
     header = F.transform(
-        _split_fields(F.get("records", 0)), lambda name: text.strip_whitespace(_unquote(name))
+        split_fields(F.get("records", 0)), lambda name: text.strip_whitespace(unquote(name))
     )
     names = f"array({', '.join(map(repr, FILE_HEADERS))})"
     each_name_once = f"forall({names}, name -> size(filter(header, each -> each = name)) = 1)"
@@ -77,7 +67,7 @@ def _chunks(files: DataFrame) -> DataFrame:
     chunks = f"transform({starts}, start -> slice(records, start + 1, {RECORDS_PER_CHUNK}))"
     return (
         with_costly_columns(files, {"records": records})
-        .select("file_id", "file_name", F.sha2("content", 256).alias("digest"), "records")
+        .selectExpr("file_id", "file_name", "received_at", "sha2(content, 256) digest", "records")
         .withColumn("header", header)
         .selectExpr(
             "* EXCEPT (header)",
@@ -106,7 +96,7 @@ def split_records(files: DataFrame) -> DataFrame:
         chunks = chunks.repartition(cores, "file_id", "chunk_no")
     records = chunks.selectExpr("* EXCEPT (chunk)", "posexplode_outer(chunk) AS (place, record)")
     return (
-        with_costly_columns(records, {"fields": _split_fields(F.col("record"))})
+        with_costly_columns(records, {"fields": split_fields(F.col("record"))})
         .selectExpr(
             *_FILE_COLUMNS,
             f"chunk_no * {RECORDS_PER_CHUNK}L + place + 1 AS record_no",
@@ -114,7 +104,7 @@ def split_records(files: DataFrame) -> DataFrame:
             "size(fields) > width AS too_long",
             *[f"get(fields, positions[{i}]) AS {name}" for i, name in enumerate(LINE_COLUMNS)],
         )
-        .withColumns({name: _unquote(F.col(name)) for name in LINE_COLUMNS})
+        .withColumns({name: unquote(F.col(name)) for name in LINE_COLUMNS})
         .withColumns({name: text.null_if_missing(F.col(name)) for name in LINE_COLUMNS})
     )
 
@@ -124,27 +114,31 @@ def read_invoice_files(files: DataFrame) -> DataFrame:
     return split_records(files).where("NOT too_long").select("file_id", *LINE_COLUMNS)
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """``split_records`` with numbers and dates typed, and the ``reason`` a row cannot be loaded.
-
-    A record's text is kept only where there is such a reason.
-    """
+def with_typed_fields(records: DataFrame) -> DataFrame:
+    """Type the numbers and dates of text records, and add the ``reason`` one cannot be loaded."""
     typed = {f"typed_{name}": parse(F.col(name)) for name, parse in _PARSERS.items()}
-    reason = F.when(F.col("status") == "refused", "refused_header")
-    reason = reason.when(F.col("too_long"), "too_long")
+    reason = F.when(F.col("too_long"), "too_long")
     for name in _PARSERS:
         is_unreadable = F.expr(f"{name} IS NOT NULL AND typed_{name} IS NULL")
         reason = reason.when(is_unreadable, f"unreadable_{name}")
     return (
-        with_costly_columns(split_records(files), typed)
-        .withColumn("reason", reason)
-        .selectExpr(
-            *_FILE_COLUMNS,
-            "record_no",
-            "reason",
-            "IF(reason IS NULL, NULL, record) AS record",
-            *[f"typed_{name} AS {name}" if name in _PARSERS else name for name in LINE_COLUMNS],
-        )
+        with_costly_columns(records, typed)
+        .withColumns({"reason": reason} | {name: F.col(f"typed_{name}") for name in _PARSERS})
+        .drop(*typed)
+    )
+
+
+def parse_records(files: DataFrame) -> DataFrame:
+    """``split_records`` with numbers and dates typed, and the ``reason`` a row cannot be loaded.
+
+    A record's text is kept only where there is such a reason.
+    """
+    return with_typed_fields(split_records(files)).selectExpr(
+        *_FILE_COLUMNS,
+        "record_no",
+        "IF(status = 'refused', 'refused_header', reason) AS reason",
+        "IF(reason IS NULL, NULL, record) AS record",
+        *LINE_COLUMNS,
     )
 
 
@@ -178,5 +172,6 @@ def invoice_file_audit(files: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     return look_up(counts, resent, "digest", how="left").selectExpr(
-        "* EXCEPT (digest, first_id, copies)", "IF(first_id < file_id, first_id, NULL) AS same_as"
+        "* EXCEPT (received_at, digest, first_id, copies)",
+        "IF(first_id < file_id, first_id, NULL) AS same_as",
     )
