@@ -1,5 +1,10 @@
 """CSV results, Parquet tables and versioned tables: round trips, reruns and crashes."""
 
+import csv
+import io
+import random
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,7 +14,7 @@ from tests.support import rows
 from tillwise.distributed.constants import literal_table
 from tillwise.schema import INVOICE_LINES, SchemaError
 from tillwise.session import temporary_settings
-from tillwise.sources import csv_files, tables, versioned
+from tillwise.sources import csv_files, large_csv, tables
 from tillwise.sources.versioned import CommitLog, VersionedTable
 
 WRITERS = [csv_files.write_result, tables.write_table]
@@ -87,6 +92,48 @@ def test_a_csv_without_a_column_or_with_a_bad_number_is_refused(spark, tmp_path)
         read_csv_text(spark, tmp_path, f"{HEADER}\n1,A1,MUG,12 pcs,,2.5,101,France").collect()
 
 
+def test_an_inch_mark_and_a_quoted_line_break_do_not_stop_the_splitting(spark, tmp_path):
+    descriptions = ['7" FRAME', '"TWO\nLINES"'] + ["MUG"] * 1000
+    text = "\n".join([HEADER] + [f"1,A1,{each},2,,2.5,101,France" for each in descriptions])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = rows(read_csv_text(spark, tmp_path, text).select("description", F.spark_partition_id()))
+    assert Counter(each for each, _ in found) == {'7" FRAME': 1, "TWO\nLINES": 1, "MUG": 1000}
+    assert len({task for _, task in found}) > 5
+
+
+@pytest.mark.parametrize("split_bytes", ["200", "1m"])
+def test_records_are_cut_as_python_cuts_them_wherever_the_splits_fall(spark, tmp_path, split_bytes):
+    # Awkward fields, made up for the test. The longest one spans several splits.
+    fields = ["x", "é", '7" x', '"a,b"', '"""x"""', '"a\nb"', '"\r\n,"', '",\n"",\n\n"', '"\n"']
+    chance, expected = random.Random(4), []
+    for name in ("a.csv", "b.csv"):
+        records = [",".join(chance.choices(fields, k=chance.choice([0, 3, 8, 8]))) for _ in range(40)]
+        records.insert(20, '"' + "long\n" * 150 + '"')
+        text = "".join(each + chance.choice(["\n", "\r\n"]) for each in ["", HEADER, *records])
+        (tmp_path / name).write_bytes(text.encode("latin-1"))
+        parsed = list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]
+        expected += [(False, *record, *[None] * (8 - len(record))) for record in parsed]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = rows(large_csv.read_records(spark, str(tmp_path)).drop("record"))
+    assert Counter(found) == Counter(expected)
+
+
+def test_an_over_long_record_fails_whichever_columns_are_read(spark, tmp_path):
+    lines = read_csv_text(spark, tmp_path, f"{HEADER}\n1,A,MUG,1,1/2/2024 9:15,4,75,101,France")
+    for action in (lines.collect, lines.select("invoice_no").collect, lines.count):
+        with pytest.raises(PySparkException, match="more fields than the header: 1,A,MUG"):
+            action()
+
+
+def test_a_csv_that_ends_inside_quotes_or_has_another_header_is_refused(spark, tmp_path):
+    with pytest.raises(SchemaError, match="never closed"):
+        read_csv_text(spark, tmp_path, f'{HEADER}\n1,A,"MUG\n2,B,PIN')
+    (tmp_path / "sales.csv").write_text(HEADER)
+    (tmp_path / "more.csv").write_text(f"Till,{HEADER}")
+    with pytest.raises(SchemaError, match="different headers"):
+        csv_files.read_transactions(spark, str(tmp_path))
+
+
 def test_the_log_finds_the_first_open_version(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -97,8 +144,7 @@ def test_the_log_finds_the_first_open_version(spark, tmp_path):
     assert log.latest() == 9
 
 
-def test_upserts_hold_through_retries_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "COMPACT_EVERY", 2)
+def test_upserts_hold_through_retries_and_compaction(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), keys=["key"])
     attempts = [
         (0, [("a", 0), ("a", 1), ("b", 0), ("c", 0)]),
@@ -109,7 +155,28 @@ def test_upserts_hold_through_retries_and_compaction(spark, tmp_path, monkeypatc
     ]
     for version, records in attempts:
         table.add(literal_table(spark, records, "key string, value int"), version)
+    table.compact(2)
     assert sorted(rows(table.read(1))) == [("a", 2), ("b", 0), ("c", 0)]
     latest = VersionedTable(spark, str(tmp_path), keys=["key"]).read(3)
     assert sorted(rows(latest)) == [("a", 2), ("b", 3), ("c", 0), ("d", 4)]
     assert not [name for name in latest.inputFiles() if "version=1" in name]
+
+
+def test_an_unfinished_snapshot_is_not_read_and_is_written_again(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.add(spark.range(3), 0)
+    tables.write_table(spark.range(1), str(tmp_path / "snapshot=0"))
+    assert table.read(0).count() == 3 and table.expire(0) == []
+    table.compact(0)
+    assert table.read(0).count() == 3
+
+
+def test_expiry_removes_only_what_this_run_wrote_and_no_reader_needs(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).add(spark.range(1), 0)
+    table = VersionedTable(spark, str(tmp_path))
+    for version in (1, 2):
+        table.add(spark.range(version, version + 1), version)
+    table.compact(1)
+    assert table.expire(2) == [str(tmp_path / "version=0")]
+    assert {each.name for each in tmp_path.glob("*=*")} == {"version=0", "snapshot=1", "version=2"}
+    assert sorted(rows(table.read(2))) == [(0,), (1,), (2,)]

@@ -50,6 +50,19 @@ def test_typed_lines(answer):
     )
 
 
+@asks(files.compact_line_table, SHOPS)
+def test_the_maintained_table_holds_the_current_version_of_each_export(answer):
+    accepted = [each for each in parsed_by_python(answer.data_dir) if each[1] == "accepted"]
+    accepted.sort(key=lambda each: (each[0]["received_at"], each[0]["file_id"]))
+    current = {file["file_name"]: (file["file_id"], records) for file, _, records in accepted}
+    assert answer.columns[-1] == ("year_month", "string")
+    assert Counter(answer.rows) == Counter(
+        (file_id, *typed, typed[4] and typed[4].isoformat()[:7])
+        for file_id, records in current.values()
+        for typed in loadable(records)
+    )
+
+
 @asks(files.invoice_file_audit, SHOPS)
 def test_the_audit_accounts_for_every_record(answer):
     parsed = parsed_by_python(answer.data_dir)
@@ -138,6 +151,34 @@ def test_a_store_loads_each_file_id_once(spark, tmp_path):
     assert reasons == [(1, "too_long"), (2, "refused_header"), (3, "too_long")]
 
 
+def test_a_corrected_file_supersedes_the_old_one_and_a_rerun_adds_nothing(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "north").mkdir(parents=True)
+    for name in ("a.csv", "B.CSV", "north/a.csv"):
+        (inbox / name).write_text(f"{HEADER}\n{SALE}")
+    store = LineStore(spark, str(tmp_path / "store"))
+    store.load(till_exports.open_exports(spark, str(inbox)))
+    (inbox / "a.csv").write_text(f"{HEADER}\n{SALE.replace('MUG', 'CUP')}")
+    for _ in range(2):
+        store.load(till_exports.open_exports(spark, str(inbox)))
+    assert sorted(row.description for row in store.lines().collect()) == ["CUP", "MUG", "MUG"]
+    assert store.files().count() == 4
+
+
+def test_compaction_sorts_lines_by_month_and_retired_ones_stay_away(spark, tmp_path):
+    first = export(1, f"{HEADER}\n{SALE}")
+    second = export(2, f"{HEADER}\n{SALE.replace('1/3', '2/3')}") | {"file_name": "till_1.csv"}
+    refused = export(3, "No,Such,Header") | {"file_name": "till_1.csv"}
+    store = LineStore(spark, str(tmp_path))
+    for received in ([second], [first, refused], [first]):
+        store.load(frame(spark, "invoice_files", received), supersede=True)
+        store.compact()
+        assert store.expire() == []
+    assert rows(store.monthly_lines().select("file_id", "year_month")) == [(2, "2024-02")]
+    stored = [str(each.relative_to(tmp_path)) for each in tmp_path.glob("lines/*=*/*=2024*")]
+    assert stored == ["lines/snapshot=1/year_month=2024-02"]
+
+
 def test_loose_files_are_found_at_any_depth(spark, tmp_path):
     (tmp_path / "north").mkdir()
     for name in ("a.csv", "north/b.csv", "notes.txt"):

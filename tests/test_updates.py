@@ -53,7 +53,6 @@ def crash_at_commit(patch, after_it: bool):
     ],
 )
 def test_crashes_and_restarts_change_nothing(spark, tmp_path, monkeypatch, kind, sql):
-    monkeypatch.setattr(versioned, "COMPACT_EVERY", 2)
     table = "invoice_feed" if issubclass(kind, FeedJob) else "funnel_events"
     shop = shops.odd_shop()
     first, second, third = overlapping_parts(shop[table])
@@ -63,6 +62,8 @@ def test_crashes_and_restarts_change_nothing(spark, tmp_path, monkeypatch, kind,
         job = kind(spark, str(tmp_path / "job"))
         if isinstance(job, FeedJob):
             job.build(tables.invoice_lines(spark, data_dir))
+        job.compact()
+        job.expire()
         job.watch(deliver(tmp_path / "inbox", table, records)).awaitTermination()
         return job
 
@@ -84,25 +85,43 @@ def test_the_clean_feed_keeps_its_bounds_and_ids_over_restarts(spark, data_dirs,
     assert_matches_sql(money_as_double(job.result()), updates_sql.CLEAN_FEED, data_dirs["odd"])
 
 
-def test_a_horizon_bounds_the_ids_that_are_remembered(spark, tmp_path):
-    job = CleanFeed(spark, str(tmp_path / "job"), horizon="2 days")
+def test_no_message_is_too_late_and_no_copy_counts(spark, tmp_path):
+    job = CleanFeed(spark, str(tmp_path / "job"))
     job.build(frame(spark, "invoice_lines", [line()]))
-    early, later = message(1, "2024-01-01"), message(2, "2024-02-01")
-    for records in ([early], [early, later], [early]):
+    early, later = message(1, "2024-01-01"), message(2, "2025-02-01")
+    for records in ([later] * 30_000, [early, later]):
         query = job.watch(deliver(tmp_path / "inbox", "invoice_feed", records))
         query.awaitTermination()
     assert sorted(rows(job.result().select("line_id"))) == [(1,), (2,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
-    job = CleanFeed(spark, str(tmp_path / "job"))
-    job.build(frame(spark, "invoice_lines", [line()]))
-    storm = [message(1, "2024-01-01")] * 30_000
-    query = job.watch(deliver(tmp_path / "inbox", "invoice_feed", storm))
-    query.awaitTermination()
-    assert job.result().count() == 1
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+def test_a_small_batch_reads_no_stored_customer_and_writes_only_its_own(spark, tmp_path, monkeypatch):
+    job = CustomerUpsert(spark, str(tmp_path / "job"))
+    job.build(frame(spark, "invoice_lines", [line(customer_id=str(n)) for n in range(500)]))
+    with monkeypatch.context() as patch:
+        patch.delattr(versioned.VersionedTable, "read")
+        for number in (1, 2):
+            sale = message(number, "2024-02-01", invoice_no=str(number))
+            query = job.watch(deliver(tmp_path / "inbox", "invoice_feed", [sale]))
+            query.awaitTermination()
+    assert query.lastProgress.numInputRows == 1
+    written = spark.read.parquet(str(tmp_path / "job" / "totals")).where("version > 0")
+    assert sorted(rows(written.select("customer_id", "frequency", "monetary"))) == [
+        ("101", 1, 5),
+        ("101", 2, 7.5),
+    ]
+    assert job.result().count() == 500
+
+
+def test_a_crawlers_new_event_neither_reads_nor_rewrites_its_sessions(spark, tmp_path, monkeypatch):
+    job = FunnelSessions(spark, str(tmp_path / "job"))
+    daily = [event(day, "visit", f"2024-01-{day} 09:00") for day in range(10, 30)]
+    with monkeypatch.context() as patch:
+        patch.delattr(versioned.VersionedTable, "read")
+        for records in (daily, [event(1, "cart", "2024-01-10 09:05")]):
+            job.watch(deliver(tmp_path / "inbox", "funnel_events", records)).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "job" / "sessions" / "version=1")).count() == 1
+    assert job.result().count() == len(daily)
 
 
 def test_a_resellers_lines_are_thinned_before_customers_are_counted(spark, tmp_path):
@@ -112,19 +131,10 @@ def test_a_resellers_lines_are_thinned_before_customers_are_counted(spark, tmp_p
     query = job.watch(deliver(tmp_path / "inbox", "invoice_feed", lines))
     query.awaitTermination()
     assert rows(job.result()) == [(date(2024, 1, 10), 75_000.0, 1, 1, 0, 0.0)]
-    arrow_batches = 2 * len(lines) / int(spark.conf.get(ARROW_BATCH_ROWS))
-    [two_ids] = [each for each in query.lastProgress.stateOperators if each.numRowsTotal == 2]
-    assert two_ids.customMetrics["numDroppedDuplicateRows"] == 2 * (arrow_batches - 1)
-
-
-def test_a_line_from_beyond_the_horizon_counts_in_no_figure(spark, tmp_path):
-    job = DailySales(spark, str(tmp_path / "job"), horizon="2 days")
-    job.build(frame(spark, "invoice_lines", [line()]))
-    too_old = message(2, "2024-01-11", invoice_no="2", customer_id="102")
-    for records in ([message(1, "2024-02-01")], [too_old, message(3, "2024-03-01")]):
-        inbox = deliver(tmp_path / "inbox", "invoice_feed", records)
-        job.watch(inbox, state_partitions=2).awaitTermination()
-    assert rows(job.result()) == [(date(2024, 1, 10), 5.0, 1, 1, 2, 5.0)]
+    arrow_batches = 3 * len(lines) / int(spark.conf.get(ARROW_BATCH_ROWS))
+    [ids] = [each for each in query.lastProgress.stateOperators if each.operatorName == "dedupe"]
+    assert ids.customMetrics["numDroppedDuplicateRows"] == 2 * (arrow_batches - 1)
+    assert query.lastProgress.numInputRows == len(lines)
 
 
 def test_segments_too_large_to_broadcast_give_the_same(spark, data_dirs, tmp_path, monkeypatch):
@@ -191,6 +201,15 @@ def test_a_merge_writes_only_the_months_it_touches(spark, tmp_path):
     assert rows(written.select("month", "revenue", "orders")) == [(date(2024, 1, 1), 5, 1)]
 
 
+@pytest.mark.parametrize("feed", [[], [message(1, "2024-04-01", customer_id=None)]])
+def test_everyone_stays_when_the_feed_keeps_no_line(spark, tmp_path, feed):
+    report = SegmentReport(spark, str(tmp_path))
+    report.build(frame(spark, "invoice_lines", [line(customer_id=name) for name in "abc"]))
+    report.merge(frame(spark, "invoice_feed", feed))
+    outcomes = report.read().selectExpr("previous_segment = segment", "movement")
+    assert rows(outcomes) == [(True, "stayed")] * 3
+
+
 def test_merging_the_same_feed_again_writes_nothing(spark, data_dirs, tmp_path):
     data_dir, listings = data_dirs["odd"], []
     for _ in range(2):

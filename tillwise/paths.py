@@ -1,5 +1,7 @@
 """Small file-system operations on any location that Spark itself can read and write."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that lies directly in ``folder``; none if there is no such folder."""
+    file_system, path = _resolve(spark, folder)
+    listed = file_system.listStatus(path) if file_system.exists(path) else ()
+    return [status.getPath().getName() for status in listed]
+
+
 def require_input(spark: SparkSession, location: str) -> str:
     """Return ``location``, which may be a glob, or raise ``FileNotFoundError``."""
     file_system, path = _resolve(spark, location)
@@ -33,6 +42,30 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+class OwnFolders:
+    """The folders that this run has made itself, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new(self, location: str) -> str:
+        """Return ``location``, which is about to be written. It is ours if nothing is there yet."""
+        if not exists(self._spark, location):
+            self._made.add(location)
+        return location
+
+    def remove(self, locations: Iterable[str]) -> list[str]:
+        """Remove those of ``locations`` that are ours, and return the others."""
+        locations = set(locations)
+        others = sorted(locations - self._made)
+        for location in locations & self._made:
+            file_system, path = _resolve(self._spark, location)
+            file_system.delete(path, True)
+            self._made.remove(location)
+        return others
+
+
 def claim(spark: SparkSession, location: str) -> str:
     """Reserve ``location`` for output that reruns will replace, and return it.
 

@@ -3,12 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.distributed.joins import broadcast_if_small, matching
+from tillwise.distributed.joins import broadcast_if_small, look_up, matching
 from tillwise.distributed.workspace import cached, materialize, side_by_side, spill
+from tillwise.functions.times import month_label
 from tillwise.paths import child
-from tillwise.sources import till_exports
-from tillwise.sources.tables import write_table
+from tillwise.schema import LINE_COLUMNS
+from tillwise.sources import large_csv, till_exports
+from tillwise.sources.tables import write_table, write_tables
 from tillwise.sources.versioned import CommitLog, VersionedTable
 
 
@@ -19,6 +22,20 @@ def lines_from_exports(files: DataFrame, out_dir: str) -> DataFrame:
     return till_exports.typed_lines(parsed).drop("file_id")
 
 
+def ingest_large_export(spark: SparkSession, path: str, out_dir: str) -> dict[str, DataFrame]:
+    """Load CSV of any size in parallel, replacing ``lines`` and ``quarantine`` below ``out_dir``.
+
+    The quarantine holds the ``reason`` and the text of each over-long or unreadable ``record``.
+    """
+    typed = till_exports.with_typed_fields(large_csv.read_records(spark, path))
+    parsed = spill(typed.withColumn("record", F.expr("IF(reason IS NULL, NULL, record)")))
+    results = {
+        "lines": parsed.where("reason IS NULL").select(*LINE_COLUMNS),
+        "quarantine": parsed.where("reason IS NOT NULL").select("reason", "record"),
+    }
+    return write_tables(results, out_dir)
+
+
 class LineStore:
     """A growing table of typed invoice lines that takes each ``file_id`` exactly once.
 
@@ -26,22 +43,23 @@ class LineStore:
     seen, by which later loads skip them.
     """
 
-    _CONTENTS = {
-        "lines": till_exports.typed_lines,
-        "quarantine": till_exports.quarantined,
-        "files": till_exports.file_counts,
-    }
-
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._log = CommitLog(spark, root)
         self._tables = {
-            name: VersionedTable(spark, child(root, name), compact=name == "files")
-            for name in self._CONTENTS
+            "lines": VersionedTable(spark, child(root, "lines"), partition_by="year_month"),
+            "quarantine": VersionedTable(spark, child(root, "quarantine")),
+            "files": VersionedTable(spark, child(root, "files")),
         }
 
-    def load(self, files: DataFrame) -> None:
-        """Parse and add those of ``files`` that no earlier load has taken."""
+    def load(self, files: DataFrame, supersede: bool = False) -> None:
+        """Parse and add those of ``files`` that no earlier load has taken.
+
+        With ``supersede``, files of one name are versions of one export, and only the lines of the
+        accepted version that was received last count. Loose files always are, by their ``path``.
+        """
+        if "path" in files.columns:
+            files, supersede = files.withColumn("file_name", F.col("path")), True
         version = self._log.next_version()
         if version:
             offered = materialize(files.select("file_id"))
@@ -51,17 +69,49 @@ class LineStore:
                 return
             files = files.join(broadcast_if_small(unseen), "file_id", "left_semi")
         with cached(till_exports.parse_records(files)) as parsed:
+            month = month_label(F.col("invoice_date"))
+            contents = {
+                "lines": till_exports.typed_lines(parsed).withColumn("year_month", month),
+                "quarantine": till_exports.quarantined(parsed),
+                "files": till_exports.file_counts(parsed).withColumn("is_version", F.lit(supersede)),
+            }
             write_that_fills_the_cache, *other_writes = (
-                partial(self._tables[name].add, select(parsed), version)
-                for name, select in self._CONTENTS.items()
+                partial(self._tables[name].add, rows, version) for name, rows in contents.items()
             )
             write_that_fills_the_cache()
             side_by_side(self._spark, *other_writes)
         self._log.commit(version)
 
+    def superseded(self) -> DataFrame:
+        """The accepted files that a later one of the same name replaces, the higher id on a tie."""
+        accepted = self.files().where("is_version AND status = 'accepted'")
+        latest = F.max(F.struct("received_at", "file_id"))["file_id"].alias("replaced_by")
+        versions = accepted.groupBy("file_name").agg(latest, F.count("*").alias("versions"))
+        resent = materialize(versions.where("versions > 1").drop("versions"))
+        return look_up(accepted, resent, "file_name").where("file_id != replaced_by")
+
+    def _current(self, lines: DataFrame) -> DataFrame:
+        return look_up(lines, self.superseded().select("file_id"), "file_id", how="left_anti")
+
+    def monthly_lines(self) -> DataFrame:
+        """``lines`` with ``year_month``. A filter on it skips the other compacted months."""
+        return self._current(self._tables["lines"].read(self._log.latest()))
+
     def lines(self) -> DataFrame:
-        """All loaded lines with their ``file_id``. No cleaning rule has been applied."""
-        return self._tables["lines"].read(self._log.latest())
+        """The current lines with their ``file_id``. No cleaning rule has been applied."""
+        return self.monthly_lines().drop("year_month")
+
+    def compact(self) -> None:
+        """Rewrite all loads as one, the lines by month and without the superseded ones."""
+        latest = self._log.next_version() - 1
+        self._tables["lines"].compact(latest, self._current)
+        for name in ("quarantine", "files"):
+            self._tables[name].compact(latest, lambda rows: rows.hint("rebalance"))
+
+    def expire(self) -> list[str]:
+        """Free what compaction has replaced, as ``VersionedTable.expire`` does."""
+        latest = self._log.next_version() - 1
+        return [folder for table in self._tables.values() for folder in table.expire(latest)]
 
     def quarantine(self) -> DataFrame:
         """All refused files and unloadable records, with the reason."""

@@ -21,8 +21,9 @@ from tillwise.sources.versioned import CommitLog, VersionedTable
 class MergedReport(ABC):
     """A report below ``root`` that takes each ``line_id`` of the feed exactly once."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, totals: RunningTotals):
         self._spark = spark
+        self._totals = totals
         self._root = root
         self._log = CommitLog(spark, root)
         self._merged_ids = VersionedTable(spark, child(root, "merged_lines"))
@@ -65,13 +66,23 @@ class MergedReport(ABC):
         )
         self._log.commit(version)
 
+    def compact(self) -> None:
+        """Fold all merges so far into snapshots, so that later ones open few folders."""
+        latest = self._log.latest()
+        self._totals.compact(latest)
+        self._merged_ids.compact(latest - 1, lambda ids: ids.orderBy("line_id"))
+
+    def expire(self) -> list[str]:
+        """Free what the latest report does not need, as ``VersionedTable.expire`` does."""
+        latest = self._log.latest()
+        return self._totals.expire(latest) + self._merged_ids.expire(latest - 1)
+
 
 class MonthlySalesReport(MergedReport):
     """``monthly_sales``, of which a merge writes only the months that its lines fall in."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._months = RunningTotals(
+        months = RunningTotals(
             spark,
             root,
             keys=["month"],
@@ -79,6 +90,7 @@ class MonthlySalesReport(MergedReport):
             maxima=["in_history", "in_feed"],
             distinct={"orders": "invoice_no", "customers": "customer_id"},
         )
+        super().__init__(spark, root, months)
 
     def _take_in(self, clean: DataFrame, version: int) -> None:
         lines = cleaning.dated(clean).selectExpr(
@@ -89,12 +101,12 @@ class MonthlySalesReport(MergedReport):
             f"{version == 0} AS in_history",
             f"{version > 0} AS in_feed",
         )
-        self._months.add(lines, version)
+        self._totals.add(lines, version)
 
     def read(self) -> DataFrame:
         """The monthly figures, and whether the feed ``inserted`` or ``updated`` each month."""
         action = "IF(in_feed, IF(in_history, 'updated', 'inserted'), 'unchanged') AS action"
-        months = self._months.read(self._log.latest()).select(
+        months = self._totals.read(self._log.latest()).select(
             month_label(F.col("month")).alias("year_month"),
             "revenue",
             "orders",
@@ -112,22 +124,31 @@ class SegmentReport(MergedReport):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._customers = CustomerTotals(spark, root)
-        self._segments = VersionedTable(spark, child(root, "segments"), compact=False)
+        super().__init__(spark, root, CustomerTotals(spark, root))
+        self._segments = VersionedTable(spark, child(root, "segments"))
 
     def _take_in(self, clean: DataFrame, version: int) -> None:
-        self._customers.add(clean, version)
-        scored = rfm.score_and_segment(rfm.with_recency(self._customers.read(version)))
-        before = self._segments.added(version - 1) if version else scored.limit(0)
-        previous = before.selectExpr("customer_id", "segment AS previous_segment", "true AS known")
-        merged = scored.join(previous, "customer_id", "left").selectExpr(
+        self._totals.add(clean, version)
+        scored = rfm.score_and_segment(rfm.with_recency(self._totals.read(version)))
+        as_previous = ("segment AS previous_segment", "true AS known")
+        if version:
+            previous = self._segments.read(version - 1).selectExpr("customer_id", *as_previous)
+            compared = scored.join(previous, "customer_id", "left")
+        else:
+            compared = scored.selectExpr("*", *as_previous)
+        merged = compared.selectExpr(
             *rfm.SEGMENT_COLUMNS,
             "previous_segment",
             "IF(known, IF(segment <=> previous_segment, 'stayed', 'moved'), 'inserted') movement",
         )
-        self._segments.add(merged, version)
+        self._segments.replace(merged, version)
 
     def read(self) -> DataFrame:
-        """The customers, with their segment before the last merge and their ``movement`` in it."""
-        return self._segments.added(self._log.latest())
+        """The customers, with their segment before the last merge and their ``movement`` in it.
+
+        Until a merge brings a line, everyone has ``stayed``.
+        """
+        return self._segments.read(self._log.latest())
+
+    def expire(self) -> list[str]:
+        return super().expire() + self._segments.expire(self._log.latest())

@@ -1,11 +1,14 @@
 """Queries on the raw till exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.distributed.workspace import new_folder
 from tillwise.plans.ingestion import LineStore
 from tillwise.sources import tables, till_exports
 
+_LOADS = 3
+
 
 def read_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every acceptable export, as text, bound by its file's own header."""
@@ -19,6 +22,17 @@ def ingest_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.lines()
 
 
+def compact_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports in batches, retire those that were sent again, and compact by month."""
+    files = tables.invoice_files(spark, data_dir)
+    store = LineStore(spark, new_folder(spark, "invoice-lines"))
+    for batch in range(_LOADS):
+        store.load(files.where(F.pmod(F.hash("file_id"), _LOADS) == batch), supersede=True)
+    store.compact()
+    store.expire()
+    return store.monthly_lines()
+
+
 def invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export is acceptable or was sent before, and the fate of its records."""
     return till_exports.invoice_file_audit(tables.invoice_files(spark, data_dir))

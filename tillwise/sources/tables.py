@@ -45,6 +45,16 @@ def write_table(frame: DataFrame, location: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def write_partitioned(frame: DataFrame, location: str, column: str) -> None:
+    """``write_table`` with a folder for each value of ``column``.
+
+    The folder for null always gets a file, so that even a table without rows keeps its schema.
+    """
+    spark, for_null = frame.sparkSession, child(location, f"{column}=__HIVE_DEFAULT_PARTITION__")
+    frame.write.mode("overwrite").partitionBy(column).parquet(claim(spark, location))
+    frame.limit(0).drop(column).write.mode("ignore").parquet(for_null)
+
+
 def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
     """Write each table to the folder of its name below ``out_dir``, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
@@ -53,15 +63,20 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, Dat
 
 
 def is_complete(spark: SparkSession, location: str) -> bool:
-    """Whether ``write_once`` has finished a table at ``location``."""
+    """Whether a table at ``location`` has been finished."""
     return exists(spark, child(location, _COMPLETE))
 
 
+def mark_complete(spark: SparkSession, location: str) -> None:
+    """Record that the table at ``location`` is finished."""
+    touch(spark, child(location, _COMPLETE))
+
+
 def write_once(spark: SparkSession, location: str, build: Callable[[], DataFrame]) -> None:
     """Build and write a table unless an earlier run finished it. A half-written one is redone."""
     if not is_complete(spark, location):
         write_table(build(), location)
-        touch(spark, child(location, _COMPLETE))
+        mark_complete(spark, location)
 
 
 def read_complete(spark: SparkSession, location: str) -> DataFrame:

@@ -23,6 +23,12 @@ class ExportLoad(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda files, _: self.store.load(files))
 
+    def compact(self) -> None:
+        self.store.compact()
+
+    def expire(self) -> list[str]:
+        return self.store.expire()
+
     def result(self) -> DataFrame:
         """Per file with loaded lines: their number, signed units and first and last date."""
         per_file = self.store.lines().groupBy("file_id")

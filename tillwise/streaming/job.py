@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwise.paths import child
+from tillwise.plans.running_totals import RunningTotals
 from tillwise.schema import require_columns
 from tillwise.session import ADAPTIVE, SHUFFLE_PARTITIONS, temporary_settings
 from tillwise.sources.versioned import CommitLog, VersionedTable
@@ -42,6 +43,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def compact(self) -> None:
+        """Fold the finished batches' output together. It may be called while the job runs."""
+
+    def expire(self) -> list[str]:
+        """Free what ``compact`` has replaced, and return such folders of earlier runs."""
+        return []
+
     def start(
         self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
@@ -84,6 +92,7 @@ class VersionedStreamJob(StreamJob):
 
     _first_batch_version = 0
     _output_mode = "append"
+    _totals: VersionedTable | RunningTotals
 
     @cached_property
     def _log(self) -> CommitLog:
@@ -97,6 +106,12 @@ class VersionedStreamJob(StreamJob):
     def _take_in(self, batch: DataFrame, version: int) -> None:
         """Write what a transformed batch changes, reading the batch exactly once."""
 
+    def compact(self) -> None:
+        self._totals.compact(self._log.next_version() - 1)
+
+    def expire(self) -> list[str]:
+        return self._totals.expire(self._log.next_version() - 1)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self._transform(stream).writeStream.outputMode(self._output_mode)
         return writer.foreachBatch(self._handle_batch)

@@ -15,7 +15,7 @@ from tillwise.plans.running_totals import RunningTotals
 from tillwise.sources.tables import read_complete, write_once
 from tillwise.streaming.feed import FeedJob
 from tillwise.streaming.job import AggregateStreamJob, VersionedStreamJob
-from tillwise.streaming.redelivery import first_sightings
+from tillwise.streaming.redelivery import as_sightings, first_sightings
 
 LATE_AFTER_HOURS = 24
 
@@ -30,16 +30,15 @@ class DailySales(FeedJob, AggregateStreamJob):
     _keys = ("sale_date",)
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        day = F.col("invoice_date").cast("date")
-        deliveries = self._delivered_sales(cleaning.dated(stream)).withColumn("sale_date", day)
-        lines = self._messages(deliveries)
-        # A redelivery brings no new id, but a line from beyond the horizon may, and must not count.
-        countable = deliveries if self._horizon is None else lines
-        ids = countable.unpivot("sale_date", ["invoice_no", "customer_id"], "kind", "id")
-        is_late = f"sent_at - invoice_date > INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late"
+        sightings = as_sightings(
+            self._clean(cleaning.dated(stream)),
+            F.col("invoice_date").cast("date").alias("sale_date"),
+            ["invoice_no", "customer_id"],
+            total_amount=F.col("total_amount"),
+            is_late=F.expr(f"sent_at - invoice_date > INTERVAL {LATE_AFTER_HOURS} HOURS"),
+        )
         return (
-            lines.selectExpr("sale_date", "total_amount", is_late)
-            .unionByName(first_sightings(ids, ids.columns), allowMissingColumns=True)
+            first_sightings(sightings, "sale_date")
             .groupBy("sale_date")
             .agg(
                 sales.revenue(),
@@ -73,7 +72,7 @@ class SegmentSales(FeedJob, VersionedStreamJob):
         return fits_in_broadcast(self._segments)
 
     @cached_property
-    def _weeks(self) -> RunningTotals:
+    def _totals(self) -> RunningTotals:
         return RunningTotals(
             self.spark,
             self.root,
@@ -100,8 +99,8 @@ class SegmentSales(FeedJob, VersionedStreamJob):
             buyers = materialize(buyers)
             segments = self._segments.transform(matching(buyers.select("customer_id")))
         labelled = buyers.join(segments, "customer_id", "left").fillna(rfm.ABSENT, "segment")
-        self._weeks.add(labelled, version)
+        self._totals.add(labelled, version)
 
     def result(self) -> DataFrame:
         """Lines, revenue and exact customers per week, from Monday, and segment."""
-        return money_as_double(self._weeks.read(self._log.latest()))
+        return money_as_double(self._totals.read(self._log.latest()))

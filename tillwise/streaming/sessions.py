@@ -1,52 +1,46 @@
 """Visitor sessions from the live event stream.
 
 Spark's ``session_window`` either drops late events or emits every session in every batch. This job
-does neither: it joins a batch's events with the stored sessions of the same visitors, so a late
-event can still extend a session or bridge two, and it rewrites those visitors only.
+does neither. A batch stores its own pieces of sessions and reads nothing, however late its events
+are. Pieces are joined when the result is read, so a late event can extend a session or bridge two,
+and compaction stores them joined.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.distributed.joins import matching
-from tillwise.distributed.workspace import materialize
 from tillwise.operators import sessions, visits
 from tillwise.paths import child
 from tillwise.schema import FUNNEL_EVENTS
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.job import VersionedStreamJob
-from tillwise.streaming.redelivery import first_deliveries
 
 
 class FunnelSessions(VersionedStreamJob):
-    """Keeps ``sessions.funnel_sessions`` current. ``horizon`` is that of ``first_deliveries``."""
+    """Keeps ``sessions.funnel_sessions`` current."""
 
     input_schema = FUNNEL_EVENTS
     id_column = "event_id"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        gap_minutes: int = sessions.SESSION_GAP_MINUTES,
-        horizon: str | None = None,
+        self, spark: SparkSession, root: str, gap_minutes: int = sessions.SESSION_GAP_MINUTES
     ):
         super().__init__(spark, root)
         self._gap_minutes = gap_minutes
-        self._horizon = horizon
-        self._table = VersionedTable(spark, child(root, "sessions"), ["visitor_id"])
+        self._totals = VersionedTable(spark, child(root, "sessions"))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         steps = visits.usable_events(stream).drop("customer_id", "country")
-        return first_deliveries(steps, self.id_column, "occurred_at", self._horizon)
+        return steps.dropDuplicates([self.id_column])
 
     def _take_in(self, batch: DataFrame, version: int) -> None:
-        fragments = sessions.session_fragments(batch, self._gap_minutes)
-        if version:
-            fragments = materialize(fragments)
-            stored = self._table.read(version - 1, matching(fragments.select("visitor_id")))
-            fragments = stored.unionByName(fragments)
-        self._table.add(sessions.join_fragments(fragments, self._gap_minutes), version)
+        self._totals.add(sessions.session_fragments(batch, self._gap_minutes), version)
+
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        return sessions.join_fragments(pieces, self._gap_minutes)
+
+    def compact(self) -> None:
+        self._totals.compact(self._log.next_version() - 1, self._joined)
 
     def result(self) -> DataFrame:
         """All sessions, those still open included, with their events and furthest stage."""
-        return sessions.name_furthest_stage(self._table.read(self._log.latest()))
+        return sessions.name_furthest_stage(self._joined(self._totals.read(self._log.latest())))
