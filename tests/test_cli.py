@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.shops import HEADER
 from tests.support import at, deliver, event, line
 from tillwise.cli import main
 
@@ -49,10 +50,11 @@ def test_stream_works_off_what_has_arrived(run, data_dirs, tmp_path):
 def test_stream_cuts_a_backlog_into_batches_and_finishes_it(run, tmp_path):
     for number, time in enumerate(["2024-01-10 09:00", "2024-01-10 09:10"]):
         inbox = deliver(tmp_path / "inbox", "funnel_events", [event(number, "visit", time)])
-    options = ("--files-per-batch", "1", "--state-partitions", "2", "--horizon", "2 days")
+    options = ("--files-per-batch", "1", "--state-partitions", "2")
     assert "|2|visit|" in run("stream", "sessions", "--inbox", inbox, *options)
     batches = (tmp_path / "out" / "checkpoint" / "sources" / "0").glob("[0-9]")
     assert len(list(batches)) == 2
+    assert "sessions/version=1|" in run("compact", "sessions")
 
 
 def test_any_ready_made_query_can_be_stored(run, spark, data_dirs, tmp_path, capsys):
@@ -72,7 +74,14 @@ def test_a_missing_input_ends_with_a_plain_message(run, tmp_path, capsys, source
     assert not (tmp_path / "out").exists()
 
 
-def test_a_horizon_is_refused_where_it_would_do_nothing(run, tmp_path, capsys):
-    with pytest.raises(SystemExit):
-        run("stream", "exports", "--inbox", str(tmp_path), "--horizon", "2 days")
-    assert "--horizon does not apply" in capsys.readouterr().err
+def test_one_large_csv_is_loaded_with_a_quarantine(run, spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(f"{HEADER}\n1,A,MUG,1,,4,101,France\n1,A,MUG,1,,4,75,101,France")
+    assert "|too_long|1|" in run("ingest", "--csv", str(tmp_path / "sales.csv"))
+    assert spark.read.parquet(str(tmp_path / "out" / "lines")).count() == 1
+
+
+def test_campaign_lists_take_the_users_labels_and_replace_earlier_ones(run, data_dirs, tmp_path):
+    table = f"{data_dirs['odd']}/invoice_lines.parquet"
+    assert "|Champion|" in run("campaigns", "--table", table)
+    assert "|früh|" in run("campaigns", "--table", table, "--labels", *["früh"] * 6)
+    assert [each.name for each in tmp_path.glob("out/campaign_lists/list=*")] == ["list=1"]

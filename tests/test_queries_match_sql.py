@@ -10,6 +10,8 @@ from tillwise.queries import (
     customers_sql,
     funnel,
     funnel_sql,
+    jobs,
+    jobs_sql,
     quality,
     quality_sql,
     sales,
@@ -47,6 +49,8 @@ SQL = {
     sales.product_sales_export: sales_sql.PRODUCT_RANKING,
     sales.product_classes: sales_sql.PRODUCT_CLASSES,
     sales.split_products: sales_sql.SPLIT_PRODUCTS,
+    sales.bought_together: sales_sql.BOUGHT_TOGETHER,
+    jobs.segment_campaign_lists: jobs_sql.CAMPAIGN_LISTS,
     sales.weekday_hour_sales: sales_sql.WEEKDAY_HOUR_SALES,
     sales.country_month_sales: sales_sql.COUNTRY_MONTH_SALES,
     sales.rolling_active_customers: sales_sql.ROLLING_ACTIVE_CUSTOMERS,

@@ -9,10 +9,12 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.clustering.kmeans import CLUSTERS
+from tillwise.distributed.constants import literal_table
 from tillwise.distributed.workspace import spill
+from tillwise.operators.rfm import SEGMENT_RULES
 from tillwise.paths import child, require_input
-from tillwise.plans import analysis, charts, exploration, preparation
-from tillwise.plans.ingestion import LineStore, lines_from_exports
+from tillwise.plans import analysis, campaign_lists, charts, exploration, preparation
+from tillwise.plans.ingestion import LineStore, ingest_large_export, lines_from_exports
 from tillwise.plans.merges import MonthlySalesReport, SegmentReport
 from tillwise.plans.report_run import ReportRun
 from tillwise.schema import INVOICE_FEED, INVOICE_LINES, SchemaError
@@ -37,6 +39,9 @@ STREAM_JOBS = {
     "clusters": OnlineClusters,
     "sessions": FunnelSessions,
 }
+STORES = {"ingest": LineStore, **MERGED_REPORTS, **STREAM_JOBS}
+
+COMPACT_SECONDS = 3600
 
 
 def _raw_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -50,10 +55,21 @@ def _raw_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole analysis and write its six CSV results."""
-    outcome = analysis.run_analysis(_raw_lines(spark, args), args.snapshot, args.clusters)
+    raw = _raw_lines(spark, args)
+    outcome = analysis.run_analysis(raw, args.snapshot, args.clusters, _labels(args))
     return outcome.export(args.output).headline()
 
 
+def _labels(args: argparse.Namespace) -> dict[str, str]:
+    return dict(zip(SEGMENT_RULES, args.labels, strict=True))
+
+
+def _campaigns(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a CSV list of customers per segment, each with a product to offer them."""
+    lists = campaign_lists.write_campaign_lists(_raw_lines(spark, args), args.output, _labels(args))
+    return lists.groupBy("label").count()
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile a new data set and compare its segments with fitted clusters."""
     return exploration.explore(_raw_lines(spark, args), args.output).verdict()
@@ -78,10 +94,21 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add the till exports that are new to a typed table of invoice lines."""
+    """Add new and corrected till exports to a typed table of lines, or load one large CSV."""
+    if args.csv:
+        return ingest_large_export(spark, args.csv, args.output)["quarantine"].groupBy("reason").count()
     store = LineStore(spark, args.output)
     store.load(open_exports(spark, args.exports))
-    return store.files().groupBy("status").count()
+    replaced = store.superseded().selectExpr("'superseded' AS status")
+    return store.files().select("status").union(replaced).groupBy("status").count()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fold a stored result's many steps into one, and list the folders that it no longer needs."""
+    store = STORES[args.store](spark, args.output)
+    store.compact()
+    unused = literal_table(spark, zip(store.expire()), "unused_folder string")
+    return write_table(unused, child(args.output, "unused_folders"))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,12 +122,15 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a result current from the Parquet files that arrive in a folder."""
-    options = {"horizon": args.horizon} if args.horizon else {}
-    job = STREAM_JOBS[args.job](spark, args.output, **options)
+    job = STREAM_JOBS[args.job](spark, args.output)
     if args.history and isinstance(job, FeedJob):
         job.build(read_table(spark, args.history, INVOICE_LINES))
     inbox = require_input(spark, args.inbox)
-    job.watch(inbox, args.every, args.state_partitions, args.files_per_batch).awaitTermination()
+    query = job.watch(inbox, args.every, args.state_partitions, args.files_per_batch)
+    while not query.awaitTermination(COMPACT_SECONDS):
+        # What the last compaction replaced has had a whole interval to lose its readers.
+        job.expire()
+        job.compact()
     return job.result()
 
 
@@ -121,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Customer-value analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
     exports_help = "folder of till exports, or Parquet table of them"
+    csv_help = "Latin-1 CSV of invoice lines, in one layout"
     history_help = "Parquet table of invoice lines to start from; only the first run needs it"
 
     def add_command(run: Callable[..., DataFrame]) -> argparse.ArgumentParser:
@@ -129,17 +160,26 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--output", required=True, help="folder for the results")
         return added
 
-    for run in (_analyze, _explore, _charts, _clean, _report):
+    for run in (_analyze, _explore, _charts, _clean, _report, _campaigns):
         command = add_command(run)
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--table", help="Parquet table of invoice lines")
-        source.add_argument("--csv", help="Latin-1 CSV of invoice lines, of any size")
+        source.add_argument("--csv", help=csv_help)
         source.add_argument("--exports", help=exports_help)
+        if run in (_analyze, _campaigns):
+            names = tuple(SEGMENT_RULES)
+            command.add_argument(
+                "--labels", nargs=len(names), default=names, metavar=names, help="segment names"
+            )
         if run is _analyze:
             command.add_argument("--snapshot", type=datetime.fromisoformat, help="analysis time")
             command.add_argument("--clusters", type=int, default=CLUSTERS, help="k for k-means")
 
-    add_command(_ingest).add_argument("--exports", required=True, help=exports_help)
+    source = add_command(_ingest).add_mutually_exclusive_group(required=True)
+    source.add_argument("--exports", help=exports_help)
+    source.add_argument("--csv", help=csv_help)
+
+    add_command(_compact).add_argument("store", choices=STORES)
 
     command = add_command(_merge)
     command.add_argument("report", choices=MERGED_REPORTS)
@@ -153,9 +193,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="work a backlog off in such batches")
     command.add_argument("--state-partitions", type=int, help="fixed for good by the first run")
-    command.add_argument(
-        "--horizon", help="forget message ids after this long, such as '14 days'; drops older ones"
-    )
 
     command = add_command(_query)
     command.add_argument("name", type=_ready_made_query, help="such as segments.win_back_list")
@@ -167,8 +204,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print its summary."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.run is _stream and args.job == "exports" and args.horizon:
-        parser.error("--horizon does not apply to exports, whose register keeps every file")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.distributed.workspace import new_folder
-from tillwise.operators import products, sales
+from tillwise.operators import baskets, products, sales
 from tillwise.queries.inputs import clean_lines
 from tillwise.sources.csv_files import write_result
 
@@ -49,6 +49,11 @@ def split_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.split_products(clean_lines(spark, data_dir))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten most often bought with it, with confidence and lift."""
+    return baskets.bought_together(clean_lines(spark, data_dir))
+
+
 def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by day of the week and hour of the day."""
     return sales.weekday_hour_sales(clean_lines(spark, data_dir))

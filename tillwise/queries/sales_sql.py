@@ -80,3 +80,22 @@ SELECT sale_date, count(*) FILTER (day = sale_date) AS customers,
 FROM (SELECT DISTINCT day AS sale_date FROM purchases)
 JOIN purchases ON day BETWEEN sale_date - 29 AND sale_date
 GROUP BY sale_date"""
+
+BOUGHT_TOGETHER = f"""{WITH_CLEAN},
+items AS (
+    SELECT DISTINCT customer_id, invoice_no, stock_code FROM clean
+    WHERE stock_code IS NOT NULL AND invoice_no != 'nan'),
+counted AS (SELECT *, count(*) OVER (PARTITION BY stock_code) AS baskets FROM items),
+pairs AS (
+    SELECT a.stock_code, b.stock_code AS partner_code, a.baskets, b.baskets AS partner_baskets,
+        count(*) AS shared_baskets,
+        (SELECT count(DISTINCT (customer_id, invoice_no)) FROM items) AS total
+    FROM counted a JOIN counted b USING (customer_id, invoice_no)
+    WHERE a.stock_code != b.stock_code GROUP BY 1, 2, 3, 4)
+SELECT stock_code,
+    row_number() OVER (PARTITION BY stock_code ORDER BY shared_baskets DESC, partner_code)::INT
+        AS position,
+    partner_code, baskets, partner_baskets, shared_baskets, shared_baskets / baskets AS confidence,
+    shared_baskets * total / (baskets * partner_baskets) AS lift
+FROM pairs WHERE shared_baskets >= 5 AND shared_baskets * total > baskets * partner_baskets
+QUALIFY position <= 10"""
