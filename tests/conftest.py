@@ -9,6 +9,17 @@ from tests.support import Answer, Question, sample_data, start_session, write_sh
 from tillwise.sources.csv_files import read_transactions
 
 _QUERIES_AT_ONCE = 6
+_MANY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+class _DataDirs(dict):
+    """Looks for the sample tables only once a test asks for them."""
+
+    def __missing__(self, shop: str) -> str:
+        return sample_data({"sample": "sf0.001", "larger_sample": "sf0.01"}[shop])
 
 
 @pytest.fixture(scope="session")
@@ -20,14 +31,12 @@ def spark() -> SparkSession:
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """The folder with the input tables of each shop that a ``Question`` can name."""
     root = tmp_path_factory.mktemp("shops")
-    return {
-        "sample": sample_data("sf0.001"),
-        "larger_sample": sample_data("sf0.01"),
-        "odd": write_shop(root / "odd", **shops.odd_shop()),
-        "one_sale": write_shop(root / "one_sale", **shops.one_sale_shop()),
-        "undated": write_shop(root / "undated", **shops.undated_shop()),
-        "empty": write_shop(root / "empty"),
-    }
+    return _DataDirs(
+        odd=write_shop(root / "odd", **shops.odd_shop()),
+        one_sale=write_shop(root / "one_sale", **shops.one_sale_shop()),
+        undated=write_shop(root / "undated", **shops.undated_shop()),
+        empty=write_shop(root / "empty"),
+    )
 
 
 @pytest.fixture(scope="session")
@@ -44,17 +53,25 @@ def worked_example(spark, worked_example_csv) -> DataFrame:
 
 @pytest.fixture(scope="module")
 def pending_answers(request, spark, data_dirs) -> Iterator[dict[Question, Future]]:
-    """Starts the queries of all selected tests of a module: one alone leaves most cores idle."""
+    """Starts the queries of all selected tests of a module: one alone leaves most cores idle.
+
+    Those on the odd shop run as with ``many_partitions``, in a session of their own.
+    """
+    spread_out = spark.newSession()
+    for name, value in _MANY_PARTITIONS.items():
+        spread_out.conf.set(name, value)
+
+    def ask(question: Question) -> Answer:
+        session = spread_out if question.shop == "odd" else spark
+        return Answer.of(question.query, session, data_dirs[question.shop])
+
     questions = dict.fromkeys(
         item.callspec.params["answer"]
         for item in request.session.items
         if item.module is request.module and "answer" in item.fixturenames
     )
     pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
-    yield {
-        question: pool.submit(Answer.of, question.query, spark, data_dirs[question.shop])
-        for question in questions
-    }
+    yield {question: pool.submit(ask, question) for question in questions}
     pool.shutdown(cancel_futures=True)
 
 
@@ -67,12 +84,8 @@ def answer(request, pending_answers) -> Answer:
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Treat small tables like large ones: no merging of partitions and no automatic broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+    for name, value in _MANY_PARTITIONS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in _MANY_PARTITIONS:
         spark.conf.unset(name)
