@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -44,7 +45,7 @@ def test_exactly_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns and set(found) <= set(rows(docs))
 
 
-def test_a_hot_bucket_is_split_and_only_its_strays_meet_everyone(spark):
+def test_a_hot_bucket_is_split_and_only_pairs_that_could_matter_meet(spark):
     matching = Matching(block_texts=50)
     members = spark.range(1000).selectExpr(
         "id AS node", "10 AS n_bytes", "7L AS bucket", "0L AS leader", "20L AS blocks"
@@ -52,20 +53,27 @@ def test_a_hot_bucket_is_split_and_only_its_strays_meet_everyone(spark):
     first = Counter(row.tile for row in near_duplicates._first_tiles(members).collect())
     assert sum(first.values()) == 1000 + 19 and max(first.values()) < 100
 
-    links = spark.range(1, 880).selectExpr("id AS a", "0L AS b")
-    tiles = {}
-    for row in near_duplicates._remaining_tiles(members, links, matching).collect():
+    followers, weak, unlike, strays = (range(*each) for each in pairwise([0, 400, 700, 880, 1000]))
+    links = spark.range(1, len(followers)).selectExpr("id AS a", "0L AS b")
+    shares = [(node, 0.15) for node in weak] + [(node, 0.25) for node in unlike]
+    private, tiles = literal_table(spark, shares, "node long, private double"), {}
+    for row in near_duplicates._remaining_tiles(members, links, private, matching).collect():
         tiles.setdefault(row.tile, set()).add(row.node)
+
+    def met_by(node):
+        return set().union(*(tile for tile in tiles.values() if node in tile))
+
     assert max(map(len, tiles.values())) < 150
-    for stray in range(880, 1000):
-        assert set().union(*(tile for tile in tiles.values() if stray in tile)) == set(range(1000))
+    assert all(met_by(node) == {*followers, *weak, *strays} for node in strays)
+    assert all(met_by(node) >= {*followers, *strays} for node in weak)
+    assert not any(tile <= {*weak} or tile <= {*followers} for tile in tiles.values())
 
 
 def test_components_of_a_long_path_and_a_hub_across_partitions(spark, many_partitions):
     path = random.Random(2).sample(range(60), 60)
-    links = [*zip(path, path[1:]), *((-1, leaf) for leaf in range(1000, 3000)), (7000, 7001)]
-    found = {}
-    for node, component in rows(connected_components(literal_table(spark, links, "a long, b long"))):
+    links = [*pairwise(path), *((-1, leaf) for leaf in range(1000, 3000)), (7000, 7001)]
+    table, found = literal_table(spark, links, "a long, b long"), {}
+    for node, component in rows(connected_components(table)):
         found.setdefault(component, []).append(node)
     expected = [[-1, *range(1000, 3000)], list(range(60)), [7000, 7001]]
     assert sorted(map(sorted, found.values())) == expected

@@ -2,6 +2,7 @@
 
 Exact copies become one node first. Nodes that agree in a band share a bucket, and a bucket is
 verified inside tasks, in tiles of bounded size that emit a spanning forest and never their pairs.
+In a crowded bucket, texts that are connected already or provably too different do not meet at all.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 
 from tillwise.distributed.joins import look_up
 from tillwise.distributed.workspace import spill
-from tillwise.llm.arrays import list_array, mix, offsets_of, slices
+from tillwise.llm.arrays import list_array, mix, offsets_of, owners_of, slices
 from tillwise.llm.components import connected_components
 from tillwise.llm.corpus import KEY_TYPE, document_key, whole_row, whole_text, without_keys
 from tillwise.llm.probminhash import signatures, similarity, similarity_bounds, weighted_shingles
 
 _ROUNDING = 1e-9
 
+# The bits of a member's kind. Two members that share a bit need not be compared.
+_FOLLOWER, _WEAK, _KINDS = 1, 2, 4
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -81,10 +85,10 @@ def _verify(tiles: DataFrame, bodies: DataFrame, matching: Matching) -> DataFram
     )
 
 
-def _block_count(matching: Matching, counted: Column) -> Column:
-    by_texts = F.count_if(counted) / matching.block_texts
-    by_bytes = F.sum(F.when(counted, F.col("n_bytes"))) / matching.block_bytes
-    return F.least(F.ceil(F.greatest(by_texts, by_bytes)), F.count_if(counted))
+def _block_count(matching: Matching) -> Column:
+    texts = F.count("*")
+    needed = F.greatest(texts / matching.block_texts, F.sum("n_bytes") / matching.block_bytes)
+    return F.least(F.ceil(needed), texts).alias("blocks")
 
 
 def _shared_buckets(nodes: DataFrame, matching: Matching) -> DataFrame:
@@ -96,7 +100,7 @@ def _shared_buckets(nodes: DataFrame, matching: Matching) -> DataFrame:
             F.count("*").alias("size"),
             F.bit_xor(F.xxhash64("node")).alias("bucket"),
             F.min("node").alias("leader"),
-            _block_count(matching, F.lit(True)).alias("blocks"),
+            _block_count(matching),
         )
         .where("size > 1")
         .drop("size")
@@ -110,31 +114,62 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return members.selectExpr("bucket", "node", "true AS stray", f"explode({blocks}) AS tile")
 
 
-def _remaining_tiles(members: DataFrame, links: DataFrame, matching: Matching) -> DataFrame:
-    """Tiles in which a large bucket's strays, not yet linked to its leader, meet all its members.
+def _shingle_shares(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for rows in slices(batches, "text"):
+        bags = weighted_shingles(rows["text"], words)
+        owners = owners_of(bags.offsets)
+        shares = bags.weights / np.bincount(owners, bags.weights)[owners]
+        columns = [rows["node"].take(owners), bags.shingles.view(np.int64), shares]
+        yield pa.record_batch(columns, ["node", "shingle", "share"])
+
+
+def _private_shares(bodies: DataFrame, matching: Matching) -> DataFrame:
+    """How much of each text's weight lies on shingles that none of the other texts has."""
+    weigh = partial(_shingle_shares, words=matching.shingle_words)
+    return (
+        bodies.mapInArrow(weigh, "node bigint, shingle bigint, share double")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("share").alias("own"))
+        .where("texts = 1")
+        .groupBy("node")
+        .agg(F.sum("own").alias("private"))
+    )
+
+
+def _remaining_tiles(
+    members: DataFrame, links: DataFrame, private: DataFrame, matching: Matching
+) -> DataFrame:
+    """Tiles for those pairs of a crowded bucket that could still connect something.
 
-    A bucket of true copies has no strays, however large it is, and so costs nothing more.
+    Followers are linked to the leader, and so to each other: a bucket of true copies is done. No
+    similarity exceeds the share that is not private, which rules out texts that only have a passage
+    in common. And two weak texts, like fillings of one form, together have too much of their own.
     """
+    least = matching.threshold - _ROUNDING
+    shared = 1 - F.coalesce("private", F.lit(0.0))
+    weakness = F.when(shared < 2 * least / (1 + least), _WEAK).otherwise(0)
+    stray = F.expr("follows IS NULL AND node != leader")
     followers = links.selectExpr("a AS node", "b AS leader", "true AS follows")
     members = spill(
-        members.join(followers, ["node", "leader"], "left").selectExpr(
-            "bucket", "node", "n_bytes", "follows IS NULL AND node != leader AS stray"
-        )
+        members.join(private, "node", "left")
+        .where(shared >= least)
+        .join(followers, ["node", "leader"], "left")
+        .withColumn("kind", weakness + F.when(stray, 0).otherwise(_FOLLOWER))
+        .select("bucket", "node", "n_bytes", "kind", stray.alias("stray"))
     )
     sizes = spill(
-        members.groupBy("bucket")
-        .agg(
-            _block_count(matching, F.col("stray")).alias("strays"),
-            _block_count(matching, ~F.col("stray")).alias("others"),
-        )
-        .where("strays > 0")
+        members.groupBy("bucket", "kind")
+        .agg(_block_count(matching))
+        .groupBy("bucket")
+        .agg(F.expr("map_from_entries(collect_list((kind, blocks))) AS blocks"))
     )
-    own = "IF(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))"
     return (
         look_up(members, sizes, "bucket")
-        .withColumn("own", F.expr(own))
-        .withColumn("met", F.expr("explode(sequence(0, strays + IF(stray, others, 0) - 1))"))
-        .withColumn("tile", F.expr("greatest(own, met) * strays + least(own, met)"))
+        .selectExpr("*", "explode(blocks) AS (other, others)")
+        .where("kind & other = 0")
+        .withColumn("own", F.expr(f"{_KINDS} * pmod(xxhash64(node), blocks[kind]) + kind"))
+        .withColumn("met", F.expr(f"explode(sequence(other, {_KINDS} * others - 1, {_KINDS}))"))
+        .withColumn("tile", F.struct(F.least("own", "met"), F.greatest("own", "met")))
     )
 
 
@@ -148,7 +183,9 @@ def _links(docs: DataFrame, nodes: DataFrame, matching: Matching) -> DataFrame:
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return links
-    return links.union(_verify(_remaining_tiles(crowded, links, matching), bodies, matching))
+    private = _private_shares(bodies.join(crowded, "node", "left_semi"), matching)
+    tiles = _remaining_tiles(crowded, links, private, matching)
+    return links.union(_verify(tiles, bodies, matching))
 
 
 def _classify(docs: DataFrame, matching: Matching) -> DataFrame:
