@@ -33,8 +33,9 @@ def assert_begins_as_sql(answer, sql: str) -> None:
     with duckdb.connect() as connection:
         connection.read_parquet(f"{answer.data_dir}/documents.parquet").create_view("documents")
         result = connection.sql(sql)
-        width = len(result.columns)
-        assert answer.columns[:width] == [(a, str(b).lower()) for a, b in zip(result.columns, result.types)]
+        types = [str(each).lower().replace("varchar", "string") for each in result.types]
+        width = len(types)
+        assert answer.columns[:width] == list(zip(result.columns, types))
         assert Counter(row[:width] for row in answer.rows) == Counter(result.fetchall())
 
 
@@ -53,12 +54,14 @@ def test_the_pipeline_stores_a_share_of_the_distinct_clean_documents(answer):
     kept = [(row[0], texts[row[0]]) for row in answer.rows]
     assert sorted(answer.rows) == token_digests(kept)
     assert 0.2 * len(texts) <= len({text for _, text in kept}) == len(kept) <= 0.6 * len(texts)
-    assert not any(item in text for [item] in stored(answer, "benchmark", "text") for _, text in kept)
+    for [item] in stored(answer, "benchmark", "text"):
+        assert not any(item in text for _, text in kept)
 
 
 @asks(queries.token_ids, ORDINARY)
 def test_token_ids(answer):
-    assert answer.columns == [(name, "bigint") for name in ("doc_id", "start", "n_tokens", "ids_crc32")]
+    names = ("doc_id", "start", "n_tokens", "ids_crc32")
+    assert answer.columns == [(name, "bigint") for name in names]
     assert sorted(answer.rows) == token_digests(stored(answer, "documents", "doc_id", "text"))
 
 
@@ -74,9 +77,12 @@ def test_the_mixture_meets_all_three_marginals(answer):
     assert len(plan) == len(stored(answer, "documents", "doc_id"))
     for dimension in ("source", "lang", "topic"):
         levels = plan.groupby(dimension, dropna=False)[["n_tokens", "expected"]].sum()
-        due = levels["n_tokens"] ** 0.7 * plan["n_tokens"].sum() / 2 / (levels["n_tokens"] ** 0.7).sum()
-        reachable = due.clip(upper=levels["n_tokens"])
-        assert levels["expected"].tolist() == pytest.approx(reachable.tolist(), rel=0.01)
+        weights, due = levels["n_tokens"] ** 0.7, levels["n_tokens"] * 0.0
+        for _ in range(len(levels)):
+            wanting = weights * (due < levels["n_tokens"])
+            due += wanting / wanting.sum() * (plan["n_tokens"].sum() / 2 - due.sum())
+            due = due.clip(upper=levels["n_tokens"])
+        assert levels["expected"].tolist() == pytest.approx(due.tolist(), rel=0.002)
 
 
 @asks(queries.predicted_languages, ("larger_sample", "no_corpus"))
@@ -84,7 +90,8 @@ def test_held_out_languages(answer):
     truth = dict(stored(answer, "documents", "doc_id", "lang"))
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     assert sorted(row[:2] for row in answer.rows) == [(n, n in held_out) for n in sorted(truth)]
-    assert sum(held and lang == truth[n] for n, held, lang, _ in answer.rows) >= 0.98 * len(held_out)
+    right = sum(held and lang == truth[n] for n, held, lang, _ in answer.rows)
+    assert right >= 0.98 * len(held_out)
 
 
 @asks(queries.template_line_removal, ORDINARY)
@@ -133,13 +140,15 @@ def test_repeated_span_removal(answer):
 @asks(queries.license_labels, ("larger_sample", *CORPORA[1:]))
 def test_anchor_phrases(answer):
     assert_begins_as_sql(answer, queries_sql.ANCHOR_PHRASES)
-    assert all({*base.split(",")} <= {"", *labels.split(",")} for *_, base, labels, _ in answer.rows)
+    for *_, base_labels, labels, _ in answer.rows:
+        assert {*base_labels.split(",")} <= {"", *labels.split(",")}
 
 
 @asks(queries.benchmark_contamination, ("larger_sample", "no_corpus"))
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(answer):
     items = [" ".join(brute_force.words(item)) for [item] in stored(answer, "benchmark", "text")]
-    texts = {n: " ".join(brute_force.words(text)) for n, text in stored(answer, "documents", "doc_id", "text")}
+    records = stored(answer, "documents", "doc_id", "text")
+    texts = {n: " ".join(brute_force.words(text)) for n, text in records}
     expected = {n: any(item in text for item in items) for n, text in texts.items()}
     assert sorted(row[:2] for row in answer.rows) == sorted(expected.items())
 

@@ -5,6 +5,7 @@ Documents are counted into cells, one for each combination of source, language a
 are met. No cell gives more tokens than it has; the others of its levels make up for it.
 """
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -54,8 +55,8 @@ class Marginal:
 class Mixture:
     """A sample of ``token_share`` of the tokens that meets the marginals within ``tolerance``.
 
-    No document is repeated, so a level with too few tokens is taken whole and stays below its
-    target. Marginals that contradict each other end after ``max_sweeps`` with a warning.
+    No document is repeated, so a level with too few tokens is taken whole, and the others share
+    what it lacks. Marginals that contradict each other end after ``max_sweeps`` with a warning.
     """
 
     marginals: Sequence[Marginal]
@@ -89,26 +90,49 @@ def _placed(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
+def _tokens_per_weight(levels: DataFrame, token_share: float) -> float:
+    """The factor at which the levels' weights fill the sample, none giving more than it holds."""
+    factor, exhausted = 0.0, None
+    while True:
+        has_more = F.col("weight") * factor < F.col("held")
+        missing = F.sum("held") * token_share - F.sum(F.when(has_more, 0).otherwise(F.col("held")))
+        raised = missing / F.sum(F.when(has_more, F.col("weight")))
+        raised, count = levels.agg(raised, F.count_if(~has_more)).first()
+        if raised is None or count == exhausted:
+            return factor
+        factor, exhausted = max(factor, raised), count
+
+
 def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    """The cells that no marginal excludes, with ``target_i``: the tokens due to their level i."""
+    """The cells that no marginal excludes, with ``target_i``: the tokens due to their level i.
+
+    ``rate`` is where raking starts. It is infinite in a level that is taken whole.
+    """
     for marginal in mixture.marginals:
         cells = cells.where(marginal.weight(F.col("cell")[marginal.name], F.col("tokens")) > 0)
-    targeted = cells
+    targeted = cells.withColumn("rate", F.lit(float(mixture.token_share)))
     for number, marginal in enumerate(mixture.marginals):
         level = F.struct(F.col("cell")[marginal.name].alias("value")).alias(f"level_{number}")
         weight = marginal.weight(F.col(f"level_{number}.value"), F.col("held"))
         levels = cells.groupBy(level).agg(F.sum("tokens").alias("held"))
-        levels = materialize(levels.withColumn("weight", weight))
-        tokens_per_weight = levels.agg(F.sum("held") / F.sum("weight")).first()[0]
-        target = F.col("weight") * F.lit(tokens_per_weight) * mixture.token_share
-        targets = levels.select(f"level_{number}", target.alias(f"target_{number}"))
-        targeted = look_up(targeted.select("*", level), targets, f"level_{number}")
+        levels = spill(levels.withColumn("weight", weight))
+        due = F.col("weight") * _tokens_per_weight(levels, mixture.token_share)
+        targets = levels.select(
+            f"level_{number}",
+            F.least(due, "held").alias(f"target_{number}"),
+            F.when(due >= F.col("held"), math.inf).alias("least_rate"),
+        )
+        targeted = (
+            look_up(targeted.select("*", level), targets, f"level_{number}")
+            .withColumn("rate", F.greatest("rate", "least_rate"))
+            .drop("least_rate")
+        )
     return targeted
 
 
 def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """The calibrated ``probability`` of each ``cell`` of a stored table of their ``tokens``."""
-    cells = spill(_with_targets(cells, mixture).withColumn("rate", F.lit(mixture.token_share)))
+    cells = spill(_with_targets(cells, mixture))
     are_few = fits_in_broadcast(cells.select("cell", "rate"))
     probability = F.least("rate", F.lit(1.0))
 
