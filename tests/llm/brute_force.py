@@ -17,11 +17,11 @@ def shingles(text: str | None, size: int = 5) -> Counter:
 
 def probability_jaccard(x: Counter, y: Counter) -> float:
     weights = Counter((x[each], y[each]) for each in x.keys() | y.keys())
-    return sum(
-        times / sum(n * max(other_x / own_x, other_y / own_y) for (other_x, other_y), n in weights.items())
-        for (own_x, own_y), times in weights.items()
-        if own_x and own_y
-    )
+
+    def spread(own_x: int, own_y: int) -> float:
+        return sum(times * max(a / own_x, b / own_y) for (a, b), times in weights.items())
+
+    return sum(times / spread(*own) for own, times in weights.items() if all(own))
 
 
 def near_duplicate_classes(records: list[tuple]) -> list[tuple]:

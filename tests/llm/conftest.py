@@ -21,7 +21,7 @@ def write_corpus(folder, **tables) -> str:
 def data_dirs(data_dirs, tmp_path_factory) -> dict[str, str]:
     """Adds a corpus without rows, and one with odd rows, a copy, a near copy and a leak."""
     item, original = prose(30, "item"), prose(300, "original")
-    planted = [(1, original), (2, original), (3, edited(original, 2, 1)), (4, f"{prose(90, 4)} {item}")]
+    planted = enumerate([original, original, edited(original, 2, 1), f"{prose(90, 4)} {item}"], 1)
     data_dirs["no_corpus"] = write_corpus(tmp_path_factory.mktemp("no_corpus"))
     data_dirs["odd_corpus"] = write_corpus(
         tmp_path_factory.mktemp("odd_corpus"),

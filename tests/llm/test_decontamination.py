@@ -34,7 +34,8 @@ def leaks() -> dict[int, str]:
 
 
 def test_overlaps_are_those_of_tiling_all_pairs(spark):
-    found = decontamination.find_overlaps(documents(spark, leaks().items()), benchmark(spark, ITEMS))
+    docs = documents(spark, leaks().items())
+    found = decontamination.find_overlaps(docs, benchmark(spark, ITEMS))
     expected = []
     for doc_id, text in leaks().items():
         for item_id, item in ITEMS:

@@ -39,15 +39,19 @@ def test_words_hash_alike_exactly_if_they_are_alike(texts):
 def test_the_similarity_is_probability_jaccard_and_within_its_bound(a, b):
     a, b = " ".join(a), " ".join(b)
     bags = probminhash.weighted_shingles(pa.array([a, b]), 2)
-    expected = brute_force.probability_jaccard(brute_force.shingles(a, 2), brute_force.shingles(b, 2))
+    expected = brute_force.probability_jaccard(*(brute_force.shingles(text, 2) for text in (a, b)))
     assert probminhash.similarity(bags, 0, 1) == pytest.approx(expected)
     assert probminhash.similarity_bounds(bags)[0, 1] >= expected - 1e-12
 
 
 @pytest.mark.parametrize(
     "other",
-    [edited(prose(200, 1), 5, 2), prose(200, 1) + f" {prose(10, 1)}" * 30, prose(6, 1), prose(99, 3)],
-    ids=["edited", "same shingles, other weights", "short", "unrelated"],
+    [
+        pytest.param(edited(prose(200, 1), 5, 2), id="edited"),
+        pytest.param(prose(200, 1) + f" {prose(10, 1)}" * 30, id="same shingles, other weights"),
+        pytest.param(prose(6, 1), id="short"),
+        pytest.param(prose(99, 3), id="unrelated"),
+    ],
 )
 def test_signatures_agree_as_often_as_the_texts_are_similar(other):
     bags = probminhash.weighted_shingles(pa.array([prose(200, 1), other]), 5)
@@ -101,10 +105,11 @@ def encoders(request):
 
 
 FRAGMENTS = [*" \n\t\r.,'é1×😀 \u0085　\x1c\x00", "  ", "'s", "the", "A", "<|endoftext|>"]
+awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
 @settings(examples, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=2, max_size=4))
+@given(st.lists(awkward_texts, min_size=2, max_size=4))
 def test_encoding_piece_by_piece_gives_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
     found = [

@@ -33,7 +33,7 @@ def test_labels_of_typical_notices(spark):
 
 
 def test_suppression_is_that_of_comparing_all_matches(spark):
-    table = [("a", 1), ("a b", 1), ("a b c", 1), ("b c a", 1), ("c a", 2), ("c a", 2), ("a a a a", 0)]
+    table = zip(["a", "a b", "a b c", "b c a", "c a", "c a", "a a a a"], [1, 1, 1, 1, 2, 2, 0])
     rules = [Signature(str(n), "a", pattern, rank, 0.5) for n, (pattern, rank) in enumerate(table)]
     texts = [" ".join("abc"[ord(letter) % 3] for letter in prose(20, n)) for n in range(20)]
     for row in scan_licenses(documents(spark, enumerate(texts)), rules).collect():
@@ -44,13 +44,14 @@ def test_suppression_is_that_of_comparing_all_matches(spark):
         )
         beaten = [
             any(
-                (rank > own_rank and a < end and start < b)
-                or (rank == own_rank and a <= start and end <= b and (a - b, n) < (start - end, own))
+                (rank > level and a < end and start < b)
+                or (rank == level and a <= start and end <= b and (a - b, n) < (start - end, own))
                 for a, b, n, rank in matches
             )
-            for start, end, own, own_rank in matches
+            for start, end, own, level in matches
         ]
-        assert [(each.start, each.end, each.number, each.priority) for each in row.detections] == matches
+        found = [(each.start, each.end, each.number, each.priority) for each in row.detections]
+        assert found == matches
         assert [each.suppressed for each in row.detections] == beaten
 
 
@@ -62,7 +63,11 @@ def test_odd_rows_and_a_text_of_nothing_but_notices(spark):
 
 
 @settings(
-    max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 @given(st.tuples(*(st.from_regex(signature.pattern, fullmatch=True) for signature in SIGNATURES)))
 def test_no_match_can_be_lost_to_its_keyword(matches):

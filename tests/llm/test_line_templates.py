@@ -14,8 +14,8 @@ def test_recurring_templates_go_and_all_other_lines_stay(spark):
     for n, name in enumerate(NAMES):
         own = [f"It was {prose(5, n)}", "", f"{n} {n * 7}"] + ["Only four have this"] * (n < 4)
         own += ["One text repeats this"] * 9 * (n == 0)
-        recurring = [f"Page {n} of 12", f"Posted  by {name} in the forum\r", f"We wish you well {name}"]
-        records.append((n, "\n".join([recurring[0], *own, *recurring[1:], "1 2 3"])))
+        footer = [f"Posted  by {name} in the forum\r", f"We wish you well {name}", "1 2 3"]
+        records.append((n, "\n".join([f"Page {n} of 12", *own, *footer])))
         expected.append((n, "\n".join(own), len(own) + 4, 4))
     found = remove_template_lines(documents(spark, records))
     assert sorted(rows(found.documents)) == expected

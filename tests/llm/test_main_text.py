@@ -12,8 +12,8 @@ from tillwise.llm import main_text
 MENU = "".join(f'<li><a href="/{n}">{prose(1, n)}</a>' for n in range(6))
 
 LAYOUTS = [
-    """<head><title>T</title><script>var t="</p>"</script></head><nav><ul>{menu}</ul></nav><!-- x -->
-    <div class="ad">{aside}</div><article>{story}</article><footer>&copy; {aside}</footer>""",
+    """<head><title>T</title><script>var t="</p>"</script></head><nav><ul>{menu}</ul></nav>
+    <!-- x --><div class="ad">{aside}</div><article>{story}</article><footer>{aside}</footer>""",
     """<header><h1>Site</h1>{aside}</header><main><article>{story}<aside><p>{long}</aside></article>
     <section id="comments"><h2>Replies</h2><article><p>{long}</article></section></main>""",
     """<div class="page has-sidebar"><div id="topMenu"><ul>{menu}</ul></div><div class="post-body">
@@ -23,6 +23,8 @@ LAYOUTS = [
     """<table><tr><td><ul>{menu}</ul><td>{story}<tr><td>{aside}</table>""",
     """<form><div class="cookie-notice"><p>{long}</div><div role="main">{story}
     <p hidden>{aside}</p><ul>{menu}</ul></div></form>""",
+    """<div><ul>{menu}</ul></div><div>{boxed}</div><div>{aside}</div>""",
+    """<div><ul>{menu}</ul></div><div>{story}</div><div><h3>Mail</h3><p>{long}<p>{aside}</div>""",
 ]
 
 
@@ -30,15 +32,19 @@ def page(layout: str, seed: object) -> tuple[str, list[str]]:
     """A page and the texts of its content blocks."""
     headline, *paragraphs = blocks = [prose(n, (seed, n)) for n in (5, 40, 2, 60, 25)]
     story = f"<h1>{headline}</h1>" + "".join(f"<p>{each}</p>" for each in paragraphs)
-    return layout.format(menu=MENU, aside=prose(12, seed), long=prose(300, 1), story=story), blocks
+    boxed = story.replace("<p>", "<div><div>").replace("</p>", "</div></div>")
+    around = {"menu": MENU, "aside": prose(12, seed), "long": prose(300, 1)}
+    return layout.format(story=story, boxed=boxed, **around), blocks
 
 
 def pages(spark, records):
-    return with_clashing_columns(literal_table(spark, records, "page_id long, url string, html string"))
+    columns = "page_id long, url string, html string"
+    return with_clashing_columns(literal_table(spark, records, columns))
 
 
 def texts_of(spark, model, htmls) -> list[str]:
-    found = main_text.extract_main_text(pages(spark, [(n, "u", h) for n, h in enumerate(htmls)]), model)
+    numbered = pages(spark, [(n, "u", html) for n, html in enumerate(htmls)])
+    found = main_text.extract_main_text(numbered, model)
     return [row.text for row in found.orderBy("page_id").collect()]
 
 
@@ -64,7 +70,8 @@ def test_labels_can_teach_it_to_leave_headlines_out(spark):
 def test_markup_references_and_white_space(spark, model):
     cases = {
         "<p>a<b>b</b>c <i>d</i> <i>e</i><br>f\n\t g</p><p>h": "abc d e f g h",
-        "<p><b>left open<br><p>R&amp;D &lt;b&gt; &#233;&#x1F600; &am": "left open R&D <b> é😀 &am",
+        "<p><b>left open<br><p>R&amp;D &lt;b&gt; &am": "left open R&D <b> &am",
+        f"&#x1F600;&#{'0' * 5000}233;&#{'9' * 5000};": "😀é\ufffd",
         "<p>one <span class='ad'>BUY</span>two</p></span></div>tail": "one two tail",
         "<p>1 < 2<![if x]><![odd[ y ]]></p><style>p{}</style><ul><li>a<li>b</ul>": "1 < 2 a b",
         '<p>see <a href="/x" title="a>b">this link</a>.</p>': "see this link.",

@@ -29,7 +29,8 @@ def test_every_row_comes_back_in_order_with_the_tokenizers_ids(spark, tmp_path,
     ids = [row.doc_id for row in stored]
     assert len({row.file for row in stored}) > 3
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id or 0))
-    assert [row.start for row in stored] == [0, *accumulate(len(row.ids) // 4 for row in stored)][:-1]
+    lengths = [len(row.ids) // 4 for row in stored]
+    assert [row.start for row in stored] == [0, *accumulate(lengths[:-1])]
 
 
 def test_a_changed_byte_fails_the_read_and_a_folder_is_never_overwritten(spark, tmp_path):
@@ -38,7 +39,8 @@ def test_a_changed_byte_fails_the_read_and_a_folder_is_never_overwritten(spark,
     stored = pq.read_table(tmp_path / "blocks")
     [row] = stored.to_pylist()
     row["blocks"] = [block[:60] + bytes([block[60] ^ 0xFF]) + block[61:] for block in row["blocks"]]
-    pq.write_table(pa.Table.from_pylist([row], stored.schema), tmp_path / "blocks" / "damaged.parquet")
+    damaged = pa.Table.from_pylist([row], stored.schema)
+    pq.write_table(damaged, tmp_path / "blocks" / "damaged.parquet")
     with pytest.raises(PySparkException, match="checksum"):
         token_files.read_token_files(spark, str(tmp_path)).collect()
     with pytest.raises(PySparkException, match="already exists"):

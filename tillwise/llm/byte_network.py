@@ -58,7 +58,11 @@ class ByteNetwork(NamedTuple):
         to_bytes = [np.bincount(winners.ravel(), axis, _PADDING + 1) for axis in to_inputs.T]
         to_filters = np.einsum("wf,wfi->if", to_pooled, inputs) * (self.filters != 0)
         return ByteNetwork(
-            np.column_stack(to_bytes), to_filters, to_pooled.sum(0), hidden.T @ errors, errors.sum(0)
+            embedding=np.column_stack(to_bytes),
+            filters=to_filters,
+            filter_bias=to_pooled.sum(axis=0),
+            output=hidden.T @ errors,
+            output_bias=errors.sum(axis=0),
         )
 
     def _patches(self, windows: np.ndarray) -> np.ndarray:
@@ -105,7 +109,8 @@ def train_network(
         limits = sizes.cumsum()[labels]
         starts = limits - 1 - random.integers(sizes[labels])
         ends = starts + _SHORTEST_EXAMPLE + random.integers(window * 3 // 2, size=len(labels))
-        return network.gradients(cut_windows(data, starts, np.minimum(ends, limits), window), labels)
+        windows = cut_windows(data, starts, np.minimum(ends, limits), window)
+        return network.gradients(windows, labels)
 
     descend(network, gradients, steps, _LEARNING_RATE)
     return network

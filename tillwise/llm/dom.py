@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -35,7 +36,9 @@ _TAGS = {
 }
 _BLOCKS = {tag: role for role, tags in _TAGS.items() for tag in tags.split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set("script style title noscript template svg iframe object select textarea button".split())
+_UNREAD = set(
+    "script style title noscript template svg iframe object select textarea button".split()
+)
 
 # The open blocks that a start tag ends, besides a paragraph, which every block ends.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -53,6 +56,7 @@ _FURNITURE_NAMES = _COMMENT_NAMES | set(
 _CONTENT_NAMES = set("article content entry main post story".split())
 
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -66,7 +70,7 @@ class Page(NamedTuple):
     nodes: list[tuple[int, int, Role]]
     pieces: list[tuple[int, str, bool, bool]]
 
-    def text_of(self, is_wanted) -> str:
+    def text_of(self, is_wanted: Sequence[bool]) -> str:
         """The text of the nodes that are true in ``is_wanted``, with single spaces."""
         parts = (" " * gap + text * bool(is_wanted[node]) for node, text, _, gap in self.pieces)
         return " ".join("".join(parts).split())
@@ -149,7 +153,8 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> Page:
     """Read any text as HTML. Missing end tags are implied, and stray ones are ignored."""
     builder = _TreeBuilder()
-    # The parser refuses marked sections that it does not know. Browsers read them as comments.
-    builder.feed(html.replace("<![", "<!_["))
+    # The parser refuses unknown marked sections, which browsers take for comments, and numbers with
+    # thousands of digits.
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!_[")))
     builder.close()
     return builder.page

@@ -12,6 +12,7 @@ from tillwise.llm.license_rules import SIGNATURES, Signature
 # A run of digits, lower-case ASCII letters and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_REPORTED_FIELDS = ("number", "label", "priority", "confidence", "anchor")
 _RULE_TYPE = (
     "struct<number: int, label: string, keyword: string, pattern: string, priority: int,"
     " confidence: double, anchor: boolean>"
@@ -36,7 +37,7 @@ def _matches(line: Column, rule: Column) -> Column:
         lambda start, words: F.struct(
             (start - 1).cast("bigint").alias("start"),
             (start - 1 + F.size(F.split(words, " "))).cast("bigint").alias("end"),
-            *[rule[name].alias(name) for name in ("number", "label", "priority", "confidence", "anchor")],
+            *[rule[name].alias(name) for name in _REPORTED_FIELDS],
         ),
     )
 
@@ -81,23 +82,25 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     """
     words, line, present, found = map(F.col, ("words", "line", "present", "found"))
     keywords = literal_array(sorted({signature.keyword for signature in signatures}), "string")
+    spaced = F.concat_ws(" ", F.lit(""), words, F.lit(""))
     matching = F.filter(
         _rule_table(signatures),
         lambda rule: F.array_contains(present, rule["keyword"]) & F.rlike(line, rule["pattern"]),
     )
     matches = F.flatten(F.transform("rules", lambda rule: _matches(line, rule)))
+    # A rule starts at most once on each word, which bounds how far apart overlapping matches sort.
     longest = F.array_max(F.transform(found, lambda match: match["end"] - match["start"]))
     result = F.struct(
         F.size(words).cast("bigint").alias("n_words"),
         _resolved(found, F.col("reach")).alias("detections"),
     )
     reported = F.filter("detections", lambda match: match["anchor"] | ~match["suppressed"])
-    # A rule starts at most once on each word, which bounds how far apart overlapping matches sort.
     # A filter is not pushed through a generator, where it would scan the text again for each use.
     return (
-        docs.select("doc_id", F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0).alias("words"))
+        docs.select("doc_id", whole_text())
+        .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
         .withColumn("present", F.array_intersect(words, keywords))
-        .withColumn("line", F.when(F.size(present) > 0, F.concat_ws(" ", F.lit(""), words, F.lit(""))))
+        .withColumn("line", F.when(F.size(present) > 0, spaced))
         .withColumn("rules", F.when(line.isNotNull(), matching).otherwise(F.array()))
         .withColumn("found", F.sort_array(matches))
         .withColumn("reach", (longest * F.size("rules")).cast("int"))

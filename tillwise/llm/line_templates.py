@@ -88,6 +88,15 @@ def _templates_by_line(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def staying(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.transform(others, lambda number: lines[number])
+
+    # As a lambda's argument, the text is split once and not again for every line that stays.
+    return F.array_join(F.transform(F.array(F.split(text, "\n")), staying)[0], "\n")
+
+
 def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> LineRemoval:
     """Remove every line of a recurring template, from every document that has one.
 
@@ -101,7 +110,8 @@ def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree())
     """
     texts = docs.select(document_key(), whole_text())
     lines = _lines_in_busy_leaves(texts, tree).withColumn("digest", F.unhex(F.md5("line")))
-    parsed = look_up(lines, spill(_templates_by_line(lines, tree)), "digest", how="left").selectExpr(
+    templates = spill(_templates_by_line(lines, tree))
+    parsed = look_up(lines, templates, "digest", how="left").selectExpr(
         "key",
         "number",
         "coalesce(template, line) AS template",
@@ -117,15 +127,11 @@ def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree())
         .groupBy("key")
         .agg(F.collect_list("number").alias("dropped"))
     )
-    staying = "transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])"
-    documents = (
-        look_up(texts, dropped, "key", how="left")
-        .withColumn("lines", F.split("text", "\n"))
-        .selectExpr(
-            "key.doc_id",
-            f"IF(dropped IS NULL, text, array_join({staying}, '\\n')) AS text",
-            "bigint(IF(text = '', 0, size(lines))) AS n_lines",
-            "bigint(coalesce(array_size(dropped), 0)) AS n_dropped",
-        )
+    text, numbers = F.col("text"), F.col("dropped")
+    documents = look_up(texts, dropped, "key", how="left").select(
+        "key.doc_id",
+        F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)).alias("text"),
+        F.expr("bigint(IF(text = '', 0, size(split(text, '\\n')))) AS n_lines"),
+        F.expr("bigint(coalesce(array_size(dropped), 0)) AS n_dropped"),
     )
     return LineRemoval(documents, recurring.drop("digest"))

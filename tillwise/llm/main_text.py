@@ -36,6 +36,7 @@ PRIOR = TreeModel(np.array(list(_PRIOR_WEIGHTS.values())), np.tile(np.eye(2), (l
 
 _LONG_TEXT_CHARS = 100
 _LINK_LIST_SHARE = 0.7
+_HEADLINED = 5
 
 
 class _Blocks(NamedTuple):
@@ -59,8 +60,9 @@ class _Blocks(NamedTuple):
         ]
         nodes, chars, links = np.array(pieces, np.int64).reshape(-1, 3).T
         amounts = (chars * (1 - links), chars * links, links)
+        sums = [np.bincount(nodes, each, len(roles)) for each in amounts]
         forest = Forest(parents + offsets[owners_of(offsets)], depths)
-        return cls(forest, offsets, roles, *(np.bincount(nodes, each, len(roles)) for each in amounts))
+        return cls(forest, offsets, roles, *sums)
 
     def best_of_page(self, scores: np.ndarray) -> np.ndarray:
         """Marks the first node with its page's highest score, if that is positive."""
@@ -77,18 +79,28 @@ def _furniture(blocks: _Blocks) -> np.ndarray:
     """Menus, adverts and the like. A box that is only named so but wraps the article is none."""
     roles, total = blocks.roles, blocks.forest.subtree_sums
     most_text = 2 * total(blocks.plain_chars) > blocks.page_sums(blocks.plain_chars)
-    has_story = (total(roles == Role.ARTICLE) > 0) | most_text & (total(roles == Role.PARAGRAPH) > 1)
-    wraps = (total(roles == Role.MAIN) > 0) | (total(roles == Role.HEADLINE) > 0) & has_story
-    return blocks.forest.within((roles == Role.FURNITURE) | (roles == Role.NAMED_FURNITURE) & ~wraps)
+    is_story = most_text & (total(roles == Role.PARAGRAPH) > 1) | (total(roles == Role.ARTICLE) > 0)
+    wraps = (total(roles == Role.MAIN) > 0) | (total(roles == Role.HEADLINE) > 0) & is_story
+    named = (roles == Role.NAMED_FURNITURE) & ~wraps
+    return blocks.forest.within((roles == Role.FURNITURE) | named)
 
 
 def _core(blocks: _Blocks, prose: np.ndarray) -> np.ndarray:
-    """Each page's box with the most prose, counting that of the boxes directly inside it half."""
-    forest = blocks.forest
-    boxes = forest.nearest((blocks.roles == Role.CONTAINER) | (blocks.roles >= Role.ARTICLE))
+    """Each page's box with the most prose, counting that of the boxes directly inside it half.
+
+    A box around a single block is only that block's wrapper, unless it stands directly on the page.
+    The box that holds a headline counts several times, so long comments do not outweigh it.
+    """
+    forest, roles = blocks.forest, blocks.roles
+    has_text = blocks.plain_chars + blocks.link_chars > 0
+    texts = forest.subtree_sums(has_text)
+    is_page = texts == blocks.page_sums(has_text)
+    is_box = (roles == Role.CONTAINER) & ((texts > 1) | is_page[forest.parents])
+    boxes = forest.nearest(is_box | (roles >= Role.ARTICLE))
     outer_boxes = boxes[forest.parents[boxes]]
     held, nested = (np.bincount(each, prose, len(prose)) for each in (boxes, outer_boxes))
-    return blocks.best_of_page(held + nested / 2)
+    headlined = np.bincount(boxes, prose * (roles == Role.HEADLINE), len(prose)) > 0
+    return blocks.best_of_page((held + nested / 2) * np.where(headlined & ~is_page, _HEADLINED, 1))
 
 
 def _features(blocks: _Blocks) -> dict[str, np.ndarray]:

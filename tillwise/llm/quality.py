@@ -48,7 +48,7 @@ _BULLET_START = r"\A\s*[-*•‣◦▪]\s"
 
 
 def _repeat_words(windows: Column) -> Column:
-    """How many words lie in a repeated window. ``windows`` is sorted, so equal ones are adjacent."""
+    """How many words lie in a repeated window. Equal ones are adjacent in ``windows``."""
 
     def has_twin(window: Column, index: Column) -> Column:
         before, after = F.get(windows, index - 1), F.get(windows, index + 1)

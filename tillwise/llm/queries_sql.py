@@ -14,7 +14,8 @@ phrases AS (
 repeated AS (
     SELECT row, place FROM phrases QUALIFY count(phrase) OVER (PARTITION BY row, phrase) > 1),
 covered AS (
-    SELECT row, count(DISTINCT place + step) AS total FROM repeated, range(3) steps(step) GROUP BY row)
+    SELECT row, count(DISTINCT place + step) AS total
+    FROM repeated, range(3) steps(step) GROUP BY row)
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
@@ -28,7 +29,8 @@ WITH split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents),
-placed AS (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split),
+placed AS (
+    SELECT row, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split),
 found AS (
     SELECT row, place, CASE
         WHEN (word, lead(word) OVER own) = ('cc', 'by') THEN 'cc-by'

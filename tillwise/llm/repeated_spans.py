@@ -39,7 +39,7 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
 def _anchor(
     keys: pa.Array, origins: np.ndarray | int, texts: pa.Array, length: int, level: int
 ) -> pa.RecordBatch:
-    """The segments of texts that begin at ``origins`` in their documents, from level 1 with bytes."""
+    """The segments of texts that begin at ``origins``. At level 0 they go without their bytes."""
     data, offsets = flat_bytes(texts)
     found = anchored_segments(data, offsets, length, _anchor_bytes(length, level))
     shifts = (origins - offsets[:-1])[found.texts]
@@ -76,7 +76,8 @@ def _sort_group(group: pa.Table, length: int, level: int) -> pa.Table:
     If the group is only a block of its bucket, its windows may also repeat in another block. One
     copy of each distinct window then goes on to the next level, as rows with ``data``.
     """
-    keys, (data, offsets) = group["key"].combine_chunks(), flat_bytes(group["data"].combine_chunks())
+    keys = group["key"].combine_chunks()
+    data, offsets = flat_bytes(group["data"].combine_chunks())
     shifts = group["start"].to_numpy() - offsets[:-1]
     windows, buckets = window_buckets(data, offsets, length)
 
@@ -95,6 +96,11 @@ def _sort_group(group: pa.Table, length: int, level: int) -> pa.Table:
     return pa.concat_tables([pa.table(onward), repeats], promote_options="default")
 
 
+def _sort_groups(segments: DataFrame, length: int, level: int) -> DataFrame:
+    groups, schema = segments.groupBy("group"), f"{_SEGMENT}, data binary"
+    return spill(groups.applyInArrow(lambda group: _sort_group(group, length, level), schema))
+
+
 def _in_shared_buckets(segments: DataFrame, block_bytes: int, level: int) -> DataFrame:
     """The segments that may hold a repeat, with their bucket's ``blocks`` and their ``group``.
 
@@ -139,12 +145,7 @@ def _repeated_ranges(texts: DataFrame, length: int, block_bytes: int) -> DataFra
     )
     level = 0
     while True:
-        sort = partial(_sort_group, length=length, level=level)
-        outcome = spill(
-            segments.groupBy("group").applyInArrow(
-                lambda group: sort(group), f"{_SEGMENT}, data binary"
-            )
-        )
+        outcome = _sort_groups(segments, length, level)
         ranges.append(outcome.where("anchor IS NULL").select("key", "start", "end"))
         onward, level = outcome.where("anchor IS NOT NULL"), level + 1
         if onward.isEmpty():

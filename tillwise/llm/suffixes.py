@@ -57,7 +57,7 @@ def anchored_segments(data: np.ndarray, offsets: np.ndarray, length: int, gram:
 def window_buckets(
     data: np.ndarray, offsets: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where each window of ``length`` bytes within a text starts, and a number that equal ones share.
+    """Where each window of ``length`` bytes in a text starts, and a number that equal ones share.
 
     This is bucket-pointer refinement (Schürmann and Stoye 2007), stopped at that depth. Suffixes
     are put in buckets by their first eight bytes, and each points at its bucket's first slot in the

@@ -53,7 +53,7 @@ def _id_type(vocabulary: int) -> np.dtype:
 def _tokenize(
     batches: Iterable[pa.RecordBatch], definition: Broadcast, vocabulary: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row with ``ids`` for each document, and a last row with the task's ``counts`` of each id."""
+    """A row with ``ids`` for each document, and a last one with the task's ``counts`` per id."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, counts = TextEncoder(definition.value), np.zeros(vocabulary, np.int64)
     encoded = None
@@ -136,12 +136,13 @@ def write_token_files(
     definition = Path(tokenizer_file or default_tokenizer()).read_text("utf-8")
     vocabulary = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     shared = spark.sparkContext.broadcast(definition)
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), whole_text())
     tokenized = spill(
-        texts.mapInArrow(
+        docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), whole_text())
+        .mapInArrow(
             partial(_tokenize, definition=shared, vocabulary=vocabulary, end_id=end_id),
             "doc_id bigint, tie bigint, ids binary, counts array<bigint>",
         )
+        .withColumn("copy", F.monotonically_increasing_id())
     )
     counts = tokenized.select(F.posexplode("counts")).where("col > 0").groupBy("pos").sum("col")
     frequencies = scale_counts(_by_token(counts, vocabulary))
@@ -149,13 +150,14 @@ def write_token_files(
     table = spark.createDataFrame(pa.table({"token": used, "frequency": frequencies[used]}))
     table.coalesce(1).write.parquet(child(location, "frequencies"))
 
-    coded = "doc_id bigint, tie bigint, n_tokens bigint, blocks array<binary>"
+    # Sorting on the copy's number lets a range end inside a large group of repeated rows.
+    coded = "doc_id bigint, tie bigint, copy bigint, n_tokens bigint, blocks array<binary>"
     (
         tokenized.where("ids IS NOT NULL")
         .drop("counts")
         .mapInArrow(partial(_encode, frequencies=frequencies), coded)
-        .orderBy("doc_id", "tie")
-        .drop("tie")
+        .orderBy("doc_id", "tie", "copy")
+        .drop("tie", "copy")
         .write.parquet(child(location, "blocks"), compression="none")
     )
     _index(spark.read.parquet(child(location, "blocks"))).write.parquet(child(location, "index"))
