@@ -90,12 +90,12 @@ def _placed(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _tokens_per_weight(levels: DataFrame, token_share: float) -> float:
-    """The factor at which the levels' weights fill the sample, none giving more than it holds."""
+def _tokens_per_weight(levels: DataFrame, budget: float) -> float:
+    """The factor at which the levels' weights fill the budget, none giving more than it holds."""
     factor, exhausted = 0.0, None
     while True:
         has_more = F.col("weight") * factor < F.col("held")
-        missing = F.sum("held") * token_share - F.sum(F.when(has_more, 0).otherwise(F.col("held")))
+        missing = budget - F.sum(F.when(has_more, 0).otherwise(F.col("held")))
         raised = missing / F.sum(F.when(has_more, F.col("weight")))
         raised, count = levels.agg(raised, F.count_if(~has_more)).first()
         if raised is None or count == exhausted:
@@ -108,6 +108,7 @@ def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
 
     ``rate`` is where raking starts. It is infinite in a level that is taken whole.
     """
+    budget = mixture.token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
     for marginal in mixture.marginals:
         cells = cells.where(marginal.weight(F.col("cell")[marginal.name], F.col("tokens")) > 0)
     targeted = cells.withColumn("rate", F.lit(float(mixture.token_share)))
@@ -116,7 +117,7 @@ def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
         weight = marginal.weight(F.col(f"level_{number}.value"), F.col("held"))
         levels = cells.groupBy(level).agg(F.sum("tokens").alias("held"))
         levels = spill(levels.withColumn("weight", weight))
-        due = F.col("weight") * _tokens_per_weight(levels, mixture.token_share)
+        due = F.col("weight") * _tokens_per_weight(levels, budget)
         targets = levels.select(
             f"level_{number}",
             F.least(due, "held").alias(f"target_{number}"),
