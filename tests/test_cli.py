@@ -75,7 +75,8 @@ def test_a_missing_input_ends_with_a_plain_message(run, tmp_path, capsys, source
 
 
 def test_one_large_csv_is_loaded_with_a_quarantine(run, spark, tmp_path):
-    (tmp_path / "sales.csv").write_text(f"{HEADER}\n1,A,MUG,1,,4,101,France\n1,A,MUG,1,,4,75,101,France")
+    records = [f"1,A,MUG,1,,{price},101,France" for price in ("4.75", "4,75")]
+    (tmp_path / "sales.csv").write_text("\n".join([HEADER, *records]))
     assert "|too_long|1|" in run("ingest", "--csv", str(tmp_path / "sales.csv"))
     assert spark.read.parquet(str(tmp_path / "out" / "lines")).count() == 1
 

@@ -18,7 +18,10 @@ from tillwise.operators import (
     visits,
 )
 
-CUSTOMERS = "customer_id string, segment string, recency bigint, monetary double"
+
+def segmented(spark, *customers):
+    columns = "customer_id string, segment string, recency bigint, monetary double"
+    return literal_table(spark, customers, columns)
 
 
 def sale(customer: str, time: str | None, amount: int = 1, **changes) -> dict:
@@ -54,7 +57,7 @@ def test_abandoned_carts(spark):
         (5, None, "cart", 11),
         (6, " ", "cart", 11),
     )
-    customers = literal_table(spark, [("a", "Loyal", 1, 9.0)], CUSTOMERS)
+    customers = segmented(spark, ("a", "Loyal", 1, 9.0))
     assert sorted(rows(campaigns.abandoned_carts(events, customers))) == [
         ("a", at("2024-01-10 12:00"), 2, True, "Loyal", 9.0),
         ("stranger", at("2024-01-10 11:00"), 1, False, None, None),
@@ -71,7 +74,7 @@ def test_win_back_list(spark):
         sale("10", "2024-01-03", 9, stock_code=None, country=None),
     )
     scored = [("9", "At Risk", 5, 9.0), ("10", "At Risk", 5, 9.0), ("1", "Lost", 5, 99.0)]
-    assert sorted(rows(campaigns.win_back_list(lines, literal_table(spark, scored, CUSTOMERS)))) == [
+    assert sorted(rows(campaigns.win_back_list(lines, segmented(spark, *scored)))) == [
         ("10", 1, 5, 9.0, None, None),
         ("9", 2, 5, 9.0, "Malta", "A"),
     ]
@@ -80,9 +83,9 @@ def test_win_back_list(spark):
 def test_overdue_customers(spark):
     days = ["2024-01-01", "2024-01-02", "2024-01-04", "2024-01-30"]
     lines = [sale(name, day) for name in ("late", "just in time") for day in days]
-    lines += [sale("too few days", time) for time in [*days[:3], "2024-01-04 18:00", None]]
-    scored = [("late", "New", 7, 4.0), ("just in time", "New", 6, 4.0), ("too few days", "New", 99, 5.0)]
-    found = campaigns.overdue_customers(clean(spark, *lines), literal_table(spark, scored, CUSTOMERS))
+    lines += [sale("rare", time) for time in [*days[:3], "2024-01-04 18:00", None]]
+    scored = [("late", "New", 7, 4.0), ("just in time", "New", 6, 4.0), ("rare", "New", 99, 5.0)]
+    found = campaigns.overdue_customers(clean(spark, *lines), segmented(spark, *scored))
     assert rows(found) == [("late", "New", 4.0, 7, 4, 2.0)]
 
 
@@ -161,7 +164,7 @@ def test_rolling_active_customers(spark):
 
 
 def test_revenue_concentration(spark):
-    metrics = literal_table(spark, [(n, None, 1, x) for n, x in zip("abc", (4.0, 2.0, 4.0))], CUSTOMERS)
+    metrics = segmented(spark, ("a", None, 1, 4.0), ("b", None, 1, 2.0), ("c", None, 1, 4.0))
     bands = [(1, 4.0, 4.0, 0.4)] * 33 + [(2, 8.0, 4.0, 0.8)] * 33 + [(3, 10.0, 2.0, 1.0)] * 34
     expected = [(percent, *band) for percent, band in enumerate(bands, start=1)]
     assert sorted(rows(distributions.revenue_concentration(metrics))) == expected
@@ -169,7 +172,8 @@ def test_revenue_concentration(spark):
 
 def test_net_spend_segments(spark):
     refunds = [sale(name, None, -6, invoice_no="C1") for name in ("b", " b ", "stranger")]
-    ignored = [sale("a", None, -1, invoice_no="c1"), sale("a", None, -1, invoice_no="C2", unit_price=2.0)]
+    ignored = [sale("a", None, -1, invoice_no="c1")]
+    ignored.append(sale("a", None, -1, invoice_no="C2", unit_price=2.0))
     raw = [sale("a", "2024-01-01", 5), sale("b", "2024-02-01", 10), *refunds, *ignored]
     assert sorted(rows(sensitivity.net_spend_segments(frame(spark, "invoice_lines", raw)))) == [
         ("a", 5.0, "Lost", 0.0, 5.0, 5, "Lost"),
@@ -178,7 +182,7 @@ def test_net_spend_segments(spark):
 
 
 def test_price_trim_sensitivity(spark):
-    raw = [sale("a", "2024-01-01", 2), sale("b", None, 1), sale("c", "2024-02-01", unit_price=900.0)]
+    raw = [sale("a", "2024-01-01", 2), sale("b", None), sale("c", "2024-02-01", unit_price=900.0)]
     assert sorted(rows(sensitivity.price_trim_sensitivity(frame(spark, "invoice_lines", raw)))) == [
         ("Absent", "Champion", 1, 0.0, 900.0),
         ("Loyal", "Lost", 1, 2.0, 2.0),
@@ -197,7 +201,7 @@ def test_funnel_by_segment(spark):
         (4, "stranger", "browse", 10),
         (5, "undated", "visit", 10),
     )
-    customers = literal_table(spark, [("a", "Loyal", 1, 1.0), ("undated", None, None, 1.0)], CUSTOMERS)
+    customers = segmented(spark, ("a", "Loyal", 1, 1.0), ("undated", None, None, 1.0))
     found = {}
     for row in visits.funnel_by_segment(events, customers).orderBy("stage_order").collect():
         found.setdefault(row.segment, []).append(row.users)

@@ -96,7 +96,8 @@ def test_an_inch_mark_and_a_quoted_line_break_do_not_stop_the_splitting(spark, t
     descriptions = ['7" FRAME', '"TWO\nLINES"'] + ["MUG"] * 1000
     text = "\n".join([HEADER] + [f"1,A1,{each},2,,2.5,101,France" for each in descriptions])
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        found = rows(read_csv_text(spark, tmp_path, text).select("description", F.spark_partition_id()))
+        lines = read_csv_text(spark, tmp_path, text)
+        found = rows(lines.select("description", F.spark_partition_id()))
     assert Counter(each for each, _ in found) == {'7" FRAME': 1, "TWO\nLINES": 1, "MUG": 1000}
     assert len({task for _, task in found}) > 5
 
@@ -107,13 +108,18 @@ def test_records_are_cut_as_python_cuts_them_wherever_the_splits_fall(spark, tmp
     fields = ["x", "é", '7" x', '"a,b"', '"""x"""', '"a\nb"', '"\r\n,"', '",\n"",\n\n"', '"\n"']
     chance, expected = random.Random(4), []
     for name in ("a.csv", "b.csv"):
-        records = [",".join(chance.choices(fields, k=chance.choice([0, 3, 8, 8]))) for _ in range(40)]
+        widths = chance.choices([0, 3, 8, 8], k=40)
+        records = [",".join(chance.choices(fields, k=width)) for width in widths]
         records.insert(20, '"' + "long\n" * 150 + '"')
         text = "".join(each + chance.choice(["\n", "\r\n"]) for each in ["", HEADER, *records])
         (tmp_path / name).write_bytes(text.encode("latin-1"))
         parsed = list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]
         expected += [(False, *record, *[None] * (8 - len(record))) for record in parsed]
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    small = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+    }
+    with temporary_settings(spark, small):
         found = rows(large_csv.read_records(spark, str(tmp_path)).drop("record"))
     assert Counter(found) == Counter(expected)
 

@@ -95,7 +95,7 @@ def test_no_message_is_too_late_and_no_copy_counts(spark, tmp_path):
     assert sorted(rows(job.result().select("line_id"))) == [(1,), (2,)]
 
 
-def test_a_small_batch_reads_no_stored_customer_and_writes_only_its_own(spark, tmp_path, monkeypatch):
+def test_a_batch_reads_no_stored_customer_and_writes_only_its_own(spark, tmp_path, monkeypatch):
     job = CustomerUpsert(spark, str(tmp_path / "job"))
     job.build(frame(spark, "invoice_lines", [line(customer_id=str(n)) for n in range(500)]))
     with monkeypatch.context() as patch:

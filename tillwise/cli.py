@@ -96,7 +96,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add new and corrected till exports to a typed table of lines, or load one large CSV."""
     if args.csv:
-        return ingest_large_export(spark, args.csv, args.output)["quarantine"].groupBy("reason").count()
+        written = ingest_large_export(spark, args.csv, args.output)
+        return written["quarantine"].groupBy("reason").count()
     store = LineStore(spark, args.output)
     store.load(open_exports(spark, args.exports))
     replaced = store.superseded().selectExpr("'superseded' AS status")

@@ -203,7 +203,7 @@ def _draw_candidates(
     the partitioning. Every task sends on only its own ``count`` fastest.
     """
     features = list(FEATURES)
-    luck = f"-ln((shiftrightunsigned(xxhash64({turn}, {', '.join(features)}), 12) + 0.5D) / {2**52})"
+    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(turn), *features), 12) + 0.5) / 2.0**52
 
     def race(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fastest = {}
@@ -216,9 +216,10 @@ def _draw_candidates(
                 fastest[group] = field.nsmallest(count, "time")
         yield from fastest.values()
 
-    runners = points.selectExpr("group", f"{luck} AS time", *features)
+    runners = points.select("group", (-F.ln(luck)).alias("time"), *features)
     rank = F.dense_rank().over(Window.partitionBy("group").orderBy("time", *features))
-    ranked = runners.mapInPandas(race, runners.schema).select("group", rank.alias("rank"), *features)
+    finalists = runners.mapInPandas(race, runners.schema)
+    ranked = finalists.select("group", rank.alias("rank"), *features)
     found = {group: candidates.tolist() for group, candidates in drawn.items()}
     for group, _, *place in sorted(ranked.where(F.col("rank") <= count).distinct().collect()):
         found.setdefault(group, []).append(place)

@@ -88,7 +88,8 @@ def group_silhouette(
         places, sums, counts = origins.value[features].to_numpy(), {}, {}
         for batch in batches:
             for to, rows in batch.groupby("group", sort=False):
-                sums[to] = sums.get(to, 0) + kernels.distance_sums(places, rows[features].to_numpy())
+                targets = rows[features].to_numpy()
+                sums[to] = sums.get(to, 0) + kernels.distance_sums(places, targets)
                 counts[to] = counts.get(to, 0) + len(rows)
         for to in sums:
             yield origins.value[["number"]].assign(to=to, distance=sums[to], targets=counts[to])

@@ -52,11 +52,11 @@ def bought_together(
     total = items.select("basket").distinct().count()
     counts = items.groupBy("stock_code").agg(F.count("*").alias("baskets"))
     frequent = materialize(counts.where(F.col("baskets") >= min_shared))
-    both_ways = "array((stock_code, partner_code), (partner_code AS stock_code, stock_code AS partner_code))"
+    both_ways = "stack(2, stock_code, partner_code, partner_code, stock_code)"
     shared = materialize(
         _shared_baskets(look_up(items, frequent, "stock_code", how="left_semi"))
         .where(F.col("shared_baskets") >= min_shared)
-        .selectExpr(f"inline({both_ways})", "shared_baskets")
+        .selectExpr(f"{both_ways} AS (stock_code, partner_code)", "shared_baskets")
     )
     as_partner = frequent.toDF("partner_code", "partner_baskets")
     best_first = Window.partitionBy("stock_code").orderBy(F.desc("shared_baskets"), "partner_code")
@@ -83,9 +83,10 @@ def best_offers(clean: DataFrame, together: DataFrame) -> DataFrame:
     """Per customer: the partner of a product they bought that they lack, by highest confidence."""
     bought = spill(clean.select("customer_id", "stock_code").dropna().distinct())
     rules = materialize(together.select("stock_code", "partner_code", "confidence"))
+    owned = bought.toDF("customer_id", "partner_code")
     return (
         look_up(bought, rules, "stock_code")
-        .join(bought.toDF("customer_id", "partner_code"), ["customer_id", "partner_code"], "left_anti")
+        .join(owned, ["customer_id", "partner_code"], "left_anti")
         .groupBy("customer_id")
         .agg(F.expr("min((-confidence AS rank, partner_code, stock_code)) AS best"))
         .selectExpr(

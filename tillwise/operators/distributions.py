@@ -106,8 +106,8 @@ def rfm_correlation(
 ) -> DataFrame:
     """The Pearson coefficient of every ordered pair of columns, over the customers who have both.
 
-    It is null where either column is constant among them; Spark's ``corr`` would fail there. That is
-    told from the extremes, since merging partial moments leaves a constant some variance.
+    It is null where either column is constant among them; Spark's ``corr`` would fail there. That
+    is told from the extremes, since merging partial moments leaves a constant some variance.
     """
     cells = {}
     for a, b in combinations_with_replacement(columns, 2):

@@ -25,5 +25,6 @@ def write_campaign_lists(raw: DataFrame, out_dir: str, labels: Mapping[str, str]
         customers.selectExpr("customer_id", "segment AS label", "monetary")
         .join(offers, "customer_id", "left")
         .withColumn("list", F.array_position(in_order, F.col("label")))
+        .transform(money_as_double)
     )
-    return write_result(money_as_double(lists), child(out_dir, "campaign_lists"), "list").drop("list")
+    return write_result(lists, child(out_dir, "campaign_lists"), "list").drop("list")

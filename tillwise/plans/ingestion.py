@@ -69,11 +69,11 @@ class LineStore:
                 return
             files = files.join(broadcast_if_small(unseen), "file_id", "left_semi")
         with cached(till_exports.parse_records(files)) as parsed:
-            month = month_label(F.col("invoice_date"))
+            month, is_version = month_label(F.col("invoice_date")), F.lit(supersede)
             contents = {
                 "lines": till_exports.typed_lines(parsed).withColumn("year_month", month),
                 "quarantine": till_exports.quarantined(parsed),
-                "files": till_exports.file_counts(parsed).withColumn("is_version", F.lit(supersede)),
+                "files": till_exports.file_counts(parsed).withColumn("is_version", is_version),
             }
             write_that_fills_the_cache, *other_writes = (
                 partial(self._tables[name].add, rows, version) for name, rows in contents.items()

@@ -8,7 +8,7 @@ Only the pieces of records that cross the edge of a split are shuffled.
 
 import csv
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.distributed.constants import literal_table
-from tillwise.distributed.workspace import materialize
+from tillwise.distributed.workspace import spill
 from tillwise.functions.evaluation import with_costly_columns
 from tillwise.functions.records import ends_inside_quotes, split_fields, unquote
 from tillwise.functions.text import null_if_missing
 from tillwise.paths import require_input
 from tillwise.schema import FILE_HEADERS, LINE_COLUMNS, SchemaError
+from tillwise.session import temporary_settings
 
-_RECORDS_PER_BATCH = 10_000
-_SPLITS = "file string, split bigint, place int, has_header boolean, enters_inside boolean"
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLIT = ["file", "start", "length"]
+_SPLITS = "file string, start long, length long, place int, has_header boolean, inside boolean"
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,7 +38,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         spark.read.text(require_input(spark, path), lineSep="\n")
         .selectExpr(
             "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
+            "_metadata.file_block_start AS start",
+            "_metadata.file_block_length AS length",
             "decode(binary(value), 'ISO-8859-1') AS line",
         )
         .withColumn("from_outside", ends_inside_quotes(line))
@@ -44,82 +47,100 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _chain_splits(lines: DataFrame) -> tuple[list[tuple], list[tuple], set[str]]:
-    """Rows of ``_SPLITS`` for all splits and for those that cut a record, and the header lines.
+def _chain_splits(lines: DataFrame) -> tuple[list[tuple], set[str]]:
+    """A row of ``_SPLITS`` for each split, and the files' header lines.
 
     A line either fixes the state, flips it or keeps it. So a split's effect is that of its last
     fixing line and of the number of flips after that.
     """
     effects = (
         lines.withColumn("number", F.monotonically_increasing_id())
-        .groupBy("file", "split")
+        .groupBy(_SPLIT)
         .agg(
             F.expr("min_by(line, number) FILTER (WHERE line NOT IN ('', '\\r')) AS first_line"),
-            F.expr("max((number, from_inside)) FILTER (WHERE from_outside = from_inside) AS fixing"),
+            F.expr("max((number, from_inside)) FILTER (WHERE from_outside = from_inside) fixing"),
             F.expr("collect_list(number) FILTER (WHERE from_outside > from_inside) AS flips"),
         )
         .selectExpr(
-            "file",
-            "split",
+            *_SPLIT,
             "first_line",
             "fixing.from_inside AS fixed",
             "size(filter(flips, flip -> flip > coalesce(fixing.number, -1))) % 2 = 1 AS flipped",
         )
     )
-    splits, cutting, headers = [], [], set()
+    splits, headers = [], set()
     for file, own in groupby(sorted(effects.collect()), key=lambda row: row.file):
         inside, header = False, None
-        for _, split, first_line, fixed, flipped in own:
-            entered, inside = inside, (inside if fixed is None else fixed) != flipped
-            splits.append((file, split, len(splits), header is None, entered))
-            cutting += splits[-1:] * (entered or inside)
-            header = header or first_line
+        for *split, first_line, fixed, flipped in own:
+            splits.append((*split, len(splits), header is None, inside))
+            inside, header = (inside if fixed is None else fixed) != flipped, header or first_line
         if inside:
             raise SchemaError(f"unusable input: a quoted field in {file} is never closed")
         headers.add(header)
-    return splits, cutting, headers - {None}
+    return splits, headers - {None}
 
 
 def _pieces(lines: DataFrame, splits: list[tuple]) -> DataFrame:
-    """The records of these splits as far as each split holds them, and if it ``opens`` and
-    ``closes`` them. The broadcast has a row per split, as Spark's own list of tasks does.
+    """The records as far as each split holds them, and whether it ``opens`` and ``closes`` them.
+
+    The broadcast has a row per split, as Spark's own list of tasks does.
     """
 
-    def states_around(rows: pa.Table) -> np.ndarray:
-        outside, inside = (
-            np.append(rows["enters_inside"][0].as_py(), rows[name].to_numpy())
-            for name in ("from_outside", "from_inside")
-        )
+    def states_around(rows: pa.RecordBatch, first: bool) -> np.ndarray:
+        outside, inside = (np.append(first, rows[name]) for name in ("from_outside", "from_inside"))
         fixing = np.maximum.accumulate(np.arange(len(inside)) * (outside == inside))
         flips = np.cumsum(outside > inside)
         return inside[fixing] ^ ((flips - flips[fixing]) % 2 == 1)
 
+    def join_split(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = next(parts)
+        place, headers, first = (rows[key][0].as_py() for key in ("place", "has_header", "inside"))
+        for following in chain(parts, [rows[:0]]):
+            inside = states_around(rows, first)
+            edges = np.union1d(np.flatnonzero(~inside), [0, len(rows)]).astype(np.int32)
+            edges = edges[:-1] if len(following) else edges
+            texts = pa.ListArray.from_arrays(edges, rows["line"].cast(pa.string()))
+            records = pc.binary_join(texts, "\n")
+            opens, closes = ~inside[edges[:-1]], ~inside[edges[1:]]
+            blank = opens & closes & np.array(pc.is_in(records, pa.array(["", "\r"])))
+            columns = [np.full(len(records), place), opens, closes, records]
+            pieces = pa.record_batch(columns, ["place", "opens", "closes", "record"])
+            yield pieces.take(np.flatnonzero(~blank)[int(headers) :])
+            headers, first = headers and blank.all(), inside[edges[-1]]
+            rows = pa.concat_batches([rows[edges[-1] :], following])
+
     def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if batch["place"].null_count:
+                raise OSError("the input changed while it was being read")
             cuts = np.flatnonzero(np.diff(batch["place"].to_numpy(), prepend=-1, append=-1))
             yield from (batch[first:end] for first, end in zip(cuts, cuts[1:]))
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for place, parts in groupby(by_split(batches), key=lambda part: part["place"][0].as_py()):
-            rows = pa.Table.from_batches(parts)
-            inside = states_around(rows)
-            edges = np.union1d(np.flatnonzero(~inside), [0, len(rows)]).astype(np.int32)
-            texts = rows["line"].combine_chunks().cast(pa.string())
-            records = pc.binary_join(pa.ListArray.from_arrays(edges, texts), "\n")
-            opens, closes = ~inside[edges[:-1]], ~inside[edges[1:]]
-            blank = opens & closes & np.array(pc.is_in(records, pa.array(["", "\r"])))
-            wanted = np.flatnonzero(~blank)[rows["has_header"][0].as_py() :]
-            columns = [np.full(len(records), place), opens, closes, records]
-            pieces = pa.table(columns, ["place", "opens", "closes", "record"]).take(wanted)
-            yield from pieces.to_batches(_RECORDS_PER_BATCH)
+        for _, parts in groupby(by_split(batches), key=lambda part: part["place"][0].as_py()):
+            yield from join_split(parts)
 
     return (
-        lines.join(F.broadcast(literal_table(lines.sparkSession, splits, _SPLITS)), ["file", "split"])
-        .drop("file", "split")
+        lines.join(F.broadcast(literal_table(lines.sparkSession, splits, _SPLITS)), _SPLIT, "left")
+        .drop(*_SPLIT)
         .mapInArrow(join_lines, "place bigint, opens boolean, closes boolean, record string")
     )
 
 
+def _records(pieces: DataFrame) -> DataFrame:
+    """The whole pieces and the mended others, of which a split has at most two."""
+    cut = pieces.where("NOT (opens AND closes)")
+    owners = cut.selectExpr("place", "opens", "count_if(opens) OVER (ORDER BY place, opens) owner")
+    joined = "array_join(sort_array(collect_list((place, record))).record, '\\n') AS record"
+    mended = cut.join(owners, ["place", "opens"]).groupBy("owner").agg(F.expr(joined))
+    return (
+        pieces.where("opens AND closes")
+        .select("record")
+        .union(mended.select("record"))
+        .selectExpr("IF(endswith(record, '\\r'), left(record, length(record) - 1), record) record")
+    )
+
+
 def _positions(headers: set[str]) -> tuple[dict[str, int], int]:
     """Where each column of an invoice line stands in the files' one header, and its width."""
     layouts = {
@@ -146,17 +167,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Files whose headers differ or lack a column, or that end inside quotes, raise ``SchemaError``.
     """
     lines = _lines(spark, path)
-    splits, cutting, headers = _chain_splits(lines)
-    positions, width = _positions(headers)
-    records = _pieces(lines, splits).where("opens AND closes").select("record")
-    if cutting:
-        cut = materialize(_pieces(lines, cutting).where("NOT (opens AND closes)"))
-        owners = cut.selectExpr("place", "opens", "count_if(opens) OVER (ORDER BY place, opens) owner")
-        joined = "array_join(sort_array(collect_list((place, record))).record, '\\n') AS record"
-        mended = cut.join(owners, ["place", "opens"]).groupBy("owner").agg(F.expr(joined))
-        records = records.union(mended.select("record"))
-    ended = "IF(endswith(record, '\\r'), left(record, length(record) - 1), record) AS record"
-    fields = with_costly_columns(records.selectExpr(ended), {"fields": split_fields(F.col("record"))})
+    # Both scans must cut the files alike, even if executors come or go in between.
+    pinned = spark.conf.get(_MIN_SPLITS, str(spark.sparkContext.defaultParallelism))
+    with temporary_settings(spark, {_MIN_SPLITS: pinned}):
+        splits, headers = _chain_splits(lines)
+        positions, width = _positions(headers)
+        pieces = spill(_pieces(lines, splits))
+    fields = with_costly_columns(_records(pieces), {"fields": split_fields(F.col("record"))})
     return (
         fields.withColumns({name: unquote(F.get("fields", at)) for name, at in positions.items()})
         .withColumns({name: null_if_missing(F.col(name)) for name in LINE_COLUMNS})

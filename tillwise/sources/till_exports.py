@@ -37,11 +37,11 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``received_at`` is that time in UTC, which never runs backwards.
     """
     options = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+    since_1970 = "make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001)"
     return spark.read.load(require_input(spark, folder), "binaryFile", **options).selectExpr(
         "xxhash64(path, modificationTime, content) AS file_id",
         "substring_index(path, '/', -1) AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001)"
-        " AS received_at",
+        f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS received_at",
         "content",
         "path",
     )
