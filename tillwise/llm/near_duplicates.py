@@ -183,8 +183,8 @@ def _links(docs: DataFrame, nodes: DataFrame, matching: Matching) -> DataFrame:
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return links
-    private = _private_shares(bodies.join(crowded, "node", "left_semi"), matching)
-    tiles = _remaining_tiles(crowded, links, private, matching)
+    bodies = spill(look_up(bodies, crowded.select("node"), "node", how="left_semi"))
+    tiles = _remaining_tiles(crowded, links, _private_shares(bodies, matching), matching)
     return links.union(_verify(tiles, bodies, matching))
 
 
