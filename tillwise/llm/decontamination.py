@@ -146,9 +146,10 @@ def find_overlaps(
     probes = spill(_probe_seeds(seeds, min_match, min_coverage))
     hit_seeds = hits.selectExpr("key", "explode(array_distinct(doc_seeds)) AS seed")
     pairs = look_up(hit_seeds, probes, "seed").select("key", "item").distinct().join(hits, "key")
+    most_seeds = F.size("item_seeds") - F.size(F.array_except("item_seeds", "doc_seeds"))
     return (
         look_up(pairs, items, "item")
-        .where(F.size("places") * min_match / F.col("n_words") >= min_coverage)
+        .where(most_seeds * min_match / F.col("n_words") >= min_coverage)
         .select("key", "item.item_id", "n_words", "words", "item_seeds", "doc_seeds", "places")
         .mapInArrow(
             partial(_tile_pairs, min_match=min_match),
