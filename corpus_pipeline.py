@@ -3,12 +3,18 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the documents that they keep, with their columns unchanged. Null,
 empty, long and repeated rows are treated as each operator states, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py --data FOLDER --output NEW_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.distributed.workspace import spill
 from tillwise.llm import corpus, decontamination, mixing, near_duplicates, quality, queries
+from tillwise.llm.token_files import write_token_files
+from tillwise.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +52,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading its predecessor's result from Parquet."""
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = corpus.documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``, each reading its predecessor's result from Parquet."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def export(spark: SparkSession, sf_dir: str, location: str) -> None:
+    """As ``run``, but with the token files in the new folder ``location`` and not read back."""
+    write_token_files(_apply(STAGES[:-1], spark, sf_dir), location)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    arguments = parser.parse_args()
+    export(build_session(), arguments.data, arguments.output)
