@@ -37,6 +37,28 @@ def test_scored_customers_are_read_without_a_join_or_a_shuffle(clean, plan_of):
     assert not re.search("Join|Exchange|Window", plan_of(rfm.customer_segments(clean)))
 
 
+def test_customers_are_ranked_by_a_range_sort_and_not_in_one_task(clean, plan_of, monkeypatch):
+    plans, checkpoint = [], type(clean).checkpoint
+
+    def explain_and_checkpoint(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(type(clean), "checkpoint", explain_and_checkpoint)
+    rfm.customer_segments(clean)
+    assert any("rangepartitioning(frequency" in plan for plan in plans)
+    assert not any(re.search("Window|Join|SinglePartition", plan) for plan in plans)
+
+
+def test_the_measured_funnel_scans_the_events_once(spark, data_dirs, plan_of):
+    events = tables.funnel_events(spark, data_dirs["sample"])
+    spark.sparkContext.setJobGroup("planning", "no job should run before the result is asked for")
+    plan = plan_of(visits.measured_funnel(events))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert plan.count("ReadSchema") == 1
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+
 def test_orders_are_counted_for_the_top_products_only(clean, plan_of):
     assert "In(stock_code" in plan_of(products.top_products(clean))
 
