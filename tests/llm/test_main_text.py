@@ -24,6 +24,8 @@ LAYOUTS = [
     """<form><div class="cookie-notice"><p>{long}</div><div role="main">{story}
     <p hidden>{aside}</p><ul>{menu}</ul></div></form>""",
     """<div><ul>{menu}</ul></div><div>{boxed}</div><div>{aside}</div>""",
+    """<div>{story}</div><div><article><p>{aside}</article><article><p>{aside}</article></div>""",
+    """<div id="header"><h1>Site</h1></div><div class="entry">{headed}</div><div>{aside}</div>""",
     """<div><ul>{menu}</ul></div><div>{story}</div><div><h3>Mail</h3><p>{long}<p>{aside}</div>""",
 ]
 
@@ -33,8 +35,9 @@ def page(layout: str, seed: object) -> tuple[str, list[str]]:
     headline, *paragraphs = blocks = [prose(n, (seed, n)) for n in (5, 40, 2, 60, 25)]
     story = f"<h1>{headline}</h1>" + "".join(f"<p>{each}</p>" for each in paragraphs)
     boxed = story.replace("<p>", "<div><div>").replace("</p>", "</div></div>")
+    headed = "<header>" + story.replace("</h1>", "</h1><p>By someone</p></header>")
     around = {"menu": MENU, "aside": prose(12, seed), "long": prose(300, 1)}
-    return layout.format(story=story, boxed=boxed, **around), blocks
+    return layout.format(story=story, boxed=boxed, headed=headed, **around), blocks
 
 
 def pages(spark, records):
@@ -59,6 +62,12 @@ def test_held_out_pages_in_other_layouts(spark, model):
     assert texts_of(spark, model, htmls) == [" ".join(each) for each in blocks]
 
 
+def test_only_pages_that_mark_their_own_story_become_examples(spark):
+    htmls, blocks = zip(*(page(layout, "labelled") for layout in LAYOUTS))
+    examples = main_text.landmark_examples(pages(spark, [(1, "u", html) for html in htmls]))
+    assert sorted(rows(examples)) == sorted(zip(htmls[:2], blocks))
+
+
 def test_labels_can_teach_it_to_leave_headlines_out(spark):
     examples = [(html, blocks[1:]) for html, blocks in (page(LAYOUTS[0], n) for n in range(50))]
     labelled = literal_table(spark, examples, "html string, blocks array<string>")

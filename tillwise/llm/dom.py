@@ -21,6 +21,7 @@ class Role(IntEnum):
     NAMED_CONTENT = 7
     NAMED_FURNITURE = 8
     FURNITURE = 9
+    HEADER = 10
 
 
 _TAGS = {
@@ -32,7 +33,8 @@ _TAGS = {
     Role.ARTICLE: "article",
     Role.MAIN: "main",
     Role.NAMED_FURNITURE: "form fieldset",
-    Role.FURNITURE: "nav aside header footer menu dialog",
+    Role.FURNITURE: "nav aside footer menu dialog",
+    Role.HEADER: "header",
 }
 _BLOCKS = {tag: role for role, tags in _TAGS.items() for tag in tags.split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -83,8 +85,8 @@ class Page(NamedTuple):
         return {node: " ".join("".join(parts).split()) for node, parts in own.items()}
 
 
-def _role_of(tag: str, attributes: dict, in_article: bool) -> Role | None:
-    role = Role.GROUP if tag == "header" and in_article else _BLOCKS.get(tag)
+def _role_of(tag: str, attributes: dict) -> Role | None:
+    role = _BLOCKS.get(tag)
     named = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
     if not named or role in (Role.FURNITURE, Role.MAIN) or tag in ("html", "body"):
         return role
@@ -93,9 +95,11 @@ def _role_of(tag: str, attributes: dict, in_article: bool) -> Role | None:
         return Role.NAMED_FURNITURE if names & _COMMENT_NAMES else role
     if attributes.get("role") in ("main", "article"):
         return _BLOCKS[attributes["role"]]
-    if names & _FURNITURE_NAMES or (names & _HEADER_NAMES and not in_article):
+    if names & _FURNITURE_NAMES:
         return Role.NAMED_FURNITURE
     is_box = role in (Role.CONTAINER, Role.GROUP)
+    if is_box and names & _HEADER_NAMES:
+        return Role.HEADER
     return Role.NAMED_CONTENT if is_box and names & _CONTENT_NAMES else role
 
 
@@ -123,7 +127,7 @@ class _TreeBuilder(HTMLParser):
                 self._close_from(self.stack[-1].block)
         _, node, block, unread, link = self.stack[-1]
         attributes, nodes = dict(attrs), self.page.nodes
-        role = _role_of(tag, attributes, bool(self.places["article"]))
+        role = _role_of(tag, attributes)
         if role is not None:
             nodes.append((node, nodes[node][1] + 1, role))
             node, block = len(nodes) - 1, len(self.stack) if tag in _BLOCKS else block

@@ -37,6 +37,7 @@ PRIOR = TreeModel(np.array(list(_PRIOR_WEIGHTS.values())), np.tile(np.eye(2), (l
 _LONG_TEXT_CHARS = 100
 _LINK_LIST_SHARE = 0.7
 _HEADLINED = 5
+_HEADINGS = (Role.HEADING, Role.HEADLINE)
 
 
 class _Blocks(NamedTuple):
@@ -76,13 +77,17 @@ class _Blocks(NamedTuple):
 
 
 def _furniture(blocks: _Blocks) -> np.ndarray:
-    """Menus, adverts and the like. A box that is only named so but wraps the article is none."""
-    roles, total = blocks.roles, blocks.forest.subtree_sums
+    """Menus, adverts, headers and the like.
+
+    A box that is only named so but wraps the article is none, nor is the title in its own header.
+    """
+    roles, total, within = blocks.roles, blocks.forest.subtree_sums, blocks.forest.within
     most_text = 2 * total(blocks.plain_chars) > blocks.page_sums(blocks.plain_chars)
     is_story = most_text & (total(roles == Role.PARAGRAPH) > 1) | (total(roles == Role.ARTICLE) > 0)
     wraps = (total(roles == Role.MAIN) > 0) | (total(roles == Role.HEADLINE) > 0) & is_story
-    named = (roles == Role.NAMED_FURNITURE) & ~wraps
-    return blocks.forest.within((roles == Role.FURNITURE) | named)
+    in_story = within(np.isin(roles, [Role.ARTICLE, Role.MAIN, Role.NAMED_CONTENT]))
+    in_header = within((roles == Role.HEADER) & ~wraps) & ~(in_story & np.isin(roles, _HEADINGS))
+    return within((roles == Role.FURNITURE) | (roles == Role.NAMED_FURNITURE) & ~wraps) | in_header
 
 
 def _core(blocks: _Blocks, prose: np.ndarray) -> np.ndarray:
@@ -96,22 +101,31 @@ def _core(blocks: _Blocks, prose: np.ndarray) -> np.ndarray:
     texts = forest.subtree_sums(has_text)
     is_page = texts == blocks.page_sums(has_text)
     is_box = (roles == Role.CONTAINER) & ((texts > 1) | is_page[forest.parents])
-    boxes = forest.nearest(is_box | (roles >= Role.ARTICLE))
+    boxes = forest.nearest(is_box | (roles >= Role.ARTICLE) & (roles != Role.HEADER))
     outer_boxes = boxes[forest.parents[boxes]]
     held, nested = (np.bincount(each, prose, len(prose)) for each in (boxes, outer_boxes))
     headlined = np.bincount(boxes, prose * (roles == Role.HEADLINE), len(prose)) > 0
     return blocks.best_of_page((held + nested / 2) * np.where(headlined & ~is_page, _HEADLINED, 1))
 
 
+def _article(blocks: _Blocks, in_furniture: np.ndarray, core: np.ndarray) -> np.ndarray:
+    """Each page's ``article`` with the headline, or else the longest.
+
+    One that is short beside a headlined story elsewhere is a teaser or a comment, and no article.
+    """
+    prose, total = blocks.plain_chars * ~in_furniture, blocks.forest.subtree_sums
+    headlines, sizes = (blocks.roles == Role.HEADLINE) & ~in_furniture, total(prose)
+    merit = 1 + sizes + (total(headlines) > 0) * (1 + blocks.page_sums(prose))
+    is_teaser = (blocks.page_sums(headlines) > 0) & (2 * merit < blocks.page_sums(sizes * core))
+    return blocks.best_of_page(merit * (blocks.roles == Role.ARTICLE) * ~(in_furniture | is_teaser))
+
+
 def _features(blocks: _Blocks) -> dict[str, np.ndarray]:
     forest, roles, total = blocks.forest, blocks.roles, blocks.forest.subtree_sums
     in_furniture = _furniture(blocks)
-    prose = blocks.plain_chars * ~in_furniture
-    core = _core(blocks, prose)
-    headlined = total((roles == Role.HEADLINE) & ~in_furniture) > 0
-    merit = 1 + total(prose) + headlined * (1 + blocks.page_sums(prose))
-    article = blocks.best_of_page(merit * ((roles == Role.ARTICLE) & ~in_furniture))
-    in_article, is_heading = forest.within(article), np.isin(roles, [Role.HEADING, Role.HEADLINE])
+    core = _core(blocks, blocks.plain_chars * ~in_furniture)
+    article = _article(blocks, in_furniture, core)
+    in_article, is_heading = forest.within(article), np.isin(roles, _HEADINGS)
     link_share = total(blocks.link_chars) / (1 + total(blocks.link_chars + blocks.plain_chars))
     link_list = (link_share > _LINK_LIST_SHARE) & (total(blocks.links) > 1)
     holds_core = np.bincount(forest.parents, core, len(core)) > 0
@@ -154,13 +168,15 @@ def landmark_examples(
 ) -> DataFrame:
     """A sample of the pages that mark their article, labelled by that markup, for training.
 
-    Content is what stands in the ``article`` element, less any furniture and link lists in it.
+    Content is what stands in the ``article`` element, less any furniture and link lists in it. A
+    page whose only such elements are teasers would be labelled as empty, and is left out.
     """
     marked = pages.select(whole_text("html"), F.lit(True).alias("marked")).where(
         F.col("html").rlike(r"(?i)<article\b") & (F.length("html") <= max_page_chars)
     )
     sample = balanced_sample(marked, "marked", "html", max_pages, seed=0).select("html")
-    return sample.mapInArrow(_label_by_landmarks, "html string, blocks array<string>")
+    labelled = sample.mapInArrow(_label_by_landmarks, "html string, blocks array<string>")
+    return labelled.where(F.size("blocks") > 0)
 
 
 def train_content_model(
