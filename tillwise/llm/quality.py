@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds on text statistics, compiled into Spark expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,19 +43,46 @@ STOP_WORDS = """
     de la que el en y a los del se las por un para con no una su al es lo como
 """.split()
 
+_PLACE_BITS = 31
 _SYMBOL = "[#*$%&|<>]"
 _BULLET_START = r"\A\s*[-*•‣◦▪]\s"
 
 
-def _repeat_words(windows: Column) -> Column:
-    """How many words lie in a repeated window. Equal ones are adjacent in ``windows``."""
+def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of an array, sorted by ``key``, whose key another element has too."""
 
-    def has_twin(window: Column, index: Column) -> Column:
-        before, after = F.get(windows, index - 1), F.get(windows, index + 1)
-        return (window["phrase"] == before["phrase"]) | (window["phrase"] == after["phrase"])
+    def twins(items: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            before, after = key(F.get(items, index - 1)), key(F.get(items, index + 1))
+            return (key(item) == before) | (key(item) == after)
 
-    repeated = F.filter(windows, has_twin)
-    covered = F.transform(repeated, lambda window: F.sequence(window["at"], window["at"] + 2))
+        return F.filter(items, has_twin)
+
+    # As a lambda's argument, the array is sorted once and not again for every element.
+    return F.transform(F.array(ordered), twins)[0]
+
+
+def _sorted_windows(words: Column) -> Column:
+    """Each run of three words as one number, its hash above its place, which sorts quickly."""
+
+    def window(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), _PLACE_BITS) + at
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.sort_array(F.transform(first_words, window))
+
+
+def _repeat_words(words: Column, windows: Column) -> Column:
+    """How many words lie in a repeated window. Those with equal hashes are compared as text."""
+
+    def spelled(window: Column) -> Column:
+        at = window.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(phrase.alias("phrase"), at.alias("at"))
+
+    suspects = _with_twins(windows, lambda window: F.shiftright(window, _PLACE_BITS))
+    repeated = _with_twins(F.sort_array(F.transform(suspects, spelled)), lambda each: each.phrase)
+    covered = F.transform(repeated, lambda window: F.sequence(window.at, window.at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
@@ -64,23 +91,18 @@ def _measure(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     stops = sorted({form for word in stop_words for form in (word, word.capitalize())})
 
-    def window(word: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", word, words[at + 1], words[at + 2])
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
-
     def characters(parts: Column) -> Column:
         return F.length(F.array_join(parts, ""))
 
     def trails_off(line: Column) -> Column:
         return F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     counts = {
         "n_words": F.size(words),
         "word_chars": characters(words),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stops))),
-        "n_repeat_words": _repeat_words(F.col("windows")),
+        "n_repeat_words": _repeat_words(words, F.col("windows")),
         "n_lines": F.size(lines),
         "line_chars": characters(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -94,7 +116,7 @@ def _measure(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         docs.select(whole_row(), whole_text())
         .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("windows", F.sort_array(F.transform(first_words, window)))
+        .withColumn("windows", _sorted_windows(words))
         .select("row", F.inline(F.array(F.struct(*named))))
     )
 
