@@ -134,7 +134,8 @@ def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
 def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """The calibrated ``probability`` of each ``cell`` of a stored table of their ``tokens``."""
     cells = spill(_with_targets(cells, mixture))
-    are_few = fits_in_broadcast(cells.select("cell", "rate"))
+    numbers = range(len(mixture.marginals))
+    are_few = [fits_in_broadcast(cells.groupBy(f"level_{number}").count()) for number in numbers]
     probability = F.least("rate", F.lit(1.0))
 
     def scale_to(table: DataFrame, number: int) -> DataFrame:
@@ -143,13 +144,13 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
         factor = F.coalesce(F.try_divide(f"target_{number}", "reached"), F.lit(1.0))
         gap = F.when((factor < 1) | (probability < 1), F.abs(factor - 1))
         return (
-            table.join(F.broadcast(sums) if are_few else sums, f"level_{number}")
+            table.join(F.broadcast(sums) if are_few[number] else sums, f"level_{number}")
             .withColumns({"gap": F.greatest("gap", gap), "rate": F.col("rate") * factor})
             .drop("reached")
         )
 
     for _ in range(mixture.max_sweeps):
-        swept = reduce(scale_to, range(len(mixture.marginals)), cells.withColumn("gap", F.lit(0)))
+        swept = reduce(scale_to, numbers, cells.withColumn("gap", F.lit(0)))
         progress = Observation()
         cells = materialize(swept.observe(progress, F.max("gap").alias("gap")))
         if (progress.get.get("gap") or 0) <= mixture.tolerance:
