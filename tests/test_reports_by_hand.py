@@ -215,7 +215,8 @@ def test_funnel_by_segment(spark):
 
 def test_product_classes_and_split_products(spark):
     sold = [("A", "mug", 40), ("A", "MUG", 40), ("B", "PIN", 15), ("C", "CUP", 5), ("C", None, 70)]
-    lines = clean(spark, *[sale("a", None, n, stock_code=code, description=name) for code, name, n in sold])
+    records = [sale("a", None, n, stock_code=code, description=name) for code, name, n in sold]
+    lines = clean(spark, *records)
     assert sorted(rows(products.product_classes(lines))) == [
         ("A", "MUG", 1, 40.0, 0.4, "A"),
         ("A", "mug", 2, 40.0, 0.8, "A"),

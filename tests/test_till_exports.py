@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 from collections import Counter
 
@@ -159,6 +160,7 @@ def test_a_corrected_file_supersedes_the_old_one_and_a_rerun_adds_nothing(spark,
     store = LineStore(spark, str(tmp_path / "store"))
     store.load(till_exports.open_exports(spark, str(inbox)))
     (inbox / "a.csv").write_text(f"{HEADER}\n{SALE.replace('MUG', 'CUP')}")
+    os.utime(inbox / "a.csv", (1e9, 1e9))
     for _ in range(2):
         store.load(till_exports.open_exports(spark, str(inbox)))
     assert sorted(row.description for row in store.lines().collect()) == ["CUP", "MUG", "MUG"]

@@ -1,5 +1,6 @@
 """Loading till exports into a typed table of invoice lines, with a quarantine for the rest."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.distributed.joins import broadcast_if_small, look_up, matching
 from tillwise.distributed.workspace import cached, materialize, side_by_side, spill
-from tillwise.functions.times import month_label
+from tillwise.functions.times import month_label, time_literal
 from tillwise.paths import child
 from tillwise.schema import LINE_COLUMNS
 from tillwise.sources import large_csv, till_exports
@@ -56,10 +57,13 @@ class LineStore:
         """Parse and add those of ``files`` that no earlier load has taken.
 
         With ``supersede``, files of one name are versions of one export, and only the lines of the
-        accepted version that was received last count. Loose files always are, by their ``path``.
+        accepted version that was received last count. Loose files always are, by their ``path``,
+        and are received now: what lies there today is current, whatever time it bears.
         """
         if "path" in files.columns:
-            files, supersede = files.withColumn("file_name", F.col("path")), True
+            now = time_literal(datetime.now(UTC).replace(tzinfo=None))
+            files = files.withColumns({"file_name": F.col("path"), "received_at": now})
+            supersede = True
         version = self._log.next_version()
         if version:
             offered = materialize(files.select("file_id"))
