@@ -22,7 +22,7 @@ PRECISION = 20
 _TOTAL = 1 << PRECISION
 _LOWEST_STATE = 1 << 31
 _HEADER_WORDS = 2 + 2 * LANES
-_BLOCKS_IN_STEP = 1024
+_BLOCKS_IN_STEP = 512
 
 
 def scale_counts(counts: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ The output folder holds three Parquet tables, so Spark commits them on any file
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -35,8 +36,10 @@ from tillwise.llm.rans import BLOCK_TOKENS, Coder, scale_counts
 from tillwise.llm.tokenizing import TextEncoder
 from tillwise.paths import child
 
-_CODED_BYTES = 8 << 20
-_DECODED_TOKENS = 4 << 20
+# How much a task holds at once while it tokenizes, encodes and decodes.
+_SLICES_AT_ONCE = 16
+_CODED_BYTES = 4 << 20
+_DECODED_TOKENS = 2 << 20
 
 _PLACE = ("_metadata.file_name AS file", "_metadata.row_index AS row")
 
@@ -56,9 +59,8 @@ def _tokenize(
     """A row with ``ids`` for each document, and a last one with the task's ``counts`` per id."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, counts = TextEncoder(definition.value), np.zeros(vocabulary, np.int64)
-    encoded = None
-    for batch in batches:
-        parts = list(slices([batch], "text"))
+    encoded, waiting = None, slices(batches, "text")
+    while parts := list(islice(waiting, _SLICES_AT_ONCE)):
         for rows, (ids, offsets) in zip(parts, encoder.encode([part["text"] for part in parts])):
             ids = np.insert(ids.astype(_id_type(vocabulary)), offsets[1:], end_id)
             counts += np.bincount(ids, minlength=vocabulary)

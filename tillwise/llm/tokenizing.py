@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillwise.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
@@ -85,7 +86,9 @@ class TextEncoder:
             cuts = _cuts(data, offsets)
             pieces.append(binary_array(data, cuts))
             bounds.append(np.searchsorted(cuts, offsets))
-        chunks = pa.chunked_array(pieces).dictionary_encode().chunks
+        # Arrow's default pool would hold on to every hash table that it has outgrown.
+        pool = pa.system_memory_pool()
+        chunks = pc.dictionary_encode(pa.chunked_array(pieces), memory_pool=pool).chunks
         numbers = pa.chunked_array([chunk.indices for chunk in chunks], pa.int32())
         pieces.clear()
         if chunks:
