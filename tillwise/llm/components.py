@@ -43,7 +43,7 @@ def _contract(batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.Reco
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, one of its nodes, for all ends of the stored links ``a``, ``b``.
+    """``node`` and ``component``, one of its nodes, for all ends of distinct links ``a``, ``b``.
 
     Sorted links bring a node's neighbours together, and cut a hub's links into many ranges. Each
     block contracts what it sees. A node that several blocks saw links their roots, and those far
@@ -59,7 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         )
         levels.append(roots.select("node", "component"))
-        links = roots.selectExpr("component AS a", "explode(roots) AS b").where("a != b")
+        links = roots.selectExpr("component a", "explode(roots) b").where("a != b").distinct()
     components = levels.pop()
     for level in reversed(levels):
         merged = look_up(level, components.toDF("component", "merged"), "component", how="left")
