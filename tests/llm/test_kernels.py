@@ -104,7 +104,7 @@ def encoders(request):
     return TextEncoder(definition), Tokenizer.from_str(definition)
 
 
-FRAGMENTS = [*" \n\t\r.,'é1×😀 \u0085　\x1c\x00", "  ", "'s", "the", "A", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,*|'éÉ1×÷😀 \u0085　\x1c\x00", "  ", "'s", "the", "A", "<|endoftext|>"]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 

@@ -15,20 +15,26 @@ KNOWN_PIECES = 1_000_000
 
 _PIECES_PER_CALL = 256
 
+# The punctuation to cut before, without the brackets and bars that special tokens are made of.
+_MARKS = ".,;:!?\"#$%&*)"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Byte offsets at which a byte-level tokenizer splits, whatever stands before and after.
 
-    They lie before a space or line break that follows a visible character, and before a full stop
-    or comma that follows an ASCII letter.
+    They lie before a space or line break that follows a visible character, and before a mark
+    that follows a Latin-1 letter.
     """
     before, after = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
     visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    is_cut[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    marks = np.flatnonzero(_IS_MARK.take(data[2:])) + 2
+    last = data[marks - 1] | 0x20
+    is_accented = (data[marks - 2] == 0xC3) & (last != "÷".encode()[1])
+    is_cut[marks] = (last >= ord("a")) & (last <= ord("z")) | is_accented
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -43,7 +49,7 @@ def _splits_at_cuts(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, extras))
         and not any(
-            set(added["content"]) & set(" \n.,")
+            set(added["content"]) & set(f" \n{_MARKS}")
             or any(map(added.get, ("lstrip", "rstrip", "single_word")))
             for added in definition["added_tokens"]
         )
