@@ -120,6 +120,14 @@ def test_encoding_piece_by_piece_gives_the_ids_of_the_whole_text(encoders, texts
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_an_encoder_that_remembers_few_pieces_gives_the_same_ids(encoders, monkeypatch):
+    monkeypatch.setattr("tillwise.llm.tokenizing.KNOWN_PIECES", 20)
+    encoder, tokenizer = encoders
+    for text in (prose(80, seed % 2) for seed in range(4)):
+        [(ids, _)] = encoder.encode([pa.array([text])])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @examples
 @given(st.lists(st.text("ab\0", max_size=60), min_size=1, max_size=4), st.integers(2, 21))
 def test_windows_share_a_bucket_and_an_anchor_if_they_are_equal(texts, length):

@@ -54,11 +54,16 @@ def _id_type(vocabulary: int) -> np.dtype:
 
 
 def _tokenize(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast, vocabulary: int, end_id: int
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, vocabulary: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row with ``ids`` for each document, and a last one with the task's ``counts`` per id."""
+    """A row with ``ids`` for each document, and a last one with the task's ``counts`` per id.
+
+    A worker keeps its copy of a broadcast from task to task, so the encoder is kept in that.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder, counts = TextEncoder(definition.value), np.zeros(vocabulary, np.int64)
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+    encoder, counts = shared.value["encoder"], np.zeros(vocabulary, np.int64)
     encoded, waiting = None, slices(batches, "text")
     while parts := list(islice(waiting, _SLICES_AT_ONCE)):
         for rows, (ids, offsets) in zip(parts, encoder.encode([part["text"] for part in parts])):
@@ -137,11 +142,11 @@ def write_token_files(
     spark = docs.sparkSession
     definition = Path(tokenizer_file or default_tokenizer()).read_text("utf-8")
     vocabulary = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
     tokenized = spill(
         docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), whole_text())
         .mapInArrow(
-            partial(_tokenize, definition=shared, vocabulary=vocabulary, end_id=end_id),
+            partial(_tokenize, shared=shared, vocabulary=vocabulary, end_id=end_id),
             "doc_id bigint, tie bigint, ids binary, counts array<bigint>",
         )
         .withColumn("copy", F.monotonically_increasing_id())

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from tillwise.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 
-KNOWN_PIECES = 1_000_000
+# How many pieces an encoder remembers. It keeps those that it met first, which are the common ones.
+KNOWN_PIECES = 700_000
 
 _PIECES_PER_CALL = 256
 
@@ -73,7 +74,8 @@ class TextEncoder:
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, added in self.tokenizer.get_added_tokens_decoder().items():
             self.token_bytes[number] = len(added.content.encode())
-        self._forget()
+        self.pieces = pa.array([], pa.binary())
+        self.ids, self.offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column of texts: all their ids end to end, and the offsets between the texts."""
@@ -85,8 +87,8 @@ class TextEncoder:
         return ids, offsets_of(np.array([len(each) for each in encoded]))
 
     def _by_piece(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if len(self.pieces) > KNOWN_PIECES:
-            self._forget()
+        self.pieces, self.offsets = self.pieces[:KNOWN_PIECES], self.offsets[: KNOWN_PIECES + 1]
+        self.ids = self.ids[: self.offsets[-1]]
         pieces, bounds, done = [self.pieces], [], len(self.pieces)
         for data, offsets in map(flat_bytes, columns):
             cuts = _cuts(data, offsets)
@@ -119,7 +121,3 @@ class TextEncoder:
             [pieces.to_pylist()], is_pretokenized=True, add_special_tokens=False
         )
         return encoded.ids
-
-    def _forget(self) -> None:
-        self.pieces = pa.array([], pa.binary())
-        self.ids, self.offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
