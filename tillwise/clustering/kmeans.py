@@ -3,8 +3,8 @@
 An elbow table needs 70 fits of some 40 rounds each. One after another, as MLlib runs them, that is
 thousands of Spark jobs. Here all starts share their passes. As in k-means|| (Bahmani et al. 2012),
 two passes draw candidates from the real points, a third weighs them, and each start is seeded and
-settled on those. Then all starts take their last rounds over the full table together: one job per
-round, which returns only each cluster's totals.
+settled on those. All starts then take a round over the full table together, and the best for each k
+goes on there until it rests: one job per round, which returns only each cluster's totals.
 """
 
 from collections.abc import Hashable, Iterator, Sequence
@@ -165,13 +165,17 @@ def solve(
         raise ValueError("a fit needs at least one start and one cluster")
     with cached(points):
         starts = _seeded_starts(points, problems, n_init, max_rounds)
-        fits = _take_rounds(points, [start for _, start in starts], max_rounds)
+        trials = _take_rounds(points, [start for _, start in starts], max_rounds=1)
         best: dict[Problem, Fit] = {}
-        for (problem, _), fit in zip(starts, fits):
+        for (problem, _), fit in zip(starts, trials):
             best[problem] = min(best.get(problem, fit), fit, key=lambda each: each.inertia)
+        winners = [
+            Start(kernels.cluster_means(fit.totals, fit.centres), problem.group)
+            for problem, fit in best.items()
+        ]
         return {
             problem: fill_clusters(points, fit, problem, max_rounds).ordered()
-            for problem, fit in best.items()
+            for problem, fit in zip(best, _take_rounds(points, winners, max_rounds))
         }
 
 
