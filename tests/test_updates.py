@@ -137,6 +137,18 @@ def test_a_resellers_lines_are_thinned_before_customers_are_counted(spark, tmp_p
     assert query.lastProgress.numInputRows == len(lines)
 
 
+def test_a_resellers_messages_are_deduplicated_inside_the_jvm(spark, tmp_path, capsys):
+    job = CustomerUpsert(spark, str(tmp_path / "job"))
+    job.build(frame(spark, "invoice_lines", [line()]))
+    lines = [message(n, "2024-01-10 10:00", invoice_no=f"new {n % 10}") for n in range(100)]
+    query = job.watch(deliver(tmp_path / "inbox", "invoice_feed", lines * 2))
+    query.awaitTermination()
+    assert rows(job.result().select("frequency", "monetary")) == [(11, 101 * 2.5)]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "InArrow" not in plan
+
+
 def test_segments_too_large_to_broadcast_give_the_same(spark, data_dirs, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     job = SegmentSales(spark, str(tmp_path))
