@@ -13,6 +13,7 @@ from tillwise.operators import (
     distributions,
     history,
     products,
+    quality,
     sales,
     sensitivity,
     visits,
@@ -190,6 +191,41 @@ def test_price_trim_sensitivity(spark):
     ]
 
 
+def test_a_price_too_large_for_a_decimal_counts_without_the_trim(spark):
+    raw = [sale("a", "2024-01-01", 2), sale("b", None), sale("c", "2024-02-01", unit_price=1e35)]
+    assert sorted(rows(sensitivity.price_trim_sensitivity(frame(spark, "invoice_lines", raw)))) == [
+        ("Absent", "Champion", 1, 0.0, 1e35),
+        ("Loyal", "Lost", 1, 2.0, 2.0),
+        ("Unscored", "Unscored", 1, 1.0, 1.0),
+    ]
+
+
+def test_amounts_too_large_for_a_decimal_are_audited_beside_exact_ones(spark):
+    raw = [
+        *[sale("a", "2024-01-01", unit_price=0.1)] * 3,
+        sale("a", "2024-01-01", 2, unit_price=1e35),
+        sale("a", "2024-01-01", unit_price=float("inf")),
+        *[sale("a", "2024-01-01", amount, unit_price=1e35) for amount in (-1, 0, None)],
+        *[sale("a", "2024-02-01", unit_price=9e33)] * 2,
+    ]
+    audit = quality.cleaning_audit_by_month(
+        frame(spark, "invoice_lines", raw), cleaning.PriceBounds(0.0, 9.0)
+    )
+    assert sorted(rows(audit.select("year_month", "line_count", "amount"))) == [
+        ("2024-01", 2, 2e35),
+        ("2024-01", 3, -1e35),
+        ("2024-01", 3, 0.3),
+        ("2024-02", 2, 1.8e34),
+    ]
+
+
+def test_a_raw_line_has_an_amount_at_any_finite_price(spark):
+    amounts = {(3, 0.1): 0.3, (-2, 1e35): -2e35, (None, 1e35): None, (1, float("inf")): None}
+    raw = [line(quantity=quantity, unit_price=price) for quantity, price in amounts]
+    lines = cleaning.raw_line_amount(frame(spark, "invoice_lines", raw)).collect()
+    assert {(each.quantity, each.unit_price): each.total_amount for each in lines} == amounts
+
+
 def test_funnel_by_segment(spark):
     events = steps(
         spark,

@@ -4,6 +4,7 @@ Amounts stay decimal until a result leaves the library. A sum of doubles depends
 its terms, so two customers with the same purchases could otherwise get different scores.
 """
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ _TICK = Decimal("0.0001")
 _TICKS_PER_UNIT = 10_000.0
 _EXACT_IN_A_DOUBLE = 1e15
 
+# A trillion amounts below this still add up within MONEY.
+_OUTSIZED = 1e22
+
 
 def line_total(quantity: Column, price: Column) -> Column:
     """Quantity times the price rounded half up to four decimals, as an exact decimal.
@@ -30,6 +34,18 @@ def line_total(quantity: Column, price: Column) -> Column:
     return F.when(ordinary, quick).otherwise(quantity * price.cast(MONEY))
 
 
+def split_total(quantity: Column, price: Column) -> tuple[Column, Column]:
+    """``line_total`` for untrimmed prices, as an exact part and an outsized part that add up to it.
+
+    An amount that could overflow a decimal sum is all outsized, a double, and any other is all
+    exact. Summing the parts on their own keeps every group without such an amount exact.
+    """
+    rough = price * quantity
+    is_outsized = (F.abs(price) < math.inf) & (F.greatest(F.abs(price), F.abs(rough)) >= _OUTSIZED)
+    exact = F.when(is_outsized, 0).otherwise(line_total(quantity, price))
+    return exact, F.when(is_outsized, rough).otherwise(0.0)
+
+
 def money_as_double(frame: DataFrame) -> DataFrame:
     """Cast every decimal column to double, the type in which results are published."""
     decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.distributed.quantiles import percentiles_of_counts
 from tillwise.distributed.workspace import materialize
-from tillwise.functions.money import line_total
+from tillwise.functions.money import line_total, split_total
 from tillwise.functions.text import or_fail, parse_time, strip_whitespace
 from tillwise.functions.times import month_label, weekday_name
 from tillwise.schema import INVOICE_LINES, normalize_headers, require_columns
@@ -168,6 +168,12 @@ def line_amount(lines: DataFrame) -> DataFrame:
     return lines.withColumn("total_amount", line_total(F.col("quantity"), F.col("unit_price")))
 
 
+def raw_line_amount(raw: DataFrame) -> DataFrame:
+    """``line_amount`` as a double, which also holds amounts too large for a decimal."""
+    exact, outsized = split_total(F.col("quantity"), F.col("unit_price"))
+    return raw.withColumn("total_amount", exact.cast("double") + outsized)
+
+
 def calendar_features(lines: DataFrame) -> DataFrame:
     """Add ``year_month``, ``day_of_week`` and ``hour``, which are null on undated lines."""
     moment = F.col("invoice_date")
@@ -187,12 +193,8 @@ def checked_lines(raw: DataFrame) -> DataFrame:
     return lines
 
 
-def clean_transactions(raw: DataFrame, bounds: PriceBounds | None = None) -> DataFrame:
-    """Apply the five rules, normalize the ids and add the amount and calendar columns.
-
-    ``bounds`` default to those of ``raw`` itself. With given bounds this is a plain filter and
-    projection, and works on a stream. Text dates are parsed only on the lines that are kept.
-    """
+def kept_lines(raw: DataFrame, bounds: PriceBounds | None = None) -> DataFrame:
+    """The lines that pass the five rules, with normalized ids and parsed dates."""
     lines = checked_lines(raw)
     bounds = bounds or price_bounds(lines)
     return (
@@ -200,11 +202,18 @@ def clean_transactions(raw: DataFrame, bounds: PriceBounds | None = None) -> Dat
         .where(bounds.admit(F.col("unit_price")))
         .transform(normalize_ids)
         .transform(parse_invoice_dates)
-        .transform(line_amount)
-        .transform(calendar_features)
     )
 
 
+def clean_transactions(raw: DataFrame, bounds: PriceBounds | None = None) -> DataFrame:
+    """Apply the five rules, normalize the ids and add the amount and calendar columns.
+
+    ``bounds`` default to those of ``raw`` itself. With given bounds this is a plain filter and
+    projection, and works on a stream. Text dates are parsed only on the lines that are kept.
+    """
+    return kept_lines(raw, bounds).transform(line_amount).transform(calendar_features)
+
+
 def distinct_sales(feed: DataFrame, bounds: PriceBounds) -> DataFrame:
     """The ``line_id`` and ``SALE_COLUMNS`` of each kept message in a stored feed, once."""
     return clean_transactions(feed, bounds).select("line_id", *SALE_COLUMNS).distinct()

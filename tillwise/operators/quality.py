@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.distributed.workspace import materialize
-from tillwise.functions.money import line_total, money_as_double
+from tillwise.functions.money import money_as_double, split_total
 from tillwise.functions.numeric import percent, ratio, sum_or_zero
 from tillwise.functions.times import month_label, month_start
 from tillwise.operators import cleaning
@@ -135,15 +135,15 @@ def cleaning_audit_by_month(raw: DataFrame, bounds: PriceBounds | None = None) -
 
     The price bounds are those of the whole table. Undated lines form one null month.
     """
-    price = F.col("unit_price")
-    amount = F.when(F.abs(price) < float("inf"), line_total(F.col("quantity"), price))
+    exact, outsized = split_total(F.col("quantity"), F.col("unit_price"))
+    amount = sum_or_zero(exact).cast("double") + sum_or_zero(outsized)
     counts = (
         cleaning.parse_invoice_dates(raw)
         .groupBy(
             month_start(F.col("invoice_date")).alias("month"),
             cleaning_outcome(bounds or cleaning.price_bounds(raw)).alias("outcome"),
         )
-        .agg(F.count("*").alias("line_count"), sum_or_zero(amount).cast("double").alias("amount"))
+        .agg(F.count("*").alias("line_count"), amount.alias("amount"))
     )
     return counts.select(
         month_label(F.col("month")).alias("year_month"),

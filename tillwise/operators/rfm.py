@@ -65,6 +65,15 @@ def with_recency(totals: DataFrame, snapshot: datetime | str | None = None) -> D
     return totals.withColumns({"snapshot": moment, "recency": recency})
 
 
+def purchase_totals() -> list[Column]:
+    """The aggregates ``last_purchase``, ``frequency`` and ``monetary`` of a customer's lines."""
+    return [
+        F.max("invoice_date").alias("last_purchase"),
+        F.count_distinct("invoice_no").alias("frequency"),
+        F.sum("total_amount").alias("monetary"),
+    ]
+
+
 def rfm_metrics(
     clean: DataFrame, snapshot: datetime | str | None = None, by: str | None = None
 ) -> DataFrame:
@@ -76,11 +85,7 @@ def rfm_metrics(
     invoice, which spreads even a reseller over all tasks.
     """
     keys = [by, "customer_id"] if by else ["customer_id"]
-    totals = clean.groupBy(*keys).agg(
-        F.max("invoice_date").alias("last_purchase"),
-        F.count_distinct("invoice_no").alias("frequency"),
-        F.sum("total_amount").alias("monetary"),
-    )
+    totals = clean.groupBy(*keys).agg(*purchase_totals())
     return with_recency(totals, snapshot).select(*keys, "snapshot", "last_purchase", *METRICS)
 
 

@@ -2,10 +2,11 @@
 
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.distributed.workspace import materialize, side_by_side
+from tillwise.functions.money import split_total
 from tillwise.functions.numeric import sum_or_zero
 from tillwise.operators import cleaning, rfm
 from tillwise.operators.cleaning import PriceBounds
@@ -15,27 +16,41 @@ from tillwise.operators.segments import headcount
 _ANY_FINITE_PRICE = PriceBounds(0.0, sys.float_info.max)
 
 
+def _segmentation(raw: DataFrame, side: str, bounds: PriceBounds | None) -> DataFrame:
+    """Each customer's segment and both parts of their spend, in columns named after ``side``."""
+    exact, outsized = split_total(F.col("quantity"), F.col("unit_price"))
+    totals = (
+        cleaning.kept_lines(raw, bounds)
+        .withColumn("total_amount", exact)
+        .groupBy("customer_id")
+        .agg(*rfm.purchase_totals(), F.sum(outsized).alias("outsized"))
+        .withColumn("exact", F.col("monetary"))
+        .withColumn("monetary", F.expr("double(exact) + outsized"))
+    )
+    return rfm.score_and_segment(rfm.with_recency(totals)).select(
+        "customer_id",
+        F.coalesce("segment", F.lit(rfm.UNSCORED)).alias(f"{side}_segment"),
+        *[F.col(part).alias(f"{side}_{part}") for part in ("exact", "outsized")],
+    )
+
+
 def price_trim_sensitivity(raw: DataFrame) -> DataFrame:
     """Customers and revenue for each pair of a segment with the price trim and one without it."""
 
-    def segmentation(side: str, bounds: PriceBounds | None) -> DataFrame:
-        return rfm.customer_segments(cleaning.clean_transactions(raw, bounds)).select(
-            "customer_id",
-            F.coalesce("segment", F.lit(rfm.UNSCORED)).alias(f"{side}_segment"),
-            F.col("monetary").alias(f"{side}_revenue"),
-        )
+    def revenue(side: str) -> Column:
+        exact, outsized = sum_or_zero(f"{side}_exact"), sum_or_zero(f"{side}_outsized")
+        return (exact.cast("double") + outsized).alias(f"{side}_revenue")
 
     trimmed, untrimmed = side_by_side(
         raw.sparkSession,
-        lambda: segmentation("trimmed", None),
-        lambda: segmentation("untrimmed", _ANY_FINITE_PRICE),
+        lambda: _segmentation(raw, "trimmed", None),
+        lambda: _segmentation(raw, "untrimmed", _ANY_FINITE_PRICE),
     )
-    revenues = ("trimmed_revenue", "untrimmed_revenue")
     return (
         untrimmed.join(trimmed, "customer_id", "left")
         .fillna({"trimmed_segment": rfm.ABSENT})
         .groupBy("trimmed_segment", "untrimmed_segment")
-        .agg(headcount(), *[sum_or_zero(name).cast("double").alias(name) for name in revenues])
+        .agg(headcount(), revenue("trimmed"), revenue("untrimmed"))
     )
 
 

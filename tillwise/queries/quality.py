@@ -93,7 +93,7 @@ def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines with their signed amount."""
-    return money_as_double(cleaning.line_amount(invoice_lines(spark, data_dir)))
+    return cleaning.raw_line_amount(invoice_lines(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
