@@ -40,7 +40,7 @@ def test_the_filter_keeps_rows_unchanged_and_splits_each_text_once(spark, tmp_pa
     good = [(doc_id, text) for doc_id, text in odd_documents() if len((text or "").split()) >= 50]
     assert Counter(rows(kept)) == Counter(rows(documents(spark, good)))
     kept.explain("formatted")
-    assert len(re.findall(r"regexp_extract_all\(text#\d+, \[\^", capsys.readouterr().out)) == 1
+    assert len(re.findall(r"array_remove\(split\(", capsys.readouterr().out)) == 1
 
 
 def test_a_table_of_ones_own(spark):

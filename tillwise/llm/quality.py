@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import WORD, whole_row, whole_text
+from tillwise.llm.corpus import WORD, split_words, whole_row, whole_text
 
 
 class Rule(NamedTuple):
@@ -48,18 +48,20 @@ _SYMBOL = "[#*$%&|<>]"
 _BULLET_START = r"\A\s*[-*•‣◦▪]\s"
 
 
-def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    """The elements of an array, sorted by ``key``, whose key another element has too."""
+def _twin_places(
+    ordered: Column, key: Callable[[Column], Column], place: Callable[[Column], Column]
+) -> Column:
+    """The ``place`` of each element of an array, sorted by ``key``, whose key another has too."""
 
-    def twins(items: Column) -> Column:
-        def has_twin(item: Column, index: Column) -> Column:
-            before, after = key(F.get(items, index - 1)), key(F.get(items, index + 1))
-            return (key(item) == before) | (key(item) == after)
+    def if_equal(item: Column, following: Column) -> Column:
+        both = F.array(place(item), place(following))
+        return F.when(key(item) == key(following), both).otherwise(F.array())
 
-        return F.filter(items, has_twin)
+    def twins(items: Column) -> Column:
+        return F.flatten(F.zip_with(items, F.slice(items, 2, F.size(items)), if_equal))
 
-    # As a lambda's argument, the array is sorted once and not again for every element.
-    return F.transform(F.array(ordered), twins)[0]
+    # As a lambda's argument, the array is sorted once and not again for every use.
+    return F.array_distinct(F.transform(F.array(ordered), twins)[0])
 
 
 def _sorted_windows(words: Column) -> Column:
@@ -75,14 +77,18 @@ def _sorted_windows(words: Column) -> Column:
 def _repeat_words(words: Column, windows: Column) -> Column:
     """How many words lie in a repeated window. Those with equal hashes are compared as text."""
 
-    def spelled(window: Column) -> Column:
-        at = window.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+    def spelled(at: Column) -> Column:
         phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
         return F.struct(phrase.alias("phrase"), at.alias("at"))
 
-    suspects = _with_twins(windows, lambda window: F.shiftright(window, _PLACE_BITS))
-    repeated = _with_twins(F.sort_array(F.transform(suspects, spelled)), lambda each: each.phrase)
-    covered = F.transform(repeated, lambda window: F.sequence(window.at, window.at + 2))
+    suspects = _twin_places(
+        windows,
+        key=lambda window: F.shiftright(window, _PLACE_BITS),
+        place=lambda window: window.bitwiseAND(2**_PLACE_BITS - 1).cast("int"),
+    )
+    phrases = F.sort_array(F.transform(suspects, spelled))
+    repeated = _twin_places(phrases, key=lambda each: each.phrase, place=lambda each: each.at)
+    covered = F.transform(repeated, lambda at: F.array(at, at + 1, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
@@ -114,7 +120,7 @@ def _measure(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     # A filter is not pushed through a generator, where it would split the text again for each use.
     return (
         docs.select(whole_row(), whole_text())
-        .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
+        .withColumn("words", split_words(text))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
         .withColumn("windows", _sorted_windows(words))
         .select("row", F.inline(F.array(F.struct(*named))))
