@@ -1,6 +1,10 @@
 """Templates of recurring lines, on a corpus that is worked out by hand."""
 
+import random
 from collections import Counter
+from itertools import product
+
+import pytest
 
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import rows
@@ -8,6 +12,20 @@ from tillwise.llm.line_templates import TemplateTree, remove_template_lines
 
 NAMES = "ana ben cleo dev eli fay".split()
 
+# The names and bylines are made up for these tests.
+MANY_NAMES = ["".join(letters) for letters in product("BDFGHKLMNP", "aeiou", "klmnrs")]
+BYLINE = "Posted by {} {} in the general discussion forum of this site"
+
+
+def bylines(template, count, names=MANY_NAMES):
+    chance = random.Random(template)
+    return [template.format(*chance.choices(names, k=2)) for _ in range(count)]
+
+
+def removal_from(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return remove_template_lines(docs)
+
 
 def test_recurring_templates_go_and_all_other_lines_stay(spark):
     records, expected = [], []
@@ -36,3 +54,31 @@ def test_odd_rows_and_a_footer_at_the_very_end(spark):
         [(n, text or "", len(text.split("\n")) if text else 0, 0) for n, text in odd_documents()]
         + [(None, "", 1, 1), (None, "", 1, 1), (9009, long_text, 3001, 1)]
     )
+
+
+@pytest.mark.parametrize("count", [100, 10_000])
+def test_fields_whose_values_repeat_are_masked_in_a_corpus_of_any_size(spark, count):
+    found = removal_from(spark, bylines(BYLINE, count))
+    assert found.documents.where("text = ''").count() == count
+    assert rows(found.templates) == [(BYLINE.format("<*>", "<*>"), count, count)]
+
+
+def test_rare_templates_are_found_beside_a_frequent_one_with_the_same_values(spark):
+    rare = "Posted by {} {} on a small board that few people read"
+    guests = "Posted by {} {} as guest without signing up for anything"
+    own = [f"Posted by {prose(10, n)}" for n in range(20)]
+    by_guests = [guests.format(name, name) for name in NAMES] + bylines(guests, 1)
+    found = removal_from(spark, bylines(BYLINE, 6000) + bylines(rare, 6) + by_guests + own)
+    assert sorted(text for _, text, *_ in rows(found.documents) if text) == sorted(own)
+    assert sorted(rows(found.templates)) == [
+        (template.format("<*>", "<*>"), count, count)
+        for template, count in [(guests, 7), (BYLINE, 6000), (rare, 6)]
+    ]
+
+
+def test_templates_are_found_if_their_values_outnumber_each_of_them(spark):
+    templates = ["Posted by {} {} " + " ".join([name] * 8) for name in MANY_NAMES]
+    texts = [line for each in templates for line in bylines(each, 6, MANY_NAMES[:100])]
+    assert sorted(rows(removal_from(spark, texts).templates)) == [
+        (template.format("<*>", "<*>"), 6, 6) for template in templates
+    ]

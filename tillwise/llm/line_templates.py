@@ -2,12 +2,18 @@
 
 Templates come from a parse tree of fixed depth, as in Drain (He et al. 2017). A line's path is its
 number of tokens and then its leading tokens, with every token that holds a digit masked. Within a
-leaf, a token that too few lines have in the same place is a variable field and is masked too.
+leaf, tokens are counted per place. A line's most used tokens are its constants, and those used less
+are variable fields and are masked too, however often their values come up in a large corpus.
 Deciding that by counts makes the tree independent of the order of the lines, and lets a leaf with
 a third of all lines spread over all tasks.
+
+Templates that share a leaf add to each other's counts, so a field's value can outnumber the
+constants of a rarer template. The lines that are left over are therefore counted again, among
+fewer and fewer others, until no group of them could hold a template.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillwise.distributed.joins import look_up
 from tillwise.distributed.workspace import spill
+from tillwise.functions.evaluation import with_costly_columns
 from tillwise.llm.corpus import WORD, document_key, whole_text
 
 WILDCARD = "<*>"
@@ -24,8 +31,9 @@ WILDCARD = "<*>"
 class TemplateTree:
     """The depth of the tree, and when a line is generalized and dropped.
 
-    A line takes its leaf's template if at least ``min_agreement`` of its tokens are common there,
-    and not all of those are masked. Any other line is its own template. A token is common, and a
+    A line is generalized if at least ``min_agreement`` of its tokens are common in its leaf, and
+    not all of those are masked. It keeps the most used ones that make up that share and include a
+    word, and all that tie with them. Any other line is its own template. A token is common, and a
     template recurs, from ``min_documents`` lines and documents on.
     """
 
@@ -49,21 +57,30 @@ def _tokens() -> Column:
     return F.regexp_extract_all("line", F.lit(WORD), 0)
 
 
-def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``key``, ``number``, ``line`` and ``leaf`` of the lines whose leaf could hold a template."""
+def _digest(name: str) -> Column:
+    return F.unhex(F.md5(name))
+
+
+def _lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``key``, ``number``, ``line`` and ``leaf`` of the lines that are not blank."""
     path = F.transform(F.slice("tokens", 1, tree.leading_tokens), _masked)
-    lines = (
+    return (
         texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.col("line").rlike(WORD))
         .withColumn("tokens", _tokens())
         .select("key", "number", "line", F.xxhash64(F.size("tokens"), path).alias("leaf"))
     )
+
+
+def _in_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines whose leaf could hold a recurring template, each with its ``digest``."""
     busy = spill(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
-    return spill(look_up(lines, busy.select("leaf"), "leaf").distinct())
+    kept = spill(look_up(lines, busy.select("leaf"), "leaf").distinct())
+    return kept.withColumn("digest", _digest("line"))
 
 
 def _templates_by_line(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each distinct line's ``digest`` and ``template``."""
+    """Each generalized line's ``digest`` and ``template``, and its rarest constant, ``branch``."""
     fields = (
         spill(lines.groupBy("leaf", "digest", "line").count())
         .withColumn("tokens", _tokens())
@@ -73,21 +90,98 @@ def _templates_by_line(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .withColumn("field", F.xxhash64("leaf", "place", "token"))
     )
     uses = fields.groupBy("field").agg(F.sum("count").alias("uses"))
-    common = spill(uses.where(F.col("uses") >= tree.min_documents).select("field"))
+    common = spill(uses.where(F.col("uses") >= tree.min_documents))
+    generalized = (
+        look_up(fields, common, "field")
+        .groupBy("digest", "size")
+        .agg(F.expr("sort_array(collect_list((place, token, uses, field))) AS common"))
+        .where(F.size("common") / F.col("size") >= tree.min_agreement)
+        .where(F.exists("common.token", lambda token: token != WILDCARD))
+    )
+    agreeing = F.filter(
+        F.sort_array("common.uses", asc=False),
+        lambda _, index: (index + 1) / F.col("size") >= tree.min_agreement,
+    )
+    words = F.filter("common", lambda token: token.token != WILDCARD)
+    support = F.least(F.array_max(agreeing), F.array_max(words.uses))
     # Each common token brings the wildcards that stand between it and the one before.
     gap = "token.place - coalesce(get(common, index - 1).place, -1) - 1"
     spelled = f"transform(common, (token, index) -> repeat('{WILDCARD} ', {gap}) || token.token)"
     rest = f"repeat(' {WILDCARD}', size - 1 - element_at(common, -1).place)"
     return (
-        look_up(fields, common, "field")
-        .groupBy("digest", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("common"))
-        .where(F.size("common") / F.col("size") >= tree.min_agreement)
-        .where(F.exists("common.token", lambda token: token != WILDCARD))
-        .selectExpr("digest", f"array_join({spelled}, ' ') || {rest} AS template")
+        with_costly_columns(generalized, {"support": support})
+        .withColumn("common", F.filter("common", lambda token: token.uses >= F.col("support")))
+        .selectExpr(
+            "digest",
+            f"array_join({spelled}, ' ') || {rest} AS template",
+            "array_min(transform(common, each -> (each.uses, each.field))).field AS branch",
+        )
     )
 
 
+def _recurring(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``leaf`` and ``kind`` of each template that recurs, and which places are ``variable``."""
+    variable = F.transform(F.split("template", " "), lambda token: token == WILDCARD)
+    return (
+        parsed.groupBy("leaf", "kind", "template")
+        .agg(F.count_distinct("key").alias("n_documents"))
+        .where(F.col("n_documents") >= tree.min_documents)
+        .select("leaf", "kind", variable.alias("variable"))
+    )
+
+
+def _with_fitting_template(lines: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Add the first recurring ``template`` whose constants a line has, or null if there is none."""
+    shapes = spill(recurring.where(F.array_contains("variable", True)).drop("kind").distinct())
+    masked = F.zip_with(
+        _tokens(), "variable", lambda token, variable: F.when(variable, WILDCARD).otherwise(token)
+    )
+    tried = (
+        look_up(lines, shapes, "leaf")
+        .select("digest", F.array_join(masked, " ").alias("template"))
+        .withColumn("kind", _digest("template"))
+    )
+    fitting = look_up(tried, recurring.select("kind"), "kind")
+    first = spill(fitting.groupBy("digest").agg(F.min("template").alias("template")))
+    return look_up(lines, first, "digest", how="left")
+
+
+def _sift(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """Count once, and return the lines of recurring templates and the lines to count again.
+
+    A leaf goes on without the lines that were found in it, or if there are none, is split by its
+    lines' rarest constants. It ends once neither makes it smaller.
+    """
+    parsed = (
+        look_up(lines, spill(_templates_by_line(lines, tree)), "digest", how="left")
+        .withColumn("template", F.coalesce("template", "line"))
+        .withColumn("kind", _digest("template"))
+    )
+    recurring = spill(_recurring(parsed, tree))
+    judged = look_up(parsed, recurring.selectExpr("kind", "true AS recurs"), "kind", how="left")
+    judged = spill(judged.where("recurs OR branch IS NOT NULL"))
+    others = _with_fitting_template(judged.where("recurs IS NULL").drop("template"), recurring)
+    found = judged.where("recurs").unionByName(others.where("template IS NOT NULL"))
+    shrinking = spill(
+        judged.groupBy("leaf")
+        .agg(F.expr("any(recurs) AS thinned"), F.expr("min(branch) < max(branch) AS splits"))
+        .where("thinned OR splits")
+    )
+    left = look_up(others.where("template IS NULL"), shrinking, "leaf").selectExpr(
+        "key", "number", "line", "IF(thinned, leaf, branch) AS leaf"
+    )
+    return found.select("key", "number", "template"), _in_busy_leaves(left, tree)
+
+
+def _recurring_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``key``, ``number`` and ``template`` of every line whose template recurs."""
+    lines, parts = _in_busy_leaves(_lines(texts, tree), tree), []
+    while not parts or not lines.isEmpty():
+        found, lines = _sift(lines, tree)
+        parts.append(found)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def staying(lines: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -109,24 +203,11 @@ def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree())
     stays empty, and columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select(document_key(), whole_text())
-    lines = _lines_in_busy_leaves(texts, tree).withColumn("digest", F.unhex(F.md5("line")))
-    templates = spill(_templates_by_line(lines, tree))
-    parsed = look_up(lines, templates, "digest", how="left").selectExpr(
-        "key",
-        "number",
-        "coalesce(template, line) AS template",
-        "coalesce(unhex(md5(template)), digest) AS digest",
-    )
-    recurring = spill(
-        parsed.groupBy("digest", "template")
-        .agg(F.count_distinct("key").alias("n_documents"), F.count("*").alias("n_lines"))
-        .where(F.col("n_documents") >= tree.min_documents)
-    )
-    dropped = spill(
-        look_up(parsed.drop("template"), recurring.select("digest"), "digest")
-        .groupBy("key")
-        .agg(F.collect_list("number").alias("dropped"))
+    found = _recurring_lines(texts, tree)
+    templates = found.groupBy("template").agg(
+        F.count_distinct("key").alias("n_documents"), F.count("*").alias("n_lines")
     )
+    dropped = spill(found.groupBy("key").agg(F.collect_list("number").alias("dropped")))
     text, numbers = F.col("text"), F.col("dropped")
     documents = look_up(texts, dropped, "key", how="left").select(
         "key.doc_id",
@@ -134,4 +215,4 @@ def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree())
         F.expr("bigint(IF(text = '', 0, size(split(text, '\\n')))) AS n_lines"),
         F.expr("bigint(coalesce(array_size(dropped), 0)) AS n_dropped"),
     )
-    return LineRemoval(documents, recurring.drop("digest"))
+    return LineRemoval(documents, templates)
