@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from tests.llm.corpora import documents, odd_documents, prose
+from tests.llm.corpora import documents, edited, odd_documents, prose
 from tests.support import rows
 from tillwise.llm.line_templates import TemplateTree, remove_template_lines
 
@@ -82,3 +82,18 @@ def test_templates_are_found_if_their_values_outnumber_each_of_them(spark):
     assert sorted(rows(removal_from(spark, texts).templates)) == [
         (template.format("<*>", "<*>"), 6, 6) for template in templates
     ]
+
+
+def test_a_long_line_goes_from_two_documents_on_unless_they_are_copies(spark):
+    footers = {count: f"{prose(8, count)} {{}}" for count in (2, 3, 4)}
+    bodies = {(count, n): prose(6, (count, n)) for count in footers for n in range(count)}
+    footed = [f"{body}\n{footers[count].format(n)}" for (count, n), body in bodies.items()]
+    short = [f"{prose(30, f'short {n}')}\n{prose(7, 'short')}" for n in range(4)]
+    first, second = prose(20, "first"), prose(80, "second")
+    near_copies = [f"{first}\n{edited(second, 3, n)}" for n in range(3)]
+    staying = short + near_copies + [prose(40, "copied")] * 4
+    found = removal_from(spark, footed + staying)
+    assert [text for _, text, *_ in sorted(rows(found.documents))] == [*bodies.values(), *staying]
+    assert set(rows(found.templates)) == {
+        (footer.format("<*>"), count, count) for count, footer in footers.items()
+    }

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillwise.distributed.joins import look_up
 from tillwise.distributed.workspace import spill
 from tillwise.functions.evaluation import with_costly_columns
-from tillwise.llm.corpus import WORD, document_key, whole_text
+from tillwise.llm.corpus import WORD, document_key, split_words, whole_text
 
 WILDCARD = "<*>"
 
@@ -35,11 +35,18 @@ class TemplateTree:
     not all of those are masked. It keeps the most used ones that make up that share and include a
     word, and all that tie with them. Any other line is its own template. A token is common, and a
     template recurs, from ``min_documents`` lines and documents on.
+
+    A line with ``long_line_words`` unmasked tokens does not repeat by chance, so it recurs from
+    ``min_long_line_documents`` on, unless those are all copies of each other. Two texts are copies
+    if, apart from that line, ``copy_share`` of the shorter one's word pairs are in the other too.
     """
 
     leading_tokens: int = 2
     min_agreement: float = 0.7
     min_documents: int = 5
+    long_line_words: int = 8
+    min_long_line_documents: int = 2
+    copy_share: float = 0.5
 
 
 class LineRemoval(NamedTuple):
@@ -72,9 +79,9 @@ def _lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _in_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines whose leaf could hold a recurring template, each with its ``digest``."""
-    busy = spill(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
+def _in_busy_leaves(lines: DataFrame, least: int) -> DataFrame:
+    """The lines whose leaf has ``least`` lines or more, each with its ``digest``."""
+    busy = spill(lines.groupBy("leaf").count().where(F.col("count") >= least))
     kept = spill(look_up(lines, busy.select("leaf"), "leaf").distinct())
     return kept.withColumn("digest", _digest("line"))
 
@@ -170,16 +177,85 @@ def _sift(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     left = look_up(others.where("template IS NULL"), shrinking, "leaf").selectExpr(
         "key", "number", "line", "IF(thinned, leaf, branch) AS leaf"
     )
-    return found.select("key", "number", "template"), _in_busy_leaves(left, tree)
+    return found.select("key", "number", "template"), _in_busy_leaves(left, tree.min_documents)
+
+
+def _with_masked_tokens(frame: DataFrame, name: str) -> DataFrame:
+    text = F.col(name)
+    tokens = split_words(text)
+    masked = F.when(text.rlike("[0-9]"), F.transform(tokens, _masked)).otherwise(tokens)
+    return with_costly_columns(frame, {"tokens": masked})
+
+
+def _word_pairs() -> Column:
+    firsts, seconds = (F.slice("tokens", start, F.size("tokens") - 1) for start in (1, 2))
+    return F.array_distinct(F.zip_with(firsts, seconds, lambda one, other: F.xxhash64(one, other)))
+
+
+def _overlaps(couples: DataFrame, texts: DataFrame) -> DataFrame:
+    """For text hashes ``one`` and ``other``, the word pairs ``shared`` and in the ``shorter``."""
+    wanted = spill(couples.selectExpr("explode(array(one, other)) AS text_hash").distinct())
+    needed = look_up(texts.select("key.text_hash", "text"), wanted, "text_hash").distinct()
+    tokenized = _with_masked_tokens(needed, "text")
+    pairs = spill(tokenized.select("text_hash", _word_pairs().alias("pairs")))
+    both = look_up(couples.distinct(), pairs.toDF("one", "of_one"), "one")
+    return look_up(both, pairs.toDF("other", "of_other"), "other").selectExpr(
+        "one",
+        "other",
+        "size(array_intersect(of_one, of_other)) AS shared",
+        "least(size(of_one), size(of_other)) AS shorter",
+    )
+
+
+def _long_lines_of_few_documents(
+    lines: DataFrame, texts: DataFrame, tree: TemplateTree
+) -> DataFrame:
+    """The long lines that recur in fewer than ``min_documents``, which bounds their couples."""
+    long_lines = spill(
+        _with_masked_tokens(lines, "line")
+        .where(F.size(F.array_remove("tokens", WILDCARD)) >= tree.long_line_words)
+        .select("key", "number", F.array_join("tokens", " ").alias("template"))
+        .withColumn("kind", _digest("template"))
+    )
+    few = spill(
+        long_lines.groupBy("kind")
+        .agg(
+            F.count_distinct("key").alias("n_documents"),
+            F.expr("min(key.text_hash) < max(key.text_hash) AS texts_differ"),
+        )
+        .where(F.col("n_documents").between(tree.min_long_line_documents, tree.min_documents - 1))
+        .where("texts_differ")
+        .select("kind")
+    )
+    couples = spill(
+        look_up(long_lines, few, "kind")
+        .withColumn("tokens", F.split("template", " "))
+        .groupBy("kind", F.size(_word_pairs()).alias("own"))
+        .agg(F.collect_set("key.text_hash").alias("texts"))
+        .withColumn("one", F.explode("texts"))
+        .select("kind", "own", "one", F.explode("texts").alias("other"))
+        .where("one < other")
+    )
+    unrelated = spill(
+        couples.join(spill(_overlaps(couples.select("one", "other"), texts)), ["one", "other"])
+        .where(F.expr("shared - own") < tree.copy_share * F.expr("shorter - own"))
+        .select("kind")
+        .distinct()
+    )
+    return look_up(long_lines, unrelated, "kind").drop("kind")
 
 
 def _recurring_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """``key``, ``number`` and ``template`` of every line whose template recurs."""
-    lines, parts = _in_busy_leaves(_lines(texts, tree), tree), []
+    least = min(tree.min_documents, tree.min_long_line_documents)
+    repeatable = _in_busy_leaves(_lines(texts, tree), least).drop("digest")
+    lines, parts = _in_busy_leaves(repeatable, tree.min_documents), []
     while not parts or not lines.isEmpty():
         found, lines = _sift(lines, tree)
         parts.append(found)
-    return reduce(DataFrame.unionByName, parts)
+    frequent = reduce(DataFrame.unionByName, parts)
+    rare = _long_lines_of_few_documents(repeatable, texts, tree)
+    return frequent.unionByName(rare.join(frequent, ["key", "number"], "left_anti"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
