@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import asks, assert_same_rows, at, frame, line, rows
@@ -102,3 +103,21 @@ def test_one_customer_teaches_what_they_did_in_training(spark, days_ago, probabi
     clean = cleaning.clean_transactions(frame(spark, "invoice_lines", records), PriceBounds(1, 9))
     assert prediction.repurchase_model(clean).first().probability == probability
     assert prediction.future_spend_model(clean).first()[-1] == pytest.approx(log_spend)
+
+
+def test_customers_are_scored_in_a_session_that_has_observed_a_metric(spark):
+    session, seen = spark.newSession(), Observation()
+    session.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    today, days_ago = at("2024-12-01"), {"regular": [210, 190, 120, 100, 0], "gone": [300]}
+    records = [
+        line(customer_id=name, invoice_no=str(days), invoice_date=today - timedelta(days))
+        for name, purchases in days_ago.items()
+        for days in purchases
+    ]
+    clean = cleaning.clean_transactions(frame(session, "invoice_lines", records), PriceBounds(1, 9))
+    scored = prediction.repurchase_model(clean)
+    probability = dict(rows(scored.select("customer_id", "probability")))
+    assert 0 < probability["gone"] < 0.5 < probability["regular"] < 1
+    gains = prediction.repurchase_gains(scored, bands=2)
+    assert rows(gains.select("band", "customers", "repurchasers")) == [(1, 1, 1), (2, 1, 0)]

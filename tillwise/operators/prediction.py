@@ -6,7 +6,7 @@ horizon. The others predict the last one, so that every prediction comes with it
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +43,11 @@ def _with_probability(examples: DataFrame, targets: DataFrame) -> DataFrame:
     if rate in (None, 0, 1):
         return targets.withColumn("probability", F.lit(0.5 if rate is None else rate))
     model = LogisticRegression(regParam=_RIDGE, tol=1e-4, predictionCol="").fit(labelled)
-    return model.transform(targets).withColumn("probability", vector_to_array("probability")[1])
+    # ``transform`` would ship the model with its training summary, which holds the session, and
+    # a session that has ever observed a metric cannot be serialized.
+    terms = (F.expr(name) * weight for name, weight in zip(_FEATURES, model.coefficients.tolist()))
+    log_odds = sum(terms, F.lit(model.intercept))
+    return targets.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def _with_log_spend(examples: DataFrame, targets: DataFrame) -> DataFrame:
