@@ -22,9 +22,9 @@ def bylines(template, count, names=MANY_NAMES):
     return [template.format(*chance.choices(names, k=2)) for _ in range(count)]
 
 
-def removal_from(spark, texts):
+def removal_from(spark, texts, **options):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    return remove_template_lines(docs)
+    return remove_template_lines(docs, **options)
 
 
 def test_recurring_templates_go_and_all_other_lines_stay(spark):
@@ -97,3 +97,36 @@ def test_a_long_line_goes_from_two_documents_on_unless_they_are_copies(spark):
     assert set(rows(found.templates)) == {
         (footer.format("<*>"), count, count) for count, footer in footers.items()
     }
+
+
+def bylines_that_need_recounts():
+    templates = ["Posted by {} {} " + " ".join([name] * 8) for name in MANY_NAMES[:40]]
+    texts = [line for each in templates for line in bylines(each, 6, MANY_NAMES[:12])]
+    return texts + bylines(BYLINE, 600, MANY_NAMES[:12])
+
+
+def test_recounts_within_a_small_leaf_start_no_further_jobs(spark):
+    def jobs(name, texts):
+        spark.sparkContext.setJobGroup(name, "remove template lines")
+        try:
+            assert {text for _, text, *_ in rows(removal_from(spark, texts).documents)} == {""}
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    # Adaptive execution can save or add a few jobs, while one recount by all tasks takes dozens.
+    assert jobs("recounted", bylines_that_need_recounts()) < jobs("once", bylines(BYLINE, 50)) + 10
+
+
+def test_a_leaf_too_large_for_a_task_gives_the_same_result(spark):
+    texts = bylines_that_need_recounts() + [f"Posted by {prose(10, n)}" for n in range(20)]
+    texts += [f"Page\t{n} of 12\n{prose(9, n)}" for n in range(6)]
+    whole, spread = (removal_from(spark, texts, task_bytes=size) for size in (1 << 20, 2000))
+    assert sorted(rows(spread.documents)) == sorted(rows(whole.documents))
+    assert sorted(rows(spread.templates)) == sorted(rows(whole.templates))
+
+
+def test_large_ids_beside_a_null_one_count_as_documents_of_their_own(spark):
+    ids = [None, *range(2**62, 2**62 + 4)]
+    found = remove_template_lines(documents(spark, [(n, "The end") for n in ids]))
+    assert Counter(rows(found.documents)) == Counter((n, "", 1, 1) for n in ids)

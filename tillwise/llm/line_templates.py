@@ -10,21 +10,36 @@ a third of all lines spread over all tasks.
 Templates that share a leaf add to each other's counts, so a field's value can outnumber the
 constants of a rarer template. The lines that are left over are therefore counted again, among
 fewer and fewer others, until no group of them could hold a template.
+
+Lines never leave the leaf that they started in, their ``root``. A root too large for one task is
+counted by all tasks together. Any other is shuffled to one task, which does all its recounts, so
+that the number of Spark jobs does not follow the longest chain of recounts in the corpus.
 """
 
+import struct
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, partial, reduce
+from itertools import chain, groupby, islice
+from operator import attrgetter
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.distributed.joins import look_up
 from tillwise.distributed.workspace import spill
 from tillwise.functions.evaluation import with_costly_columns
-from tillwise.llm.corpus import WORD, document_key, split_words, whole_text
+from tillwise.llm.corpus import KEY_TYPE, WORD, document_key, split_words, whole_text
+from tillwise.llm.hashing import xxhash64
 
 WILDCARD = "<*>"
+TASK_BYTES = 8 << 20
+
+_BYTES_PER_ROW = 100
+_ROWS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,12 +71,20 @@ class LineRemoval(NamedTuple):
     templates: DataFrame
 
 
+class _Line(NamedTuple):
+    """A distinct line, its masked tokens, and where in the corpus it stands."""
+
+    text: str
+    masked: list[str]
+    places: list[tuple[str, int]]
+
+
 def _masked(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token)
 
 
 def _tokens() -> Column:
-    return F.regexp_extract_all("line", F.lit(WORD), 0)
+    return split_words(F.col("line"))
 
 
 def _digest(name: str) -> Column:
@@ -80,10 +103,9 @@ def _lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _in_busy_leaves(lines: DataFrame, least: int) -> DataFrame:
-    """The lines whose leaf has ``least`` lines or more, each with its ``digest``."""
+    """The lines whose leaf has ``least`` lines or more."""
     busy = spill(lines.groupBy("leaf").count().where(F.col("count") >= least))
-    kept = spill(look_up(lines, busy.select("leaf"), "leaf").distinct())
-    return kept.withColumn("digest", _digest("line"))
+    return spill(look_up(lines, busy.select("leaf"), "leaf").distinct())
 
 
 def _templates_by_line(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -159,14 +181,15 @@ def _sift(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     A leaf goes on without the lines that were found in it, or if there are none, is split by its
     lines' rarest constants. It ends once neither makes it smaller.
     """
+    lines = lines.withColumn("digest", _digest("line"))
     parsed = (
         look_up(lines, spill(_templates_by_line(lines, tree)), "digest", how="left")
         .withColumn("template", F.coalesce("template", "line"))
         .withColumn("kind", _digest("template"))
     )
     recurring = spill(_recurring(parsed, tree))
-    judged = look_up(parsed, recurring.selectExpr("kind", "true AS recurs"), "kind", how="left")
-    judged = spill(judged.where("recurs OR branch IS NOT NULL"))
+    kinds = recurring.selectExpr("kind", "true AS recurs").distinct()
+    judged = spill(look_up(parsed, kinds, "kind", how="left").where("recurs OR branch IS NOT NULL"))
     others = _with_fitting_template(judged.where("recurs IS NULL").drop("template"), recurring)
     found = judged.where("recurs").unionByName(others.where("template IS NOT NULL"))
     shrinking = spill(
@@ -175,7 +198,7 @@ def _sift(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
         .where("thinned OR splits")
     )
     left = look_up(others.where("template IS NULL"), shrinking, "leaf").selectExpr(
-        "key", "number", "line", "IF(thinned, leaf, branch) AS leaf"
+        "key", "number", "line", "root", "IF(thinned, leaf, branch) AS leaf"
     )
     return found.select("key", "number", "template"), _in_busy_leaves(left, tree.min_documents)
 
@@ -187,6 +210,119 @@ def _with_masked_tokens(frame: DataFrame, name: str) -> DataFrame:
     return with_costly_columns(frame, {"tokens": masked})
 
 
+def _generalized(line: _Line, uses: Counter, tree: TemplateTree) -> tuple[str, list[int]]:
+    """One line's template and its rarest constants' places, as in ``_templates_by_line``."""
+    counts = list(map(uses.get, enumerate(line.masked)))
+    ranked = enumerate(sorted(counts, reverse=True), 1)
+    agreeing = (count for rank, count in ranked if rank / len(counts) >= tree.min_agreement)
+    words = (count for count, token in zip(counts, line.masked) if token != WILDCARD)
+    support = min(next(agreeing, 0), max(words, default=0))
+    if support < tree.min_documents:
+        return line.text, []
+    tokens = [token if count >= support else WILDCARD for count, token in zip(counts, line.masked)]
+    return " ".join(tokens), [at for at, count in enumerate(counts) if count == support]
+
+
+@lru_cache(maxsize=1 << 14)
+def _field(leaf: int, place: int, token: str) -> int:
+    return xxhash64(struct.pack("<q", leaf), struct.pack("<i", place), token.encode())
+
+
+def _fitting_template(line: _Line, shapes: set[frozenset], recurring: set[str]) -> str | None:
+    tokens = line.text.encode().split()
+    tried = (
+        " ".join(WILDCARD if at in shape else token.decode() for at, token in enumerate(tokens))
+        for shape in shapes
+    )
+    return min(recurring.intersection(tried), default=None)
+
+
+def _count_leaf(lines: list[_Line], tree: TemplateTree) -> tuple[list[tuple], set[str]]:
+    """Each line of a leaf with its template and rarest places, and the templates that recur."""
+    uses = Counter(chain.from_iterable(enumerate(one.masked) for one in lines for _ in one.places))
+    parsed = [(line, *_generalized(line, uses, tree)) for line in lines]
+    documents = defaultdict(set)
+    for line, template, _ in parsed:
+        documents[template].update(key for key, _ in line.places)
+    return parsed, {each for each, keys in documents.items() if len(keys) >= tree.min_documents}
+
+
+def _sift_root(leaves: dict[int, list[_Line]], tree: TemplateTree) -> Iterator[tuple]:
+    """Repeat the step of ``_sift`` on the leaves of one root, until none is left."""
+    while leaves:
+        counted = {leaf: _count_leaf(lines, tree) for leaf, lines in leaves.items()}
+        recurring, leaves = set().union(*(own for _, own in counted.values())), {}
+        for leaf, (parsed, own) in counted.items():
+            shapes = {
+                frozenset(at for at, token in enumerate(template.split(" ")) if token == WILDCARD)
+                for template in own
+            } - {frozenset()}
+            thinned = any(template in recurring for _, template, _ in parsed)
+            left = defaultdict(list)
+            for line, template, rarest in parsed:
+                if rarest and template not in recurring:
+                    template = _fitting_template(line, shapes, recurring)
+                if template in recurring:
+                    yield from ((key, number, template) for key, number in line.places)
+                elif rarest:
+                    branches = (_field(leaf, at, line.masked[at]) for at in rarest)
+                    left[leaf if thinned else min(branches)].append(line)
+            if thinned or len(left) > 1:
+                for branch, lines in left.items():
+                    if sum(len(line.places) for line in lines) >= tree.min_documents:
+                        leaves[branch] = lines
+
+
+def _leaves(rows: Iterable[tuple]) -> dict[int, list[_Line]]:
+    leaves = defaultdict(dict)
+    for row in rows:
+        lines = leaves[row.leaf]
+        if row.line not in lines:
+            lines[row.line] = _Line(row.line, row.masked.split(" "), [])
+        lines[row.line].places.append((row.key, row.number))
+    return {leaf: list(lines.values()) for leaf, lines in leaves.items()}
+
+
+def _sift_roots(batches: Iterable[pd.DataFrame], tree: TemplateTree) -> Iterator[pd.DataFrame]:
+    rows = chain.from_iterable(batch.itertuples(index=False) for batch in batches)
+    roots = groupby(rows, attrgetter("root"))
+    found = chain.from_iterable(_sift_root(_leaves(own), tree) for _, own in roots)
+    while batch := list(islice(found, _ROWS_PER_BATCH)):
+        yield pd.DataFrame(batch, columns=["key", "number", "template"])
+
+
+def _sift_in_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines of recurring templates, from roots that a task can hold one at a time."""
+    # Keys pass as JSON, because pandas would round large ids that stand beside a null one.
+    return (
+        _with_masked_tokens(lines.repartition("root").sortWithinPartitions("root"), "line")
+        .withColumn("masked", F.array_join("tokens", " "))
+        .select("root", "leaf", F.to_json("key").alias("key"), "number", "line", "masked")
+        .mapInPandas(partial(_sift_roots, tree=tree), "key string, number int, template string")
+        .withColumn("key", F.from_json("key", KEY_TYPE))
+    )
+
+
+def _frequent_lines(lines: DataFrame, tree: TemplateTree, task_bytes: int) -> DataFrame:
+    """The lines whose template stands in ``min_documents`` documents or more."""
+    size = F.sum(F.octet_length("line") + _BYTES_PER_ROW)
+    lines, found, small = lines.withColumn("root", F.col("leaf")), [], []
+    while True:
+        roots = spill(
+            lines.groupBy("root")
+            .agg(F.count("*").alias("count"), (size > task_bytes).alias("large"))
+            .where(F.col("count") >= tree.min_documents)
+            .drop("count")
+        )
+        sized = look_up(lines, roots, "root")
+        small.append(sized.where("NOT large").drop("large"))
+        if roots.where("large").isEmpty():
+            found.append(_sift_in_tasks(reduce(DataFrame.unionByName, small), tree))
+            return spill(reduce(DataFrame.unionByName, found))
+        recurring, lines = _sift(spill(sized.where("large").drop("large")), tree)
+        found.append(spill(recurring))
+
+
 def _word_pairs() -> Column:
     firsts, seconds = (F.slice("tokens", start, F.size("tokens") - 1) for start in (1, 2))
     return F.array_distinct(F.zip_with(firsts, seconds, lambda one, other: F.xxhash64(one, other)))
@@ -245,15 +381,11 @@ def _long_lines_of_few_documents(
     return look_up(long_lines, unrelated, "kind").drop("kind")
 
 
-def _recurring_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+def _recurring_lines(texts: DataFrame, tree: TemplateTree, task_bytes: int) -> DataFrame:
     """``key``, ``number`` and ``template`` of every line whose template recurs."""
     least = min(tree.min_documents, tree.min_long_line_documents)
-    repeatable = _in_busy_leaves(_lines(texts, tree), least).drop("digest")
-    lines, parts = _in_busy_leaves(repeatable, tree.min_documents), []
-    while not parts or not lines.isEmpty():
-        found, lines = _sift(lines, tree)
-        parts.append(found)
-    frequent = reduce(DataFrame.unionByName, parts)
+    repeatable = _in_busy_leaves(_lines(texts, tree), least)
+    frequent = _frequent_lines(repeatable, tree, task_bytes)
     rare = _long_lines_of_few_documents(repeatable, texts, tree)
     return frequent.unionByName(rare.join(frequent, ["key", "number"], "left_anti"))
 
@@ -267,11 +399,14 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.array_join(F.transform(F.array(F.split(text, "\n")), staying)[0], "\n")
 
 
-def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> LineRemoval:
+def remove_template_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), task_bytes: int = TASK_BYTES
+) -> LineRemoval:
     """Remove every line of a recurring template, from every document that has one.
 
     ``documents`` has each row's ``doc_id``, remaining ``text``, ``n_lines`` and ``n_dropped``.
     ``templates`` has each recurring ``template`` with its ``n_documents`` and ``n_lines``.
+    A task counts at most ``task_bytes`` of lines on its own, which has no effect on the result.
 
     Lines end at a line feed, and blank ones always stay. A null text is empty and has no lines;
     texts and lines of any length are read whole. Repeated rows count as one document and get the
@@ -279,7 +414,7 @@ def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree())
     stays empty, and columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select(document_key(), whole_text())
-    found = _recurring_lines(texts, tree)
+    found = _recurring_lines(texts, tree, task_bytes)
     templates = found.groupBy("template").agg(
         F.count_distinct("key").alias("n_documents"), F.count("*").alias("n_lines")
     )
