@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tillwise.operators import cleaning, products, rfm, sales, visits
+from tests import support
+from tillwise.operators import baskets, cleaning, products, rfm, sales, visits
 from tillwise.operators.cleaning import PriceBounds
 from tillwise.sources import tables, till_exports
 
@@ -50,6 +51,23 @@ def test_customers_are_ranked_by_a_range_sort_and_not_in_one_task(clean, plan_of
     assert not any(re.search("Window|Join|SinglePartition", plan) for plan in plans)
 
 
+def test_pairs_of_products_are_counted_without_being_shuffled(spark, plan_of, monkeypatch):
+    records = [support.line(invoice_no=str(n), stock_code=code) for n in range(5) for code in "AB"]
+    raw = support.frame(spark, "invoice_lines", records)
+    clean = cleaning.clean_transactions(raw, PriceBounds(0.5, 20.0))
+    plans, checkpoint = [], type(clean).checkpoint
+
+    def explain_and_checkpoint(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(type(clean), "checkpoint", explain_and_checkpoint)
+    baskets.bought_together(clean)
+    [counting] = [plan for plan in plans if "shared_baskets" in plan]
+    steps = re.findall(r"^\(\d+\) (\w+)", counting, re.MULTILINE)
+    assert "Exchange" not in steps[steps.index("HashAggregate") :]
+
+
 def test_the_measured_funnel_scans_the_events_once(spark, data_dirs, plan_of):
     events = tables.funnel_events(spark, data_dirs["sample"])
     spark.sparkContext.setJobGroup("planning", "no job should run before the result is asked for")

@@ -272,3 +272,19 @@ def test_products_bought_together_and_offers_with_baskets_cut_into_parts(spark,
     assert_same_rows(rows(together), expected)
     offers = baskets.best_offers(lines, together)
     assert_same_rows(rows(offers), [("c", "B", "A", 2 / 3), ("d", "A", "B", 1.0)])
+
+
+def test_a_later_partner_is_offered_if_the_better_ones_are_owned(spark):
+    rules = [("A", "B", 0.9), ("A", "C", 0.8), ("A", "D", 0.5), ("B", "E", 0.5), ("F", "D", 0.6)]
+    columns = "stock_code string, partner_code string, confidence double"
+    bought = {"first": "A", "second": "AB", "tie": "ABC", "other": "ABCF", "only": "ABCE"}
+    bought["none"] = "ABCDE"
+    lines = [sale(name, None, stock_code=code) for name, codes in bought.items() for code in codes]
+    offers = baskets.best_offers(clean(spark, *lines), literal_table(spark, rules, columns))
+    assert sorted(rows(offers)) == [
+        ("first", "B", "A", 0.9),
+        ("only", "D", "A", 0.5),
+        ("other", "D", "F", 0.6),
+        ("second", "C", "A", 0.8),
+        ("tie", "D", "A", 0.5),
+    ]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.distributed.joins import look_up
+from tillwise.distributed.ranking import with_position
 from tillwise.distributed.workspace import materialize, spill
 
 PARTNERS = 10
@@ -12,27 +13,51 @@ MIN_SHARED_BASKETS = 5
 # A larger basket is cut into parts of about this many codes, which many tasks count.
 CODES_PER_PART = 256
 
+LINES_PER_TASK = 500_000
+PAIRS_PER_TASK = 4_000_000
+
+
+def _tasks(frame: DataFrame, work: str, per_task: int) -> int:
+    """How many tasks should share the sum of ``work``, and at least one for each core."""
+    total = frame.selectExpr(f"sum({work})").first()[0] or 0
+    return max(frame.sparkSession.sparkContext.defaultParallelism, total // per_task)
 
-def _shared_baskets(items: DataFrame) -> DataFrame:
-    """How many baskets hold both ``stock_code`` and ``partner_code``, the lower code first.
 
-    Baskets travel as arrays. Each task adds up its own counts before they are shuffled.
+def _items(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each basket's distinct codes, with their ``part`` if it is large.
+
+    The codes of a part are stored together, so that they are shuffled as one row from here on.
     """
-    sizes = items.groupBy("basket").agg(F.ceil(F.count("*") / CODES_PER_PART).alias("parts"))
-    parts = spill(
-        look_up(items, materialize(sizes.where("parts > 1")), "basket", how="left")
-        .groupBy("basket", F.expr("pmod(xxhash64(stock_code), parts) AS part"))
-        .agg(F.collect_list("stock_code").alias("codes"))
+    large = sizes.where(F.col("count") > CODES_PER_PART)
+    parts = F.ceil(F.col("count") / CODES_PER_PART)
+    return spill(
+        look_up(lines, large, "basket", how="left")
+        .select("basket", F.pmod(F.xxhash64("stock_code"), parts).alias("part"), "stock_code")
+        .repartition(_tasks(sizes, "count", LINES_PER_TASK), "basket", "part")
+        .distinct()
     )
-    whole = parts.where("part IS NULL").selectExpr("codes", "codes AS others")
-    cut = parts.where("part IS NOT NULL").select("basket", "codes")
+
+
+def _shared_baskets(items: DataFrame) -> DataFrame:
+    """How many baskets hold both ``product`` and ``partner``, the one with the lower number.
+
+    Each product travels with an array of its partners to the task that counts them, so no pair is
+    shuffled as a row. The best sellers have the lowest numbers, and thus the fewest partners.
+    """
+    products = F.sort_array(F.collect_list("product")).alias("products")
+    parts = spill(items.groupBy("basket", "part").agg(products))
+    whole = parts.where("part IS NULL").selectExpr("products", "products AS others")
+    cut = parts.where("part IS NOT NULL").select("basket", "products")
     tiles = cut.join(cut.toDF("basket", "others"), "basket").drop("basket")
+    tasks = _tasks(whole.union(tiles), "size(products) * size(others) DIV 2", PAIRS_PER_TASK)
     return (
-        whole.union(tiles.repartition("codes", "others"))
-        .selectExpr("explode(codes) AS stock_code", "others")
-        .selectExpr("stock_code", "explode(others) AS partner_code")
-        .where("stock_code < partner_code")
-        .groupBy("stock_code", "partner_code")
+        whole.union(tiles.repartition("products", "others"))
+        .selectExpr("explode(products) AS product", "others")
+        .selectExpr("product", "filter(others, other -> other < product) AS partners")
+        .repartition(tasks, "product")
+        .selectExpr("product", "explode_outer(partners) AS partner")
+        .where("partner IS NOT NULL")
+        .groupBy("product", "partner")
         .agg(F.count("*").alias("shared_baskets"))
     )
 
@@ -44,25 +69,26 @@ def bought_together(
 
     A basket is the set of codes on one customer's invoice. Lines without a number form none.
     """
-    items = spill(
-        clean.where("stock_code IS NOT NULL AND invoice_no != 'nan'")
-        .select(F.struct("customer_id", "invoice_no").alias("basket"), "stock_code")
-        .distinct()
+    lines = clean.where("stock_code IS NOT NULL AND invoice_no != 'nan'").select(
+        F.struct("customer_id", "invoice_no").alias("basket"), "stock_code"
     )
-    total = items.select("basket").distinct().count()
+    sizes = spill(lines.groupBy("basket").count())
+    items, total = _items(lines, sizes), sizes.count()
     counts = items.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-    frequent = materialize(counts.where(F.col("baskets") >= min_shared))
-    both_ways = "stack(2, stock_code, partner_code, partner_code, stock_code)"
+    frequent = with_position(
+        counts.where(F.col("baskets") >= min_shared), [F.desc("baskets"), "stock_code"], "product"
+    ).selectExpr("int(product) AS product", "stock_code", "baskets")
+    both_ways = "stack(2, product, partner, partner, product)"
     shared = materialize(
-        _shared_baskets(look_up(items, frequent, "stock_code", how="left_semi"))
+        _shared_baskets(look_up(items, frequent.drop("baskets"), "stock_code"))
         .where(F.col("shared_baskets") >= min_shared)
-        .selectExpr(f"{both_ways} AS (stock_code, partner_code)", "shared_baskets")
+        .selectExpr(f"{both_ways} AS (product, partner)", "shared_baskets")
     )
-    as_partner = frequent.toDF("partner_code", "partner_baskets")
+    as_partner = frequent.toDF("partner", "partner_code", "partner_baskets")
     best_first = Window.partitionBy("stock_code").orderBy(F.desc("shared_baskets"), "partner_code")
     exact = "CAST({} AS decimal(19, 0))".format
     return (
-        look_up(look_up(shared, frequent, "stock_code"), as_partner, "partner_code")
+        look_up(look_up(shared, frequent, "product"), as_partner, "partner")
         .where(f"{exact('shared_baskets')} * {total} > {exact('baskets')} * partner_baskets")
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= partners)
@@ -80,15 +106,41 @@ def bought_together(
 
 
 def best_offers(clean: DataFrame, together: DataFrame) -> DataFrame:
-    """Per customer: the partner of a product they bought that they lack, by highest confidence."""
+    """Per customer: the partner of a product they bought that they lack, by highest confidence.
+
+    Each purchase first meets only its product's best partner. The other partners can win only if
+    the customer has that one already, and are tried only if they beat the best offer so far.
+    """
     bought = spill(clean.select("customer_id", "stock_code").dropna().distinct())
-    rules = materialize(together.select("stock_code", "partner_code", "confidence"))
-    owned = bought.toDF("customer_id", "partner_code")
+    owned, pair = bought.toDF("customer_id", "partner_code"), ["customer_id", "partner_code"]
+    rule = F.struct("rank", "partner_code", "stock_code")
+    rules = materialize(
+        together.withColumn("rank", -F.col("confidence"))
+        .groupBy("stock_code")
+        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+    )
+    leading = rules.selectExpr("inline(slice(rules, 1, 1))")
+    tried = spill(
+        look_up(bought, leading, "stock_code")
+        .join(owned.withColumn("owned", F.lit(True)), pair, "left")
+        .groupBy("customer_id", F.when(F.col("owned"), F.col("stock_code")).alias("blocked"))
+        .agg(F.min(F.when(F.col("owned").isNull(), rule)).alias("best"))
+    )
+    so_far = tried.where("blocked IS NULL").drop("blocked")
+    blocked = tried.where("blocked IS NOT NULL").selectExpr("customer_id", "blocked AS stock_code")
+    others = (
+        look_up(look_up(blocked, so_far, "customer_id", how="left"), rules, "stock_code")
+        .selectExpr(
+            "customer_id",
+            "inline(filter(rules, (rule, index) -> index > 0 AND (best IS NULL OR rule < best)))",
+        )
+        .join(owned, pair, "left_anti")
+    )
     return (
-        look_up(bought, rules, "stock_code")
-        .join(owned, ["customer_id", "partner_code"], "left_anti")
+        so_far.selectExpr("customer_id", "best.*")
+        .unionByName(others)
         .groupBy("customer_id")
-        .agg(F.expr("min((-confidence AS rank, partner_code, stock_code)) AS best"))
+        .agg(F.min(rule).alias("best"))
         .selectExpr(
             "customer_id",
             "best.partner_code AS offer_code",
