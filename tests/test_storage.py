@@ -3,7 +3,9 @@
 import csv
 import io
 import random
+import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.shops import HEADER, ODD_TEXTS
 from tests.support import rows
 from tillwise.distributed.constants import literal_table
+from tillwise.functions.records import closes_quotes, ends_inside_quotes
 from tillwise.schema import INVOICE_LINES, SchemaError
 from tillwise.session import temporary_settings
 from tillwise.sources import csv_files, large_csv, tables
@@ -124,6 +127,23 @@ def test_records_are_cut_as_python_cuts_them_wherever_the_splits_fall(spark, tmp
     assert Counter(found) == Counter(expected)
 
 
+def test_lines_that_plainly_close_their_quotes_skip_the_pattern(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "ends_inside_quotes", lambda text: F.raise_error(text).isNull())
+    header = HEADER.replace("Country", '"Country"')
+    text = f'{header}\n"1","A1","CAFÉ","2","","2.5","101","É"\r\n2,A1,"A, B",2,,2.5,101,Éire'
+    lines = read_csv_text(spark, tmp_path, text).select("description", "country")
+    assert sorted(rows(lines)) == [("A, B", "Éire"), ("CAFÉ", "É")]
+
+
+def test_no_field_is_open_after_a_line_that_plainly_closes_its_quotes(spark):
+    texts = [("".join(each),) for size in range(7) for each in product('",é\r', repeat=size)]
+    text = F.col("text")
+    closing = spark.createDataFrame(texts, "text string").where(closes_quotes(text))
+    assert set(rows(closing)) == {each for each in texts if re.search(r'[^",]"[^"]*\Z', *each)}
+    still_open = ends_inside_quotes(text) | ends_inside_quotes(F.concat(F.lit('"'), text))
+    assert closing.where(still_open).isEmpty()
+
+
 def test_an_over_long_record_fails_whichever_columns_are_read(spark, tmp_path):
     lines = read_csv_text(spark, tmp_path, f"{HEADER}\n1,A,MUG,1,1/2/2024 9:15,4,75,101,France")
     for action in (lines.collect, lines.select("invoice_no").collect, lines.count):

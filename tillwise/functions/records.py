@@ -26,6 +26,18 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(_ENDS_IN_OPEN_FIELD)
 
 
+def closes_quotes(line: Column) -> Column:
+    """Whether a line's last quote follows ordinary text, so that no field can be open after it.
+
+    Such a quote ends a quoted field or is itself ordinary, whatever comes before it. This looks at
+    the line's end alone and takes a fraction of the time of ``ends_inside_quotes``.
+    """
+    tail = F.substring_index(line, '"', -1)
+    cut = F.octet_length(line) - F.octet_length(tail)
+    before = F.substring(line.cast("binary"), cut - 1, 1)
+    return (cut > 1) & ~before.isin(F.lit(b","), F.lit(b'"'))
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields, still in their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
