@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_documents, prose
@@ -38,6 +39,50 @@ def test_short_windows_without_any_broadcast(spark, monkeypatch):
     assert_as_brute_force(spark, [(n, prose(40, n)) for n in range(30)], min_bytes=11)
 
 
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    # Made up for the test: 256 kB of digests, a character of its own and a passage that all share.
+    digests = "array_join(transform(sequence(1, 4096), n -> sha2(concat(id, '/', n), 256)), '')"
+    text = F.concat(F.expr(digests), F.expr("chr(48 + id)"), F.lit(prose(150, "shared")[:500]))
+    docs = spark.range(64, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    passed, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(docs).mapInArrow
+
+    def measured(batch):
+        passed.add(batch.nbytes)
+        oversized.add(int(batch.nbytes > 5 << 20))
+        return batch
+
+    def measuring(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(measured, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", measuring)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = remove_repeated_spans(docs).select("spans").collect()
+    assert [list(map(tuple, row.spans)) for row in found] == [[(262_145, 262_645)]] * 64
+    assert passed.value > 32 << 20
+    assert oversized.value == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == usual
+
+
+def test_rows_that_do_not_repeat_are_shuffled_once_to_be_cut_up(
+    spark, many_partitions, monkeypatch, capsys
+):
+    records = [(n, f"{prose(30, n)} {prose(90, 'shared')}") for n in range(4)]
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def explaining(frame, function, schema):
+        if "segments" in frame.columns:
+            frame.explain()
+        return map_in_arrow(frame, function, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", explaining)
+    assert_as_brute_force(spark, records)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 2, "one for the texts, one for their segments"
+    assert "SortAggregate" not in plan
+
+
 def test_a_block_must_hold_several_windows(spark):
     with pytest.raises(ValueError, match="quarter"):
         remove_repeated_spans(documents(spark, []), block_bytes=1000)
