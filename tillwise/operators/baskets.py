bought_together: hold fewer lines and pairs in each task

Symptom: bought_together spills to disk when a task's pair counters or its split of basket items outgrow its memory.
Evidence: On 6 million lines a task held 235 MB to count pairs and 134 MB to drop repeated codes; the items were then sorted again from dense Parquet splits.
Fix: Number the products first and collect each basket once, in tasks sized by lines that later steps keep; count a quarter as many pairs per task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 937 -> 757 s, shuffle 3.27 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.11 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 5634 -> 4780 s, shuffle 32.42 -> 27.65 GB, spill 10.99 -> 0.00 GB, read 12.56 -> 9.13 GB, longest task 62 -> 10 s, peak JVM execution memory of a task 1242 -> 839 MB; with hot keys, at 1 GB of input CPU 921 -> 874 s, shuffle 2.65 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.15 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -13,8 +13,13 @@ MIN_SHARED_BASKETS = 5
 # A larger basket is cut into parts of about this many codes, which many tasks count.
 CODES_PER_PART = 256
 
+# A task sorts its lines, and keeps a counter for each of its pairs. In a large catalogue nearly
+# all of those pairs differ.
 LINES_PER_TASK = 500_000
-PAIRS_PER_TASK = 4_000_000
+PAIRS_PER_TASK = 1_000_000
+
+_BASKET = ("customer_id", "invoice_no")
+_PART = (*_BASKET, "part")
 
 
 def _tasks(frame: DataFrame, work: str, per_task: int) -> int:
@@ -23,40 +28,57 @@ def _tasks(frame: DataFrame, work: str, per_task: int) -> int:
     return max(frame.sparkSession.sparkContext.defaultParallelism, total // per_task)
 
 
-def _items(lines: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each basket's distinct codes, with their ``part`` if it is large.
+def _sizes(lines: DataFrame) -> DataFrame:
+    """The ``count`` of lines of each code and, in rows without a code, of each large basket."""
+    counts = lines.groupingSets([_BASKET, ["stock_code"]], *_BASKET, "stock_code").count()
+    return materialize(counts.where(f"invoice_no IS NULL OR count > {CODES_PER_PART}"))
+
+
+def _codes(sizes: DataFrame, min_lines: int) -> DataFrame:
+    """A ``product`` number for each code with ``min_lines`` lines or more, best sellers first."""
+    sold = sizes.where(f"stock_code IS NOT NULL AND count >= {min_lines}").drop(*_BASKET)
+    numbered = with_position(sold, [F.desc("count"), "stock_code"], "product")
+    return numbered.selectExpr("int(product) AS product", "stock_code")
+
 
-    The codes of a part are stored together, so that they are shuffled as one row from here on.
+def _items(lines: DataFrame, sizes: DataFrame, codes: DataFrame) -> DataFrame:
+    """The distinct ``products`` of each basket, or of each ``part`` of a large one, in order.
+
+    A checkpoint keeps its partitions, so all that reads it gets ``LINES_PER_TASK`` lines at a time.
+    A split of a Parquet table this narrow would hold many times as many.
     """
-    large = sizes.where(F.col("count") > CODES_PER_PART)
+    large = sizes.where("invoice_no IS NOT NULL").drop("stock_code")
     parts = F.ceil(F.col("count") / CODES_PER_PART)
-    return spill(
-        look_up(lines, large, "basket", how="left")
-        .select("basket", F.pmod(F.xxhash64("stock_code"), parts).alias("part"), "stock_code")
-        .repartition(_tasks(sizes, "count", LINES_PER_TASK), "basket", "part")
-        .distinct()
+    return materialize(
+        look_up(look_up(lines, large, *_BASKET, how="left"), codes, "stock_code", how="left")
+        .select(*_BASKET, F.pmod(F.xxhash64("stock_code"), parts).alias("part"), "product")
+        .repartition(_tasks(sizes.where("invoice_no IS NULL"), "count", LINES_PER_TASK), *_PART)
+        .groupBy(*_PART)
+        .agg(F.sort_array(F.collect_set("product")).alias("products"))
     )
 
 
-def _shared_baskets(items: DataFrame) -> DataFrame:
+def _shared_baskets(small: DataFrame, large: DataFrame, tasks: int) -> DataFrame:
     """How many baskets hold both ``product`` and ``partner``, the one with the lower number.
 
     Each product travels with an array of its partners to the task that counts them, so no pair is
-    shuffled as a row. The best sellers have the lowest numbers, and thus the fewest partners.
+    shuffled as a row. The best sellers have the lowest numbers, and thus the fewest partners. The
+    first of a basket has none and is not sent. Those of a large basket are sent by many tasks.
     """
-    products = F.sort_array(F.collect_list("product")).alias("products")
-    parts = spill(items.groupBy("basket", "part").agg(products))
-    whole = parts.where("part IS NULL").selectExpr("products", "products AS others")
-    cut = parts.where("part IS NOT NULL").select("basket", "products")
-    tiles = cut.join(cut.toDF("basket", "others"), "basket").drop("basket")
-    tasks = _tasks(whole.union(tiles), "size(products) * size(others) DIV 2", PAIRS_PER_TASK)
+    cut = (
+        large.where("size(products) > 1")
+        .selectExpr("*", f"explode(sequence(1, size(products) - 1, {CODES_PER_PART})) AS start")
+        .selectExpr(f"slice(products, 1, start + {CODES_PER_PART}) AS products", "start")
+        .repartition(_tasks(large, "bigint(pow(size(products), 2) / 2)", PAIRS_PER_TASK))
+    )
     return (
-        whole.union(tiles.repartition("products", "others"))
-        .selectExpr("explode(products) AS product", "others")
-        .selectExpr("product", "filter(others, other -> other < product) AS partners")
+        small.where("size(products) > 1")
+        .withColumn("start", F.lit(1))
+        .union(cut)
+        .selectExpr("products", "explode(sequence(start, size(products) - 1)) AS place")
+        .selectExpr("products[place] AS product", "slice(products, 1, place) AS partners")
         .repartition(tasks, "product")
-        .selectExpr("product", "explode_outer(partners) AS partner")
-        .where("partner IS NOT NULL")
+        .selectExpr("product", "explode(partners) AS partner")
         .groupBy("product", "partner")
         .agg(F.count("*").alias("shared_baskets"))
     )
@@ -70,17 +92,29 @@ def bought_together(
     A basket is the set of codes on one customer's invoice. Lines without a number form none.
     """
     lines = clean.where("stock_code IS NOT NULL AND invoice_no != 'nan'").select(
-        F.struct("customer_id", "invoice_no").alias("basket"), "stock_code"
+        *_BASKET, "stock_code"
+    )
+    sizes = _sizes(lines)
+    codes = _codes(sizes, min_shared)
+    items = _items(lines, sizes, codes)
+    small = items.where("part IS NULL").select("products")
+    large = spill(
+        items.where("part IS NOT NULL")
+        .groupBy(*_BASKET)
+        .agg(F.sort_array(F.flatten(F.collect_list("products"))).alias("products"))
+        .select("products")
+    )
+    baskets = small.union(large)
+    counts = (
+        baskets.selectExpr("posexplode(products) AS (place, product)")
+        .groupBy("product")
+        .agg(F.count("*").alias("baskets"), F.sum("place").alias("pairs"))
     )
-    sizes = spill(lines.groupBy("basket").count())
-    items, total = _items(lines, sizes), sizes.count()
-    counts = items.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-    frequent = with_position(
-        counts.where(F.col("baskets") >= min_shared), [F.desc("baskets"), "stock_code"], "product"
-    ).selectExpr("int(product) AS product", "stock_code", "baskets")
+    counts, total = materialize(look_up(counts, codes, "product")), baskets.count()
+    frequent = counts.where(f"baskets >= {min_shared}").select("product", "stock_code", "baskets")
     both_ways = "stack(2, product, partner, partner, product)"
     shared = materialize(
-        _shared_baskets(look_up(items, frequent.drop("baskets"), "stock_code"))
+        _shared_baskets(small, large, _tasks(counts, "pairs", PAIRS_PER_TASK))
         .where(F.col("shared_baskets") >= min_shared)
         .selectExpr(f"{both_ways} AS (product, partner)", "shared_baskets")
     )
