@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_matches_sql, line, write_shop
 from tillwise.distributed import joins
 from tillwise.operators import baskets
-from tillwise.queries import sales, sales_sql
+from tillwise.queries import inputs, jobs, jobs_sql, sales, sales_sql
 
 
 def basket(customer, invoice, codes) -> list[dict]:
@@ -49,3 +49,22 @@ def test_baskets_are_paired_in_tasks_that_follow_the_number_of_lines(spark, shop
     sales.bought_together(spark, shop)
     lines_in_baskets = 312
     assert partitions[0] >= lines_in_baskets // 8
+
+
+def test_shared_baskets_give_the_partners_of_their_lines(spark, shop):
+    sold = baskets.Baskets.of(inputs.clean_lines(spark, shop))
+    assert_matches_sql(baskets.bought_together(sold), sales_sql.BOUGHT_TOGETHER, shop)
+    with pytest.raises(ValueError, match="fewer than 5 lines"):
+        baskets.bought_together(sold, min_shared=4)
+
+
+def test_offers_on_odd_lines_are_made_without_reading_the_lines_again(spark, shop, monkeypatch):
+    files, best_offers = [], baskets.best_offers
+
+    def note_files(purchases, together):
+        files.append(purchases.inputFiles() + together.inputFiles())
+        return best_offers(purchases, together)
+
+    monkeypatch.setattr(baskets, "best_offers", note_files)
+    assert_matches_sql(jobs.segment_campaign_lists(spark, shop), jobs_sql.CAMPAIGN_LISTS, shop)
+    assert files == [[]]

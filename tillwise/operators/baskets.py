segment_campaign_lists: make offers from the collected baskets

Symptom: segment_campaign_lists read ten rows for every invoice line and shuffled each customer's purchases four times.
Evidence: 63.2 million rows read from 6 million lines, in 24 Parquet scans; the offers cleaned the input again, stored all purchases and read them back three times.
Fix: Partners and offers share one table of baskets; the offers reuse the shuffle that makes purchases distinct and store only a row per customer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1903 -> 1620 s, shuffle 7.53 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.63 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 10124 -> 9811 s, shuffle 65.39 -> 63.69 GB, spill 11.00 -> 0.00 GB, read 27.00 -> 12.56 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1242 -> 840 MB; with hot keys, at 1 GB of input CPU 1697 -> 1796 s, shuffle 9.25 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.69 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -1,5 +1,7 @@
 """Which products are bought together, and what to offer each customer because of that."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,33 @@ def _items(lines: DataFrame, sizes: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+class Baskets(NamedTuple):
+    """Clean lines collected per customer and invoice, for several reports to read in their place.
+
+    Attributes:
+        items: an invoice's ``products``, in one row or in a row per ``part``.
+        codes: the ``stock_code`` of each ``product``.
+        min_lines: codes on fewer lines than this are not among the products.
+    """
+
+    items: DataFrame
+    codes: DataFrame
+    min_lines: int
+
+    @classmethod
+    def of(cls, clean: DataFrame, min_lines: int = MIN_SHARED_BASKETS) -> Self:
+        """Collect the lines that have a code now, those of unnumbered invoices too."""
+        lines = clean.where("stock_code IS NOT NULL").select(*_BASKET, "stock_code")
+        sizes = _sizes(lines)
+        codes = _codes(sizes, min_lines)
+        return cls(_items(lines, sizes, codes), codes, min_lines)
+
+    def purchases(self) -> DataFrame:
+        """The ``customer_id`` and ``stock_code`` of each product on each invoice."""
+        bought = self.items.selectExpr("customer_id", "explode(products) AS product")
+        return look_up(bought, self.codes, "product").drop("product")
+
+
 def _shared_baskets(small: DataFrame, large: DataFrame, tasks: int) -> DataFrame:
     """How many baskets hold both ``product`` and ``partner``, the one with the lower number.
 
@@ -85,18 +114,18 @@ def _shared_baskets(small: DataFrame, large: DataFrame, tasks: int) -> DataFrame
 
 
 def bought_together(
-    clean: DataFrame, partners: int = PARTNERS, min_shared: int = MIN_SHARED_BASKETS
+    clean: DataFrame | Baskets, partners: int = PARTNERS, min_shared: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
     """Each product's most frequent partners among those with a lift above 1, with the confidence.
 
-    A basket is the set of codes on one customer's invoice. Lines without a number form none.
+    A basket is the set of codes on one customer's invoice. Lines without a number form none. A job
+    that has the ``Baskets`` of its lines already passes those, and the lines are not read again.
     """
-    lines = clean.where("stock_code IS NOT NULL AND invoice_no != 'nan'").select(
-        *_BASKET, "stock_code"
-    )
-    sizes = _sizes(lines)
-    codes = _codes(sizes, min_shared)
-    items = _items(lines, sizes, codes)
+    numbered = F.col("invoice_no") != "nan"
+    sold = clean if isinstance(clean, Baskets) else Baskets.of(clean.where(numbered), min_shared)
+    if min_shared < sold.min_lines:
+        raise ValueError(f"these baskets lack the codes on fewer than {sold.min_lines} lines")
+    items, codes = sold.items.where(numbered), sold.codes
     small = items.where("part IS NULL").select("products")
     large = spill(
         items.where("part IS NOT NULL")
@@ -145,8 +174,10 @@ def best_offers(clean: DataFrame, together: DataFrame) -> DataFrame:
     Each purchase first meets only its product's best partner. The other partners can win only if
     the customer has that one already, and are tried only if they beat the best offer so far.
     """
-    bought = spill(clean.select("customer_id", "stock_code").dropna().distinct())
-    owned, pair = bought.toDF("customer_id", "partner_code"), ["customer_id", "partner_code"]
+    purchases = clean.select("customer_id", "stock_code").where(
+        "customer_id IS NOT NULL AND stock_code IS NOT NULL"
+    )
+    bought, pair = purchases.distinct(), ["customer_id", "partner_code"]
     rule = F.struct("rank", "partner_code", "stock_code")
     rules = materialize(
         together.withColumn("rank", -F.col("confidence"))
@@ -154,24 +185,28 @@ def best_offers(clean: DataFrame, together: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
     )
     leading = rules.selectExpr("inline(slice(rules, 1, 1))")
+    # Both sides of the join read the one shuffle that makes the purchases distinct.
     tried = spill(
         look_up(bought, leading, "stock_code")
-        .join(owned.withColumn("owned", F.lit(True)), pair, "left")
-        .groupBy("customer_id", F.when(F.col("owned"), F.col("stock_code")).alias("blocked"))
-        .agg(F.min(F.when(F.col("owned").isNull(), rule)).alias("best"))
+        .join(bought.toDF(*pair).withColumn("owned", F.lit(True)), pair, "left")
+        .groupBy("customer_id")
+        .agg(
+            F.min(F.when(F.col("owned").isNull(), rule)).alias("best"),
+            F.collect_list(F.when(F.col("owned"), F.col("stock_code"))).alias("blocked"),
+        )
     )
-    so_far = tried.where("blocked IS NULL").drop("blocked")
-    blocked = tried.where("blocked IS NOT NULL").selectExpr("customer_id", "blocked AS stock_code")
+    blocked = tried.selectExpr("customer_id", "best", "explode(blocked) AS stock_code")
     others = (
-        look_up(look_up(blocked, so_far, "customer_id", how="left"), rules, "stock_code")
+        look_up(blocked, rules, "stock_code")
         .selectExpr(
             "customer_id",
             "inline(filter(rules, (rule, index) -> index > 0 AND (best IS NULL OR rule < best)))",
         )
-        .join(owned, pair, "left_anti")
+        .join(purchases.toDF(*pair), pair, "left_anti")
     )
     return (
-        so_far.selectExpr("customer_id", "best.*")
+        tried.where("best IS NOT NULL")
+        .selectExpr("customer_id", "best.*")
         .unionByName(others)
         .groupBy("customer_id")
         .agg(F.min(rule).alias("best"))

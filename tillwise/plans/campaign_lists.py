@@ -19,7 +19,9 @@ def write_campaign_lists(raw: DataFrame, out_dir: str, labels: Mapping[str, str]
     """
     clean = cleaning.clean_transactions(raw)
     customers = rfm.customer_segments(clean, labels=labels).where("segment IS NOT NULL")
-    offers = baskets.best_offers(clean, baskets.bought_together(clean))
+    # A code too rare to be in the baskets has no partner and is nobody's, so it changes no offer.
+    sold = baskets.Baskets.of(clean)
+    offers = baskets.best_offers(sold.purchases(), baskets.bought_together(sold))
     in_order = F.lit([labels.get(segment, segment) for segment in rfm.SEGMENT_RULES])
     lists = (
         customers.selectExpr("customer_id", "segment AS label", "monetary")
